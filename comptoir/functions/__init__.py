@@ -1 +1 @@
-"""Column expressions shared by the models: money, dates and state names."""
+"""Column expressions shared by the models: money, dates, state names and SQL quoting."""

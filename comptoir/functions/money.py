@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,15 +12,25 @@ TOTAL = "decimal(38,2)"
 _OVERFLOW = 99_999_999.995
 
 
-def to_amount(value: Column) -> Column:
-    """Round a double to cents, halves away from zero.
+def to_amount(value: str) -> Column:
+    """Fix a double, given as a column name or SQL expression, to cents with halves away from zero.
+
+    The number counts as it is written, so 1.005 gives 1.01 although its double lies just below.
+    Comparing it with the double nearest to the half cent decides that exactly, at half the cost
+    of a cast, which prints every value first.
 
     NaN and infinity give null. A finite amount that does not fit fails the job whether or not
     the session runs in ANSI mode, because turning it into null would silently lose revenue.
     """
-    too_large = (F.abs(value) >= _OVERFLOW) & (F.abs(value) < math.inf)
-    complaint = F.concat(F.lit(f"Amount does not fit {AMOUNT}: "), value.cast("string"))
-    return F.when(too_large, F.raise_error(complaint)).otherwise(value.try_cast(AMOUNT))
+    size = f"abs({value})"
+    whole_cents = f"floor({size} * 100)"
+    cents = f"({whole_cents} + int({size} >= ({whole_cents} + 0.5D) / 100)) * if({value} < 0, -1, 1)"
+    return F.expr(
+        f"""CASE
+            WHEN {size} < {_OVERFLOW}D THEN cast(cast({cents} AS decimal(10,0)) * 0.01 AS {AMOUNT})
+            WHEN {size} < double('inf') THEN raise_error('Amount does not fit {AMOUNT}: ' || string({value}))
+        END"""
+    )
 
 
 def total(amount: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from comptoir.functions.quoting import constant
+
 # State codes and the names the dashboards show for them. MS is shown by its code.
 STATE_NAMES = {
     "AC": "Acre",
@@ -38,5 +40,5 @@ STATE_NAMES = {
 
 def state_name(code: Column | str) -> Column:
     """The name for a state code; any value without a name passes through unchanged."""
-    names = F.map_from_arrays(F.lit(list(STATE_NAMES)), F.lit(list(STATE_NAMES.values())))
+    names = constant(STATE_NAMES, "map<string,string>")
     return F.coalesce(F.try_element_at(names, code), code)

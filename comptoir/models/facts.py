@@ -14,6 +14,8 @@ from comptoir.functions.money import or_zero
 from comptoir.models.staging import UNKNOWN
 from comptoir.operators.joins import lookup_join
 
+_PROGRESS = ("delivered_at", "approved_at", "ordered_at")
+
 
 def order_facts(orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order, whatever its status: location, delivery time, line totals and payment totals."""
@@ -37,7 +39,7 @@ def unique_orders(orders: DataFrame, **extra: Column) -> DataFrame:
     Of rows sharing an id the most advanced one wins: the greatest by delivery, approval and
     purchase time, then status and customer. ``extra`` adds aggregates over all rows of the id.
     """
-    progress = F.struct("delivered_at", "approved_at", "ordered_at", "order_status", "customer_id")
+    progress = F.struct(*_PROGRESS, "order_status", "customer_id")
     return (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -53,6 +55,20 @@ def unique_orders(orders: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def order_ids(orders: DataFrame) -> DataFrame:
+    """Just the ``order_id`` of :func:`unique_orders`."""
+    return orders.select("order_id").dropna().distinct()
+
+
+def purchase_times(orders: DataFrame) -> DataFrame:
+    """Just ``order_id`` and ``ordered_at`` of :func:`unique_orders`, which neither status nor customer can change."""
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(F.struct(*_PROGRESS))["ordered_at"].alias("ordered_at"))
+    )
+
+
 def payment_totals(payments: DataFrame, **extra: Column) -> DataFrame:
     """Per order id: ``payment_count``, the summed ``payment`` and any ``extra`` aggregates."""
     return payments.groupBy("order_id").agg(
@@ -90,11 +106,17 @@ def with_location(facts: DataFrame, customers: DataFrame, like: DataFrame | None
     return lookup_join(facts, "customer_id", customer_locations(customers), like=like)
 
 
+def with_state(facts: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add only the ``etat`` of :func:`with_location`, which spares reading and shuffling the cities."""
+    states = customers.groupBy("customer_id").agg(F.max("etat").alias("etat"))
+    return lookup_join(facts, "customer_id", states, like=like)
+
+
 def product_categories(products: DataFrame) -> DataFrame:
     """One category per product id: the smallest it is listed under."""
     return products.groupBy("product_id").agg(F.min("category").alias("category"))
 
 
-def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(lines: DataFrame, products: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add one ``category`` to every order line, ``unknown`` for a missing or unlisted product."""
-    return lookup_join(lines, "product_id", product_categories(products)).fillna({"category": UNKNOWN})
+    return lookup_join(lines, "product_id", product_categories(products), like=like).fillna({"category": UNKNOWN})

@@ -9,7 +9,8 @@ from comptoir.functions.dates import days_between
 from comptoir.functions.money import TOTAL
 from comptoir.functions.states import state_name
 from comptoir.models.facts import payment_totals
-from comptoir.operators.joins import balanced_left_join, lookup_join
+from comptoir.operators.joins import balanced_left_join, hot_keys, lookup_join
+from comptoir.session import measured
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "annee_de_commande", "mois_de_commande")
 _PLACE_COLUMNS = ("city", "etat", "city_etat")
@@ -24,11 +25,17 @@ def int_sales(
     A side without a match contributes one row of nulls. Customers and products are attached before
     lines and payments meet, so the multiplied rows are produced last and never shuffled.
     """
-    located = balanced_left_join(orders.select(*_ORDER_COLUMNS), customers, "customer_id")
-    lines = balanced_left_join(items, products, "product_id")
-    paid = balanced_left_join(located, payments, "order_id", left_like=orders)
-    paid_ids = orders.select("order_id").unionByName(payments.select("order_id"))
-    sales = balanced_left_join(paid, lines, "order_id", left_like=paid_ids, right_like=items)
+    crowded_customers = hot_keys(customers.dropna(subset="customer_id"), "customer_id")
+    crowded_products = hot_keys(products.dropna(subset="product_id"), "product_id")
+    located = balanced_left_join(orders.select(*_ORDER_COLUMNS), customers, "customer_id", hot_right=crowded_customers)
+    lines = balanced_left_join(items, products, "product_id", hot_right=crowded_products)
+
+    # An id that is listed very many times makes its orders hot, which only the joined rows show.
+    hot_orders = hot_keys(located if crowded_customers else orders, "order_id")
+    hot_lines = hot_keys(lines if crowded_products else items, "order_id")
+    hot_payments = hot_keys(payments, "order_id")
+    paid = balanced_left_join(located, payments, "order_id", hot_orders, hot_payments)
+    sales = balanced_left_join(paid, lines, "order_id", hot_orders | hot_payments, hot_lines)
     return sales.select(*_ORDER_COLUMNS, *_PLACE_COLUMNS, *_LINE_COLUMNS, "payment", "typepaiement")
 
 
@@ -94,7 +101,7 @@ def sales_by_order_row(
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return measured(rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
 
 
 def _at_least_one(count: str) -> Column:

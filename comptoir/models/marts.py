@@ -11,7 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from comptoir.models.rfm import rfm_metrics, rfm_scores, rfm_segments
-from comptoir.operators.joins import balanced_left_join
+from comptoir.operators.joins import balanced_left_join, hot_keys
+
+
+def mart_general(sales: DataFrame) -> DataFrame:
+    """The dashboard's general table: the sales fact as it is."""
+    return sales
+
+
+def mart_delivery_delay(delivery: DataFrame) -> DataFrame:
+    """The logistics table: every order row with its location and days to delivery."""
+    return delivery
 
 
 def mart_ca(sales: DataFrame) -> DataFrame:
@@ -43,11 +53,12 @@ def mart_avgbasket(sales: DataFrame) -> DataFrame:
 
 def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales fact without lines and products, which only repeat what the basket mart keeps once."""
-    paid = balanced_left_join(
-        orders.select("order_id", "customer_id"), payments.select("order_id", "payment"), "order_id"
-    )
+    hot_orders, hot_payments = hot_keys(orders, "order_id"), hot_keys(payments, "order_id")
     places = customers.select("customer_id", "etat", "city_etat").distinct()
-    return balanced_left_join(paid, places, "customer_id", left_like=orders, right_like=customers)
+    located = balanced_left_join(
+        orders.select("order_id", "customer_id"), places, "customer_id", hot_right=hot_keys(customers, "customer_id")
+    )
+    return balanced_left_join(located, payments.select("order_id", "payment"), "order_id", hot_orders, hot_payments)
 
 
 def mart_customer_rfm(sales: DataFrame, as_of: date | None = None, weight: str | None = None) -> DataFrame:

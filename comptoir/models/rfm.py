@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import days_between
@@ -18,7 +18,8 @@ from comptoir.operators.ordering import quantile_group
 from comptoir.session import checkpointed, concurrently
 
 SCORE_LEVELS = 5
-SCORED_MEASURES = {"r_score": "recency", "f_score": "frequency", "m_score": "monetary"}
+MEASURES = ("recency", "frequency", "monetary")
+SCORES = ("r_score", "f_score", "m_score")
 # Segment labels: champion, loyal, lost, at risk, developing.
 SEGMENTS = CHAMPION, LOYAL, LOST, AT_RISK, DEVELOPING = (
     "Champion",
@@ -48,28 +49,35 @@ def rfm_scores(metrics: DataFrame, *, best_is_five: bool = False) -> DataFrame:
     most and a rerun gives the same scores.
     """
     metrics = checkpointed(metrics)
+    scores = quintile_scores(metrics, *map(F.col, MEASURES), best_is_five=best_is_five)
+    return metrics.withColumns(dict(zip(SCORES, scores)))
+
+
+def rfm_segments(scores: DataFrame) -> DataFrame:
+    """Add the ``segment`` label that follows from the three scores."""
+    return scores.withColumn("segment", segment_of(*map(F.col, SCORES)))
+
+
+def quintile_scores(
+    customers: DataFrame, recency: Column, frequency: Column, monetary: Column, *, best_is_five: bool
+) -> list[Column]:
+    """The three scores as expressions over ``customers``, which should be checkpointed."""
+    best_first = [recency, -frequency, -monetary]
     groups = concurrently(
-        metrics.sparkSession,
-        lambda name: quantile_group(metrics, name, "customer_id", SCORE_LEVELS, descending=name != "recency"),
-        SCORED_MEASURES.values(),
-    )
-    return metrics.withColumns(
-        {
-            score: SCORE_LEVELS + 1 - groups[measure] if best_is_five else groups[measure]
-            for score, measure in SCORED_MEASURES.items()
-        }
+        customers.sparkSession,
+        lambda place: quantile_group(customers, best_first[place], F.col("customer_id"), SCORE_LEVELS),
+        range(len(best_first)),
     )
+    return [SCORE_LEVELS + 1 - group if best_is_five else group for group in groups.values()]
 
 
-def rfm_segments(scores: DataFrame) -> DataFrame:
-    """Add the ``segment`` label. The first rule that matches wins."""
-    recency, frequency, monetary = map(F.col, SCORED_MEASURES)
-    return scores.withColumn(
-        "segment",
-        F.when(F.least(recency, frequency, monetary) >= 4, CHAMPION)
-        .when((frequency >= 4) & (monetary >= 3), LOYAL)
-        .when(recency <= 2, F.when(frequency <= 2, LOST).otherwise(AT_RISK))
-        .otherwise(DEVELOPING),
+def segment_of(r_score: Column, f_score: Column, m_score: Column) -> Column:
+    """The label for three scores, read as 5 being best. The first rule that matches wins."""
+    return (
+        F.when(F.least(r_score, f_score, m_score) >= 4, CHAMPION)
+        .when((f_score >= 4) & (m_score >= 3), LOYAL)
+        .when(r_score <= 2, F.when(f_score <= 2, LOST).otherwise(AT_RISK))
+        .otherwise(DEVELOPING)
     )
 
 

@@ -1,4 +1,7 @@
-"""Cleaning: each raw row gives exactly one cleaned row. Nothing is filtered, trimmed or de-duplicated."""
+"""Cleaning: each raw row gives exactly one cleaned row. Nothing is filtered, trimmed or de-duplicated.
+
+Where a function takes ``keep``, that names further raw columns to carry along.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,7 @@ UNKNOWN = "unknown"
 
 
 def stg_orders(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Default the status, rename the times and derive the purchase year and month.
-
-    ``keep`` names further raw columns to carry along.
-    """
+    """Default the status, rename the times and derive the purchase year and month."""
     return raw_orders.select(
         "order_id",
         "customer_id",
@@ -40,42 +40,39 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
+def stg_order_items(raw_order_items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Read missing amounts as zero, fix them to cents and total each line.
 
     The total is rounded after adding, so it can differ by a cent from the sum of the rounded parts.
     """
-    price, shipping = (F.coalesce(name, F.lit(0.0)) for name in ("price", "shipping_charges"))
+    price, shipping = "coalesce(price, 0)", "coalesce(shipping_charges, 0)"
     return raw_order_items.select(
         "order_id",
         "product_id",
         to_amount(price).alias("price"),
         to_amount(shipping).alias("shipping_charges"),
-        to_amount(price + shipping).alias("total_item_amount"),
+        to_amount(f"{price} + {shipping}").alias("total_item_amount"),
+        *keep,
     )
 
 
 def stg_order_items_nullable(raw_order_items: DataFrame) -> DataFrame:
     """Fix amounts to cents but leave gaps visible. The total is the unrounded sum of the raw amounts."""
-    price, shipping = F.col("price"), F.col("shipping_charges")
     return raw_order_items.select(
         "order_id",
         "product_id",
-        to_amount(price).alias("price"),
-        to_amount(shipping).alias("shipping_charges"),
-        (price + shipping).alias("total_item_amount"),
+        to_amount("price").alias("price"),
+        to_amount("shipping_charges").alias("shipping_charges"),
+        (F.col("price") + F.col("shipping_charges")).alias("total_item_amount"),
     )
 
 
 def stg_payments(raw_payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Read missing amounts as zero and fix them to cents.
-
-    ``keep`` names further raw columns to carry along.
-    """
+    """Read missing amounts as zero and fix them to cents."""
     return raw_payments.select(
         "order_id",
         F.col("payment_type").alias("typepaiement"),
-        to_amount(F.coalesce("payment_value", F.lit(0.0))).alias("payment"),
+        to_amount("coalesce(payment_value, 0)").alias("payment"),
         *keep,
     )
 

@@ -1 +1 @@
-"""DataFrame operators that know nothing about the shop: skew-proof joins, global order, summaries."""
+"""DataFrame operators that know nothing about the shop: skew-proof joins, global order, runs and pairs."""

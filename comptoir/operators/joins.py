@@ -1,41 +1,36 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and
-never the right side of a left join. The joins here close those gaps. A right side under the
-session's broadcast threshold is left to Spark. Beyond it, the heavy keys of each side are found
+never the right side of a left join. The joins here close those gaps by salting. A right side under
+the session's broadcast threshold is left to Spark. Beyond it, the hot keys of each side are found
 in a sample and dealt out over several *lanes*, and their partners on the other side are repeated
 once per lane. The sample decides only how work is spread, never which rows come out.
 """
 
 from __future__ import annotations
 
-import json
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.quoting import constant
+from comptoir.session import estimated_bytes, is_small, shuffle_width
+
+# Keys beyond these hold under a thousandth of the rows each, and are joined like any other.
 MAX_HOT_KEYS = 1_000
-_SAMPLE_BYTES = 16 << 20
+_SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
-_MAX_FILTER_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 32
 
 Lanes = dict[object, int]
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> Lanes:
     """The values of ``key``, null included, that would overfill a task, and how many lanes each needs."""
-    if _is_small(rows):
+    if is_small(rows):
         return {}
     keys = rows.select(key)
-    fraction = min(1.0, max(_SAMPLE_BYTES / max(_estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION))
+    fraction = min(1.0, max(_SAMPLE_BYTES / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION))
     heaviest = (
         keys.sample(fraction=fraction, seed=0)
         .rollup(key)
@@ -52,12 +47,12 @@ def hot_keys(rows: DataFrame, key: str) -> Lanes:
 def lookup_join(
     rows: DataFrame, key: str, *lookups: DataFrame, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` to tables that hold at most one row per key.
+    """Join possibly skewed ``rows`` to tables that hold at most one row per text or integer ``key``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``like`` is sampled in place of
-    ``rows`` when those are a stream or costly to compute; its keys should be spread alike.
+    ``rows`` when those are costly to compute; its keys should be spread alike.
     """
-    hot = {} if all(map(_is_small, lookups)) else hot_keys(rows if like is None else like, key)
+    hot = {} if all(map(is_small, lookups)) else hot_keys(rows if like is None else like, key)
     on = [key]
     if hot:
         on.append("_lane")
@@ -69,25 +64,19 @@ def lookup_join(
 
 
 def balanced_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    *,
-    left_like: DataFrame | None = None,
-    right_like: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, key: str, hot_left: Lanes | None = None, hot_right: Lanes | None = None
 ) -> DataFrame:
-    """Many-to-many left join in which a key may be heavy on either side, or on both.
+    """Many-to-many left join in which a key may be hot on either side, or on both.
 
-    ``left_like`` and ``right_like`` stand in for sides that are costly to sample.
+    A side is sampled unless its :func:`hot_keys` are given. Those of ``right`` must occur in it.
     """
-    left_like = left if left_like is None else left_like
-    right_like = right if right_like is None else right_like
-    if _is_small(right_like):
+    if is_small(right):
         return left.join(right, key, "left")
 
+    hot_left = hot_keys(left, key) if hot_left is None else hot_left
+    hot_right = hot_keys(right, key) if hot_right is None else hot_right
+    hot_right = {value: lanes for value, lanes in hot_right.items() if value is not None}
     right = right.where(F.col(key).isNotNull())
-    hot_left = hot_keys(left_like, key)
-    hot_right = hot_keys(right_like.where(F.col(key).isNotNull()), key)
     on = [key]
     if hot_left:
         on.append("_left_lane")
@@ -98,47 +87,15 @@ def balanced_left_join(
     on.append("_right_lane")
     left = _repeat(left, key, hot_right, "_right_lane")
     right = _deal(right, key, hot_right, "_right_lane").withColumn("_matched", F.lit(True))
-    # A key sampled on the right has partners, so a repeat that met an empty lane is not a miss.
+    # A key that is hot on the right has partners, so a repeat that met an empty lane is not a miss.
     real = F.col("_matched").isNotNull() | (_lanes(key, hot_right) == 1)
     return left.join(right, on, "left").where(real).drop("_left_lane", "_right_lane", "_matched")
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that cannot match ``keys``, provided that it can be done without shuffling them.
-
-    This is a pre-filter for joining a small batch to a large table. The keys are measured first
-    and broadcast only within a fixed budget; beyond it ``rows`` is returned whole. Null matches null.
-    """
-    if _is_small(rows):
-        return rows
-    keys = keys.distinct()
-    width = F.octet_length(F.to_json(F.struct(*keys.columns))) + _ROW_OVERHEAD_BYTES
-    if (keys.agg(F.sum(width)).first()[0] or 0) > _MAX_FILTER_BYTES:
-        return rows
-    return matching(rows, F.broadcast(keys))
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values occur in ``keys``, column by column, with null matching null."""
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    return rows.join(
-        wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], "left_semi"
-    )
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
-
-
 def _lanes(key: str, hot: Lanes) -> Column:
     named = {str(value): lanes for value, lanes in hot.items() if value is not None}
     text = F.col(key).cast("string")
-    table = F.from_json(F.lit(json.dumps(named)), "map<string,int>")
+    table = constant(named, "map<string,int>")
     # A literal map is searched linearly, so ordinary keys are turned away by a set lookup first.
     return F.when(text.isNull(), hot.get(None, 1)).when(text.isin(list(named)), table[text]).otherwise(1)
 

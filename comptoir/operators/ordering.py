@@ -6,7 +6,6 @@ into sorted *slices*, and only one summary row per slice is collected to place t
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
@@ -16,24 +15,22 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.functions.quoting import constant
 from comptoir.session import checkpointed
 
 SLICE = "_slice"
-_ROW_ID = "_row_id"
-# monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
+ROW_ID = "_row_id"
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a ``SLICE`` number such that every row sorts before all rows of later slices.
 
-    Spark samples new range bounds whenever a plan runs, so the result is checkpointed. ``order``
-    must tell all rows apart, or a run of equal rows stays together in one slice.
+    ``ROW_ID`` counts up by one from row to row within a slice. Spark samples new range bounds
+    whenever a plan runs, so the result is checkpointed. ``order`` must tell all rows apart, or a
+    run of equal rows stays together in one slice.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(
-        ordered.withColumns({SLICE: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()})
-    )
+    return checkpointed(ordered.withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()}))
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure: str) -> DataFrame:
@@ -46,7 +43,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure:
     rows_before = _starts({row[SLICE]: row.size for row in slices})
     amount_before = _starts({row[SLICE]: row.amount for row in slices})
 
-    inside = Window.partitionBy(SLICE).orderBy(_ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(SLICE).orderBy(ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(
         *rows.columns,
         (_for_slice(rows_before, "bigint") + F.row_number().over(inside)).alias("rank"),
@@ -55,32 +52,31 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure:
     )
 
 
-def quantile_group(
-    rows: DataFrame, measure: str, tiebreak: str, groups: int, *, descending: bool = False
-) -> Column:
-    """An expression over ``rows`` equal to ``ntile(groups)`` by ``measure``, then ``tiebreak``.
+def quantile_group(rows: DataFrame, value: Column, tiebreak: Column, groups: int) -> Column:
+    """An expression over ``rows`` equal to ``ntile(groups)`` by ``value``, then ``tiebreak``.
 
-    Nulls come last in both columns, and ``tiebreak`` must be unique. Only those two columns are
-    sorted, to find the row that opens each group; every row then finds its group by comparing
-    itself with these few openers. ``rows`` is read several times and should be checkpointed.
+    Both ascend with nulls last, and ``tiebreak`` must be unique. Only those two columns are sorted,
+    to find the row that opens each group; every row then finds its group by comparing itself with
+    these few openers. ``rows`` is read several times and should be checkpointed.
     """
-    value, name = (-F.col(measure) if descending else F.col(measure)), F.col(tiebreak)
     sliced = sorted_slices(
-        rows.select(value.alias("value"), name.alias("name")),
-        [F.asc_nulls_last("value"), F.asc_nulls_last("name")],
+        rows.select(value.alias("value"), tiebreak.alias("tiebreak")),
+        [F.asc_nulls_last("value"), F.asc_nulls_last("tiebreak")],
     )
-    starts = _starts(dict(sliced.groupBy(SLICE).count().collect()))
+    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(ROW_ID).alias("first_id")).collect()
+    first_ids = {row[SLICE]: row.first_id for row in slices}
+    starts = _starts({row[SLICE]: row.size for row in slices})
     size, larger_groups = divmod(starts[-1], groups)
 
     opener_ids = []
-    for group in range(1, groups):
+    for group in range(1, min(groups, starts[-1])):
         position = group * size + min(group, larger_groups)
         home = bisect_right(starts, position) - 1
-        opener_ids.append((home << _PLACE_BITS) + position - starts[home])
-    openers = sliced.where(F.col(_ROW_ID).isin(opener_ids)).collect()
+        opener_ids.append(first_ids[home] + position - starts[home])
+    openers = sliced.where(F.col(ROW_ID).isin(opener_ids)).collect()
 
     reached = (
-        F.when(value.eqNullSafe(opener.value), _not_before(name, opener.name))
+        F.when(value.eqNullSafe(opener.value), _not_before(tiebreak, opener.tiebreak))
         .otherwise(_not_before(value, opener.value))
         .cast("bigint")
         for opener in openers
@@ -101,8 +97,7 @@ def _starts(by_slice: dict) -> list:
 
 
 def _for_slice(values: list, data_type: str) -> Column:
-    texts = F.from_json(F.lit(json.dumps([str(value) for value in values])), "array<string>")
-    return texts.cast(f"array<{data_type}>")[F.col(SLICE)]
+    return constant(values, f"array<{data_type}>")[F.col(SLICE)]
 
 
 def _not_before(column: Column, bound: object) -> Column:

@@ -1,19 +1,37 @@
-"""Helpers for small aggregated tables: overall figures, gap-free calendars and column profiles."""
+"""Helpers for aggregated tables: overall figures, shares, gap-free calendars and column profiles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.functions.money import ratio
+from comptoir.functions.quoting import constant
 from comptoir.session import checkpointed
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: str) -> DataFrame:
+    """A few rows of text and numbers as a table with the given column list. No Python worker is started."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty table with the given column list."""
+    return small_table(spark, [], columns).limit(0)
+
+
+def add_up(totals: DataFrame, increments: DataFrame, *key: str) -> DataFrame:
+    """Add ``increments`` to ``totals``, key by key, in every other column that the increments have."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in key)
+    return union_all([totals, increments]).groupBy(*key).agg(*sums)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -21,35 +39,38 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def with_shares(rows: DataFrame, **shares: str) -> DataFrame:
+    """Add, under each given name, the named column as a fraction of its total; null if that is 0."""
+    rows = checkpointed(rows)
+    return rows.withColumns({name: ratio(part, overall(rows, F.sum(part))) for name, part in shares.items()})
+
+
 def calendar_span(rows: DataFrame, column: str, step: str) -> DataFrame:
     """Every ``day`` or ``month`` from the least to the greatest date in ``column``."""
     dates = F.sequence(F.min(column), F.max(column), F.expr(f"INTERVAL 1 {step}"))
     return rows.agg(dates.alias("dates")).select(F.explode("dates").alias(column))
 
 
-def fill_months(monthly: DataFrame, lagged: Mapping[str, str] | None = None) -> DataFrame:
+def fill_months(monthly: DataFrame, lag: int = 1, **lagged: str) -> DataFrame:
     """Complete a table of one row per ``month`` with zero rows for the months it skips.
 
-    ``lagged`` maps new column names to the measures whose previous month they should show. They
-    are null in the first month.
+    ``lagged`` adds, under each given name, the named measure as it was ``lag`` months earlier. That
+    is null where the series does not reach back so far.
     """
     monthly = checkpointed(monthly)
-    filled = calendar_span(monthly, "month", "month").join(monthly, "month", "left")
     zeroed = {name: F.coalesce(name, F.lit(0)).cast(kind) for name, kind in monthly.dtypes if name != "month"}
-    filled = filled.withColumns(zeroed)
+    filled = calendar_span(monthly, "month", "month").join(monthly, "month", "left").withColumns(zeroed)
     if not lagged:
         return filled
     shifted = filled.select(
-        F.add_months("month", 1).alias("month"), *(F.col(source).alias(name) for name, source in lagged.items())
+        F.add_months("month", lag).alias("month"), *(F.col(source).alias(name) for name, source in lagged.items())
     )
     return filled.join(shifted, "month", "left")
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table: its name under ``label``, and ``row_count``."""
-    return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+def row_counts(tables: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
+    """One row per table: its name under ``label`` and its number of rows under ``count``."""
+    return union_all(rows.agg(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in tables.items())
 
 
 def profile_columns(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -60,9 +81,9 @@ def profile_columns(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
         place = F.col("place")
         return counted.select("row_count", F.posexplode("filled").alias("place", "filled")).select(
             F.lit(name).alias(label),
-            F.lit(rows.columns)[place].alias("column_name"),
+            constant(rows.columns, "array<string>")[place].alias("column_name"),
             (place + 1).alias("column_no"),
-            F.lit([kind for _, kind in rows.dtypes])[place].alias("data_type"),
+            constant([kind for _, kind in rows.dtypes], "array<string>")[place].alias("data_type"),
             "row_count",
             (F.col("row_count") - F.col("filled")).alias("null_count"),
         )

@@ -1,10 +1,10 @@
-"""What the jobs need from a Spark session: a shared folder, checkpoints and concurrent actions."""
+"""What the jobs need from a Spark session: a shared folder, checkpoints, sizes and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_ACTIONS = 8
+# Results never depend on these settings, so the jobs also run in a session made elsewhere.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_CONCURRENT_ACTIONS = 10
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, overridden by ``settings``."""
+    return SparkSession.builder.appName("comptoir").config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name(prefix: str) -> str:
+    """A name that no other run uses, fit for a folder or a database."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -42,16 +59,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed` but as Parquet, for wide rows whose readers each want a few columns."""
-    folder = scratch_folder(rows.sparkSession, "spool")
+def spooled(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`checkpointed` but as Parquet, so that readers prune columns and Spark knows the true size."""
+    folder = folder or scratch_folder(rows.sparkSession, "spool")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def measured(rows: DataFrame) -> DataFrame:
+    """Spool the few survivors of a large table, which Spark would otherwise take to be as large.
+
+    With their true size known it broadcasts them if they fit, and spares the other side of a join its shuffle.
+    """
+    return rows if is_small(rows) else spooled(rows)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects the rows to have, as ``explain("cost")`` shows it. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 
     Every action runs to its end; the first failure is raised afterwards.
@@ -60,3 +100,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of different steps, run :func:`concurrently`."""
+    return list(concurrently(spark, lambda step: step(), steps).values())

@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.models import facts, intermediate, staging
-from comptoir.sources.raw import Source
+from comptoir.models import facts, intermediate, marts, staging
+from comptoir.sources.raw import Source, SourceLike
+
+_VIEWS = {
+    "stg_orders": "orders",
+    "stg_order_items": "items",
+    "stg_payments": "payments",
+    "stg_customers": "customers",
+    "stg_products": "products",
+    "int_sales": "sales",
+    "int_delivery": "delivery",
+    "int_customers_orders": "customers_orders",
+}
+
+FactPart = Literal["items", "payments", "state", "city", "promise"]
+_PART_TABLES = {
+    "items": "raw_order_items",
+    "payments": "raw_payments",
+    "state": "raw_customers",
+    "city": "raw_customers",
+    "promise": "raw_orders",
+}
 
 
 class Shop:
@@ -17,74 +39,107 @@ class Shop:
     Only the tables behind the attributes that are used get opened.
     """
 
-    def __init__(self, spark: SparkSession, source: Source | str) -> None:
+    def __init__(self, spark: SparkSession, source: SourceLike) -> None:
         self.spark = spark
-        self.source = source if isinstance(source, Source) else Source(spark, source)
+        self.source = Source.of(spark, source)
 
     @cached_property
     def orders(self) -> DataFrame:
+        """The model ``stg_orders``."""
         return staging.stg_orders(self.source.read("raw_orders"))
 
     @cached_property
     def items(self) -> DataFrame:
+        """The model ``stg_order_items``."""
         return staging.stg_order_items(self.source.read("raw_order_items"))
 
     @cached_property
     def payments(self) -> DataFrame:
+        """The model ``stg_payments``."""
         return staging.stg_payments(self.source.read("raw_payments"))
 
+    @cached_property
+    def payments_with_installments(self) -> DataFrame:
+        """The cleaned payments with their raw ``payment_installments``."""
+        return staging.stg_payments(self.source.read("raw_payments"), keep=["payment_installments"])
+
     @cached_property
     def customers(self) -> DataFrame:
+        """The model ``stg_customers``."""
         return staging.stg_customers(self.source.read("raw_customers"))
 
     @cached_property
     def products(self) -> DataFrame:
+        """The model ``stg_products``."""
         return staging.stg_products(self.source.read("raw_products"))
 
     @cached_property
     def staging_models(self) -> dict[str, DataFrame]:
         """The five cleaned tables by model name, in the order the joined models take them."""
         self.source.read_all()
-        return {
-            "stg_orders": self.orders,
-            "stg_order_items": self.items,
-            "stg_payments": self.payments,
-            "stg_customers": self.customers,
-            "stg_products": self.products,
-        }
+        return {name: self.view(name) for name in _VIEWS if name.startswith("stg_")}
 
     @cached_property
     def sales(self) -> DataFrame:
+        """The model ``int_sales``."""
         return intermediate.int_sales(*self.staging_models.values())
 
     @cached_property
     def sales_by_order_row(self) -> DataFrame:
+        """The row count and sums of ``int_sales`` for each order row."""
         return intermediate.sales_by_order_row(*self.staging_models.values())
 
     @cached_property
     def delivery(self) -> DataFrame:
+        """The model ``int_delivery``."""
         return intermediate.int_delivery(self.orders, self.customers)
 
     @cached_property
-    def payments_with_installments(self) -> DataFrame:
-        return staging.stg_payments(self.source.read("raw_payments"), keep=["payment_installments"])
+    def customers_orders(self) -> DataFrame:
+        """The model ``int_customers_orders``."""
+        return intermediate.int_customers_orders(self.sales)
+
+    @cached_property
+    def views(self) -> dict[str, DataFrame]:
+        """The five cleaned and three joined models by name."""
+        return self.staging_models | {name: self.view(name) for name in _VIEWS}
+
+    def view(self, name: str) -> DataFrame:
+        """One cleaned or joined model."""
+        if name not in _VIEWS:
+            raise ValueError(f"There is no model called {name}")
+        return getattr(self, _VIEWS[name])
+
+    def city_baskets(self) -> DataFrame:
+        """The rows of ``mart_avgbasket``, worked out without reading lines or products."""
+        return marts.mart_avgbasket(marts.located_payments(self.orders, self.payments, self.customers))
+
+    def customer_rfm(self, as_of: date | None = None) -> DataFrame:
+        """The rows of ``mart_customer_rfm``, worked out without building the sales fact."""
+        return marts.mart_customer_rfm(self.sales_by_order_row, as_of, weight="sales_rows")
+
+    def paid_purchases(self) -> DataFrame:
+        """One row per order with only ``ordered_at`` and its payment totals: the cheapest base for revenue."""
+        return facts.with_payments(facts.purchase_times(self.orders), self.payments)
 
-    def facts(
-        self, *, items: bool = False, payments: bool = False, location: bool = False, promise: bool = False
-    ) -> DataFrame:
-        """One row per order, joined only to what is asked for.
+    def facts(self, *parts: FactPart) -> DataFrame:
+        """One row per order, joined only to the parts that are asked for.
 
-        ``promise`` adds ``promised_on``, the latest delivery date promised on any row of the order.
+        ``items`` and ``payments`` add their totals, ``state`` adds ``etat``, ``city`` adds the whole
+        location, and ``promise`` adds ``promised_on``, the latest delivery date promised for the order.
         """
-        if promise:
+        self.source.read_all({"raw_orders", *(_PART_TABLES[part] for part in parts)})
+        if "promise" in parts:
             orders = staging.stg_orders(self.source.read("raw_orders"), keep=["order_estimated_delivery_date"])
             rows = facts.unique_orders(orders, promised_on=F.max("order_estimated_delivery_date"))
         else:
             rows = facts.unique_orders(self.orders)
-        if items:
+        if "items" in parts:
             rows = facts.with_items(rows, self.items)
-        if payments:
+        if "payments" in parts:
             rows = facts.with_payments(rows, self.payments)
-        if location:
+        if "city" in parts:
             rows = facts.with_location(rows, self.customers, like=self.orders)
+        elif "state" in parts:
+            rows = facts.with_state(rows, self.customers, like=self.orders)
         return rows

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.session import concurrently
-from comptoir.sources.schemas import SCHEMAS
+from comptoir.sources.schemas import ORDER_COLUMNS
 from comptoir.storage.incremental import AppendTable
-from comptoir.storage.warehouse import Warehouse
-
-ORDER_COLUMNS = SCHEMAS["raw_orders"]
+from comptoir.storage.warehouse import Warehouse, column_list
 
 # The only accepted spellings. Spark's casts would also take padding, zones and missing parts.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -57,9 +55,8 @@ def ingest_order_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     }
 
     def load(name: str) -> DataFrame:
-        table = AppendTable(warehouse, name, arrivals[name].schema)
-        is_first_load = table.last_batch < 0
-        table.append(arrivals[name] if is_first_load else arrivals[name].join(table.read(), "line_id", "left_anti"))
+        table = AppendTable(warehouse, name, column_list(arrivals[name].schema))
+        table.append(arrivals[name].join(table.read(), "line_id", "left_anti"))
         return table.read()
 
     orders, rejected = concurrently(warehouse.spark, load, arrivals).values()

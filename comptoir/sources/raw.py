@@ -45,6 +45,11 @@ class Source:
         self._options = _TEXT_FORMATS.get(file_format, {})
         self._tables: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: SourceLike) -> Source:
+        """A source as it is, or the Parquet tables at a location."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
     def read(self, table: str) -> DataFrame:
         """One table with exactly its declared columns. Nothing is filtered or cleaned."""
         if table not in self._tables:
@@ -66,10 +71,12 @@ class Source:
             raise SourceError("; ".join(filter(None, problems.values())))
         return {table: self.read(table) for table in problems}
 
-    def stream(self, table: str, **options: object) -> DataFrame:
-        """One table as a stream of its files. ``options`` such as ``maxBytesPerTrigger`` go to Spark."""
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """One table as a stream of its files, by default all that have arrived in one batch."""
         stored = self._as_stored(table)
-        reader = self.spark.readStream.options(**self._options, **options)
+        reader = self.spark.readStream.options(**self._options)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog:
             return self._conform(table, reader.table(f"{self.location}.{table}"))
         path = self._find(table)
@@ -113,6 +120,9 @@ class Source:
         return stored.select(*(_converted(column, found[column], kind) for column, kind in SCHEMAS[table].items()))
 
 
+SourceLike = Source | str
+
+
 def _converted(column: str, stored: str, declared: str) -> Column | str:
     if stored == declared:
         return column

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-_ORDER_COLUMNS = {
+ORDER_COLUMNS = {
     "order_id": "string",
     "customer_id": "string",
     "order_status": "string",
@@ -13,7 +13,7 @@ _ORDER_COLUMNS = {
 }
 
 SCHEMAS: dict[str, dict[str, str]] = {
-    "raw_orders": _ORDER_COLUMNS,
+    "raw_orders": ORDER_COLUMNS,
     "raw_order_items": {
         "order_id": "string",
         "product_id": "string",
@@ -46,7 +46,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "update_id": "bigint",
         "updated_at": "timestamp_ntz",
         "is_deleted": "boolean",
-        **_ORDER_COLUMNS,
+        **ORDER_COLUMNS,
     },
     "raw_order_file_lines": {
         "line_id": "bigint",

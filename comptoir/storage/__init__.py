@@ -1,5 +1,5 @@
 """Where results go: catalog tables that change atomically, and Parquet exports.
 
-Nothing in this package deletes a file. Replaced data stays where it is, so that running readers
+Nothing here deletes a table's files. Replaced data stays where it is, so that running readers
 finish and a bad build can be inspected; expiring it is left to whoever owns the storage.
 """

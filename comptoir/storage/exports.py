@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from comptoir.session import unique_name
 from comptoir.storage.paths import StoragePath
 
 
-def export_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
+def export_table(name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to ``<folder>/<name>.parquet`` and return them as read back.
 
-    The export takes its name only once it is complete. The one it replaces moves to
+    The export takes its name only once it is complete. The one it replaces is kept in
     ``<folder>/_replaced``, and nothing else in the folder is touched.
     """
     spark = rows.sparkSession
-    root, token = StoragePath(spark, folder), uuid.uuid4().hex[:12]
-    incoming, target = root / f"_incoming-{name}-{token}", root / f"{name}.parquet"
-    rows.write.parquet(str(incoming), compression="snappy")
+    root, version = StoragePath(spark, folder), unique_name(name)
+    incoming, target = root / f"_incoming_{version}", root / f"{name}.parquet"
+    rows.write.partitionBy(*partition_by).parquet(str(incoming), compression="snappy")
     if target.exists():
-        target.move_to(root / f"_replaced/{name}-{token}")
+        target.move_to(root / f"_replaced/{version}")
     incoming.move_to(target)
-    return spark.read.parquet(str(target))
+    # Folder names carry no types, so a partitioned export has to be told its schema.
+    reader = spark.read.schema(rows.schema) if partition_by else spark.read
+    return reader.parquet(str(target)).select(*rows.columns)

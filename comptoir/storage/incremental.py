@@ -1,6 +1,6 @@
-"""Tables that take changes batch by batch, writing only what changed.
+"""Tables that take changes batch by batch.
 
-Batches are numbered, and a number that is already published is ignored. That makes both tables
+Batches are numbered, and a number that is already published is ignored. That makes these tables
 exactly-once sinks for ``foreachBatch``, which repeats its last batch after a restart.
 """
 
@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from comptoir.operators.joins import matching, narrow_to
-from comptoir.storage.warehouse import Build, Warehouse, column_list, quoted, sql_text
+from comptoir.functions.quoting import quoted, sql_text
+from comptoir.storage.warehouse import Build, Warehouse, column_list
 
 
 class AppendTable:
-    """A table that only grows, with one catalog partition per ``batch``."""
+    """A table of the given ``columns`` that only grows, with one catalog partition per ``batch``."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
         self._warehouse, self._name = warehouse, name
         self.full_name = warehouse.full_name(name)
         warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({column_list(schema)}, batch bigint) "
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}, batch bigint) "
             f"USING parquet PARTITIONED BY (batch) LOCATION {sql_text(warehouse.root / name)}"
         )
         numbers = warehouse.numbers(name)
@@ -34,8 +33,8 @@ class AppendTable:
                 if f"batch={number}" not in known:
                     self._attach(warehouse.published(name, number), number)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add all rows or none, as ``batch`` or else as the next number."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add all rows or none, as ``batch`` or else as the next number, and return that batch as stored."""
         batch = self.last_batch + 1 if batch is None else batch
         build = self._warehouse.published(self._name, batch)
         if build is None:
@@ -43,10 +42,12 @@ class AppendTable:
             self._warehouse.record(build, batch)
         self._attach(build, batch)
         self.last_batch = max(self.last_batch, batch)
+        return self.read(batch, batch)
 
-    def read(self) -> DataFrame:
-        """All rows, without their batch number."""
-        return self._warehouse.spark.table(self.full_name).drop("batch")
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``, by default all of them."""
+        wanted = F.col("batch").between(first, self.last_batch if last is None else last)
+        return self._warehouse.spark.table(self.full_name).where(wanted).drop("batch")
 
     def _attach(self, build: Build, batch: int) -> None:
         self._warehouse.spark.sql(
@@ -55,73 +56,102 @@ class AppendTable:
         )
 
 
+class SummaryTable:
+    """A table of totals, small enough to be rewritten for every batch.
+
+    ``initial`` becomes its content only if it does not exist yet.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, initial: DataFrame) -> None:
+        self._warehouse, self._name = warehouse, name
+        build = warehouse.current(name)
+        self._last_batch = build.notes["batch"] if build else -1
+        self._rows = warehouse.table(name) if build else warehouse.replace(name, initial, batch=-1)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows
+
+    def update(self, change: Callable[[DataFrame], DataFrame], batch: int) -> None:
+        """Replace the rows with what ``change`` makes of them."""
+        if batch > self._last_batch:
+            self._rows = self._warehouse.replace(self._name, change(self._rows), batch=batch)
+            self._last_batch = batch
+
+
 class KeyedTable:
-    """A table whose rows are replaced or removed by key.
+    """A large table whose rows are replaced or removed by key.
 
     Random ids touch every file, so rewriting files would cost the whole table per batch. Changes
     are appended to ``<name>_changes`` instead, and readers use the view ``<name>``, which lays
     them over ``<name>_snapshot``. Every ``fold_every`` batches they are folded into a new snapshot.
-    ``initial`` becomes the content only if the table does not exist yet. A key may have several
-    rows, and null is a key like any other.
+
+    A key may have several rows, and null is a key like any other. ``initial`` gives the content if
+    the table does not exist yet. ``stamp`` declares columns that are kept with each changed key,
+    such as its version, and do not show in the view.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: Sequence[str], initial: DataFrame, fold_every: int = 32
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        initial: Callable[[], DataFrame],
+        stamp: Sequence[str] = (),
+        fold_every: int = 32,
     ) -> None:
-        self._warehouse, self._name, self._key = warehouse, name, list(key)
-        self._columns, self._fold_every = initial.columns, fold_every
+        self._warehouse, self._name, self._key, self._fold_every = warehouse, name, list(key), fold_every
         self._snapshot = f"{name}_snapshot"
-        snapshot = warehouse.current(self._snapshot)
-        self._folded = snapshot.notes["folded"] if snapshot else -1
-        if snapshot:
-            warehouse.table(self._snapshot)
-        else:
-            warehouse.replace(self._snapshot, initial, folded=self._folded)
-        change_schema = StructType([*initial.schema, StructField("_removed", BooleanType())])
-        self._changes = AppendTable(warehouse, f"{name}_changes", change_schema)
+        build = warehouse.current(self._snapshot)
+        self._folded = build.notes["folded"] if build else -1
+        snapshot = warehouse.table(self._snapshot) if build else warehouse.replace(self._snapshot, initial(), folded=-1)
+        self._columns = snapshot.columns
+        change_columns = ", ".join([column_list(snapshot.schema), *stamp, "_is_row boolean"])
+        self._changes = AppendTable(warehouse, f"{name}_changes", change_columns)
         self._publish_view()
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the latest change, or -1."""
+        return self._changes.last_batch
+
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._warehouse.spark.table(self._warehouse.full_name(self._name))
-
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch: int | None = None) -> None:
-        """In one step, remove the keys in ``remove`` and make ``rows`` the only rows of their keys."""
-        change = rows.select(*self._columns, F.lit(False).alias("_removed"))
-        if remove is not None:
-            removals = remove.select(*self._key, F.lit(True).alias("_removed"))
-            change = change.unionByName(removals, allowMissingColumns=True)
+        """The rows as they are now. Later changes do not show in the returned DataFrame."""
+        return self._warehouse.spark.sql(self._overlay(f"batch > {self._folded} AND batch <= {self.last_batch}"))
+
+    def changed_keys(self) -> DataFrame:
+        """Every key that was ever replaced, once per change and with its stamp."""
+        return self._changes.read().where(~F.col("_is_row"))
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """In one step, remove all rows of ``keys`` and add ``rows``, whose keys must be among them."""
+        marks = keys.withColumn("_is_row", F.lit(False))
+        change = rows.select(*self._columns, F.lit(True).alias("_is_row")).unionByName(marks, allowMissingColumns=True)
         self._changes.append(change, batch)
-        if self._changes.last_batch - self._folded >= self._fold_every:
+        if self.last_batch - self._folded >= self._fold_every:
             self.fold()
 
-    def accumulate(self, increments: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
-        """Upsert the keys of ``increments``, combining each named column with its stored value."""
-        keys = increments.select(*self._key)
-        stored = matching(narrow_to(self.read(), keys), keys)
-        combined = stored.unionByName(increments).groupBy(*self._key)
-        self.upsert(combined.agg(*(merge(name).alias(name) for name, merge in combine.items())), batch=batch)
-
     def fold(self) -> None:
         """Write the current rows as the new snapshot, so that readers have no changes to apply."""
-        self._warehouse.replace(self._snapshot, self.read(), folded=self._changes.last_batch)
-        self._folded = self._changes.last_batch
+        self._warehouse.replace(self._snapshot, self.read(), folded=self.last_batch)
+        self._folded = self.last_batch
         self._publish_view()
 
     def _publish_view(self) -> None:
+        overlay = self._overlay(f"batch > {self._folded}")
+        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW {self._warehouse.full_name(self._name)} AS {overlay}")
+
+    def _overlay(self, pending: str) -> str:
+        """The query that lays the ``pending`` changes over the snapshot."""
         columns = ", ".join(map(quoted, self._columns))
         key = ", ".join(map(quoted, self._key))
         same_key = " AND ".join(f"kept.{quoted(name)} <=> latest.{quoted(name)}" for name in self._key)
-        self._warehouse.spark.sql(
-            f"""
-            CREATE OR REPLACE VIEW {self._warehouse.full_name(self._name)} AS
-            WITH pending AS (SELECT * FROM {self._changes.full_name} WHERE batch > {self._folded}),
-                 latest AS (SELECT {key}, max(batch) AS batch FROM pending GROUP BY {key})
+        changes = f"{self._changes.full_name} WHERE {pending}"
+        return f"""
+            WITH latest AS (SELECT {key}, max(batch) AS batch FROM {changes} AND NOT _is_row GROUP BY {key})
             SELECT {columns} FROM {self._warehouse.full_name(self._snapshot)} AS kept
                 LEFT ANTI JOIN latest ON {same_key}
             UNION ALL
-            SELECT {columns} FROM pending AS kept
+            SELECT {columns} FROM (SELECT * FROM {changes} AND _is_row) AS kept
                 LEFT SEMI JOIN latest ON {same_key} AND kept.batch = latest.batch
-            WHERE NOT _removed
-            """
-        )
+        """

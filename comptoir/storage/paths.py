@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from comptoir.session import scratch_folder, unique_name
+
 
 class StoragePath:
     """A fully qualified Hadoop path."""
@@ -44,7 +47,7 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create this small file so that it appears whole or not at all."""
-        draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = StoragePath(self._spark, f"{self}.{unique_name('draft')}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -59,3 +62,13 @@ class StoragePath:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared folder, and remove it again on leaving."""
+    folder = StoragePath(spark, scratch_folder(spark, purpose))
+    try:
+        yield str(folder)
+    finally:
+        folder._files.delete(folder._path, True)

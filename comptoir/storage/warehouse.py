@@ -9,26 +9,17 @@ tables even if its catalog is empty. Each table should have one writer at a time
 from __future__ import annotations
 
 import json
-import uuid
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from comptoir.session import scratch_folder, shared_folder
+from comptoir.functions.quoting import quoted, sql_text
+from comptoir.session import scratch_folder, shared_folder, unique_name
 from comptoir.storage.paths import StoragePath
 
-DEFAULT_DATABASE = "comptoir"
-
-
-def quoted(name: str) -> str:
-    """A name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(text: object) -> str:
-    """A value as a SQL string literal."""
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+SANDBOX = "comptoir_sandbox"
 
 
 def column_list(schema: StructType) -> str:
@@ -38,12 +29,13 @@ def column_list(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class Build:
-    """One finished write of a table: its folder, its columns and what the writer noted about it."""
+    """One finished write of a table: its folder, its layout and what the writer noted about it."""
 
     table: str
     folder: str
     columns: str
-    notes: dict = field(default_factory=dict)
+    partition_by: list[str]
+    notes: dict
 
 
 class Warehouse:
@@ -54,27 +46,29 @@ class Warehouse:
         self.database = database
         placed = f"LOCATION {sql_text(StoragePath(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
-        self.root = StoragePath(spark, location or spark.catalog.getDatabase(quoted(database)).locationUri)
+        if location is None:
+            location = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())["Location"]
+        self.root = StoragePath(spark, location)
 
     @classmethod
-    def default(cls, spark: SparkSession) -> Warehouse:
-        """The ``comptoir`` database, created in the shared folder if the catalog lacks it."""
-        exists = spark.catalog.databaseExists(DEFAULT_DATABASE)
-        return cls(spark, DEFAULT_DATABASE, None if exists else f"{shared_folder(spark)}/warehouse")
+    def named_or_sandbox(cls, spark: SparkSession, database: str | None) -> Warehouse:
+        """The named database or, without a name, this application's sandbox in the shared folder."""
+        return cls(spark, database) if database else cls(spark, SANDBOX, f"{shared_folder(spark)}/{SANDBOX}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty database in the shared folder, for a job that should start from nothing."""
-        return cls(spark, f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+    def named_or_new(cls, spark: SparkSession, database: str | None) -> Warehouse:
+        """The named database or, without a name, an empty one, so that a job with a memory starts afresh."""
+        return cls(spark, database) if database else cls(spark, unique_name(SANDBOX), scratch_folder(spark, SANDBOX))
 
     def full_name(self, table: str) -> str:
         """The table's name as SQL spells it."""
         return f"{quoted(self.database)}.{quoted(table)}"
 
-    def replace(self, table: str, rows: DataFrame, **notes: object) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
         """Store ``rows`` as the whole table and return it. Until that succeeds, readers see the old one."""
-        build = self.stage(table, rows)
-        self.record(replace(build, notes=notes), max(self.numbers(table), default=-1) + 1)
+        self._refuse_managed(table)
+        build = self.stage(table, rows, partition_by, **notes)
+        self.record(build, max(self.numbers(table), default=-1) + 1)
         return self._attach(build)
 
     def table(self, table: str) -> DataFrame:
@@ -82,6 +76,7 @@ class Warehouse:
         build = self.current(table)
         if build is None:
             raise LookupError(f"Table {table} has not been published in {self.root}")
+        self._refuse_managed(table)
         return self._attach(build)
 
     def current(self, table: str) -> Build | None:
@@ -93,10 +88,10 @@ class Warehouse:
         """The folders of a replaced table's earlier builds, which are safe to expire."""
         return [self.location(self.published(table, number)) for number in self.numbers(table)[:-1]]
 
-    def stage(self, table: str, rows: DataFrame) -> Build:
+    def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> Build:
         """Write rows to a new folder that no reader sees yet."""
-        build = Build(table, f"build-{uuid.uuid4().hex[:12]}", column_list(rows.schema))
-        rows.write.parquet(self.location(build))
+        build = Build(table, unique_name("build"), column_list(rows.schema), list(partition_by), notes)
+        rows.write.partitionBy(*partition_by).parquet(self.location(build))
         return build
 
     def record(self, build: Build, number: int) -> None:
@@ -119,15 +114,37 @@ class Warehouse:
     def _record_path(self, table: str, number: int) -> StoragePath:
         return self.root / f"{table}/_published/{number:010d}"
 
+    def _refuse_managed(self, table: str) -> None:
+        """Dropping a managed table would delete its files, so one that has the name is left alone."""
+        name = self.full_name(table)
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} was not published by this library; drop or rename it first")
+
     def _attach(self, build: Build) -> DataFrame:
-        name, location = self.full_name(build.table), sql_text(self.location(build))
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} was not published by this library and is left as it is")
-            if column_list(self.spark.table(name).schema) == build.columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return self.spark.table(name)
-            # New columns need a new catalog entry. The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({build.columns}) USING parquet LOCATION {location}")
-        return self.spark.table(name)
+        name = self.full_name(build.table)
+        if not self.spark.catalog.tableExists(name) and not build.partition_by:
+            self._create(name, build)
+        elif not build.partition_by and self._flat_columns(name) == build.columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self.location(build))}")
+        else:
+            # New columns or partitions need a new entry. Both tables are external, so no file is dropped.
+            successor = self.full_name(f"{build.table}__next")
+            self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
+            self._create(successor, build)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        table = self.spark.table(name)
+        return table.select(*StructType.fromDDL(build.columns).names) if build.partition_by else table
+
+    def _create(self, name: str, build: Build) -> None:
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, build.partition_by))})" if build.partition_by else ""
+        location = sql_text(self.location(build))
+        self.spark.sql(f"CREATE TABLE {name} ({build.columns}) USING parquet {layout} LOCATION {location}")
+        if build.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _flat_columns(self, name: str) -> str | None:
+        """The column list of a catalog table, or None if it is partitioned."""
+        described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+        is_partitioned = any(row.col_name == "# Partition Information" for row in described)
+        return None if is_partitioned else column_list(self.spark.table(name).schema)
