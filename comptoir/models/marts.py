@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from comptoir.models.rfm import rfm_metrics, rfm_scores, rfm_segments
-from comptoir.operators.joins import balanced_left_join, hot_keys
+from comptoir.operators.joins import balanced_left_join, hot_keys_of
 
 
 def mart_general(sales: DataFrame) -> DataFrame:
@@ -53,12 +53,17 @@ def mart_avgbasket(sales: DataFrame) -> DataFrame:
 
 def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales fact without lines and products, which only repeat what the basket mart keeps once."""
-    hot_orders, hot_payments = hot_keys(orders, "order_id"), hot_keys(payments, "order_id")
-    places = customers.select("customer_id", "etat", "city_etat").distinct()
-    located = balanced_left_join(
-        orders.select("order_id", "customer_id"), places, "customer_id", hot_right=hot_keys(customers, "customer_id")
+    hot = hot_keys_of(
+        buyers=(orders, "customer_id"),
+        customers=(customers, "customer_id"),
+        orders=(orders, "order_id"),
+        payments=(payments, "order_id"),
     )
-    return balanced_left_join(located, payments.select("order_id", "payment"), "order_id", hot_orders, hot_payments)
+    places = customers.select("customer_id", "etat", "city_etat")
+    if hot["customers"]:
+        places = places.distinct()
+    located = balanced_left_join(orders, places, "customer_id", hot["buyers"], hot["customers"])
+    return balanced_left_join(located, payments, "order_id", hot["orders"], hot["payments"])
 
 
 def mart_customer_rfm(sales: DataFrame, as_of: date | None = None, weight: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
-from comptoir.session import estimated_bytes, is_small, shuffle_width
+from comptoir.session import concurrently, estimated_bytes, is_small, shuffle_width
 
 # Keys beyond these hold under a thousandth of the rows each, and are joined like any other.
 MAX_HOT_KEYS = 1_000
@@ -44,6 +44,16 @@ def hot_keys(rows: DataFrame, key: str) -> Lanes:
     return {row[key]: math.ceil(row.weight / half_a_task) for row in heaviest[1:] if row.weight > half_a_task}
 
 
+def hot_keys_of(**columns: tuple[DataFrame, str]) -> dict[str, Lanes]:
+    """The :func:`hot_keys` of several named (table, key) pairs, sampled side by side."""
+    large = {name: rows for name, (rows, _) in columns.items() if not is_small(rows)}
+    hot = {name: {} for name in columns}
+    if large:
+        spark = next(iter(large.values())).sparkSession
+        hot |= concurrently(spark, lambda name: hot_keys(*columns[name]), large)
+    return hot
+
+
 def lookup_join(
     rows: DataFrame, key: str, *lookups: DataFrame, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:

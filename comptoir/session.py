@@ -96,6 +96,9 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 
     Every action runs to its end; the first failure is raised afterwards.
     """
+    items = list(items)
+    if len(items) < 2:
+        return {item: action(item) for item in items}
     shared_folder(spark)
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}

@@ -66,10 +66,11 @@ class Source:
                 return str(error)
             return None
 
-        problems = concurrently(self.spark, problem, tables)
+        tables = list(tables)
+        problems = concurrently(self.spark, problem, (table for table in tables if table not in self._tables))
         if any(problems.values()):
             raise SourceError("; ".join(filter(None, problems.values())))
-        return {table: self.read(table) for table in problems}
+        return {table: self.read(table) for table in tables}
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of its files, by default all that have arrived in one batch."""

@@ -14,6 +14,8 @@ from comptoir.storage.warehouse import Warehouse
 
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 _KEY_OVERHEAD_BYTES = 32
+# A table is cut down only if it is this many times larger than the keys.
+_MIN_GAIN = 8
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,18 @@ class MicroBatch:
     def narrow(self, keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
         """Cut large tables down to the rows that match the one column of ``keys``, without shuffling them.
 
-        The keys are measured first and broadcast only within a fixed budget. Beyond it the tables
-        are returned whole, and the joins that follow shuffle them as a batch job would.
+        The keys are measured first and broadcast only within a fixed budget. Beyond it, or when the
+        batch is a good part of a table anyway, that table is returned whole and the joins that
+        follow shuffle it as a batch job would.
         """
-        if all(map(is_small, tables)) or not _fit_a_broadcast(keys):
+        large = [not is_small(rows) and estimated_bytes(rows) > _MIN_GAIN * estimated_bytes(keys) for rows in tables]
+        if not any(large) or not _fit_a_broadcast(keys):
             return list(tables)
         wanted = F.broadcast(keys.distinct())
-        return [rows if is_small(rows) else self.spool(rows.join(wanted, keys.columns, "left_semi")) for rows in tables]
+        return [
+            self.spool(rows.join(wanted, keys.columns, "left_semi")) if is_large else rows
+            for rows, is_large in zip(tables, large)
+        ]
 
 
 def run_stream(

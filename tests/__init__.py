@@ -1 +1,5 @@
 """Tests of the comptoir package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")
