@@ -83,7 +83,8 @@ def approx_best_sellers(items: DataFrame, min_share: float = 0.001) -> DataFrame
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("units"))
     )
-    merged = partial.agg(
+    # Ungrouped, a task without input would pass on an empty sketch, which Spark cannot serialise.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("units").alias("total_units")
     )
     return (

@@ -62,8 +62,9 @@ def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     snapped = ((F.rint(F.col(axis) / _CELL_WIDTH) * _CELL_WIDTH).alias(axis) for axis in _AXES)
     # Sorting makes the seeded start independent of the order in which the rows were read.
     cells = checkpointed(points.groupBy(*snapped).count().orderBy(*_AXES))
-    if k == 1 or cells.isEmpty():
-        return [[0.0] * len(_AXES)]
+    first_cells = cells.select(*_AXES).take(k + 1)
+    if k == 1 or len(first_cells) <= k:
+        return first_cells[:k] or [[0.0] * len(_AXES)]
     weighted = cells.select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
     model = KMeans(k=k, weightCol="count", seed=seed, tol=0.02).fit(weighted)
     return [centre.tolist() for centre in model.clusterCenters()]

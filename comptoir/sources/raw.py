@@ -23,7 +23,7 @@ _CONVERTIBLE = {
 # Formats that store no types are read as text and then converted, stopping at a malformed record.
 _TEXT_FORMATS = {
     "csv": {"header": "true", "mode": "FAILFAST", "escape": '"', "enforceSchema": "false"},
-    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
 }
 
 
@@ -99,6 +99,9 @@ class Source:
                 raise SourceError(f"table {table} is missing from database {self.location}")
             return self.spark.table(f"{self.location}.{table}")
         path = str(self._find(table))
+        if self.file_format == "json":
+            # JSON leaves null fields out, so no scan could tell a missing column from an empty one.
+            return self.spark.read.json(path, ", ".join(f"{name} string" for name in SCHEMAS[table]), **self._options)
         try:
             return self.spark.read.load(path, self.file_format, **self._options)
         except AnalysisException as error:

@@ -1,0 +1,39 @@
+"""Pair counting is exact whichever baskets count as long."""
+
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
+
+from comptoir.operators.pairs import frequent_pairs
+from tests.comparing import assert_same_rows
+from tests.shops import frame
+
+
+def brute_force(lines, min_baskets):
+    baskets = defaultdict(set)
+    for basket, item in lines:
+        if basket is not None and item is not None:
+            baskets[basket].add(item)
+    singles = Counter(item for items in baskets.values() for item in items)
+    pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    return [(a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in pairs.items() if n >= min_baskets]
+
+
+@pytest.mark.parametrize("min_baskets, block_size", [(3, 1000), (3, 6), (1, 6), (5, 2)])
+def test_pairs_equal_brute_force(spark, min_baskets, block_size):
+    chance = random.Random(block_size)
+    lengths = [chance.randrange(1, 6) for _ in range(120)] + [8, 15, 30, 30, 60, 200]
+    lines = [(f"b{basket}", f"i{chance.randrange(45)}") for basket, length in enumerate(lengths) for _ in range(length)]
+    lines += [(None, "i1"), (None, "i2"), ("b1", None), ("only nulls", None), ("alone", "rare")]
+    found = frequent_pairs(frame(spark, lines, "cart string, good string"), "cart", "good", min_baskets, block_size)
+    assert_same_rows(found, brute_force(lines, min_baskets))
+
+
+def test_two_huge_baskets_are_never_paired_up(spark):
+    """Each holds five billion pairs, so this finishes only if they are merely consulted."""
+    huge = spark.range(200_000).selectExpr("string(id % 2) AS cart", "id div 2 AS good")
+    singles = spark.range(100_000).selectExpr("'single' || id AS cart", "id AS good")
+    lines = huge.union(singles).union(frame(spark, [("pair", 5), ("pair", 9)], "cart string, good bigint"))
+    assert frequent_pairs(lines, "cart", "good", 3).collect() == [(5, 9, 3, 4, 4, 100_003)]
