@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio
@@ -20,14 +20,39 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
 
     ``lift`` says how many times more often they meet than if they were bought independently.
     """
-    expected = ratio("baskets_a", "baskets") * F.col("baskets_b")
+    observed = F.col("shared").cast("double") * F.col("baskets")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return frequent_pairs(items, "order_id", "product_id", min_orders).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("orders_both"),
         F.col("baskets_a").alias("orders_a"),
         F.col("baskets_b").alias("orders_b"),
-        ratio("shared", expected).alias("lift"),
+        ratio(observed, by_chance).alias("lift"),
+    )
+
+
+def product_recommendations(pairs: DataFrame, n: int = 3) -> DataFrame:
+    """For each product, the ``n`` others most often added to it, from :func:`products_bought_together`.
+
+    ``confidence`` is the share of its orders that hold the other product. Pairs that meet no more
+    often than chance are left out, or the best seller would be recommended everywhere.
+    """
+
+    def suggestion(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"product_{own}").alias("product_id"),
+            F.col(f"product_{other}").alias("recommended_id"),
+            ratio("orders_both", f"orders_{own}").alias("confidence"),
+        )
+
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("orders_both"), "recommended_id")
+    return (
+        pairs.where(F.col("lift") > 1)
+        .select(F.inline(F.array(suggestion("a", "b"), suggestion("b", "a"))), "orders_both", "lift")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= n)
+        .select("product_id", "rank", "recommended_id", "orders_both", "confidence", "lift")
     )
 
 

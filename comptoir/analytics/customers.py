@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.analytics import measures
-from comptoir.functions.dates import month_number, month_of
-from comptoir.functions.money import ratio, total
-from comptoir.operators.summaries import fill_months
+from comptoir.functions.dates import day_of, days_between, month_number, month_of
+from comptoir.functions.money import in_cents, ratio, total
+from comptoir.operators.ordering import quantile_groups
+from comptoir.operators.quantiles import distribution
+from comptoir.operators.summaries import fill_months, with_shares
+from comptoir.session import checkpointed
 
 
 def customer_value(facts: DataFrame) -> DataFrame:
@@ -29,10 +32,9 @@ def customer_value(facts: DataFrame) -> DataFrame:
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
     """Of the customers who first ordered in a month, how many ordered in each later month."""
-    months_since = month_number("month") - month_number("cohort_month")
     return (
         _active_months(facts)
-        .groupBy("cohort_month", months_since.alias("months_since"))
+        .groupBy("cohort_month", _months_since())
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention_rate", ratio("active_customers", "cohort_size"))
@@ -61,6 +63,54 @@ def monthly_customer_flow(facts: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value(facts: DataFrame) -> DataFrame:
+    """What the customers of each first-order month spent in each later month, and per head so far."""
+    customer_months = (
+        facts.dropna(subset=["customer_id", "ordered_at"])
+        .groupBy("customer_id", month_of("ordered_at").alias("month"))
+        .agg(measures.revenue())
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    return (
+        customer_months.groupBy("cohort_month", _months_since())
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.first("active_customers").over(so_far))
+        .withColumn("value_per_customer", ratio(F.sum("revenue").over(so_far), "cohort_size"))
+        .drop("active_customers")
+    )
+
+
+def repurchase_delay(facts: DataFrame) -> DataFrame:
+    """Per first-order month: how many customers came back on a later day, and how many days that took."""
+    purchase_days = facts.select("customer_id", day_of("ordered_at").alias("day")).dropna().distinct()
+    returns = (
+        purchase_days.withColumn("visit", F.row_number().over(Window.partitionBy("customer_id").orderBy("day")))
+        .where(F.col("visit") <= 2)
+        .groupBy("customer_id")
+        .agg(
+            month_of(F.min("day")).alias("cohort_month"),
+            F.nullifzero(days_between(F.min("day"), F.max("day"))).alias("days"),
+        )
+    )
+    delays = distribution(returns, ["cohort_month"], "days", median_days=0.5, p90_days=0.9)
+    return delays.withColumnsRenamed({"rows": "customers", "known": "returned_customers", "mean": "mean_days"})
+
+
+def customer_concentration(facts: DataFrame, groups: int = 10) -> DataFrame:
+    """Customers cut into equal ``groups`` by spend, the biggest spenders first, with each group's share of revenue."""
+    spenders = checkpointed(facts.dropna(subset="customer_id").groupBy("customer_id").agg(measures.revenue()))
+    [group] = quantile_groups(spenders, [-in_cents(F.col("revenue"))], F.col("customer_id"), groups)
+    summary = spenders.groupBy(group.alias("spend_group")).agg(
+        F.count("*").alias("customers"), F.min("revenue").alias("least_spend"), total("revenue").alias("revenue")
+    )
+    return with_shares(summary, revenue_share="revenue")
+
+
+def _months_since() -> Column:
+    return (month_number("month") - month_number("cohort_month")).alias("months_since")
+
+
 def _active_months(facts: DataFrame) -> DataFrame:
     """One row per customer and ``month`` with an order. The calendar bounds a customer's set of ``months``."""
     return (

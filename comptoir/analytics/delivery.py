@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import day_of, days_between, month_of
-from comptoir.functions.money import ratio
+from comptoir.functions.money import or_zero, ratio, total
+from comptoir.operators.joins import lookup_join
 from comptoir.operators.quantiles import distribution
 from comptoir.operators.summaries import overall
 from comptoir.session import checkpointed
@@ -36,6 +37,44 @@ def on_time_delivery(facts: DataFrame) -> DataFrame:
     )
 
 
+def order_funnel(facts: DataFrame) -> DataFrame:
+    """Per purchase month: how many orders were approved, delivered or abandoned, and what was paid on the last."""
+    abandoned = F.col("order_status").isin(*ABANDONED_STATUSES)
+    return facts.groupBy(month_of("ordered_at").alias("month")).agg(
+        F.count("*").alias("orders"),
+        F.count("approved_at").alias("approved_orders"),
+        F.count("delivered_at").alias("delivered_orders"),
+        F.count_if(abandoned).alias("abandoned_orders"),
+        or_zero(F.sum(F.when(abandoned, F.col("payment")))).alias("abandoned_revenue"),
+        F.avg(F.timestamp_diff("SECOND", "ordered_at", "approved_at") / 3600).alias("mean_hours_to_approval"),
+    )
+
+
+def seller_performance(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: what they sold, and how fast and how punctually the listed orders they took part in arrived.
+
+    ``facts`` needs ``promised_on``, and ``items`` the raw ``seller_id``.
+    """
+    sales = (
+        items.dropna(subset=["order_id", "seller_id"])
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("units"), F.sum("total_item_amount").alias("revenue"))
+    )
+    is_late = days_between("promised_on", "delivered_at") > 0
+    outcomes = facts.select("order_id", "delai_livraison", is_late.cast("int").alias("late"))
+    return (
+        lookup_join(sales, "order_id", outcomes, how="inner", like=items)
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("units").alias("units"),
+            total("revenue").alias("revenue"),
+            F.avg("delai_livraison").alias("mean_days"),
+            F.avg("late").alias("late_rate"),
+        )
+    )
+
+
 def delivery_backlog(facts: DataFrame) -> DataFrame:
     """Per day and state: the orders placed but not yet delivered, and their mean age.
 

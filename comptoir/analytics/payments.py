@@ -56,7 +56,7 @@ def category_payment_allocation(items: DataFrame, payments: DataFrame, products:
     """
     lines = items.where(F.col("order_id").isNotNull() & (F.col("total_item_amount") > 0))
     portions = (
-        with_category(lines, products)
+        with_category(lines, products, like=items)
         .groupBy("order_id", "category")
         .agg(F.sum("total_item_amount").alias("amount"))
         .withColumn("portion", ratio("amount", F.sum("amount").over(Window.partitionBy("order_id"))))

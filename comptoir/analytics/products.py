@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_number, month_of
-from comptoir.functions.money import TOTAL, or_zero, ratio, total
+from comptoir.functions.money import TOTAL, in_cents, or_zero, ratio, total
 from comptoir.models.facts import product_categories, with_category
 from comptoir.models.staging import UNKNOWN
 from comptoir.operators.joins import lookup_join
 from comptoir.operators.ordering import top, with_running_total
+from comptoir.operators.summaries import overall
+from comptoir.session import checkpointed
 
 # A product is in a class if those ranked before it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -67,13 +69,38 @@ def category_trend(facts: DataFrame, items: DataFrame, products: DataFrame) -> D
     )
 
 
+def revenue_bridge(facts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and year: the change in revenue since the year before, split into volume and price.
+
+    ``volume_effect`` values the change in units at last year's mean line amount, and
+    ``price_effect`` is the rest. A category that starts or stops selling changes by volume alone.
+    """
+    lines = with_purchase_month(with_category(items, products), facts, like=items)
+    yearly = checkpointed(lines.groupBy("category", F.year("month").alias("year")).agg(*_revenue_and_units()))
+    year_before = yearly.withColumn("year", F.col("year") + 1).toDF("category", "year", "previous", "previous_units")
+    revenue, previous = or_zero("revenue"), or_zero("previous")
+    price_effect = F.zeroifnull(revenue - F.col("units") * ratio(previous, "previous_units"))
+    return (
+        yearly.join(year_before, ["category", "year"], "full")
+        .where(F.col("year").between(overall(yearly, F.min("year") + 1), overall(yearly, F.max("year"))))
+        .select(
+            "category",
+            "year",
+            previous.alias("previous_revenue"),
+            revenue.alias("revenue"),
+            (revenue - previous - price_effect).alias("volume_effect"),
+            price_effect.alias("price_effect"),
+        )
+    )
+
+
 def product_abc(items: DataFrame) -> DataFrame:
     """Every sold product, ranked by revenue and classed A, B or C by cumulative share.
 
     Share and class are null unless total revenue is positive.
     """
-    sold = _by_product(items, total("total_item_amount").alias("revenue"))
-    ranked = with_running_total(sold, [F.desc("revenue"), "product_id"], "revenue")
+    sold = checkpointed(_by_product(items, total("total_item_amount").alias("revenue")))
+    ranked = with_running_total(sold, [F.isnull("revenue"), -in_cents(F.col("revenue")), "product_id"], "revenue")
     everything = F.col("grand_total")
     before = (F.col("running_total") - or_zero("revenue")) * 100
     abc_class = (

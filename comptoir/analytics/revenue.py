@@ -130,5 +130,24 @@ def rolling_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
+def revenue_anomalies(facts: DataFrame, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
+    """The days whose revenue lies over ``threshold`` standard deviations from that of the same weekday.
+
+    Each day is compared with the ``weeks`` before it, and a day without orders counts as 0, so that
+    a broken feed shows up just as a sale does.
+    """
+    daily = checkpointed(facts.groupBy(day_of("ordered_at").alias("jour")).agg(measures.revenue()))
+    earlier = Window.partitionBy(F.weekday("jour")).orderBy("jour").rowsBetween(-weeks, -1)
+    deviation = ratio(F.col("revenue") - F.col("usual_revenue"), F.stddev("revenue").over(earlier))
+    return (
+        calendar_span(daily, "jour", "day")
+        .join(daily, "jour", "left")
+        .withColumn("revenue", or_zero("revenue"))
+        .withColumn("usual_revenue", ratio(F.sum("revenue").over(earlier), F.lit(weeks)))
+        .withColumn("deviations", F.when(F.count("*").over(earlier) == weeks, deviation))
+        .where(F.abs("deviations") > threshold)
+    )
+
+
 def _monthly_revenue(facts: DataFrame) -> DataFrame:
     return monthly_kpis(facts.where(F.col("ordered_at").isNotNull())).select("month", "revenue")

@@ -43,6 +43,11 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
+def in_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents, which sorts several times faster than a wide decimal."""
+    return (amount * 100).cast("bigint")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Unrounded quotient as a double; null when the denominator is zero or null."""
     top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio
 from comptoir.operators.ordering import with_running_total
+from comptoir.session import checkpointed
 
 
 def metric(rows: DataFrame, name: str, value: Column, baseline: Column) -> DataFrame:
@@ -30,4 +31,4 @@ def area_under_roc(rows: DataFrame, outcome: str, score: str) -> DataFrame:
     levels = rows.groupBy(score).agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
     outranked = F.col("running_total") - F.col("misses") / 2
     area = ratio(F.sum(F.col("hits") * outranked), F.sum("hits").cast("double") * F.sum("misses"))
-    return metric(with_running_total(levels, [score], "misses"), "area_under_roc", area, F.lit(0.5))
+    return metric(with_running_total(checkpointed(levels), [score], "misses"), "area_under_roc", area, F.lit(0.5))

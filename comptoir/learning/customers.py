@@ -18,7 +18,7 @@ from comptoir.functions.dates import days_between
 from comptoir.functions.money import or_zero, ratio
 from comptoir.learning.accuracy import area_under_roc, metric
 from comptoir.learning.linear import fit_linear_model
-from comptoir.operators.ordering import quantile_group
+from comptoir.operators.ordering import quantile_groups
 from comptoir.operators.summaries import overall
 from comptoir.session import checkpointed, spooled
 
@@ -84,7 +84,7 @@ def predict_spend(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
 def spend_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of actual spend in the tenth predicted to spend most, and the relative error of the total."""
     predictions = checkpointed(predictions)
-    tenth = quantile_group(predictions, -F.col("predicted_spend"), F.col("customer_id"), 10)
+    [tenth] = quantile_groups(predictions, [-F.col("predicted_spend")], F.col("customer_id"), 10)
     actual = F.sum("actual_spend")
     captured = ratio(F.sum(F.when(tenth == 1, F.col("actual_spend"))), actual)
     return metric(predictions, "top_tenth_share", captured, F.lit(0.1)).union(

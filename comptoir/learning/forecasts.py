@@ -120,18 +120,17 @@ def product_demand_smoothing(facts: DataFrame, items: DataFrame, alpha: float =
     def state(level: Column, trend: Column) -> Column:
         return F.struct(level.alias("level"), trend.alias("trend"))
 
-    def units_in(month: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("units", month)).cast("double")
-
-    def advance(before: Column, month: Column) -> Column:
-        level = alpha * units_in(month) + (1 - alpha) * (before.level + before.trend)
+    def advance(before: Column, units: Column) -> Column:
+        level = alpha * units + (1 - alpha) * (before.level + before.trend)
         return state(level, beta * (level - before.level) + (1 - beta) * before.trend)
 
-    later_months = F.slice("months", 2, F.size("months") - 1)
-    smoothed = F.aggregate(later_months, state(units_in(F.col("first")), F.lit(0.0)), advance)
+    filled = F.transform("months", lambda month: F.zeroifnull(F.try_element_at("units", month)).cast("double"))
+    later_months = F.slice("units", 2, F.size("units") - 1)
+    smoothed = F.aggregate(later_months, state(F.col("units")[0], F.lit(0.0)), advance)
     return (
         series.withColumn("months", F.sequence("first", overall(series, F.max("last"))))
-        .select("product_id", F.size("months").alias("months"), F.inline(F.array(smoothed)))
+        .withColumn("units", filled)
+        .select("product_id", F.size("units").alias("months"), F.inline(F.array(smoothed)))
         .withColumn("next_units", F.greatest(F.col("level") + F.col("trend"), F.lit(0.0)))
     )
 

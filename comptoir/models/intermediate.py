@@ -9,7 +9,7 @@ from comptoir.functions.dates import days_between
 from comptoir.functions.money import TOTAL
 from comptoir.functions.states import state_name
 from comptoir.models.facts import payment_totals
-from comptoir.operators.joins import balanced_left_join, hot_keys_of, lookup_join
+from comptoir.operators.joins import balanced_left_join, hot_keys_of, lookup_join, salted_left_join
 from comptoir.session import measured
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "annee_de_commande", "mois_de_commande")
@@ -25,23 +25,21 @@ def int_sales(
     A side without a match contributes one row of nulls. Customers and products are attached before
     lines and payments meet, so the multiplied rows are produced last and never shuffled.
     """
-    hot = hot_keys_of(
-        buyers=(orders, "customer_id"),
+    crowded = hot_keys_of(
         customers=(customers.dropna(subset="customer_id"), "customer_id"),
-        sold=(items, "product_id"),
         products=(products.dropna(subset="product_id"), "product_id"),
-        orders=(orders, "order_id"),
-        lines=(items, "order_id"),
+    )
+    located = balanced_left_join(orders, customers, "customer_id", crowded["customers"])
+    lines = balanced_left_join(items, products, "product_id", crowded["products"])
+
+    # An id that is listed very many times makes its orders hot, which only the joined rows show.
+    hot = hot_keys_of(
+        orders=(located if crowded["customers"] else orders, "order_id"),
+        lines=(lines if crowded["products"] else items, "order_id"),
         payments=(payments, "order_id"),
     )
-    located = balanced_left_join(orders, customers, "customer_id", hot["buyers"], hot["customers"])
-    lines = balanced_left_join(items, products, "product_id", hot["sold"], hot["products"])
-    if hot["customers"] or hot["products"]:
-        # An id that is listed very many times makes its orders hot, which only the joined rows show.
-        hot |= hot_keys_of(orders=(located, "order_id"), lines=(lines, "order_id"))
-
-    paid = balanced_left_join(located, payments, "order_id", hot["orders"], hot["payments"])
-    sales = balanced_left_join(paid, lines, "order_id", hot["orders"] | hot["payments"], hot["lines"])
+    paid = salted_left_join(located, payments, "order_id", hot["orders"], hot["payments"])
+    sales = salted_left_join(paid, lines, "order_id", hot["orders"] | hot["payments"], hot["lines"])
     return sales.select(*_ORDER_COLUMNS, *_PLACE_COLUMNS, *_LINE_COLUMNS, "payment", "typepaiement")
 
 

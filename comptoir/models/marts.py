@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from comptoir.models.rfm import rfm_metrics, rfm_scores, rfm_segments
-from comptoir.operators.joins import balanced_left_join, hot_keys_of
+from comptoir.operators.joins import balanced_left_join, hot_keys_of, salted_left_join
 
 
 def mart_general(sales: DataFrame) -> DataFrame:
@@ -54,16 +54,14 @@ def mart_avgbasket(sales: DataFrame) -> DataFrame:
 def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales fact without lines and products, which only repeat what the basket mart keeps once."""
     hot = hot_keys_of(
-        buyers=(orders, "customer_id"),
-        customers=(customers, "customer_id"),
-        orders=(orders, "order_id"),
-        payments=(payments, "order_id"),
+        customers=(customers, "customer_id"), orders=(orders, "order_id"), payments=(payments, "order_id")
     )
-    places = customers.select("customer_id", "etat", "city_etat")
-    if hot["customers"]:
-        places = places.distinct()
-    located = balanced_left_join(orders, places, "customer_id", hot["buyers"], hot["customers"])
-    return balanced_left_join(located, payments, "order_id", hot["orders"], hot["payments"])
+    places, amounts = customers.select("customer_id", "etat", "city_etat"), payments.select("order_id", "payment")
+    # Copies add nothing to a distinct result, but folding them is worth a shuffle only under a hot key.
+    places = places.distinct() if hot["customers"] else places
+    amounts = amounts.distinct() if hot["payments"] else amounts
+    located = balanced_left_join(orders, places, "customer_id", hot["customers"])
+    return salted_left_join(located, amounts, "order_id", hot["orders"], hot["payments"])
 
 
 def mart_customer_rfm(sales: DataFrame, as_of: date | None = None, weight: str | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import days_between
-from comptoir.functions.money import total
-from comptoir.operators.ordering import quantile_group
-from comptoir.session import checkpointed, concurrently
+from comptoir.functions.money import in_cents, total
+from comptoir.operators.ordering import quantile_groups
+from comptoir.session import checkpointed
 
 SCORE_LEVELS = 5
 MEASURES = ("recency", "frequency", "monetary")
@@ -62,13 +62,9 @@ def quintile_scores(
     customers: DataFrame, recency: Column, frequency: Column, monetary: Column, *, best_is_five: bool
 ) -> list[Column]:
     """The three scores as expressions over ``customers``, which should be checkpointed."""
-    best_first = [recency, -frequency, -monetary]
-    groups = concurrently(
-        customers.sparkSession,
-        lambda place: quantile_group(customers, best_first[place], F.col("customer_id"), SCORE_LEVELS),
-        range(len(best_first)),
-    )
-    return [SCORE_LEVELS + 1 - group if best_is_five else group for group in groups.values()]
+    best_first = [recency, -frequency, -in_cents(monetary)]
+    groups = quantile_groups(customers, best_first, F.col("customer_id"), SCORE_LEVELS)
+    return [SCORE_LEVELS + 1 - group if best_is_five else group for group in groups]
 
 
 def segment_of(r_score: Column, f_score: Column, m_score: Column) -> Column:

@@ -1,10 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and
-never the right side of a left join. The joins here close those gaps by salting. A right side under
-the session's broadcast threshold is left to Spark. Beyond it, the hot keys of each side are found
-in a sample and dealt out over several *lanes*, and their partners on the other side are repeated
-once per lane. The sample decides only how work is spread, never which rows come out.
+A right side that is small is broadcast, and then skew does not matter. Otherwise both sides are
+shuffled. Adaptive execution splits a skewed join only when both inputs come straight from a shuffle,
+and never the right side of a left join, so the joins here are salted: the hot keys of each side are
+found in a sample and dealt out over several *lanes*, and their partners on the other side are
+repeated once per lane. The sample decides only how work is spread, never which rows come out.
 """
 
 from __future__ import annotations
@@ -15,16 +15,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
-from comptoir.session import concurrently, estimated_bytes, is_small, shuffle_width
+from comptoir.session import broadcast_threshold, concurrently, estimated_bytes, is_small, shuffle_width
 
 # Keys beyond these hold under a thousandth of the rows each, and are joined like any other.
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_BYTES = 128 << 20
+# Above Spark's own threshold, a side is broadcast only to spare a table this many times larger its shuffle.
+_MIN_BROADCAST_GAIN = 8
+_ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 16
 _SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
 
 Lanes = dict[object, int]
 
 
+def is_worth_broadcasting(side: DataFrame, other: DataFrame) -> bool:
+    """Whether ``side`` is far smaller than ``other`` and, measured row by row, within ``MAX_BROADCAST_BYTES``.
+
+    It never is in a session that has broadcasts switched off.
+    """
+    ceiling = min(MAX_BROADCAST_BYTES / 4, estimated_bytes(other) // _MIN_BROADCAST_GAIN)
+    if broadcast_threshold(side.sparkSession) < 0 or estimated_bytes(side) > ceiling:
+        return False
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in side.columns))
+    size = side.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(side.columns) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def hot_keys(rows: DataFrame, key: str) -> Lanes:
     """The values of ``key``, null included, that would overfill a task, and how many lanes each needs."""
     if is_small(rows):
@@ -59,32 +76,36 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to tables that hold at most one row per text or integer ``key``.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``like`` is sampled in place of
-    ``rows`` when those are costly to compute; its keys should be spread alike.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``like`` is sized and sampled in
+    place of ``rows`` when those are costly to compute; its keys should be spread alike.
     """
-    hot = {} if all(map(is_small, lookups)) else hot_keys(rows if like is None else like, key)
+    like = rows if like is None else like
+    broadcasts = [_as_broadcast(lookup, like) for lookup in lookups]
     on = [key]
-    if hot:
+    if all(side is not None for side in broadcasts):
+        lookups = broadcasts
+    elif hot := hot_keys(like, key):
         on.append("_lane")
-        rows = _deal(rows, key, hot, "_lane")
-        lookups = tuple(_repeat(lookup, key, hot, "_lane") for lookup in lookups)
+        rows, lookups = _deal(rows, key, hot, "_lane"), [_repeat(lookup, key, hot, "_lane") for lookup in lookups]
     for lookup in lookups:
         rows = rows.join(lookup, on, how)
-    return rows.drop("_lane") if hot else rows
+    return rows.drop("_lane")
 
 
-def balanced_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot_left: Lanes | None = None, hot_right: Lanes | None = None
-) -> DataFrame:
+def balanced_left_join(left: DataFrame, right: DataFrame, key: str, hot_right: Lanes | None = None) -> DataFrame:
     """Many-to-many left join in which a key may be hot on either side, or on both.
 
-    A side is sampled unless its :func:`hot_keys` are given. Those of ``right`` must occur in it.
+    ``hot_right`` saves sampling the right side if its :func:`hot_keys` are known already.
     """
-    if is_small(right):
-        return left.join(right, key, "left")
-
-    hot_left = hot_keys(left, key) if hot_left is None else hot_left
+    broadcast = _as_broadcast(right, left)
+    if broadcast is not None:
+        return left.join(broadcast, key, "left")
     hot_right = hot_keys(right, key) if hot_right is None else hot_right
+    return salted_left_join(left, right, key, hot_keys(left, key), hot_right)
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Lanes, hot_right: Lanes) -> DataFrame:
+    """Left join with the given keys spread over lanes. Those in ``hot_right`` must occur in ``right``."""
     hot_right = {value: lanes for value, lanes in hot_right.items() if value is not None}
     right = right.where(F.col(key).isNotNull())
     on = [key]
@@ -102,6 +123,13 @@ def balanced_left_join(
     return left.join(right, on, "left").where(real).drop("_left_lane", "_right_lane", "_matched")
 
 
+def _as_broadcast(side: DataFrame, other: DataFrame) -> DataFrame | None:
+    """``side`` in a form that Spark will broadcast, or None if it has to be shuffled."""
+    if is_small(side):
+        return side
+    return F.broadcast(side) if is_worth_broadcasting(side, other) else None
+
+
 def _lanes(key: str, hot: Lanes) -> Column:
     named = {str(value): lanes for value, lanes in hot.items() if value is not None}
     text = F.col(key).cast("string")

@@ -1,7 +1,11 @@
 """Exact ranks, running totals and quantile groups over a whole table, without a global window.
 
-A window without a partition sorts everything in one task. Here the rows are range-partitioned
-into sorted *slices*, and only one summary row per slice is collected to place the slices end to end.
+A window without a partition sorts everything in one task. Here a small sample of the sort keys cuts
+the table into *slices*. Windows run per slice, and one summary row per slice is enough to place the
+slices end to end. The sample decides how even the slices are, never the result.
+
+These functions read their input several times, so it should be checkpointed. A sort key is a list
+of columns that ascend, nulls first, and together tell all rows apart.
 """
 
 from __future__ import annotations
@@ -12,30 +16,45 @@ from functools import reduce
 from itertools import accumulate
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from comptoir.functions.quoting import constant
-from comptoir.session import checkpointed
+from comptoir.session import shuffle_width
 
 SLICE = "_slice"
-ROW_ID = "_row_id"
+MAX_SLICES = 1 << 16
+MIN_SLICE_ROWS = 5_000
+# Sampled slices are uneven, so there are enough of them for even a large one to be a small task.
+_SLICES_PER_TASK = 64
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_slices(rows: DataFrame, key: Sequence[Column | str], size: int | None = None) -> DataFrame:
     """Add a ``SLICE`` number such that every row sorts before all rows of later slices.
 
-    ``ROW_ID`` counts up by one from row to row within a slice. Spark samples new range bounds
-    whenever a plan runs, so the result is checkpointed. ``order`` must tell all rows apart, or a
-    run of equal rows stays together in one slice.
+    Nothing is shuffled: each row finds its slice by binary search among the sampled keys. Those are
+    frozen into the plan, so a row's slice is the same in every pass and in a task that is run again.
+    ``size`` is the number of rows, if it is known.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(ordered.withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()}))
-
-
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure: str) -> DataFrame:
+    keyed = rows.withColumns({"_key": F.struct(*key), SLICE: F.lit(0)})
+    wanted = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES // 2)
+    fraction = 1 / max((rows.count() if size is None else size) / wanted, MIN_SLICE_ROWS)
+    sample = keyed.sample(fraction=fraction, seed=0).orderBy("_key").limit(MAX_SLICES - 1)
+    bounds = [row[0] for row in sample.select(F.to_json("_key")).collect()]
+
+    # Each step of the search settles one bit of the number, and needs only its own share of the bounds.
+    for bit in reversed(range(len(bounds).bit_length())):
+        middles = "[" + ",".join(bounds[(1 << bit) - 1 :: 2 << bit]) + "]"
+        middle = F.get(F.from_json(F.lit(middles), ArrayType(sample.schema["_key"].dataType)), SLICE)
+        keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("_key"), 1).otherwise(0))
+    # Exploding keeps filters on the slice from being pushed into the search, which would double them at every step.
+    return keyed.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+
+
+def with_running_total(rows: DataFrame, key: Sequence[Column | str], measure: str) -> DataFrame:
     """Add ``rank`` (from 1), ``running_total`` of ``measure`` through the row, and ``grand_total``."""
-    sliced = sorted_slices(rows, order)
+    sliced = with_slices(rows, key)
     amount = F.sum(F.coalesce(measure, F.lit(0)))
     summary = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), amount.alias("amount"))
     total_type = summary.schema["amount"].dataType.simpleString()
@@ -43,7 +62,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure:
     rows_before = _starts({row[SLICE]: row.size for row in slices})
     amount_before = _starts({row[SLICE]: row.amount for row in slices})
 
-    inside = Window.partitionBy(SLICE).orderBy(ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(SLICE).orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(
         *rows.columns,
         (_for_slice(rows_before, "bigint") + F.row_number().over(inside)).alias("rank"),
@@ -52,44 +71,50 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], measure:
     )
 
 
-def quantile_group(rows: DataFrame, value: Column, tiebreak: Column, groups: int) -> Column:
-    """An expression over ``rows`` equal to ``ntile(groups)`` by ``value``, then ``tiebreak``.
+def quantile_groups(rows: DataFrame, values: Sequence[Column], tiebreak: Column, groups: int) -> list[Column]:
+    """For each value, an expression over ``rows`` equal to ``ntile(groups)`` by it, then by ``tiebreak``.
 
-    Both ascend with nulls last, and ``tiebreak`` must be unique. Only those two columns are sorted,
-    to find the row that opens each group; every row then finds its group by comparing itself with
-    these few openers. ``rows`` is read several times and should be checkpointed.
+    Both ascend with nulls last, and ``tiebreak`` must be unique. Only the few slices in which a
+    group begins are sorted, to find the row that opens it; every row then finds its group by
+    comparing itself with those openers. The orderings are laid end to end, to share their passes.
     """
-    sliced = sorted_slices(
-        rows.select(value.alias("value"), tiebreak.alias("tiebreak")),
-        [F.asc_nulls_last("value"), F.asc_nulls_last("tiebreak")],
-    )
-    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(ROW_ID).alias("first_id")).collect()
-    first_ids = {row[SLICE]: row.first_id for row in slices}
-    starts = _starts({row[SLICE]: row.size for row in slices})
-    size, larger_groups = divmod(starts[-1], groups)
-
-    opener_ids = []
-    for group in range(1, min(groups, starts[-1])):
-        position = group * size + min(group, larger_groups)
-        home = bisect_right(starts, position) - 1
-        opener_ids.append(first_ids[home] + position - starts[home])
-    openers = sliced.where(F.col(ROW_ID).isin(opener_ids)).collect()
-
-    reached = (
-        F.when(value.eqNullSafe(opener.value), _not_before(tiebreak, opener.tiebreak))
-        .otherwise(_not_before(value, opener.value))
-        .cast("bigint")
-        for opener in openers
+    size = rows.count()
+    smallest, larger_groups = divmod(size, groups)
+    openings = [group * smallest + min(group, larger_groups) for group in range(1, min(groups, size))]
+    openers = _rows_at(
+        rows.select(F.posexplode(F.array(*values)).alias("ordering", "value"), tiebreak.alias("tiebreak")),
+        ["ordering", F.isnull("value"), "value", F.isnull("tiebreak"), "tiebreak"],
+        [ordering * size + opening for ordering in range(len(values)) for opening in openings],
+        size * len(values),
     )
-    return reduce(add, reached, F.lit(1).cast("bigint"))
+
+    def has_reached(opener: Row) -> Column:
+        value = values[opener.ordering]
+        on_a_tie = F.when(value.eqNullSafe(opener.value), _not_before(tiebreak, opener.tiebreak))
+        return on_a_tie.otherwise(_not_before(value, opener.value)).cast("bigint")
+
+    return [
+        reduce(add, (has_reached(opener) for opener in openers if opener.ordering == ordering), F.lit(1).cast("bigint"))
+        for ordering in range(len(values))
+    ]
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows with a leading ``rank``. Each task passes on at most ``n`` rows."""
+    """The first ``n`` rows with a leading ``rank``, in one pass. Each task passes on at most ``n`` rows."""
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
 
 
+def _rows_at(rows: DataFrame, key: Sequence[Column | str], positions: list[int], size: int) -> list[Row]:
+    """The rows that would stand at the given places, counted from 0, if all were sorted."""
+    sliced = with_slices(rows, key, size)
+    starts = _starts(dict(sliced.groupBy(SLICE).count().collect()))
+    homes = [bisect_right(starts, position) - 1 for position in positions]
+    position = _for_slice(starts, "bigint") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*key)) - 1
+    placed = sliced.where(F.col(SLICE).isin(homes)).withColumn("position", position)
+    return placed.where(F.col("position").isin(positions)).collect()
+
+
 def _starts(by_slice: dict) -> list:
     """The sum over all earlier slices, for each slice number, followed by the overall sum."""
     count = max(by_slice, default=-1) + 1

@@ -1,7 +1,7 @@
 """Unbroken runs of equal values in each key's sequence of events, however long one sequence is.
 
-A window per key would sort a busy key's events in one task. Here all events are cut into sorted
-slices of even size, runs are found inside each slice, and the few keys that straddle a cut are
+A window per key would sort a busy key's events in one task. Here all events are cut into small
+sorted slices, runs are found inside each slice, and the few keys that straddle a cut are
 stitched together from one summary row per slice.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.operators.ordering import ROW_ID, SLICE, sorted_slices
+from comptoir.operators.ordering import SLICE, with_slices
+from comptoir.session import checkpointed
 
 
 def value_runs(events: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
@@ -19,10 +20,8 @@ def value_runs(events: DataFrame, key: str, time: str, tiebreak: str, value: str
     A run ends when the next one starts, so ``ends`` is null for a key's last. The four input
     columns must not be null, and ``time`` and ``tiebreak`` must tell a key's events apart.
     """
-    sliced = sorted_slices(
-        events.select(key, time, tiebreak, value).toDF("key", "time", "tiebreak", "value"),
-        ["key", "time", "tiebreak"],
-    )
+    events = checkpointed(events.select(key, time, tiebreak, value).toDF("key", "time", "tiebreak", "value"))
+    sliced = with_slices(events, ["key", "time", "tiebreak"])
     # A key that straddles a cut opens a slice, so both broadcasts hold at most two rows per slice.
     opening_keys = sliced.groupBy(SLICE).agg(F.min("key").alias("key"))
     seams = _seams(_runs_within_slices(sliced.join(F.broadcast(opening_keys), "key", "left_semi")))
@@ -42,7 +41,7 @@ def value_runs(events: DataFrame, key: str, time: str, tiebreak: str, value: str
 
 
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
-    piece = Window.partitionBy("key", SLICE).orderBy(ROW_ID)
+    piece = Window.partitionBy("key", SLICE).orderBy("time", "tiebreak")
     return (
         sliced.withColumn("repeats", F.lag("value").over(piece).eqNullSafe(F.col("value")))
         .where(~F.col("repeats"))

@@ -24,6 +24,21 @@ def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
     return customers.cohort_retention(Shop(spark, source).facts())
 
 
+def cohort_value(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Follow what the average customer of each first-order month has spent so far."""
+    return customers.cohort_value(Shop(spark, source).facts("payments"))
+
+
+def repurchase_delay(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Measure how long new customers take to order a second time."""
+    return customers.repurchase_delay(Shop(spark, source).facts())
+
+
+def customer_concentration(spark: SparkSession, source: SourceLike, groups: int = 10) -> DataFrame:
+    """Show how much of revenue each tenth of the customers brings."""
+    return customers.customer_concentration(Shop(spark, source).facts("payments"), groups)
+
+
 def monthly_customer_flow(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count each month's new, retained, reactivated and lapsed customers."""
     return customers.monthly_customer_flow(Shop(spark, source).facts())

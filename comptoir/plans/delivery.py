@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.analytics import delivery
+from comptoir.models.staging import stg_order_items
 from comptoir.shop import Shop
 from comptoir.sources.raw import SourceLike
 
@@ -22,3 +23,15 @@ def on_time_delivery(spark: SparkSession, source: SourceLike) -> DataFrame:
 def delivery_backlog(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count the orders still on their way, and their age, for every day and state."""
     return delivery.delivery_backlog(Shop(spark, source).facts("state"))
+
+
+def order_funnel(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Follow each month's orders through approval to delivery or cancellation."""
+    return delivery.order_funnel(Shop(spark, source).facts("payments"))
+
+
+def seller_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Give each seller's sales beside the speed and punctuality of their orders."""
+    shop = Shop(spark, source)
+    items = stg_order_items(shop.source.read("raw_order_items"), keep=["seller_id"])
+    return delivery.seller_performance(shop.facts("promise"), items)

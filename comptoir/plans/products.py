@@ -34,6 +34,12 @@ def category_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
     return products.category_trend(purchase_times(shop.orders), shop.items, shop.products)
 
 
+def revenue_bridge(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Split each category's yearly change in revenue into volume and price."""
+    shop = Shop(spark, source)
+    return products.revenue_bridge(purchase_times(shop.orders), shop.items, shop.products)
+
+
 def product_abc(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Rank every sold product and class it A, B or C by its place in cumulative revenue."""
     return products.product_abc(Shop(spark, source).items)
@@ -44,6 +50,11 @@ def products_bought_together(spark: SparkSession, source: SourceLike, min_orders
     return baskets.products_bought_together(Shop(spark, source).items, min_orders)
 
 
+def product_recommendations(spark: SparkSession, source: SourceLike, n: int = 3, min_orders: int = 3) -> DataFrame:
+    """Suggest, for each product, those that its buyers most often add to the order."""
+    return baskets.product_recommendations(products_bought_together(spark, source, min_orders), n)
+
+
 def frequent_category_sets(
     spark: SparkSession, source: SourceLike, min_support: float = 0.001, min_orders: int = 10
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.maintenance.refresh import check_models, model_rows, unstored_marts
+from comptoir.models.facts import with_items
 from comptoir.quality import audits, checks
 from comptoir.quality.checks import Check
 from comptoir.quality.quarantine import quarantine
@@ -72,4 +73,9 @@ def payment_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame
 def fanout_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show by month how far sums over the revenue mart overstate true revenue."""
     shop = Shop(spark, source)
-    return audits.fanout_audit(shop.sales_by_order_row, shop.facts("items", "payments"))
+    return audits.fanout_audit(shop.sales_by_order_row, with_items(shop.paid_purchases(), shop.items))
+
+
+def spelling_variants(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Find the statuses, places, payment types and categories that are misspelt by case or padding."""
+    return audits.spelling_variants(Shop(spark, source).staging_models)

@@ -24,6 +24,16 @@ def mom_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
     return revenue.revenue_growth(Shop(spark, source).paid_purchases(), months=1)
 
 
+def yoy_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Compare every calendar month's revenue with the same month a year before."""
+    return revenue.revenue_growth(Shop(spark, source).paid_purchases(), months=12)
+
+
+def revenue_anomalies(spark: SparkSession, source: SourceLike, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
+    """Find the days whose revenue is far from what that weekday usually brings."""
+    return revenue.revenue_anomalies(Shop(spark, source).paid_purchases(), weeks, threshold)
+
+
 def seasonality(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Compare each month of the year with the average month."""
     return revenue.seasonality(Shop(spark, source).paid_purchases())

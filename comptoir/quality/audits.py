@@ -1,10 +1,10 @@
-"""Checks across tables: dangling ids, payments that do not match their lines, and double counting."""
+"""Audits beyond the declared checks: dangling ids, unbalanced orders, double counting and stray spellings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_of
@@ -19,6 +19,13 @@ RELATIONS = {
     "items_products": ("raw_order_items", "product_id", "raw_products"),
     "payments_orders": ("raw_payments", "order_id", "raw_orders"),
 }
+# The text columns that reports group by.
+LABELS = {
+    "stg_orders": ("order_status",),
+    "stg_customers": ("city", "etat"),
+    "stg_payments": ("typepaiement",),
+    "stg_products": ("category",),
+}
 
 
 def dangling_references(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,3 +69,22 @@ def fanout_audit(sales_by_order_row: DataFrame, facts: DataFrame) -> DataFrame:
         for name in both.columns[1:]
     )
     return both.groupBy("month").agg(*totals).withColumn("payment_inflation", ratio("mart_payment", "true_payment"))
+
+
+def spelling_variants(models: Mapping[str, DataFrame], labels: Mapping[str, Sequence[str]] = LABELS) -> DataFrame:
+    """The labels that differ from a more frequent one only by case or padding.
+
+    The reports compare text exactly, so each of these splits off a group of its own there.
+    """
+    values = union_all(
+        models[model].unpivot(F.lit(model).alias("model"), list(columns), "column_name", "variant")
+        for model, columns in labels.items()
+    )
+    alike = Window.partitionBy("model", "column_name", F.lower(F.trim("variant")))
+    return (
+        values.dropna()
+        .groupBy("model", "column_name", "variant")
+        .agg(F.count("*").alias("n_records"))
+        .withColumn("usual_spelling", F.first("variant").over(alike.orderBy(F.desc("n_records"), "variant")))
+        .where(F.col("variant") != F.col("usual_spelling"))
+    )

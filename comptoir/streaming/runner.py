@@ -8,15 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import is_worth_broadcasting
 from comptoir.session import estimated_bytes, is_small, spooled, unique_name
 from comptoir.storage.paths import temporary_folder
 from comptoir.storage.warehouse import Warehouse
 
-MAX_BROADCAST_KEY_BYTES = 64 << 20
-_KEY_OVERHEAD_BYTES = 32
-# A table is cut down only if it is this many times larger than the keys.
-_MIN_GAIN = 8
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -37,14 +33,11 @@ class MicroBatch:
         batch is a good part of a table anyway, that table is returned whole and the joins that
         follow shuffle it as a batch job would.
         """
-        large = [not is_small(rows) and estimated_bytes(rows) > _MIN_GAIN * estimated_bytes(keys) for rows in tables]
-        if not any(large) or not _fit_a_broadcast(keys):
+        largest = max(tables, key=estimated_bytes)
+        if is_small(largest) or not is_worth_broadcasting(keys, largest):
             return list(tables)
         wanted = F.broadcast(keys.distinct())
-        return [
-            self.spool(rows.join(wanted, keys.columns, "left_semi")) if is_large else rows
-            for rows, is_large in zip(tables, large)
-        ]
+        return [rows if is_small(rows) else self.spool(rows.join(wanted, keys.columns, "left_semi")) for rows in tables]
 
 
 def run_stream(
@@ -66,10 +59,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _fit_a_broadcast(keys: DataFrame) -> bool:
-    if estimated_bytes(keys) > MAX_BROADCAST_KEY_BYTES:
-        return False
-    size = keys.agg(F.sum(F.octet_length(*keys.columns) + _KEY_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_KEY_BYTES

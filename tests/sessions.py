@@ -15,6 +15,7 @@ WITHOUT_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+ONLY_MEASURED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 @contextmanager

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.operators.joins import balanced_left_join, hot_keys, lookup_join
+from comptoir.operators.joins import balanced_left_join, hot_keys, is_worth_broadcasting, lookup_join
 from tests.comparing import assert_same_rows
-from tests.sessions import settings
+from tests.sessions import ONLY_MEASURED_BROADCASTS, settings
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -54,3 +54,13 @@ def test_a_third_of_the_rows_do_not_end_up_in_one_task(spark, hot_side):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_share(left.join(right, "key", "left")) > 0.33
         assert largest_share(balanced_left_join(left, right, "key")) < 0.12
+
+
+def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark):
+    rows = table(spark, "a", 100_000)
+    slim, bulky = (spark.range(200).selectExpr(f"repeat(string(id), {width}) AS text") for width in (1, 500_000))
+    assert not is_worth_broadcasting(slim, rows)
+    with settings(spark, ONLY_MEASURED_BROADCASTS):
+        assert is_worth_broadcasting(slim, rows)
+        assert not is_worth_broadcasting(bulky, rows)
+        assert not is_worth_broadcasting(rows, rows)

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from comptoir.operators.ordering import SLICE, quantile_group, sorted_slices, top, with_running_total
+from comptoir.operators.ordering import SLICE, quantile_groups, top, with_running_total, with_slices
 from comptoir.operators.quantiles import distribution
 from comptoir.operators.runs import value_runs
 from tests.comparing import assert_same_rows
 from tests.shops import frame
 
-pytestmark = pytest.mark.usefixtures("without_broadcasts")
+
+@pytest.fixture(autouse=True)
+def tiny_slices(monkeypatch):
+    monkeypatch.setattr("comptoir.operators.ordering.MIN_SLICE_ROWS", 4)
 
 
 def tied_rows(size):
@@ -27,14 +30,15 @@ def tied_rows(size):
 @pytest.mark.parametrize("size", [0, 1, 3, 5, 6, 14, 503])
 def test_quantile_groups_equal_ntile(spark, size):
     rows = frame(spark, tied_rows(size), "name string, value int")
-    ntile = F.ntile(5).over(Window.orderBy(F.asc_nulls_last("value"), F.asc_nulls_last("name")))
-    group = quantile_group(rows, F.col("value"), F.col("name"), 5)
-    assert_same_rows(rows.select("name", group), rows.select("name", ntile))
+    values = [F.col("value"), -F.col("value") * F.lit(Decimal("0.25"))]
+    ntiles = [F.ntile(5).over(Window.orderBy(value.asc_nulls_last(), F.asc_nulls_last("name"))) for value in values]
+    groups = quantile_groups(rows, values, F.col("name"), 5)
+    assert_same_rows(rows.select("name", *groups), rows.select("name", *ntiles))
 
 
 def test_a_large_tie_is_spread_over_slices(spark):
-    sliced = sorted_slices(frame(spark, tied_rows(4000), "name string, value int"), ["value", "name"])
-    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 1000
+    sliced = with_slices(frame(spark, tied_rows(4000), "name string, value int"), ["value", "name"])
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 200
 
 
 def test_running_total_crosses_slices_exactly(spark):

@@ -2,16 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
 from comptoir import Shop
 from comptoir.plans import streams
 from comptoir.session import scratch_folder
-from comptoir.streaming import runner
 from comptoir.streaming.checks import stream_checks
+from comptoir.streaming.runner import MicroBatch
 from tests.comparing import assert_meets_specification, assert_same_rows
-from tests.sessions import stopping_at
+from tests.sessions import ONLY_MEASURED_BROADCASTS, settings, stopping_at
 from tests.shops import WORKED_EXAMPLE, untidy_shop, write_shop
 
 # For each job: the tables it streams, and the last table it writes in a batch.
@@ -39,7 +40,9 @@ def test_stops_and_restarts_neither_lose_nor_double_anything(spark, warehouse, t
         deliver_and_run(1)
     with stopping_at(last_written, after_commit=True):
         deliver_and_run(2)
-    assert_meets_specification(deliver_and_run(3), job, folder)
+    # The last batch is handled as if the fixed tables and the ledgers were far larger than it.
+    with settings(spark, ONLY_MEASURED_BROADCASTS), patch("comptoir.streaming.runner.is_worth_broadcasting"):
+        assert_meets_specification(deliver_and_run(3), job, folder)
 
 
 def test_every_payment_is_either_clean_or_quarantined(spark, untidy, warehouse):
@@ -77,11 +80,10 @@ def test_a_running_stream_shows_new_payments_to_readers(spark, warehouse, tmp_pa
                 query.stop()
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_large_tables_are_cut_down_to_a_batch_only_within_the_budget(spark, monkeypatch):
+def test_large_tables_are_cut_down_to_a_small_batch_only(spark):
     table = spark.range(5000).selectExpr("string(id % 1000) AS key", "id")
     keys = spark.range(3).selectExpr("string(id) AS key")
-    batch = runner.MicroBatch(keys, 0, scratch_folder(spark, "test"))
-    assert_same_rows(*batch.narrow(keys, table), table.where("id % 1000 < 3"))
-    monkeypatch.setattr(runner, "MAX_BROADCAST_KEY_BYTES", 90)
-    assert batch.narrow(keys, table)[0] is table
+    batch = MicroBatch(keys, 0, scratch_folder(spark, "test"))
+    with settings(spark, ONLY_MEASURED_BROADCASTS):
+        assert_same_rows(*batch.narrow(keys, table), table.where("id % 1000 < 3"))
+        assert batch.narrow(table.select("key"), table)[0] is table
