@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio
 from comptoir.models.facts import with_category
+from comptoir.operators.itemsets import frequent_sets
 from comptoir.operators.pairs import frequent_pairs
-from comptoir.session import shuffle_width, spooled
+from comptoir.session import spooled
 
 
 def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -64,18 +64,13 @@ def frequent_category_sets(
     A basket never holds more than the catalogue has categories, however many lines its order has.
     """
     lines = with_category(items.select("order_id", "product_id").dropna(subset="order_id"), products)
-    baskets = spooled(lines.groupBy("order_id").agg(F.collect_set("category").alias("items")).select("items"))
-    basket_count = baskets.count()
-    needed = max(math.ceil(Fraction(str(min_support)) * basket_count), min_orders, 1)
-    if needed > basket_count:
-        found = baskets.select("items", F.lit(0).cast("bigint").alias("freq")).where(F.lit(False))
-    else:
-        # FP-growth turns its fraction back into a count; aiming between two counts makes that exact.
-        miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_width(items.sparkSession))
-        found = miner.fit(baskets).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("categories"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("orders"),
-        ratio("freq", F.lit(basket_count)).alias("support"),
+    orders = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("items"))
+    baskets = spooled(orders.groupBy("items").agg(F.count("*").alias("weight")))
+    basket_count = baskets.agg(F.sum("weight")).first()[0] or 0
+    needed = max(math.ceil(Fraction(str(min_support)) * basket_count), min_orders)
+    return frequent_sets(baskets, needed).select(
+        F.col("members").alias("categories"),
+        F.size("members").alias("set_size"),
+        F.col("weight").alias("orders"),
+        ratio("weight", F.lit(basket_count)).alias("support"),
     )

@@ -40,13 +40,14 @@ def on_time_delivery(facts: DataFrame) -> DataFrame:
 def order_funnel(facts: DataFrame) -> DataFrame:
     """Per purchase month: how many orders were approved, delivered or abandoned, and what was paid on the last."""
     abandoned = F.col("order_status").isin(*ABANDONED_STATUSES)
+    seconds_to_approval = (F.col("approved_at") - F.col("ordered_at")).cast("bigint")
     return facts.groupBy(month_of("ordered_at").alias("month")).agg(
         F.count("*").alias("orders"),
         F.count("approved_at").alias("approved_orders"),
         F.count("delivered_at").alias("delivered_orders"),
         F.count_if(abandoned).alias("abandoned_orders"),
         or_zero(F.sum(F.when(abandoned, F.col("payment")))).alias("abandoned_revenue"),
-        F.avg(F.timestamp_diff("SECOND", "ordered_at", "approved_at") / 3600).alias("mean_hours_to_approval"),
+        F.avg(seconds_to_approval / 3600).alias("mean_hours_to_approval"),
     )
 
 

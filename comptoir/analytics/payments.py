@@ -20,7 +20,8 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 def basket_by_payment_type(facts: DataFrame, payments: DataFrame) -> DataFrame:
     """Per payment type: the listed orders that used it and their whole average value.
 
-    An order paid in several ways counts once under each.
+    An order paid in several ways counts once under each. Its set of types is as small as the
+    shop's choice of payment methods, however many payments it has.
     """
     return (
         payment_totals(payments, types=F.collect_set(F.struct("typepaiement")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comptoir.analytics import measures
 from comptoir.functions.dates import day_of, month_of
 from comptoir.functions.money import or_zero, ratio, total
-from comptoir.operators.summaries import calendar_span, fill_months, overall
+from comptoir.operators.summaries import every_day, fill_months, overall
 from comptoir.session import checkpointed
 
 TRAILING_DAYS = 30
@@ -117,7 +117,7 @@ def rolling_kpis(facts: DataFrame) -> DataFrame:
     )
     year_so_far = Window.partitionBy(F.year("jour")).orderBy("jour")
     return (
-        calendar_span(cells, "jour", "day")
+        every_day(cells)
         .join(trailing, "jour", "left")
         .select(
             "jour",
@@ -140,7 +140,7 @@ def revenue_anomalies(facts: DataFrame, weeks: int = 8, threshold: float = 4.0)
     earlier = Window.partitionBy(F.weekday("jour")).orderBy("jour").rowsBetween(-weeks, -1)
     deviation = ratio(F.col("revenue") - F.col("usual_revenue"), F.stddev("revenue").over(earlier))
     return (
-        calendar_span(daily, "jour", "day")
+        every_day(daily)
         .join(daily, "jour", "left")
         .withColumn("revenue", or_zero("revenue"))
         .withColumn("usual_revenue", ratio(F.sum("revenue").over(earlier), F.lit(weeks)))

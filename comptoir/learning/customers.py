@@ -38,7 +38,7 @@ def predict_churn(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
 
     Without enough history to rehearse on, the risk is one half.
     """
-    rehearsal, present = _histories(facts, cutoff, horizon_days)
+    rehearsal, present = _histories(facts, cutoff, horizon_days, with_spend=False)
     features = {name: F.log(F.col(name) + 0.01) for name in _HALF_LIVES} | _habits()
     churned = F.col("next_orders") == 0
     cells = _cells(rehearsal, features, label=F.avg(churned.cast("int")), weight=F.count("*"))
@@ -64,7 +64,7 @@ def predict_spend(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
     modelled as a multiple of recent activity, so one enormous account cannot bend the model for
     everybody else. Without enough history to rehearse on, that multiple is 1.
     """
-    rehearsal, present = _histories(facts, cutoff, horizon_days)
+    rehearsal, present = _histories(facts, cutoff, horizon_days, with_spend=True)
     exposure = F.col("recent_activity") + 0.05
     features = {f"low_{name}": 1 / (1 + F.col(name)) for name in _HALF_LIVES} | _habits()
     cells = _cells(rehearsal, features, label=F.sum("next_orders") / F.sum(exposure), weight=F.sum(exposure))
@@ -92,14 +92,14 @@ def spend_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _histories(facts: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+def _histories(facts: DataFrame, cutoff: date, horizon_days: int, with_spend: bool) -> tuple[DataFrame, DataFrame]:
     """The customers as of the rehearsal day and as of the cutoff, both from one grouping of the orders."""
     by_customer = facts.dropna(subset=["customer_id", "ordered_at"]).groupBy("customer_id")
     for days_back in dict.fromkeys([max(365, horizon_days), horizon_days]):
         histories = spooled(
             by_customer.agg(
-                _history(cutoff - timedelta(days_back), horizon_days).alias("rehearsal"),
-                _history(cutoff, horizon_days).alias("present"),
+                _history(cutoff - timedelta(days_back), horizon_days, with_spend).alias("rehearsal"),
+                _history(cutoff, horizon_days, with_spend).alias("present"),
             ).where(F.col("present.orders") > 0)
         )
         rehearsal = histories.select("rehearsal.*").where(F.col("orders") > 0)
@@ -108,7 +108,7 @@ def _histories(facts: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataF
     return rehearsal, histories.select("customer_id", "present.*")
 
 
-def _history(day: date, horizon_days: int) -> Column:
+def _history(day: date, horizon_days: int, with_spend: bool) -> Column:
     """Aggregates of a customer's orders before ``day``, and of those in the horizon that starts with it."""
     age = days_between("ordered_at", F.lit(day))
     past_age, is_next = F.when(age > 0, age), age.between(1 - horizon_days, 0)
@@ -116,14 +116,14 @@ def _history(day: date, horizon_days: int) -> Column:
         (F.sum(F.floor(F.pow(0.5, past_age / days) * _WEIGHT_UNITS)) / _WEIGHT_UNITS).alias(name)
         for name, days in _HALF_LIVES.items()
     )
+    spans = {"spend": age > 0, "next_spend": is_next} if with_spend else {}
     return F.struct(
         F.count(past_age).alias("orders"),
-        or_zero(F.sum(F.when(age > 0, F.col("payment")))).alias("spend"),
         F.min(past_age).alias("recency"),
         F.max(past_age).alias("tenure"),
         *activity,
         F.count_if(is_next).alias("next_orders"),
-        or_zero(F.sum(F.when(is_next, F.col("payment")))).alias("next_spend"),
+        *(or_zero(F.sum(F.when(counts, F.col("payment")))).alias(name) for name, counts in spans.items()),
     )
 
 

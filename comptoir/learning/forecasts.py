@@ -18,6 +18,8 @@ from comptoir.session import checkpointed, spooled
 
 # States share out the forecast as they did past revenue, whose weight halves with this many days.
 _SHARE_HALF_LIFE = 180
+# A day is learnt as at most this many times the median day, so that one freak order cannot set a season.
+_FREAK_DAY = 10
 
 
 def revenue_forecast(facts: DataFrame, by: str = "etat", horizon: int = 3) -> DataFrame:
@@ -69,7 +71,8 @@ def daily_revenue_forecast(facts: DataFrame, cutoff: date, days: int = 92) -> Da
     season = {"weekday": F.weekday("jour"), "month_of_year": F.month("jour"), "sale_day": _black_friday_weekend("jour")}
 
     earned = F.greatest(F.sum("revenue").cast("double"), F.lit(0.0))
-    totals = past.groupBy("jour").agg(earned.alias("label"), F.lit(1).alias("weight"))
+    totals = past.groupBy("jour").agg(earned.alias("earned"), F.lit(1).alias("weight"))
+    totals = totals.withColumn("label", F.least("earned", _FREAK_DAY * overall(totals, F.median("earned"))))
     model = fit_linear_model(totals.withColumns(trend | season), "poisson", list(trend), list(season), prior_weight=0.1)
 
     age = F.datediff(F.lit(cutoff), "jour")

@@ -61,7 +61,8 @@ def fit_linear_model(
     levels = heaviest_levels(cells, factors)
     indicators = [_indicators(name, levels[name]) for name in factors]
     features = array_to_vector(F.concat(F.array(*(F.col(name).cast("double") for name in numeric)), *indicators))
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=prior_weight / weight, tol=1e-3)
+    penalty = prior_weight / weight
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
     fitted = regression.fit(cells.select(features.alias("features"), "label", "weight"))
 
     coefficients = iter(fitted.coefficients.toArray().tolist())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +35,6 @@ MARTS = {
     "mart_delivery_delay": "delai_livraison",
     "mart_customer_rfm": "monetary",
 }
-# The marts that keep every row of the sales fact and some of its columns.
-_FEEDS = {
-    "mart_ca": marts.mart_ca,
-    "mart_10category_winners": marts.mart_10category_winners,
-    "mart_customer_metrics": marts.mart_customer_metrics,
-    "mart_topcity": marts.mart_topcity,
-}
 
 Tables = dict[str, DataFrame]
 Layouts = Mapping[str, Sequence[str]]
@@ -140,16 +132,6 @@ def export_marts(shop: Shop, folder: str, as_of: date | None = None, partition_b
     return _build_marts(shop, as_of, store, list(MARTS), {})
 
 
-def unstored_marts(shop: Shop, as_of: date | None = None) -> Tables:
-    """The marts as DataFrames over the raw tables, for looking at them without replacing any table."""
-    return {name: recipe() for name, recipe in _recipes(shop, as_of).items()}
-
-
-def model_rows(shop: Shop, name: str, as_of: date | None = None) -> DataFrame:
-    """One of the sixteen models as a DataFrame over the raw tables."""
-    return _recipes(shop, as_of)[name]() if name in MARTS else shop.view(name)
-
-
 def check_models(views: Tables, tables: Tables, checks: Iterable[Check] = DEFAULT_SUITE) -> DataFrame:
     """The quality report on the views and marts. The seven that share the sales fact's rows cost one pass."""
     models = views | tables
@@ -173,35 +155,24 @@ def _build_marts(
 ) -> Tables:
     """Join the raw tables once, into ``mart_general``, and cut the other sales marts from its stored columns."""
 
-    def build(wanted: Iterable[str]) -> Tables:
-        recipes = _recipes(shop, as_of, built.get("mart_general"))
-        due = [name for name in wanted if name in names and name not in built]
-        return concurrently(shop.spark, lambda name: store(name, recipes[name]()), due)
+    def rows_of(name: str) -> DataFrame:
+        sales = built.get("mart_general")
+        if sales is None or name == "mart_delivery_delay":
+            return shop.model(name, as_of)
+        if name == "mart_customer_rfm":
+            return marts.mart_customer_rfm(sales, as_of)
+        return marts.mart_avgbasket(sales) if name == "mart_avgbasket" else marts.SALES_FEEDS[name](sales)
 
     shop.source.read_all()
-    built |= build(["mart_general", "mart_delivery_delay"])
-    built |= build(names)
+    for wave in (["mart_general", "mart_delivery_delay"], names):
+        due = [name for name in wave if name in names and name not in built]
+        built |= concurrently(shop.spark, lambda name: store(name, rows_of(name)), due)
     return {name: built[name] for name in names}
 
 
-def _recipes(shop: Shop, as_of: date | None, stored_sales: DataFrame | None = None) -> dict[str, Callable]:
-    """How to get each mart's rows: from the stored sales fact if there is one, else from the raw tables."""
-    recipes = {
-        "mart_general": lambda: marts.mart_general(shop.sales),
-        "mart_delivery_delay": lambda: marts.mart_delivery_delay(shop.delivery),
-    }
-    if stored_sales is not None:
-        recipes["mart_avgbasket"] = partial(marts.mart_avgbasket, stored_sales)
-        recipes["mart_customer_rfm"] = partial(marts.mart_customer_rfm, stored_sales, as_of)
-        return recipes | {name: partial(feed, stored_sales) for name, feed in _FEEDS.items()}
-    recipes["mart_avgbasket"] = shop.city_baskets
-    recipes["mart_customer_rfm"] = partial(shop.customer_rfm, as_of)
-    return recipes | {name: lambda feed=feed: feed(shop.sales) for name, feed in _FEEDS.items()}
-
-
 def _stand_ins(tables: Tables, names: Iterable[str]) -> Tables:
     """For those of the named models whose rows a wider mart holds too, that mart."""
     sales = tables["mart_general"].withColumn("etat_1", state_name("etat"))
-    same_rows = dict.fromkeys(["int_sales", "int_customers_orders", "mart_general", *_FEEDS], sales)
+    same_rows = dict.fromkeys(["int_sales", "int_customers_orders", *marts.SALES_FEEDS], sales)
     same_rows["int_delivery"] = tables["mart_delivery_delay"]
     return {name: same_rows[name] for name in names if name in same_rows}

@@ -46,6 +46,16 @@ def mart_topcity(sales: DataFrame) -> DataFrame:
     return sales.select("order_id", "city", "etat", "city_etat", "payment")
 
 
+# The marts that keep every row of the sales fact and some or all of its columns.
+SALES_FEEDS = {
+    "mart_general": mart_general,
+    "mart_ca": mart_ca,
+    "mart_10category_winners": mart_10category_winners,
+    "mart_customer_metrics": mart_customer_metrics,
+    "mart_topcity": mart_topcity,
+}
+
+
 def mart_avgbasket(sales: DataFrame) -> DataFrame:
     """The distinct payment amounts seen in each city, from the sales fact or :func:`located_payments`."""
     return sales.select("etat", "city_etat", "payment").distinct()

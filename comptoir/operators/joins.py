@@ -52,6 +52,7 @@ def hot_keys(rows: DataFrame, key: str) -> Lanes:
         keys.sample(fraction=fraction, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("weight"), F.grouping(key).alias("is_total"))
+        .where(F.col("weight") > 1)
         .orderBy(F.desc("is_total"), F.desc("weight"))
         .take(MAX_HOT_KEYS + 1)
     )

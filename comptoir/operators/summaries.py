@@ -45,10 +45,15 @@ def with_shares(rows: DataFrame, **shares: str) -> DataFrame:
     return rows.withColumns({name: ratio(part, overall(rows, F.sum(part))) for name, part in shares.items()})
 
 
-def calendar_span(rows: DataFrame, column: str, step: str) -> DataFrame:
-    """Every ``day`` or ``month`` from the least to the greatest date in ``column``."""
-    dates = F.sequence(F.min(column), F.max(column), F.expr(f"INTERVAL 1 {step}"))
-    return rows.agg(dates.alias("dates")).select(F.explode("dates").alias(column))
+def every_day(rows: DataFrame) -> DataFrame:
+    """Every date from the least to the greatest ``jour``."""
+    return rows.agg(F.sequence(F.min("jour"), F.max("jour")).alias("days")).select(F.explode("days").alias("jour"))
+
+
+def every_month(rows: DataFrame) -> DataFrame:
+    """The first day of every month from the least to the greatest ``month``."""
+    days = every_day(rows.select(F.col("month").alias("jour")))
+    return days.where(F.dayofmonth("jour") == 1).toDF("month")
 
 
 def fill_months(monthly: DataFrame, lag: int = 1, **lagged: str) -> DataFrame:
@@ -59,7 +64,7 @@ def fill_months(monthly: DataFrame, lag: int = 1, **lagged: str) -> DataFrame:
     """
     monthly = checkpointed(monthly)
     zeroed = {name: F.coalesce(name, F.lit(0)).cast(kind) for name, kind in monthly.dtypes if name != "month"}
-    filled = calendar_span(monthly, "month", "month").join(monthly, "month", "left").withColumns(zeroed)
+    filled = every_month(monthly).join(monthly, "month", "left").withColumns(zeroed)
     if not lagged:
         return filled
     shifted = filled.select(

@@ -68,7 +68,9 @@ def rfm_segment_summary(spark: SparkSession, source: SourceLike, as_of: date | N
     """Profile each segment under both the mart's and the conventional scoring."""
     shop = Shop(spark, source)
     facts = shop.facts("payments")
-    mart, conventional = together(spark, lambda: shop.customer_rfm(as_of), lambda: rfm.rfm_conventional(facts, as_of))
+    mart, conventional = together(
+        spark, lambda: shop.model("mart_customer_rfm", as_of), lambda: rfm.rfm_conventional(facts, as_of)
+    )
     return segments.rfm_segment_summary({"mart": mart, "conventional": conventional})
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.models import marts, rollups
+from comptoir.models import rollups
 from comptoir.plans.periods import YEAR_END
 from comptoir.shop import Shop
 from comptoir.sources.raw import SourceLike
@@ -16,44 +16,44 @@ from comptoir.storage.warehouse import Warehouse
 
 def mart_general(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the whole sales fact for the dashboard."""
-    return _stored("mart_general", marts.mart_general(Shop(spark, source).sales), database)
+    return _stored_model(spark, source, "mart_general", database)
 
 
 def mart_ca(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the feed of the dashboard's monthly and yearly revenue views."""
-    return _stored("mart_ca", marts.mart_ca(Shop(spark, source).sales), database)
+    return _stored_model(spark, source, "mart_ca", database)
 
 
 def mart_10category_winners(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the feed from which the dashboard ranks categories."""
-    return _stored("mart_10category_winners", marts.mart_10category_winners(Shop(spark, source).sales), database)
+    return _stored_model(spark, source, "mart_10category_winners", database)
 
 
 def mart_customer_metrics(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the feed of the dashboard's customer views."""
-    return _stored("mart_customer_metrics", marts.mart_customer_metrics(Shop(spark, source).sales), database)
+    return _stored_model(spark, source, "mart_customer_metrics", database)
 
 
 def mart_topcity(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the feed from which the dashboard ranks cities."""
-    return _stored("mart_topcity", marts.mart_topcity(Shop(spark, source).sales), database)
+    return _stored_model(spark, source, "mart_topcity", database)
 
 
 def mart_avgbasket(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store the distinct payment amounts seen in each city."""
-    return _stored("mart_avgbasket", Shop(spark, source).city_baskets(), database)
+    return _stored_model(spark, source, "mart_avgbasket", database)
 
 
 def mart_delivery_delay(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
     """Store every order's location and days to delivery."""
-    return _stored("mart_delivery_delay", marts.mart_delivery_delay(Shop(spark, source).delivery), database)
+    return _stored_model(spark, source, "mart_delivery_delay", database)
 
 
 def mart_customer_rfm(
     spark: SparkSession, source: SourceLike, database: str | None = None, as_of: date | None = YEAR_END
 ) -> DataFrame:
     """Store the dashboard's RFM scores and segments, in which 1 is the best score."""
-    return _stored("mart_customer_rfm", Shop(spark, source).customer_rfm(as_of), database)
+    return _stored_model(spark, source, "mart_customer_rfm", database, as_of)
 
 
 def mart_daily_revenue(spark: SparkSession, source: SourceLike, database: str | None = None) -> DataFrame:
@@ -75,5 +75,11 @@ def mart_axe1(spark: SparkSession, source: SourceLike, database: str | None = No
     return stored.orderBy(F.asc_nulls_last("mois_de_commande"))
 
 
+def _stored_model(
+    spark: SparkSession, source: SourceLike, name: str, database: str | None, as_of: date | None = None
+) -> DataFrame:
+    return _stored(name, Shop(spark, source).model(name, as_of), database)
+
+
 def _stored(table: str, rows: DataFrame, database: str | None) -> DataFrame:
     return Warehouse.named_or_sandbox(rows.sparkSession, database).replace(table, rows)

@@ -54,7 +54,7 @@ def churn_risk(
     spark: SparkSession, source: SourceLike, cutoff: date = HALF_YEAR, days: int = 180, database: str | None = None
 ) -> DataFrame:
     """Predict which customers will place no order in the coming days."""
-    predictions = customers.predict_churn(Shop(spark, source).facts("payments"), cutoff, days)
+    predictions = customers.predict_churn(Shop(spark, source).facts(), cutoff, days)
     return _reported("churn_risk", predictions, customers.churn_accuracy, database)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.maintenance.refresh import check_models, model_rows, unstored_marts
+from comptoir.maintenance.refresh import MARTS, check_models
 from comptoir.models.facts import with_items
 from comptoir.quality import audits, checks
 from comptoir.quality.checks import Check
@@ -20,21 +20,21 @@ _ORDER_STATUSES = declared_rule("stg_orders", "accepted_values:order_status")
 def quality_report(spark: SparkSession, source: SourceLike, extra_checks: tuple[Check, ...] = ()) -> DataFrame:
     """Run the declared suite on all sixteen models, without storing any, and give each verdict."""
     shop = Shop(spark, source)
-    return check_models(shop.views, unstored_marts(shop), DEFAULT_SUITE + extra_checks)
+    return check_models(shop.views, {name: shop.model(name) for name in MARTS}, DEFAULT_SUITE + extra_checks)
 
 
 def check_not_null(
     spark: SparkSession, source: SourceLike, model: str = "int_delivery", column: str = "delivered_at"
 ) -> DataFrame:
     """List the rows of a model in which a column is null."""
-    return checks.check_not_null(model_rows(Shop(spark, source), model), column)
+    return checks.check_not_null(Shop(spark, source).model(model), column)
 
 
 def check_unique(
     spark: SparkSession, source: SourceLike, model: str = "mart_customer_metrics", column: str = "customer_id"
 ) -> DataFrame:
     """List the values that a model's column holds more than once."""
-    return checks.check_unique(model_rows(Shop(spark, source), model), column)
+    return checks.check_unique(Shop(spark, source).model(model), column)
 
 
 def check_accepted_values(
@@ -45,14 +45,14 @@ def check_accepted_values(
     values: tuple[str, ...] = _ORDER_STATUSES,
 ) -> DataFrame:
     """List the values of a model's column that are not among the accepted ones."""
-    return checks.check_accepted_values(model_rows(Shop(spark, source), model), column, values)
+    return checks.check_accepted_values(Shop(spark, source).model(model), column, values)
 
 
 def check_expression(
     spark: SparkSession, source: SourceLike, model: str = "stg_payments", condition: str = "payment >= 0"
 ) -> DataFrame:
     """List the rows of a model that break a SQL condition."""
-    return checks.check_expression(model_rows(Shop(spark, source), model), condition)
+    return checks.check_expression(Shop(spark, source).model(model), condition)
 
 
 def check_relationships(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT DISTINCT order_id, updated_at, update_id, if(is_deleted, 'deleted', ifnull(order_status, 'unknown')) AS status
+    SELECT DISTINCT order_id, updated_at, update_id,
+           if(is_deleted, 'deleted', ifnull(order_status, 'unknown')) AS status
     FROM raw_order_updates
 ), changes AS (
     FROM events QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY updated_at, update_id)

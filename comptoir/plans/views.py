@@ -51,7 +51,7 @@ def int_delivery(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def int_customers_orders(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show the sales fact from the customer's side, with state names spelled out."""
-    return Shop(spark, source).customers_orders
+    return Shop(spark, source).model("int_customers_orders")
 
 
 def order_facts(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 from comptoir.models import facts, intermediate, marts, staging
 from comptoir.sources.raw import Source, SourceLike
 
-_VIEWS = {
-    "stg_orders": "orders",
-    "stg_order_items": "items",
-    "stg_payments": "payments",
-    "stg_customers": "customers",
-    "stg_products": "products",
-    "int_sales": "sales",
-    "int_delivery": "delivery",
-    "int_customers_orders": "customers_orders",
-}
+STAGING_MODELS = ("stg_orders", "stg_order_items", "stg_payments", "stg_customers", "stg_products")
+JOINED_MODELS = ("int_sales", "int_delivery", "int_customers_orders")
 
 FactPart = Literal["items", "payments", "state", "city", "promise"]
 _PART_TABLES = {
@@ -77,7 +69,7 @@ class Shop:
     def staging_models(self) -> dict[str, DataFrame]:
         """The five cleaned tables by model name, in the order the joined models take them."""
         self.source.read_all()
-        return {name: self.view(name) for name in _VIEWS if name.startswith("stg_")}
+        return {name: self.model(name) for name in STAGING_MODELS}
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -94,29 +86,39 @@ class Shop:
         """The model ``int_delivery``."""
         return intermediate.int_delivery(self.orders, self.customers)
 
-    @cached_property
-    def customers_orders(self) -> DataFrame:
-        """The model ``int_customers_orders``."""
-        return intermediate.int_customers_orders(self.sales)
-
     @cached_property
     def views(self) -> dict[str, DataFrame]:
         """The five cleaned and three joined models by name."""
-        return self.staging_models | {name: self.view(name) for name in _VIEWS}
-
-    def view(self, name: str) -> DataFrame:
-        """One cleaned or joined model."""
-        if name not in _VIEWS:
-            raise ValueError(f"There is no model called {name}")
-        return getattr(self, _VIEWS[name])
-
-    def city_baskets(self) -> DataFrame:
-        """The rows of ``mart_avgbasket``, worked out without reading lines or products."""
-        return marts.mart_avgbasket(marts.located_payments(self.orders, self.payments, self.customers))
-
-    def customer_rfm(self, as_of: date | None = None) -> DataFrame:
-        """The rows of ``mart_customer_rfm``, worked out without building the sales fact."""
-        return marts.mart_customer_rfm(self.sales_by_order_row, as_of, weight="sales_rows")
+        return self.staging_models | {name: self.model(name) for name in JOINED_MODELS}
+
+    def model(self, name: str, as_of: date | None = None) -> DataFrame:
+        """One of the eight views or eight marts, by the cheapest way from the raw tables."""
+        match name:
+            case "stg_orders":
+                return self.orders
+            case "stg_order_items":
+                return self.items
+            case "stg_payments":
+                return self.payments
+            case "stg_customers":
+                return self.customers
+            case "stg_products":
+                return self.products
+            case "int_sales":
+                return self.sales
+            case "int_delivery":
+                return self.delivery
+            case "int_customers_orders":
+                return intermediate.int_customers_orders(self.sales)
+            case "mart_delivery_delay":
+                return marts.mart_delivery_delay(self.delivery)
+            case "mart_avgbasket":
+                return marts.mart_avgbasket(marts.located_payments(self.orders, self.payments, self.customers))
+            case "mart_customer_rfm":
+                return marts.mart_customer_rfm(self.sales_by_order_row, as_of, weight="sales_rows")
+            case _ if name in marts.SALES_FEEDS:
+                return marts.SALES_FEEDS[name](self.sales)
+        raise ValueError(f"There is no model called {name}")
 
     def paid_purchases(self) -> DataFrame:
         """One row per order with only ``ordered_at`` and its payment totals: the cheapest base for revenue."""

@@ -49,6 +49,7 @@ class Warehouse:
         if location is None:
             location = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())["Location"]
         self.root = StoragePath(spark, location)
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def named_or_sandbox(cls, spark: SparkSession, database: str | None) -> Warehouse:
@@ -68,7 +69,7 @@ class Warehouse:
         """Store ``rows`` as the whole table and return it. Until that succeeds, readers see the old one."""
         self._refuse_managed(table)
         build = self.stage(table, rows, partition_by, **notes)
-        self.record(build, max(self.numbers(table), default=-1) + 1)
+        self.record(build, self._last_number(table) + 1)
         return self._attach(build)
 
     def table(self, table: str) -> DataFrame:
@@ -81,8 +82,7 @@ class Warehouse:
 
     def current(self, table: str) -> Build | None:
         """The table's latest published build, if any."""
-        numbers = self.numbers(table)
-        return self.published(table, numbers[-1]) if numbers else None
+        return self.published(table, self._last_number(table))
 
     def superseded(self, table: str) -> list[str]:
         """The folders of a replaced table's earlier builds, which are safe to expire."""
@@ -111,6 +111,14 @@ class Warehouse:
         """Where a build's files are."""
         return f"{self.root}/{build.table}/{build.folder}"
 
+    def _last_number(self, table: str) -> int:
+        """A replaced table's latest number, or -1. The records are listed once; a stream adds one per batch."""
+        if table not in self._last_seen:
+            self._last_seen[table] = max(self.numbers(table), default=-1)
+        while self._record_path(table, self._last_seen[table] + 1).exists():
+            self._last_seen[table] += 1
+        return self._last_seen[table]
+
     def _record_path(self, table: str, number: int) -> StoragePath:
         return self.root / f"{table}/_published/{number:010d}"
 

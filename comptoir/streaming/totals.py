@@ -45,7 +45,10 @@ def stream_hourly_orders(
 
     def count_new_orders(batch: MicroBatch) -> None:
         [buyers] = batch.narrow(batch.rows.select("customer_id"), customers.select("customer_id", "etat"))
-        [earlier] = batch.narrow(batch.rows.select("order_id"), seen.read(last=batch.number - 1))
+        # Orders arrive roughly in purchase order, so this bound lets Parquet skip most of the history.
+        oldest = F.lit(batch.rows.agg(F.min("hour_start").cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = seen.read(last=batch.number - 1).where(F.col("hour_start") >= oldest)
+        [earlier] = batch.narrow(batch.rows.select("order_id"), recent)
         arrived = with_state(batch.rows, buyers).select(*earlier.columns).distinct()
         same = [arrived[name].eqNullSafe(earlier[name]) for name in earlier.columns]
         new = seen.append(arrived.join(earlier, same, "left_anti"), batch.number)

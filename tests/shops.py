@@ -133,9 +133,10 @@ def untidy_shop(seed: int = 0, orders: int = 400) -> Tables:
         # No order falls in February 2023, and 02:30 on 10 March 2024 does not exist in New York.
         placed = at("2023-03-01") + timedelta(minutes=chance.randrange(670 * 24 * 60))
         placed = chance.choice([placed] * 30 + [at("2023-01-31 23:59"), at("2024-03-10 02:30"), at("2024-07-01")])
+        approved = placed + timedelta(minutes=chance.randrange(3000))
         delivered = placed + timedelta(hours=chance.randrange(-30, 600)) if chance.random() < 0.8 else None
         promised = placed.date() + timedelta(chance.randrange(5, 20))
-        return order_id, skewed(customer_ids), chance.choice(_STATUSES), placed, placed, delivered, promised
+        return order_id, skewed(customer_ids), chance.choice(_STATUSES), placed, approved, delivered, promised
 
     def spoiled(rows: list[tuple]) -> list[tuple]:
         rows = [tuple(None if chance.random() < 0.04 else value for value in row) for row in rows]
@@ -164,7 +165,7 @@ def untidy_shop(seed: int = 0, orders: int = 400) -> Tables:
     updates = [update(update_id) for update_id in range(orders // 2)]
     return {
         "raw_orders": spoiled([order(order_id) for order_id in order_ids[:-20] + order_ids[-10:] + order_ids[5:40]]),
-        "raw_customers": spoiled([customer(name) for name in customer_ids[:-15] + customer_ids[-6:] + customer_ids[:9]]),
+        "raw_customers": spoiled(list(map(customer, customer_ids[:-15] + customer_ids[-6:] + customer_ids[:9]))),
         "raw_products": spoiled(
             [
                 (name, chance.choice(categories), chance.randrange(9000), 10.0, 20.0, 30.0)
@@ -178,7 +179,10 @@ def untidy_shop(seed: int = 0, orders: int = 400) -> Tables:
             ]
         ),
         "raw_payments": spoiled(
-            [(skewed(order_ids, 1), 1, chance.choice(methods), chance.randrange(4), amount()) for _ in range(2 * orders)]
+            [
+                (skewed(order_ids, 1), 1, chance.choice(methods), chance.randrange(4), amount())
+                for _ in range(2 * orders)
+            ]
         ),
         "raw_order_updates": chance.sample(updates + updates[:20], len(updates) + 20),
         "raw_order_file_lines": [file_line(line_id) for line_id in range(300)],

@@ -1,4 +1,4 @@
-"""Pair counting is exact whichever baskets count as long."""
+"""Frequent pairs and sets are exact, whichever baskets count as long."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from comptoir.operators.itemsets import frequent_sets
 from comptoir.operators.pairs import frequent_pairs
 from tests.comparing import assert_same_rows
 from tests.shops import frame
@@ -37,3 +38,14 @@ def test_two_huge_baskets_are_never_paired_up(spark):
     singles = spark.range(100_000).selectExpr("'single' || id AS cart", "id AS good")
     lines = huge.union(singles).union(frame(spark, [("pair", 5), ("pair", 9)], "cart string, good bigint"))
     assert frequent_pairs(lines, "cart", "good", 3).collect() == [(5, 9, 3, 4, 4, 100_003)]
+
+
+def test_sets_of_every_size_equal_brute_force(spark):
+    chance = random.Random(0)
+    baskets = [(sorted(chance.sample("abcdefghi", chance.randrange(8))), chance.randrange(1, 4)) for _ in range(60)]
+    baskets.append((list("abcxyz"), 9))
+    weights = Counter()
+    for items, weight in baskets:
+        weights.update({subset: weight for size in range(len(items)) for subset in combinations(items, size + 1)})
+    found = frequent_sets(frame(spark, baskets, "items array<string>, weight bigint"), 9)
+    assert_same_rows(found, [(list(members), weight) for members, weight in weights.items() if weight >= 9])

@@ -29,7 +29,8 @@ def test_active_customers(spark, folder):
 
 
 def test_basket_percentiles(spark, folder):
-    baskets = dict(sql_rows(folder, "-- Uses: order_facts\nSELECT etat, list_sort(list(payment)) FROM order_facts GROUP BY 1"))
+    by_state = "-- Uses: order_facts\nSELECT etat, list_sort(list(payment)) FROM order_facts GROUP BY 1"
+    baskets = dict(sql_rows(folder, by_state))
     states = estimates.approx_basket_percentiles(spark, folder).collect()
     assert {row.etat: row.orders for row in states} == {state: len(values) for state, values in baskets.items()}
     for row in states:

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as trials
-from pyspark.sql import functions as F
 
 from comptoir.functions.dates import days_between, hour_of, month_of
 from comptoir.functions.money import ratio, to_amount

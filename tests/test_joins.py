@@ -35,7 +35,9 @@ def test_lookup_join_equals_a_plain_join(spark, how, hot):
     assert_same_rows(lookup_join(rows, "key", lookup, how=how), rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("hot_left, hot_right", [("'7'", "'7'"), ("'7'", "'8'"), ("'unlisted'", "NULL"), ("NULL", "'8'")])
+@pytest.mark.parametrize(
+    "hot_left, hot_right", [("'7'", "'7'"), ("'7'", "'8'"), ("'unlisted'", "NULL"), ("NULL", "'8'")]
+)
 def test_many_to_many_join_equals_a_plain_join(spark, hot_left, hot_right):
     left, right = table(spark, "a", 300, hot_left), table(spark, "b", 200, hot_right)
     assert_same_rows(balanced_left_join(left, right, "key"), left.join(right, "key", "left"))

@@ -15,10 +15,13 @@ from comptoir.plans.periods import HALF_YEAR
 from comptoir.session import checkpointed
 from tests.comparing import assert_same_rows, sql_rows
 
+TRAINED_JOBS = ["delivery_delay_model", "daily_revenue_forecast", "churn_risk", "customer_spend_forecast"]
 CUSTOMER_OUTCOMES = """-- Uses: calendar_orders
     SELECT customer_id, count(*) FILTER (past) AS past_orders, count(*) FILTER (coming) = 0,
            sum(payment) FILTER (past), ifnull(sum(payment) FILTER (coming), 0)
-    FROM (SELECT *, jour < '2024-07-01' AS past, jour - DATE '2024-07-01' BETWEEN 0 AND 179 AS coming FROM calendar_orders)
+    FROM (
+        SELECT *, jour < '2024-07-01' AS past, jour - DATE '2024-07-01' BETWEEN 0 AND 179 AS coming FROM calendar_orders
+    )
     WHERE customer_id IS NOT NULL GROUP BY 1 HAVING past_orders > 0"""
 
 
@@ -34,7 +37,8 @@ def test_delivery_model_beats_the_median(spark, large, warehouse):
     [(median,)] = sql_rows(
         large,
         """-- Uses: order_facts
-        SELECT median(delai_livraison) FROM order_facts WHERE ordered_at < '2024-07-01' AND delivered_at < '2024-07-01'""",
+        SELECT median(delai_livraison) FROM order_facts
+        WHERE ordered_at < '2024-07-01' AND delivered_at < '2024-07-01'""",
     )
     rows = result.toPandas()
     error, baseline = ((guess - rows.actual_days).abs().mean() for guess in (rows.predicted_days, median))
@@ -47,7 +51,8 @@ def test_daily_forecast_beats_the_flat_one(spark, large, warehouse):
     daily = sql_rows(
         large,
         """-- Uses: calendar_orders
-        SELECT etat, jour, sum(payment) FROM calendar_orders WHERE etat IS NOT NULL AND jour IS NOT NULL GROUP BY ALL""",
+        SELECT etat, jour, sum(payment) FROM calendar_orders
+        WHERE etat IS NOT NULL AND jour IS NOT NULL GROUP BY ALL""",
     )
     earned = {(state, day): amount for state, day, amount in daily}
     states = {state for state, day in earned if day < date(2024, 10, 1)}
@@ -59,7 +64,8 @@ def test_daily_forecast_beats_the_flat_one(spark, large, warehouse):
     totals = rows.astype({"actual": float}).groupby("jour")[["actual", "forecast"]].sum()
     error, baseline = ((guess - totals.actual).abs().mean() for guess in (totals.forecast, flat))
     assert error < 0.6 * baseline
-    assert stored_accuracy(warehouse, "daily_revenue_forecast")["mean_absolute_error"] == pytest.approx((error, baseline))
+    reported = stored_accuracy(warehouse, "daily_revenue_forecast")
+    assert reported["mean_absolute_error"] == pytest.approx((error, baseline))
 
 
 def test_churn_risk_ranks_well_and_is_calibrated(spark, large, warehouse):
@@ -103,12 +109,13 @@ def test_later_deliveries_do_not_change_predicted_days(spark, small):
     facts = checkpointed(Shop(spark, small).facts("promise", "state"))
     is_known = F.col("delivered_at") < "2024-07-01"
     hidden = facts.withColumns({name: F.when(is_known, F.col(name)) for name in ("delivered_at", "delai_livraison")})
-    both = (delivery.predict_delivery_days(rows, HALF_YEAR) for rows in (facts, hidden.drop("order_status", "approved_at")))
+    hidden = hidden.drop("order_status", "approved_at")
+    both = (delivery.predict_delivery_days(rows, HALF_YEAR) for rows in (facts, hidden))
     assert_same_rows(*(rows.select("order_id", "predicted_days") for rows in both))
 
 
 @pytest.mark.parametrize("shop, cutoff", [("untidy", HALF_YEAR), ("example", date(2018, 2, 5)), ("empty", HALF_YEAR)])
-@pytest.mark.parametrize("job", ["delivery_delay_model", "daily_revenue_forecast", "churn_risk", "customer_spend_forecast"])
+@pytest.mark.parametrize("job", TRAINED_JOBS)
 def test_predictions_are_finite_and_not_negative_on_any_shop(spark, request, job, shop, cutoff):
     predicted = [row[-1] for row in getattr(predictions, job)(spark, request.getfixturevalue(shop), cutoff).collect()]
     assert bool(predicted) == (shop != "empty")
@@ -161,7 +168,8 @@ def test_factor_shares_equal_least_squares_on_all_rows(spark, untidy):
     for row in ranking:
         assert row.orders == len(rows)
         assert row.explained_alone == pytest.approx(explained([row.factor]), abs=1e-6)
-        assert row.explained_uniquely == pytest.approx(whole - explained(set(influence.FACTORS) - {row.factor}), abs=1e-6)
+        without = explained(set(influence.FACTORS) - {row.factor})
+        assert row.explained_uniquely == pytest.approx(whole - without, abs=1e-6)
 
 
 def test_planted_effects_are_recovered(spark):

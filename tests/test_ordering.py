@@ -45,7 +45,8 @@ def test_running_total_crosses_slices_exactly(spark):
     amounts = [Decimal(random.Random(name).randrange(-(10**20), 10**21)) / 100 for name in range(200)]
     amounts = [amount.quantize(Decimal("0.01")) for amount in amounts]
     rows = frame(spark, list(enumerate(amounts)), "name int, amount decimal(38,2)")
-    expected = [(name, amounts[name], name + 1, through, sum(amounts)) for name, through in enumerate(accumulate(amounts))]
+    running = enumerate(accumulate(amounts))
+    expected = [(name, amounts[name], name + 1, through, sum(amounts)) for name, through in running]
     assert_same_rows(with_running_total(rows, ["name"], "amount"), expected)
 
 
@@ -72,7 +73,8 @@ def test_runs_are_stitched_across_slices(spark, change_rate):
     chance, events, value = random.Random(1), [], 0
     for number in range(900):
         value = (value + (chance.random() < change_rate)) % 3
-        events.append((chance.choice(["busy", "busy", f"{chance.choice('az')}{number % 20}"]), number // 7, number, value))
+        key = chance.choice(["busy", "busy", f"{chance.choice('az')}{number % 20}"])
+        events.append((key, number // 7, number, value))
 
     expected = []
     for key, own in groupby(sorted(events), lambda event: event[0]):

@@ -19,7 +19,8 @@ def plan_of(spark, untidy, capsys):
 
 
 def columns_read(plan):
-    return {field.split(":")[0] for schema in re.findall(r"ReadSchema: struct<(.+)>", plan) for field in schema.split(",")}
+    schemas = re.findall(r"ReadSchema: struct<(.+)>", plan)
+    return {field.split(":")[0] for schema in schemas for field in schema.split(",")}
 
 
 def shuffles(plan):

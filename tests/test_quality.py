@@ -54,7 +54,12 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(pets):
     )
     assert_same_rows(
         quality_report({"pets": pets}, checks).select("model", "target", "failures", "should_error"),
-        [("pets", "legs", 0, False), ("pets", "tail", None, True), ("pets", "name", None, True), ("plants", "name", None, True)],
+        [
+            ("pets", "legs", 0, False),
+            ("pets", "tail", None, True),
+            ("pets", "name", None, True),
+            ("plants", "name", None, True),
+        ],
     )
 
 

@@ -13,7 +13,7 @@ from comptoir.storage.exports import export_table
 from comptoir.storage.incremental import AppendTable, KeyedTable, SummaryTable
 from comptoir.storage.paths import temporary_folder
 from tests.comparing import assert_same_rows
-from tests.sessions import settings, stopping_at
+from tests.sessions import WITHOUT_BROADCASTS, settings, stopping_at
 from tests.shops import frame
 
 COLUMNS = "name string, amount bigint"
@@ -94,6 +94,22 @@ def test_rows_are_replaced_and_removed_by_key(spark, warehouse, fold_every):
     assert_same_rows(by_name(warehouse, "keyed"), [("b", 8), ("c", 4), ("d", 7), ("d", 7)])
 
 
+def test_adaptive_execution_can_split_a_hot_key_under_the_changes(spark, warehouse, capsys):
+    initial = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS name", "id")
+    table = KeyedTable(warehouse, "keyed", ["name"], lambda: initial)
+    table.replace(frame(spark, [("1",)], "name string"), initial.limit(0))
+    low_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, WITHOUT_BROADCASTS | low_thresholds):
+        rows = by_name(warehouse, "keyed")
+        assert len(rows.collect()) == 59_999
+        rows.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_an_export_replaces_its_predecessor_and_nothing_else(spark, example, tmp_path):
     sales = Shop(spark, example).sales
     (tmp_path / "notes.txt").write_text("keep me")

@@ -63,7 +63,7 @@ def test_a_running_stream_shows_new_payments_to_readers(spark, warehouse, tmp_pa
 
     def wait_for(revenue):
         deadline = time.monotonic() + 120
-        while not (spark.catalog.tableExists(table) and spark.sql(f"SELECT sum(ca) FROM {table}").first()[0] == revenue):
+        while not spark.catalog.tableExists(table) or spark.sql(f"SELECT sum(ca) FROM {table}").first()[0] != revenue:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 

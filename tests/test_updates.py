@@ -71,5 +71,6 @@ def test_revenue_from_a_log_in_parts_equals_a_rebuild(spark, untidy, warehouse):
     orders, log = shop.source.read_all(["raw_orders", "raw_order_updates"]).values()
     for part in (log.where("update_id >= 120"), log.where("update_id < 120"), log):
         result = incremental_monthly_revenue(orders, shop.payments, part, warehouse)
-    rebuilt = "-- Uses: incremental_monthly_revenue\nSELECT annee, mois, ca_after, ca_after FROM incremental_monthly_revenue"
-    assert_same_rows(result, sql_rows(untidy, f"{rebuilt} WHERE ca_after IS NOT NULL"))
+    rebuilt = """-- Uses: incremental_monthly_revenue
+        SELECT annee, mois, ca_after, ca_after FROM incremental_monthly_revenue WHERE ca_after IS NOT NULL"""
+    assert_same_rows(result, sql_rows(untidy, rebuilt))

@@ -46,26 +46,28 @@ def test_delivery_counts_midnights_and_drops_the_id_of_an_unlisted_customer(shop
 
 
 def test_state_without_a_name_keeps_its_code(shop):
-    names = dict(shop.customers_orders.select("etat", "etat_1").collect())
+    names = dict(shop.model("int_customers_orders").select("etat", "etat_1").collect())
     assert (names["SP"], names["MS"], names[None]) == ("São Paulo", "MS", None)
 
 
 def test_equal_payments_in_one_city_collapse(shop):
-    assert shop.city_baskets().count() == 8
-    assert_same_rows(shop.city_baskets(), marts.mart_avgbasket(shop.sales))
+    assert shop.model("mart_avgbasket").count() == 8
+    assert_same_rows(shop.model("mart_avgbasket"), marts.mart_avgbasket(shop.sales))
 
 
 def test_monthly_rollups(shop):
     paid = rollups.mart_monthly_revenue(shop.orders, shop.payments)
     sold = rollups.mart_axe1(shop.orders, shop.items).drop("annee_de_commande", "mois_de_commande")
     assert_same_rows(paid, [(2018, 1, Decimal("156.00")), (2018, 2, Decimal("100.00")), (2018, 4, Decimal("50.00"))])
-    assert_same_rows(sold, [(3, Decimal("161.00"), 40.25), (1, Decimal("30.00"), 30.0), (3, Decimal("60.01"), 60.01 / 3)])
+    assert_same_rows(
+        sold, [(3, Decimal("161.00"), 40.25), (1, Decimal("30.00"), 30.0), (3, Decimal("60.01"), 60.01 / 3)]
+    )
 
 
 @pytest.mark.parametrize("from_sales_fact", [True, False])
 def test_rfm_mart_calls_its_best_customer_lost(shop, from_sales_fact):
     assert_same_rows(
-        marts.mart_customer_rfm(shop.sales, AS_OF) if from_sales_fact else shop.customer_rfm(AS_OF),
+        marts.mart_customer_rfm(shop.sales, AS_OF) if from_sales_fact else shop.model("mart_customer_rfm", AS_OF),
         [
             ("c1", 11, 5, Decimal("345.00"), 1, 1, 1, "Perdu"),
             ("c2", 106, 1, Decimal("0.00"), 4, 2, 3, "En developpement"),
@@ -79,7 +81,7 @@ def test_rfm_mart_calls_its_best_customer_lost(shop, from_sales_fact):
 
 
 def test_recency_runs_to_today_by_default(shop):
-    recency = shop.customer_rfm().where("customer_id = 'c1'").first().recency
+    recency = shop.model("mart_customer_rfm").where("customer_id = 'c1'").first().recency
     assert recency == (date.today() - date(2018, 4, 20)).days
 
 
