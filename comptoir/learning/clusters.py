@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio
-from comptoir.session import checkpointed, spooled
+from comptoir.session import checkpointed, concurrently, spooled
 
 Point = Sequence[float]
 
 _AXES = ("x", "y", "z")
 # The side of a grid cell, in standard deviations.
 _CELL_WIDTH = 0.1
+# A single start can end in a poor local optimum, so the best of several is kept.
+_STARTS = 5
 # The grouping is final once at most this share of customers is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.02
 _MAX_PASSES = 30
@@ -66,8 +68,13 @@ def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     if k == 1 or len(first_cells) <= k:
         return first_cells[:k] or [[0.0] * len(_AXES)]
     weighted = cells.select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
-    model = KMeans(k=k, weightCol="count", seed=seed, tol=0.02).fit(weighted)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    models = concurrently(
+        points.sparkSession,
+        lambda start: KMeans(k=k, weightCol="count", seed=start, tol=0.02).fit(weighted),
+        range(seed, seed + _STARTS),
+    )
+    tightest = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def _groups(points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]) -> list[Row]:
