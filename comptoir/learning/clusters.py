@@ -32,15 +32,7 @@ def rfm_clusters(metrics: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     customers then confirm that the grouping is stable, which normally takes two.
     """
     points = _standardised(spooled(metrics.dropna(subset="recency")))
-    centres = _grid_centres(points, k, seed)
-    groups = _groups(points, centres, centres)
-    for _ in range(_MAX_PASSES):
-        means = [group.mean for group in groups] or centres
-        regrouped = _groups(points, means, centres if len(means) == len(centres) else means)
-        is_settled = sum(group.moved for group in regrouped) <= _SETTLED_SHARE * sum(group.size for group in groups)
-        if is_settled and len(means) == len(centres):
-            break
-        centres, groups = means, regrouped
+    centres, groups = _settled(points, _grid_centres(points, k, seed))
 
     cluster, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
     for number, group in enumerate(sorted(groups, key=lambda group: group.spend), start=1):
@@ -77,6 +69,19 @@ def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
+def _settled(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[Row]]:
+    """Move the centres to the means of their groups until that would regroup hardly anybody."""
+    groups = _groups(points, centres, previous=centres)
+    for _ in range(_MAX_PASSES):
+        mean_of = {group.centre: group.mean for group in groups}
+        means = [mean_of.get(number, centre) for number, centre in enumerate(centres, start=1)]
+        regrouped = _groups(points, means, previous=centres)
+        if sum(group.moved for group in regrouped) <= _SETTLED_SHARE * sum(group.size for group in groups):
+            break
+        centres, groups = means, regrouped
+    return centres, groups
+
+
 def _groups(points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]) -> list[Row]:
     """One row per centre that is nearest to anybody, with how many ``moved`` there since ``previous``."""
     summaries = points.groupBy(_nearest(centres).alias("centre")).agg(

@@ -66,11 +66,12 @@ def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFram
     hot = hot_keys_of(
         customers=(customers, "customer_id"), orders=(orders, "order_id"), payments=(payments, "order_id")
     )
-    places, amounts = customers.select("customer_id", "etat", "city_etat"), payments.select("order_id", "payment")
-    # Copies add nothing to a distinct result, but folding them is worth a shuffle only under a hot key.
-    places = places.distinct() if hot["customers"] else places
+    places = customers.select("customer_id", "etat", "city_etat").distinct()
+    purchases, amounts = orders.select("order_id", "customer_id"), payments.select("order_id", "payment")
+    # Copies add nothing to a distinct result, but folding the large tables is worth a shuffle only under a hot key.
+    purchases = purchases.distinct() if hot["orders"] else purchases
     amounts = amounts.distinct() if hot["payments"] else amounts
-    located = balanced_left_join(orders, places, "customer_id", hot["customers"])
+    located = balanced_left_join(purchases, places, "customer_id", hot["customers"])
     return salted_left_join(located, amounts, "order_id", hot["orders"], hot["payments"])
 
 

@@ -22,7 +22,9 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 128 << 20
 # Above Spark's own threshold, a side is broadcast only to spare a table this many times larger its shuffle.
 _MIN_BROADCAST_GAIN = 8
+# What a row and a field take in a broadcast table, apart from their text.
 _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 16
+# Hot keys are looked for in about this many bytes of keys, but never in less than this fraction of them.
 _SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
-from comptoir.maintenance import refresh
+from comptoir.maintenance import refresh, reports
 from comptoir.operators.summaries import profile_columns, row_counts
 from comptoir.plans.periods import YEAR_END
 from comptoir.quality.checks import Check
@@ -33,6 +33,15 @@ def refresh_warehouse(
     return refresh.refresh_warehouse(spark, source, warehouse, folder, as_of, DEFAULT_SUITE + extra_checks, run_id)
 
 
+def refresh_reports(
+    spark: SparkSession, source: SourceLike, database: str | None = None, as_of: date | None = YEAR_END
+) -> DataFrame:
+    """Store the order facts once and replace the sixteen standard KPI tables from them."""
+    warehouse = Warehouse.named_or_sandbox(spark, database)
+    tables = reports.refresh_reports(Shop(spark, source), warehouse, reports.standard_reports(as_of))
+    return row_counts(tables, "report")
+
+
 def load_sources(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Validate the five raw tables and count the rows and nulls of every column."""
     return profile_columns(Source.of(spark, source).read_all(), "table_name")

@@ -136,6 +136,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self.location(build))}")
         else:
             # New columns or partitions need a new entry. Both tables are external, so no file is dropped.
+            self._refuse_managed(f"{build.table}__next")
             successor = self.full_name(f"{build.table}__next")
             self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
             self._create(successor, build)

@@ -107,6 +107,7 @@ WORKED_EXAMPLE: Tables = {
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 _AWKWARD_IDS = ["", " ", "it's", "a\\b", "～", "\U0001f600"]
 _STATUSES = ["delivered"] * 8 + ["shipped", "canceled", "unavailable", "Delivered", "shipped ", "", "deleted"]
+# Made-up times for the order files: the first line is valid, and most of the rest are broken on purpose.
 _TIME_TEXTS = [
     *("0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59", "2024-02-29 00:00:00", ""),
     *("2025-02-29 00:00:00", "0000-01-01 00:00:00", "2025-01-01 24:00:00", "2025-01-01 00:00:60", "n/a"),

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from comptoir import Source
 from comptoir.plans.catalogue import JOBS
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -11,8 +12,8 @@ pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
 @pytest.fixture
 def plan_of(spark, untidy, capsys):
-    def explain(job):
-        JOBS[job](spark, untidy).explain("formatted")
+    def explain(job, source=untidy):
+        JOBS[job](spark, source).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -47,6 +48,12 @@ def test_orders_lines_and_payments_are_shuffled_once_each(plan_of):
     assert plan.count("IsNotNull(order_id)") == 3
 
 
+def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, untidy, warehouse, plan_of):
+    for table, rows in Source(spark, untidy).read_all(["raw_orders", "raw_order_items", "raw_payments"]).items():
+        rows.write.bucketBy(2, "order_id").saveAsTable(warehouse.full_name(table))
+    assert shuffles(plan_of("payment_reconciliation", warehouse.database)) == 0
+
+
 @pytest.mark.parametrize("job", ["stg_orders", "stg_order_items", "rfm_conventional", "approx_rfm_scores"])
 def test_cleaning_and_applying_scores_need_no_shuffle(plan_of, job):
     assert shuffles(plan_of(job)) == 0

@@ -4,6 +4,7 @@ from datetime import date
 
 from comptoir import Shop, refresh_warehouse
 from comptoir.maintenance.refresh import MARTS, materialize_marts, run_progress
+from comptoir.maintenance.reports import refresh_reports, standard_reports
 from comptoir.plans.periods import YEAR_END
 from comptoir.plans.warehouse import resume_refresh
 from tests.comparing import assert_meets_specification
@@ -62,3 +63,10 @@ def test_chosen_marts_can_be_built_alone_and_partitioned(spark, example, warehou
     assert table_names(warehouse) == {"mart_ca"}
     assert spark.sql(f"SHOW PARTITIONS {warehouse.full_name('mart_ca')}").count() == 3
     assert_meets_specification(tables["mart_ca"], "mart_ca", example)
+
+
+def test_reports_from_the_stored_facts_equal_the_single_jobs(spark, untidy, warehouse):
+    tables = refresh_reports(Shop(spark, untidy), warehouse, standard_reports(YEAR_END))
+    assert table_names(warehouse) == {*tables, "order_facts"}
+    for name, rows in tables.items():
+        assert_meets_specification(rows, name, untidy)
