@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import day_of, days_between
-from comptoir.functions.money import ratio, total
-from comptoir.models.rfm import MEASURES, quintile_scores, segment_of
+from comptoir.functions.money import in_cents, ratio, total
+from comptoir.models.rfm import SCORES, quintile_scores, segment_of
+from comptoir.operators.columns import computed_once
 from comptoir.operators.summaries import union_all
 from comptoir.session import checkpointed, concurrently
 
@@ -48,7 +49,7 @@ def rfm_segment_migration(facts: DataFrame, start: date, end: date) -> DataFrame
         return F.struct(
             days_between(F.max(F.when(counts, F.col("ordered_at"))), F.lit(day)).alias("recency"),
             F.count_if(counts).alias("frequency"),
-            total(F.when(counts, F.col("payment"))).alias("monetary"),
+            in_cents(F.sum(F.when(counts, F.col("payment")))).alias("cents"),
         )
 
     customers = checkpointed(
@@ -57,14 +58,18 @@ def rfm_segment_migration(facts: DataFrame, start: date, end: date) -> DataFrame
         .agg(measures_at(start).alias("start"), measures_at(end).alias("end"))
     )
 
+    def scores_at(moment: str) -> Column:
+        then = F.col(moment)
+        known = customers.where(then.frequency > 0)
+        scores = quintile_scores(known, then.recency, then.frequency, then.cents, best_is_five=True)
+        return F.when(then.frequency > 0, F.struct(*scores))
+
     def segment_at(moment: str) -> Column:
-        recency, frequency, monetary = (F.col(moment)[name] for name in MEASURES)
-        scores = quintile_scores(customers.where(frequency > 0), recency, frequency, monetary, best_is_five=True)
-        return F.when(frequency > 0, segment_of(*scores)).otherwise(NEW)
+        return F.when(F.isnull(moment), NEW).otherwise(segment_of(*(F.col(moment)[name] for name in SCORES)))
 
-    segments = concurrently(facts.sparkSession, segment_at, ["start", "end"])
     return (
-        customers.groupBy(segments["start"].alias("from_segment"), segments["end"].alias("to_segment"))
+        computed_once(customers, concurrently(facts.sparkSession, scores_at, ["start", "end"]))
+        .groupBy(segment_at("start").alias("from_segment"), segment_at("end").alias("to_segment"))
         .agg(F.count("*").alias("customers"))
         .withColumn("share", ratio("customers", F.sum("customers").over(Window.partitionBy("from_segment"))))
     )

@@ -52,7 +52,7 @@ def predict_delivery_days(facts: DataFrame, cutoff: date) -> DataFrame:
         .select(
             "order_id",
             "actual_days",
-            predicted.alias("predicted_days"),
+            F.round(predicted, 4).alias("predicted_days"),
             overall(cells, F.percentile("actual_days", 0.5, F.col("weight"))).alias("baseline"),
         )
     )

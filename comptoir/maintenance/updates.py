@@ -24,31 +24,22 @@ from comptoir.storage.warehouse import Warehouse
 
 
 def table_by_order(warehouse: Warehouse, name: str, initial: Callable[[], DataFrame]) -> KeyedTable:
-    """A table with any number of rows per order, ready for :func:`apply_updates`."""
+    """A table with any number of rows per order, ready for :func:`replace_orders`."""
     stamp = [f"{column} {SCHEMAS['raw_order_updates'][column]}" for column in VERSION]
     return KeyedTable(warehouse, name, ["order_id"], initial, stamp)
 
 
-def apply_updates(
-    table: KeyedTable,
-    updates: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame] = lambda raw_orders: raw_orders,
-    batch: int | None = None,
-    spool: Callable[[DataFrame], DataFrame] = spooled,
-) -> None:
-    """In one step, replace the rows of every order that has a newer update than the table knows.
-
-    ``to_rows`` turns raw orders into rows of the table.
-    """
-    news = spool(latest_updates(updates, table.changed_keys()))
+def replace_orders(table: KeyedTable, news: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+    """In one step, make ``rows`` the only rows of the orders updated in ``news``, and note their versions."""
     if not news.isEmpty():
-        table.replace(news.select("order_id", *VERSION), to_rows(surviving_orders(news)), batch)
+        table.replace(news.select("order_id", *VERSION), rows, batch)
 
 
 def merge_order_updates(raw_orders: DataFrame, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the change log into the table ``orders``, which starts as a copy of ``raw_orders``, and return it."""
     table = table_by_order(warehouse, "orders", lambda: raw_orders)
-    apply_updates(table, updates)
+    news = spooled(latest_updates(updates, applied=table.changed_keys()))
+    replace_orders(table, news, surviving_orders(news))
     return table.read()
 
 

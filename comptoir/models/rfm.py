@@ -18,7 +18,6 @@ from comptoir.operators.ordering import quantile_groups
 from comptoir.session import checkpointed
 
 SCORE_LEVELS = 5
-MEASURES = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
 # Segment labels: champion, loyal, lost, at risk, developing.
 SEGMENTS = CHAMPION, LOYAL, LOST, AT_RISK, DEVELOPING = (
@@ -48,9 +47,9 @@ def rfm_scores(metrics: DataFrame, *, best_is_five: bool = False) -> DataFrame:
     Unknown measures rank worst. Ties go by customer id, so the groups differ in size by one at
     most and a rerun gives the same scores.
     """
-    metrics = checkpointed(metrics)
-    scores = quintile_scores(metrics, *map(F.col, MEASURES), best_is_five=best_is_five)
-    return metrics.withColumns(dict(zip(SCORES, scores)))
+    customers = checkpointed(metrics.withColumn("cents", in_cents(F.col("monetary"))))
+    scores = quintile_scores(customers, *map(F.col, ("recency", "frequency", "cents")), best_is_five=best_is_five)
+    return customers.select(*metrics.columns, *scores)
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:
@@ -59,12 +58,11 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
 
 
 def quintile_scores(
-    customers: DataFrame, recency: Column, frequency: Column, monetary: Column, *, best_is_five: bool
+    customers: DataFrame, recency: Column, frequency: Column, cents: Column, *, best_is_five: bool
 ) -> list[Column]:
-    """The three scores as expressions over ``customers``, which should be checkpointed."""
-    best_first = [recency, -frequency, -in_cents(monetary)]
-    groups = quantile_groups(customers, best_first, F.col("customer_id"), SCORE_LEVELS)
-    return [SCORE_LEVELS + 1 - group if best_is_five else group for group in groups]
+    """The three named ``SCORES`` as expressions over ``customers``, which should be checkpointed."""
+    groups = quantile_groups(customers, [recency, -frequency, -cents], F.col("customer_id"), SCORE_LEVELS)
+    return [(SCORE_LEVELS + 1 - group if best_is_five else group).alias(name) for name, group in zip(SCORES, groups)]
 
 
 def segment_of(r_score: Column, f_score: Column, m_score: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from comptoir.functions.quoting import constant
+from comptoir.operators.columns import computed_once
 from comptoir.session import shuffle_width
 
 SLICE = "_slice"
@@ -48,8 +49,7 @@ def with_slices(rows: DataFrame, key: Sequence[Column | str], size: int | None =
         middles = "[" + ",".join(bounds[(1 << bit) - 1 :: 2 << bit]) + "]"
         middle = F.get(F.from_json(F.lit(middles), ArrayType(sample.schema["_key"].dataType)), SLICE)
         keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("_key"), 1).otherwise(0))
-    # Exploding keeps filters on the slice from being pushed into the search, which would double them at every step.
-    return keyed.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+    return computed_once(keyed.drop("_key"), {SLICE: F.col(SLICE)})
 
 
 def with_running_total(rows: DataFrame, key: Sequence[Column | str], measure: str) -> DataFrame:

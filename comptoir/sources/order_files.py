@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.columns import computed_once
 from comptoir.session import concurrently
 from comptoir.sources.schemas import ORDER_COLUMNS
 from comptoir.storage.incremental import AppendTable
@@ -27,9 +28,9 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     Fields are separated by commas, without quoting or trimming, and an empty field is null. The
     reason is ``field_count``, ``bad_time`` or null, and a rejected line has no order values.
     """
-    split = lines.where(F.col("line_no") != 1).withColumn("_fields", F.split("line_text", ",", -1))
+    split = computed_once(lines.where(F.col("line_no") != 1), {"_fields": F.split("line_text", ",", -1)})
     texts = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(ORDER_COLUMNS)}
-    typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in ORDER_COLUMNS.items()})
+    typed = computed_once(split, {name: _typed(texts[name], kind) for name, kind in ORDER_COLUMNS.items()})
 
     times = [name for name, kind in ORDER_COLUMNS.items() if kind in _SPELLINGS]
     bad_time = reduce(or_, (texts[name].isNotNull() & F.col(name).isNull() for name in times))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from comptoir.maintenance.updates import apply_updates, table_by_order
+from comptoir.maintenance.updates import replace_orders, table_by_order
+from comptoir.models.changes import latest_updates, surviving_orders
 from comptoir.models.intermediate import int_delivery, int_sales
 from comptoir.models.staging import stg_orders
 from comptoir.operators.summaries import no_rows
@@ -50,8 +51,10 @@ def stream_delivery_mart(
     table = table_by_order(warehouse, LIVE_DELIVERY, lambda: int_delivery(orders, customers))
 
     def upsert_deliveries(batch: MicroBatch) -> None:
-        [buyers] = batch.narrow(batch.rows.select("customer_id"), customers)
-        apply_updates(table, batch.rows, lambda raw: int_delivery(stg_orders(raw), buyers), batch.number, batch.spool)
+        [applied] = batch.narrow(batch.rows.select("order_id"), table.changed_keys())
+        news = batch.spool(latest_updates(batch.rows, applied))
+        [buyers] = batch.narrow(news.select("customer_id"), customers)
+        replace_orders(table, news, int_delivery(stg_orders(surviving_orders(news)), buyers), batch.number)
 
     run_stream(LIVE_DELIVERY, updates, warehouse, upsert_deliveries, every)
     return table.read()
