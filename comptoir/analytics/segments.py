@@ -67,9 +67,12 @@ def rfm_segment_migration(facts: DataFrame, start: date, end: date) -> DataFrame
     def segment_at(moment: str) -> Column:
         return F.when(F.isnull(moment), NEW).otherwise(segment_of(*(F.col(moment)[name] for name in SCORES)))
 
+    scored = customers
+    # Scoring both dates in one step would generate a method too long for the JVM to compile.
+    for moment, scores in concurrently(facts.sparkSession, scores_at, ["start", "end"]).items():
+        scored = computed_once(scored, {moment: scores})
     return (
-        computed_once(customers, concurrently(facts.sparkSession, scores_at, ["start", "end"]))
-        .groupBy(segment_at("start").alias("from_segment"), segment_at("end").alias("to_segment"))
+        scored.groupBy(segment_at("start").alias("from_segment"), segment_at("end").alias("to_segment"))
         .agg(F.count("*").alias("customers"))
         .withColumn("share", ratio("customers", F.sum("customers").over(Window.partitionBy("from_segment"))))
     )

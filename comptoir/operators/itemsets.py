@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.summaries import small_table, union_all
+from comptoir.operators.summaries import union_all
 from comptoir.session import spooled
 
 
@@ -22,18 +22,16 @@ def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
 
     ``baskets`` has a sorted array of distinct ``items`` and a ``weight``. It is read once per level.
     """
-    level = small_table(baskets.sparkSession, [{"id": 0, "members": []}], "id bigint, members array<string>")
     growing = baskets.select(F.lit(0).alias("parent"), F.col("items").alias("later"), "weight")
     levels = []
     for size in count(1):
         candidates = growing.select("*", F.posexplode("later").alias("place", "item"))
-        level = spooled(
-            candidates.groupBy("parent", "item")
-            .agg(F.sum("weight").alias("weight"))
-            .where(F.col("weight") >= min_weight)
-            .join(level.select(F.col("id").alias("parent"), "members"), "parent")
-            .withColumns({"id": F.monotonically_increasing_id(), "members": F.array_append("members", F.col("item"))})
-        )
+        counted = candidates.groupBy("parent", "item").agg(F.sum("weight").alias("weight"))
+        frequent, members = counted.where(F.col("weight") >= min_weight), F.array("item")
+        if levels:
+            frequent = frequent.join(levels[-1].select(F.col("id").alias("parent"), "members"), "parent")
+            members = F.concat("members", members)
+        level = spooled(frequent.withColumns({"id": F.monotonically_increasing_id(), "members": members}))
         levels.append(level)
         # A set that is one item larger has size + 1 subsets on this level, all of them frequent.
         if level.count() <= size:

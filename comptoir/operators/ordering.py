@@ -18,7 +18,6 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from comptoir.functions.quoting import constant
 from comptoir.operators.columns import computed_once
@@ -38,7 +37,8 @@ def with_slices(rows: DataFrame, key: Sequence[Column | str], size: int | None =
     frozen into the plan, so a row's slice is the same in every pass and in a task that is run again.
     ``size`` is the number of rows, if it is known.
     """
-    keyed = rows.withColumns({"_key": F.struct(*key), SLICE: F.lit(0)})
+    [(_, key_type)] = rows.select(F.struct(*key)).dtypes
+    keyed = rows.withColumns({"_key": F.struct(*key).cast(key_type), SLICE: F.lit(0)})
     wanted = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES // 2)
     fraction = 1 / max((rows.count() if size is None else size) / wanted, MIN_SLICE_ROWS)
     sample = keyed.sample(fraction=fraction, seed=0).orderBy("_key").limit(MAX_SLICES - 1)
@@ -47,7 +47,7 @@ def with_slices(rows: DataFrame, key: Sequence[Column | str], size: int | None =
     # Each step of the search settles one bit of the number, and needs only its own share of the bounds.
     for bit in reversed(range(len(bounds).bit_length())):
         middles = "[" + ",".join(bounds[(1 << bit) - 1 :: 2 << bit]) + "]"
-        middle = F.get(F.from_json(F.lit(middles), ArrayType(sample.schema["_key"].dataType)), SLICE)
+        middle = F.get(F.from_json(F.lit(middles), f"array<{key_type}>"), SLICE)
         keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("_key"), 1).otherwise(0))
     return computed_once(keyed.drop("_key"), {SLICE: F.col(SLICE)})
 

@@ -1,11 +1,13 @@
 """The plans have the shape that large tables need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from comptoir import Source
 from comptoir.plans.catalogue import JOBS
+from comptoir.session import spooled
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -66,3 +68,16 @@ def test_each_category_is_cut_to_its_top_products_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("job", ["int_sales", "order_facts", "product_abc", "order_status_history", "revenue_cube"])
 def test_no_rows_pass_through_one_task_a_cross_join_or_python(plan_of, job):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan_of(job))
+
+
+@pytest.mark.parametrize(
+    "job, operator", [("frequent_category_sets", "itemsets"), ("products_bought_together", "pairs")]
+)
+def test_basket_mining_uses_no_cross_join_in_any_of_its_steps(plan_of, job, operator):
+    def explained_and_spooled(rows):
+        rows.explain()
+        return spooled(rows)
+
+    with patch(f"comptoir.operators.{operator}.spooled", explained_and_spooled):
+        plans = plan_of(job)
+    assert plans.count("Physical Plan") > 3 and not re.search("CartesianProduct|NestedLoop", plans)
