@@ -44,3 +44,14 @@ def stopping_at(table: str, *, after_commit: bool = False) -> Iterator[None]:
 
     with patch.object(Warehouse, "record", record_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def lose_shuffle_files(spark: SparkSession, shuffles: int) -> None:
+    """Make Spark forget every other map output of its latest shuffles, as the loss of an executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, location = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in sorted(map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")))[-shuffles:]:
+        outputs = tracker.getNumAvailableOutputs(shuffle)
+        for task in range(0, outputs, 2):
+            tracker.unregisterMapOutput(shuffle, task, location)
+        assert tracker.getNumAvailableOutputs(shuffle) < outputs

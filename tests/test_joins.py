@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.joins import balanced_left_join, hot_keys, is_worth_broadcasting, lookup_join
 from tests.comparing import assert_same_rows
-from tests.sessions import ONLY_MEASURED_BROADCASTS, settings
+from tests.sessions import ONLY_MEASURED_BROADCASTS, lose_shuffle_files, settings
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -48,6 +48,13 @@ def test_lanes_that_stay_empty_add_no_rows(spark):
     assert_same_rows(balanced_left_join(left, right, "key"), left.join(right, "key", "left"))
 
 
+def test_a_salted_join_survives_lost_shuffle_files(spark):
+    joined = balanced_left_join(table(spark, "a", 300, "'7'"), table(spark, "b", 200, "'7'"), "key")
+    before = joined.collect()
+    lose_shuffle_files(spark, shuffles=2)
+    assert_same_rows(joined.collect(), before)
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_third_of_the_rows_do_not_end_up_in_one_task(spark, hot_side):
     copies = table(spark, "a", 30_000, "'7'").drop("a").dropna()
