@@ -30,6 +30,8 @@ _WEIGHT_UNITS = 1_000_000
 _MIN_REHEARSAL_SHARE = 0.1
 # A customer's basket is blended with the shop's average as if that had been seen in this many orders.
 _PRIOR_ORDERS = 10
+# A customer's largest order counts as at most this many typical ones, so that a freak cannot set a basket.
+_FREAK_ORDER = 100
 _CELL_WIDTH = 0.1
 
 
@@ -70,14 +72,12 @@ def predict_spend(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
     cells = _cells(rehearsal, features, label=F.sum("next_orders") / F.sum(exposure), weight=F.sum(exposure))
     model = fit_linear_model(cells, "poisson", list(features))
 
-    shop_basket = overall(present, ratio(F.sum("spend"), F.sum("orders")))
-    basket = (F.col("spend").cast("double") + _PRIOR_ORDERS * shop_basket) / (F.col("orders") + _PRIOR_ORDERS)
     expected_orders = exposure * (model.prediction() if model else 1)
     return present.withColumns(features).select(
         "customer_id",
         F.col("spend").alias("past_spend"),
         F.col("next_spend").alias("actual_spend"),
-        F.round(expected_orders * F.greatest(basket, F.lit(0.0)), 2).alias("predicted_spend"),
+        F.round(expected_orders * _usual_basket(present), 2).alias("predicted_spend"),
     )
 
 
@@ -116,17 +116,27 @@ def _history(day: date, horizon_days: int, with_spend: bool) -> Column:
         (F.sum(F.floor(F.pow(0.5, past_age / days) * _WEIGHT_UNITS)) / _WEIGHT_UNITS).alias(name)
         for name, days in _HALF_LIVES.items()
     )
-    spans = {"spend": age > 0, "next_spend": is_next} if with_spend else {}
+    paid_before, paid_next = F.when(age > 0, F.col("payment")), F.when(is_next, F.col("payment"))
+    amounts = {"spend": F.sum(paid_before), "largest_order": F.max(paid_before), "next_spend": F.sum(paid_next)}
     return F.struct(
         F.count(past_age).alias("orders"),
         F.min(past_age).alias("recency"),
         F.max(past_age).alias("tenure"),
         *activity,
         F.count_if(is_next).alias("next_orders"),
-        *(or_zero(F.sum(F.when(counts, F.col("payment")))).alias(name) for name, counts in spans.items()),
+        *(or_zero(amount).alias(name) for name, amount in amounts.items() if with_spend),
     )
 
 
+def _usual_basket(customers: DataFrame) -> Column:
+    """What each customer can be expected to pay per order; never negative."""
+    largest = F.greatest(F.col("largest_order").cast("double"), F.lit(0.0))
+    typical = customers.agg(F.expm1(F.avg(F.log1p(largest)))).first()[0] or 0.0
+    spend = F.col("spend") - F.greatest(largest - _FREAK_ORDER * typical, F.lit(0.0))
+    shop_basket = overall(customers, ratio(F.sum(spend), F.sum("orders")))
+    return F.greatest((spend + _PRIOR_ORDERS * shop_basket) / (F.col("orders") + _PRIOR_ORDERS), F.lit(0.0))
+
+
 def _habits() -> dict[str, Column]:
     return {"log_recency": F.log1p("recency"), "log_tenure": F.log1p("tenure"), "rarity": 1 / F.col("orders")}
 

@@ -105,6 +105,17 @@ def test_later_orders_do_not_change_predictions(spark, small, predict, columns):
     assert_same_rows(predict(facts, HALF_YEAR).select(columns), predict(past, HALF_YEAR).select(columns))
 
 
+@pytest.mark.parametrize(
+    "predict, column", [(customers.predict_spend, "predicted_spend"), (forecasts.daily_revenue_forecast, "forecast")]
+)
+def test_one_freak_order_hardly_moves_a_forecast(spark, small, predict, column):
+    facts = checkpointed(Shop(spark, small).facts("payments", "state"))
+    freak = facts.dropna().where("annee_de_commande = 2023 AND mois_de_commande = 8").orderBy("order_id").limit(1)
+    spoiled = facts.union(freak.withColumn("payment", F.col("payment") + 50_000_000))
+    usual, disturbed = (predict(rows, HALF_YEAR).agg(F.sum(column)).first()[0] for rows in (facts, spoiled))
+    assert disturbed == pytest.approx(usual, rel=0.1)
+
+
 def test_later_deliveries_do_not_change_predicted_days(spark, small):
     facts = checkpointed(Shop(spark, small).facts("promise", "state"))
     is_known = F.col("delivered_at") < "2024-07-01"
