@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs ship no jars, so sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _CONCURRENT_ACTIONS = 10
