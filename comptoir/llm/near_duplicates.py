@@ -73,8 +73,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             )
         )
         roots = _link_nodes(nodes.dropna(subset="node"), texts, similarity, store)
-        classes = nodes.join(roots, "node", "left").select("set_digest", "copies", F.coalesce("root", "node").alias("root"))
-        placed = join_groups(sketches.drop("buckets"), store(classes), "set_digest", "copies")
+        classes = store(_with_roots(nodes, roots).select("set_digest", "copies", "root"))
+        placed = join_groups(sketches.drop("buckets"), classes, "set_digest", "copies")
         is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
         component = F.when(is_linkable, F.col("root")).otherwise(F.col("doc_id"))
         kept = component.eqNullSafe(F.col("doc_id"))
@@ -105,11 +105,15 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
     stars = stars.withColumnRenamed("leader", "bucket").withColumn("root", F.col("node"))
     roots = connected_components(store(_verify(store(stars), texts, similarity, store)), store)
 
-    members = members.drop("leader").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    undecided = _thin_out(_undecided(store(members), store), texts, similarity, store)
+    members = store(_with_roots(members.drop("leader"), roots))
+    undecided = _thin_out(_undecided(members, store), texts, similarity, store)
     return connected_components(roots.union(store(_verify(undecided, texts, similarity, store))), store)
 
 
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _undecided(members: DataFrame, store: Store) -> DataFrame:
     """The members of the buckets that hold several components. Of buckets with equal members, one is enough.
 
@@ -157,14 +161,17 @@ def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity, stor
     uses = store(own_texts.select("node", "root", F.explode(shingles).alias("shingle")))
     shared = uses.groupBy("shingle").agg(F.count("*").alias("size"), (F.min("root") < F.max("root")).alias("is_shared"))
     shared_counts = join_groups(uses, store(shared.where("is_shared")), "shingle", "size").groupBy("node").count()
-    private = F.greatest(F.col("n_shingles") - F.col("count"), F.lit(0))
-    crowd = store(crowd.join(shared_counts, "node").withColumn("private", private))
+    crowd = store(crowd.join(shared_counts, "node"))
 
-    fewest = store(crowd.groupBy("bucket").agg(F.count("*").alias("size"), F.min("private").alias("fewest")))
-    may_link = similarity.is_reached(F.col("n_shingles") - F.col("private"), F.col("n_shingles") + F.col("fewest"))
+    own, most_shared = F.col("n_shingles"), F.least("count", "n_shingles")
+    partners = crowd.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min(own).alias("smallest"), F.min(own - most_shared).alias("fewest_private")
+    )
+    least_united = own + F.greatest("fewest_private", F.col("smallest") - most_shared)
+    may_link = similarity.is_reached(most_shared, least_united)
+    hopeful = join_groups(crowd, store(partners), "bucket", "size").where(may_link)
     others = sized.where(F.col("size").isNull()).drop("size")
-    hopeful = join_groups(crowd, fewest, "bucket", "size").where(may_link).select(others.columns)
-    return _undecided(store(others.union(hopeful)), store)
+    return _undecided(store(others.union(hopeful.select(others.columns))), store)
 
 
 def _signed_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:

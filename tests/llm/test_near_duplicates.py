@@ -58,17 +58,18 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
 def test_a_bucket_full_of_one_template_is_thinned_out_without_losing_links(spark, monkeypatch):
     texts = [f"{prose(1, 100)} {prose(100 + number, 16)}" for number in range(150)]
     rows = list(enumerate([*texts, texts[70] + " more", texts[149] + " more"]))
-    compared, verify = [], near_duplicates._verify
+    largest_bucket, thin_out = [], near_duplicates._thin_out
 
-    def counting(members, *arguments):
-        compared.append(members.select("node").distinct().count())
-        return verify(members, *arguments)
+    def measuring(members, *arguments):
+        thinned = thin_out(members, *arguments)
+        largest_bucket.extend(max(Counter(row.bucket for row in rows.collect()).values()) for rows in (members, thinned))
+        return thinned
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_thin_out", measuring)
     found = find_near_duplicates(documents(spark, rows), Similarity(block_shingles=600)).collect()
     assert Counter(map(tuple, found)) == by_all_pairs(rows, 5)
     assert sum(not row.kept for row in found) == 2
-    assert compared[0] > 140 and compared[1] < 20
+    assert largest_bucket[0] > 100 and largest_bucket[1] < 20
 
 
 def test_dropping_keeps_one_of_each_group_and_every_column(spark):
