@@ -51,14 +51,23 @@ _SIGNS = byte_class(b"@$!*")
 _CLOSENESS = np.array([1.0, 0.85, 0.6])
 _QUOTED, _REPORTED, _ADDRESSED_ODDS = 0.3, 0.6, 3.0
 _STRONGEST_HITS = 3
+# In a text of more words than this, a lone or misspelled hit is that much more likely to be an accident.
+_USUAL_WORDS = 200
 # A term is believed to be one of about so many in the vocabulary, and to be in this many toxic texts per clean one.
 _EXPECTED_TERMS, _EXPECTED_ODDS = 100, 30
-_MIN_WEIGHT = 0.1
+_MIN_WEIGHT = 0.03
+_PRIOR_LONE_HITS = 5
 _BLOCK_BYTES = 4 << 20
+_WORD_COUNTS = "word string, toxic long, clean long"
 
 
 class ToxicityModel:
-    """Terms with their weights after no, one and two edits, and ordinary words that only resemble a term."""
+    """Terms with their weights after no, one and two edits, and ordinary words that only resemble a term.
+
+    ``trust`` scales the hits that may be accidents: the misspelled ones, and those that stand alone in their text.
+    """
+
+    trust = 1.0
 
     def __init__(self, weights: Mapping[str, Sequence[float]], ordinary_words: Collection[str] = ()) -> None:
         self.lexicon = Lexicon(list(weights))
@@ -84,19 +93,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts, and each row is scored alone. A text without hits, such as an empty one, scores 0.
     """
     strengths = once_per_worker(docs.sparkSession, WordCache(model.strengths))
+    terms, trust = pa.array(model.lexicon.terms, pa.string()), model.trust
 
     def score_block(texts: pa.Array) -> pa.Array:
         words = _PlainWords(texts)
         strength = strengths.value(words.spellings).to_numpy()
         hits = np.flatnonzero(strength)
         strength, text, quoted = strength[hits], words.text_of[hits], words.are_quoted(hits)
-        boosted = strength * _ADDRESSED_ODDS / (1 + strength * (_ADDRESSED_ODDS - 1))
+        spellings = words.spellings.take(hits)
+        is_exact = pc.is_in(spellings, terms).to_numpy(zero_copy_only=False)
+        is_certain = is_exact & (np.bincount(text[is_exact], minlength=len(texts))[text] > 1)
+        accidents = np.maximum(np.diff(words.bounds)[text] / _USUAL_WORDS, 1)
         strength = np.select(
-            [quoted, words.are_near(hits, SECOND_PERSON), words.are_near(hits, REPORTING)],
-            [strength * _QUOTED, boosted, strength * _REPORTED],
-            strength,
+            [quoted, words.are_near(hits, SECOND_PERSON), words.are_near(hits, REPORTING), is_certain],
+            [strength * _QUOTED, _with_odds_times(strength, _ADDRESSED_ODDS), strength * _REPORTED, strength],
+            _with_odds_times(strength, 1 / accidents) * trust,
         )
-        spelling = words.spellings.take(hits).dictionary_encode().indices.to_numpy()
+        spelling = spellings.dictionary_encode().indices.to_numpy()
         return struct_array(
             score=_chance_of_abuse(strength, spelling, text, len(texts)),
             n_hits=np.bincount(text, minlength=len(texts)),
@@ -106,6 +119,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(score_block, "text", "score double, n_hits long, n_quoted long", _BLOCK_BYTES))
 
 
+def _with_odds_times(chance: np.ndarray, factor: np.ndarray | float) -> np.ndarray:
+    return chance * factor / (chance * factor + 1 - chance)
+
+
 def _chance_of_abuse(strength: np.ndarray, spelling: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     """Combine the strongest hits of different words, so that weak ones do not pile up in a long text."""
     order = np.lexsort((-strength, text))
@@ -173,10 +190,20 @@ def train_toxicity_model(
     with intermediate_tables(docs.sparkSession) as store:
         texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
         examples = _one_of_each_family(store(texts.join(sample_labels(labels, max_examples, store), "doc_id")), store)
-        counts = examples.select("text", F.col("label") > 0).mapInArrow(_count_words, "word string, toxic long, clean long")
+        counts = examples.select("text", F.col("label") > 0).mapInArrow(_count_words, _WORD_COUNTS)
         vocabulary = store(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
         terms = _select_terms(vocabulary, max_terms)
-        return _with_misspellings(terms, store(_neighbours(vocabulary, Lexicon(list(terms)))), max_ordinary_words)
+        neighbours = store(_neighbours(vocabulary, Lexicon(list(terms))))
+        model = _with_misspellings(terms, neighbours, max_ordinary_words)
+        model.trust = _trust_in_lone_hits(score_toxicity(examples, model))
+    return model
+
+
+def _trust_in_lone_hits(scored: DataFrame) -> float:
+    """How many of the examples with one strong hit are toxic, as a share of what their scores promise."""
+    promised = F.when((F.col("n_hits") == 1) & (F.col("score") >= 0.5), F.col("score"))
+    toxic, expected = scored.agg(F.count_if(promised.isNotNull() & (F.col("label") > 0)), F.sum(promised)).first()
+    return min((toxic + _PRIOR_LONE_HITS) / ((expected or 0) + _PRIOR_LONE_HITS), 1.0)
 
 
 def _one_of_each_family(examples: DataFrame, store: Store) -> DataFrame:
@@ -197,8 +224,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = np.sort(words.text_of << 32 | encoded.indices.to_numpy())
             text, word = np.divmod(uses[run_bounds(uses)[:-1]], 1 << 32)
             in_toxic = is_toxic[start:end].to_numpy(zero_copy_only=False)[text]
-            toxic, clean = (np.bincount(word[kind], minlength=len(encoded.dictionary)) for kind in (in_toxic, ~in_toxic))
-            yield pa.record_batch({"word": encoded.dictionary, "toxic": toxic, "clean": clean})
+            toxic = np.bincount(word[in_toxic], minlength=len(encoded.dictionary))
+            yield pa.record_batch({"word": encoded.dictionary, "toxic": toxic, "clean": np.bincount(word) - toxic})
 
 
 def _select_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
@@ -223,15 +250,15 @@ def _log_beta(a: float, b: float) -> float:
 
 
 def _neighbours(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The rows of the vocabulary, once for each other ``term`` that their word is within a ``distance`` of."""
+    """The words that are no terms, once for each ``term`` that they are within a ``distance`` of."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, term, distance = lexicon.matches(batch["word"])
+            found = lexicon.matches(batch["word"])
+            word, term, distance = found[:, ~np.isin(found[0], found[0, found[2] == 0])]
             yield batch.take(word).append_column("term", pa.array(term)).append_column("distance", pa.array(distance))
 
-    found = vocabulary.mapInArrow(match, "word string, toxic long, clean long, term long, distance long")
-    return found.where(F.col("distance") > 0)
+    return vocabulary.mapInArrow(match, f"{_WORD_COUNTS}, term long, distance long")
 
 
 def _with_misspellings(terms: dict[str, float], neighbours: DataFrame, max_ordinary_words: int) -> ToxicityModel:

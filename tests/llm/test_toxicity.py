@@ -20,7 +20,7 @@ ABUSE = [
     "I said you are a dolt",
     'a 5" nail, dolt',
     '"fine" dolt "fine"',
-    '"an open quote\ndolt"',
+    '"left open\ndolt"',
 ]
 HARMLESS = [
     'He shouted "you dolt, you blockhead, tölpel" and left.',
@@ -63,9 +63,14 @@ def test_abuse_is_told_from_quotation(spark):
 
 
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark):
-    rows = [*odd_rows(), (1, prose(1, 200_000) + " blockhead")]
+    rows = [*odd_rows(), (1, prose(1, 200_000) + " blockhead, dolt")]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score", "n_hits"), MODEL).drop("text").collect()
-    assert [row.score for row in scored] == pytest.approx([0] * (len(rows) - 1) + [0.95])
+    assert [row.score for row in scored] == pytest.approx([0] * (len(rows) - 1) + [1 - 0.05**2])
+
+
+def test_a_lone_hit_in_a_long_text_counts_only_if_it_is_addressed(spark):
+    texts = [f"{prose(1, 5_000)} {ending}" for ending in ("dolt", "you dolt")]
+    assert [row.score >= 0.7 for row in score_toxicity(documents(spark, enumerate(texts)), MODEL).collect()] == [False, True]
 
 
 def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
