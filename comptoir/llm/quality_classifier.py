@@ -40,7 +40,9 @@ FEATURES = (
 _DAMPING = {"n_words": 8, "word_chars": 40, "n_lines": 4}
 _KNOT_QUANTILES = (0.5, 0.9, 0.99)
 _MIN_SPREAD = 0.02
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-3
+_STEPS, _STEP_SIZE = 400, 0.1
+# Weights are drawn towards zero by a fixed force, and by that of so many examples, which guards small samples.
+_WEIGHT_DECAY, _DECAY_EXAMPLES = 1e-3, 5
 _SCORE_BINS = 1_000
 
 
@@ -97,7 +99,8 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int =
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Every row with the probability that its text is good. Only the text counts, and an empty one is scored too."""
-    return docs.withColumn(column, per_text(lambda texts: pa.array(model.score(text_features(texts))), "text", "double"))
+    score = per_text(lambda texts: pa.array(model.score(text_features(texts))), "text", "double")
+    return docs.withColumn(column, score)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -142,7 +145,7 @@ def _fit(model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, slopes:
     for step in range(1, _STEPS + 1):
         by_logit = slopes(*(terms @ weights for terms in parts), model.prior)
         gradient = sum(slope @ terms / len(terms) for slope, terms in zip(by_logit, parts))
-        gradient[1:] += _WEIGHT_DECAY * weights[1:]
+        gradient[1:] += (_WEIGHT_DECAY + _DECAY_EXAMPLES / len(good)) * weights[1:]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
