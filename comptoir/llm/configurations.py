@@ -8,21 +8,31 @@ It is solved approximately by multiplicative weights, with a knapsack to find th
 from __future__ import annotations
 
 import bisect
+import math
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-_PHASES = 4
-# By how much a length's price has fallen, as an exponent, once all its pieces are placed.
-_LEARNING_RATE = 0.01
+
+class _Schedule(NamedTuple):
+    """By what exponent a length's price falls while its pieces are placed, and what share of them one step places."""
+
+    learning_rate: float
+    step: float
+    longest_first: bool = False
+
+
+_SCHEDULES = (_Schedule(0.01, 1 / 2, longest_first=True), _Schedule(5, 1 / 16))
+_CLOSE_ENOUGH = 1e-3
 # Prices start out rising a little faster than lengths: short pieces are easy to place, and are saved for gaps.
 _LONG_PIECE_PREMIUM = 0.01
-_PRICE_TOLERANCE = 0.25
+_PRICE_TOLERANCE, _GAPLESS_TOLERANCE = 2e-4, 0.03
 _MAX_STALE_WALKS = 50
 _ROUNDINGS = 3
-_EPSILON = 1e-9
+_EPSILON = 1e-12
 
 
 def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
@@ -40,24 +50,36 @@ def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
 def solve_fractionally(demand: np.ndarray) -> Counter[Configuration]:
     """Fractional uses of configurations that place exactly the pieces of ``demand``.
 
-    Each length has a price, its dual variable. A phase places one more share of every length, the longest
-    first, together with the dearest pieces that fit beside it. Each use lowers the prices of its lengths by
-    a factor, so lengths that are running out give way to those that lag behind.
+    Where short pieces can close all gaps, lengths are the right prices already and a slow learner does best.
+    If that does not come close to the sequences that the tokens fill anyway, faster ones are tried.
+    """
+    lower_bound, covers = math.ceil(demand @ np.linspace(0, 1, len(demand))), []
+    for schedule in _SCHEDULES:
+        covers.append(_cover(demand, schedule))
+        if covers[-1].total() <= lower_bound * (1 + _CLOSE_ENOUGH):
+            break
+    return min(covers, key=Counter.total)
+
+
+def _cover(demand: np.ndarray, schedule: _Schedule) -> Counter[Configuration]:
+    """Cover the demand by multiplicative weights (Young, 2001), whose weights are the dual prices of the lengths.
+
+    The dearest configuration is used a little, which lowers the prices of its lengths by a factor. Lengths that
+    are running out thus give way to those that lag behind, and one that is all placed is worth nothing.
     """
-    capacity, remaining, uses = len(demand) - 1, demand.astype(float), Counter()
-    lengths = np.arange(len(demand))
+    capacity, lengths, remaining, uses = len(demand) - 1, np.arange(len(demand)), demand.astype(float), Counter()
     knapsack = _Knapsack((demand > 0) * lengths * (lengths / capacity) ** _LONG_PIECE_PREMIUM)
-    for phase in range(1, _PHASES + 1):
-        for length in np.flatnonzero(demand)[::-1].tolist():
-            while (due := remaining[length] - demand[length] * (1 - phase / _PHASES)) > _EPSILON * demand[length]:
-                configuration = tuple(sorted([length, *knapsack.fill(capacity - length)], reverse=True))
-                copies = Counter(configuration)
-                step = min(due / copies[length], *(remaining[used] / count for used, count in copies.items()))
-                uses[configuration] += step
-                for used, count in copies.items():
-                    remaining[used] -= step * count
-                    is_left = remaining[used] > _EPSILON * demand[used]
-                    knapsack.prices[used] *= is_left * np.exp(-_LEARNING_RATE * step * count / demand[used])
+    for longest in np.flatnonzero(demand)[::-1].tolist():
+        given = [longest] if schedule.longest_first else []
+        while knapsack.prices[longest]:
+            configuration = tuple(sorted(given + knapsack.fill(capacity - sum(given)), reverse=True))
+            copies = Counter(configuration).items()
+            step = min(min(remaining[used], max(schedule.step * demand[used], count)) / count for used, count in copies)
+            uses[configuration] += step
+            for used, count in copies:
+                remaining[used] -= step * count
+                is_left = remaining[used] > _EPSILON * demand[used]
+                knapsack.prices[used] *= is_left * math.exp(-schedule.learning_rate * step * count / demand[used])
     return uses
 
 
@@ -72,14 +94,15 @@ class _Knapsack:
         self._renew_all(len(prices) - 1)
 
     def fill(self, room: int) -> list[int]:
-        """The lengths of the highest total price that fit into ``room``."""
+        """The lengths of the highest total price that fit into ``room``. Without a gap, nearly that is enough."""
         while True:
             for _ in range(_MAX_STALE_WALKS):
                 chosen, left = [], room
                 while left and (length := self._renew(left)):
                     chosen.append(length)
                     left -= length
-                if self.prices[chosen].sum() >= self._best[room] - _PRICE_TOLERANCE:
+                tolerance = _PRICE_TOLERANCE if left else _GAPLESS_TOLERANCE
+                if self.prices[chosen].sum() >= self._best[room] * (1 - tolerance):
                     return chosen
             self._renew_all(room)
 
@@ -108,7 +131,7 @@ def _round(uses: Counter[Configuration], demand: np.ndarray) -> Counter[Configur
             demand[length] -= times * count
 
     for configuration, amount in uses.items():
-        take(configuration, int(amount + _EPSILON))
+        take(configuration, int(amount * (1 + _EPSILON)))
     for configuration in sorted(uses, reverse=True):
         if sum(configuration) == capacity and uses[configuration] - plan[configuration] > 0.5:
             take(configuration, 1)

@@ -64,6 +64,11 @@ def test_the_linear_program_beats_best_fit_where_that_is_known_to_fail():
     assert plan_packing(demand).total() == 9_000
 
 
+def test_prices_are_learned_where_no_short_pieces_fill_the_gaps():
+    demand = np.bincount(np.random.default_rng(0).integers(112, 250, 20_000), minlength=513)
+    assert plan_packing(demand).total() < 0.96 * best_fit_decreasing(demand).total()
+
+
 @pytest.mark.parametrize("scale", [1, 10**7])
 def test_realistic_lengths_are_packed_close_to_the_lower_bound_at_any_size(scale):
     lengths = np.random.default_rng(0).lognormal(4.5, 1, 5_000).astype(int) % 512 + 1
