@@ -27,9 +27,10 @@ MIN_CONTAINMENT = 0.8
 # The chance that the least similar pair of windows misses; windows within a verbatim notice never do.
 WINDOW_MISS_RATE = 1e-3
 # Bounds the index of templates, which is broadcast.
-MAX_TEMPLATE_CHARS = 1 << 20
+MAX_TEMPLATE_CHARS = 1 << 18
 
 _WINDOW, _STRIDE, _BAND_ROWS = 3, 2, 2
+_SHINGLES = [f"shingle_{step}" for step in range(_WINDOW)]
 _LEAST_SIMILARITY = 2 / 4
 # A notice may be stretched to this many times its length by inserted words, such as names and years.
 _STRETCH = 1.5
@@ -58,10 +59,9 @@ def scan_licenses(
     """
     bands = bands_needed(_LEAST_SIMILARITY, _BAND_ROWS, window_miss_rate)
     catalogue = _catalogue(docs.sparkSession, standard_templates() if templates is None else templates)
-    name = F.xxhash64("doc_id", "text")
-    texts = docs.select("doc_id", name.alias("name"), "text")
+    texts = computed_once(docs.select("doc_id", "text"), {"name": F.xxhash64("doc_id", "text")})
 
-    candidates = spooled(_retrieve(texts, catalogue, bands, min_containment))
+    candidates = spooled(_retrieve(texts, _template_index(catalogue, bands, min_containment), bands))
     suspects = Sieve(candidates.select("name")).passing(texts, F.col("name")).join(candidates, "name")
     return _best_finds(_verify(suspects, catalogue).where(F.col("containment") >= min_containment))
 
@@ -87,47 +87,52 @@ def _shingles() -> Column:
 
 
 def _band_keys(rows: DataFrame, starts: Column, bands: int) -> DataFrame:
-    """One row for each band of each window, with the window's ``start`` and the band's ``key``."""
+    """One row for each band of each window, with the window's ``start``, its hashed shingles and the band's ``key``."""
     words, last = F.col("words"), F.size("words") - 2
     windows = rows.where(last > 0).withColumn("start", F.explode(starts))
     # A window that reaches beyond the text repeats the last shingle, which leaves its set as it is.
-    places = [F.least(F.col("start") + step, last) for step in range(_WINDOW)]
-    shingles = {f"shingle_{step}": F.xxhash64(words[place], words[place + 1]) for step, place in enumerate(places)}
+    places = (F.least(F.col("start") + step, last) for step in range(_WINDOW))
+    shingles = {name: F.xxhash64(words[place], words[place + 1]) for name, place in zip(_SHINGLES, places)}
     seeds = [F.struct(*(F.xxhash64(F.lit(f"{band}.{row}")) for row in range(_BAND_ROWS))) for band in range(bands)]
     names = [f"seed_{row}" for row in range(_BAND_ROWS)]
     banded = computed_once(windows, shingles).select("*", F.inline(F.array(*seeds)).alias(*names))
     minima = (F.least(*(F.xxhash64(F.col(shingle).bitwiseXOR(F.col(seed))) for shingle in shingles)) for seed in names)
-    return banded.select(*rows.columns, "start", reduce(lambda key, value: key.bitwiseXOR(value), minima).alias("key"))
+    return banded.withColumn("key", reduce(lambda key, minimum: key.bitwiseXOR(minimum), minima))
 
 
-def _retrieve(texts: DataFrame, catalogue: DataFrame, bands: int, min_containment: float) -> DataFrame:
-    """The ``templates`` worth verifying for each text's ``name``.
+def _template_index(catalogue: DataFrame, bands: int, min_containment: float) -> DataFrame:
+    """The band keys of all windows of the templates, each with its ``part`` as a bit, and the ``parts_needed``.
 
     A missing shingle spoils at most three windows, which says how many must be whole in a text that reaches
-    the containment. Half of those have to collide, and at least one.
+    the containment. Half of those have to collide.
     """
-    shingle_count = F.size("words") - 1
-    window_count = F.greatest(shingle_count - _WINDOW + 1, F.lit(1))
-    parts = F.least(window_count, F.lit(_MAX_PARTS))
-    whole_windows = window_count - _WINDOW * (shingle_count - F.ceil(shingle_count * min_containment - 1e-9))
-    index = _band_keys(catalogue, F.sequence(F.lit(0), window_count - 1), bands).select(
+    shingles = F.size("words") - 1
+    windows = F.greatest(shingles - _WINDOW + 1, F.lit(1))
+    windows_per_part = F.ceil(windows / _MAX_PARTS)
+    whole_windows = windows - _WINDOW * F.ceil(shingles * (1 - min_containment))
+    part = (F.col("start") / windows_per_part).cast("int")
+    return _band_keys(catalogue, F.sequence(F.lit(0), windows - 1), bands).select(
         "key",
         "template",
-        F.floor(whole_windows / F.ceil(window_count / parts) / 2).alias("parts_needed"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("start") * parts / window_count).cast("int")).alias("part"),
+        F.array(*_SHINGLES).alias("window"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), part).alias("part"),
+        F.floor(whole_windows / windows_per_part / 2).alias("parts_needed"),
     )
-    index = index.groupBy("key", "template", "parts_needed").agg(F.bit_or("part").alias("part"))
 
-    starts = F.sequence(F.lit(0), shingle_count - 2, F.lit(_STRIDE))
+
+def _retrieve(texts: DataFrame, index: DataFrame, bands: int) -> DataFrame:
+    """The ``templates`` worth verifying for each text's ``name``. A collision on one shingle alone does not count."""
+    starts = F.sequence(F.lit(0), F.size("words") - 3, F.lit(_STRIDE))
     collisions = _band_keys(_with_words(texts.select("name", "text")), starts, bands).join(F.broadcast(index), "key")
-    tallies = collisions.groupBy("name", "template", "parts_needed").agg(F.bit_count(F.bit_or("part")).alias("parts"))
+    similar = collisions.where(sum(F.array_contains("window", F.col(name)).cast("int") for name in _SHINGLES) > 1)
+    tallies = similar.groupBy("name", "template", "parts_needed").agg(F.bit_count(F.bit_or("part")).alias("parts"))
     retrieved = tallies.where(F.col("parts") >= F.col("parts_needed"))
     return retrieved.groupBy("name").agg(F.collect_list("template").alias("templates"))
 
 
 def _verify(suspects: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each text and retrieved template, the stretch of the text that holds most of the template's shingles."""
-    wanted = catalogue.select("template", "license", F.array_distinct(_shingles()).alias("wanted"), F.size("words").alias("length"))
+    wanted = catalogue.withColumns({"wanted": F.array_distinct(_shingles()), "length": F.size("words")}).drop("words")
     shingled = computed_once(_with_words(suspects), {"shingles": _shingles()})
     pairs = shingled.select("doc_id", "name", "shingles", F.explode("templates").alias("template"))
     placed = F.transform("shingles", lambda shingle, place: F.struct(place.alias("place"), shingle.alias("shingle")))
@@ -139,13 +144,16 @@ def _verify(suspects: DataFrame, catalogue: DataFrame) -> DataFrame:
         return F.filter(F.slice("hits", number + 1, reach), lambda hit: hit["place"] < first["place"] + reach)
 
     def rated(first: Column, number: Column) -> Column:
-        return F.struct(F.size(F.array_distinct(stretch_from(first, number)["shingle"])).alias("found"), number.alias("number"))
+        found = F.size(F.array_distinct(stretch_from(first, number)["shingle"]))
+        starts_run = ~F.get("hits", number - 1)["place"].eqNullSafe(first["place"] - 1)
+        return F.struct(found.alias("found"), starts_run, number.alias("number"))
 
-    # Of equally good stretches the last is taken, as it starts closest to the notice.
+    # Stray shingles around a notice are no part of it: it spans the runs of hits that its shingles need.
     pairs = computed_once(pairs.drop("shingles"), {"best": F.array_max(F.transform("hits", rated))})
     pairs = computed_once(pairs, {"stretch": stretch_from(F.get("hits", "best.number"), F.col("best.number"))})
     shingles, places = F.col("stretch.shingle"), F.col("stretch.place")
     completed_at = F.array_position(shingles, F.try_element_at(F.array_distinct(shingles), F.lit(-1))).cast("int")
+    pairs = computed_once(pairs, {"last_run": F.try_element_at(places, completed_at) - completed_at + 1})
     return pairs.select(
         "doc_id",
         "name",
@@ -153,7 +161,7 @@ def _verify(suspects: DataFrame, catalogue: DataFrame) -> DataFrame:
         (F.col("best.found") / F.size("wanted")).alias("containment"),
         "length",
         F.array_min(places).alias("start_word"),
-        (F.try_element_at(places, completed_at) + 2).alias("end_word"),
+        (F.array_max(F.filter(places, lambda place, i: place - i == F.col("last_run"))) + 2).alias("end_word"),
     )
 
 
