@@ -95,7 +95,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archives back, and report each page's record and the size and digest of its payload."""
+    """Archive all pages, read them back, and report each one's record and the size and digest of its payload."""
     with temporary_folder(spark, "archives") as archives:
         warc.write_archives(read_table(spark, folder, "pages"), archives)
         records = spooled(

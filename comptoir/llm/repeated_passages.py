@@ -138,8 +138,8 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             has_copy, is_first = _fold_copies(data.tobytes(), segments)
 
             start, end, anchor, key = (values[is_first] for values in segments)
-            text = np.searchsorted(bounds, start, "right") - 1
-            yield _rows(block, text, start=start - bounds[text], length=end - start, lead=anchor - start, key=pa.array(key))
+            text, key = np.searchsorted(bounds, start, "right") - 1, pa.array(key)
+            yield _rows(block, text, start=start - bounds[text], length=end - start, lead=anchor - start, key=key)
 
             start, end = merge_spans(segments.start[has_copy], segments.end[has_copy], bounds)
             text, no_key = np.searchsorted(bounds, start, "right") - 1, pa.nulls(len(start), pa.int64())
@@ -189,7 +189,9 @@ def _divide_buckets(segments: DataFrame, window: int, limit: int, store: Store)
         pieces = _shorter_runs(segments.where("is_crowded"), window, min(run, window))
         identity = {"digest": F.unhex(F.sha2("data", 256)), "serial": F.monotonically_increasing_id()}
         pieces = store(pieces.withColumns(identity))
-        variants = store(pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min("serial").alias("first")))
+        variants = store(
+            pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min("serial").alias("first"))
+        )
         buckets = store(variants.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1))
         variants = join_groups(variants, buckets, "key", "size", "left").drop("key")
         relevant = store(variants.where((F.col("copies") > 1) | F.col("size").isNotNull()))

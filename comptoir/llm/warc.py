@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -32,7 +34,7 @@ PAGE_ID_FIELD = "WARC-Page-ID"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _HEADER_BYTES = 4 << 20, 1 << 10
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(
     {
@@ -75,7 +77,9 @@ class Layout:
     gzip_level: int = 1
 
 
-def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout(), fetched_at: datetime | None = None) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, layout: Layout = Layout(), fetched_at: datetime | None = None
+) -> None:
     """Write each row's ``page_id``, ``url`` and ``html`` as a gzipped record into the new folder ``folder``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the others
@@ -83,7 +87,8 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout(), fet
     a null url is ``about:blank``, and what a URL may not contain is percent-encoded. Other columns are ignored.
     """
     spark = pages.sparkSession
-    rows = pages.select("page_id", F.coalesce("url", F.lit("about:blank")).alias("url"), text_or_empty("html").alias("html"))
+    url = F.coalesce("url", F.lit("about:blank"))
+    rows = pages.select("page_id", url.alias("url"), text_or_empty("html").alias("html"))
     payload = F.col("html").cast("binary")
     is_shared = (F.col("group_size") > 1) & (F.length(payload) >= layout.min_revisit_bytes)
     records = mark_exact_duplicates(rows, id_column="page_id", text_column="html").select(
@@ -97,12 +102,10 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout(), fet
     )
     crawl, date = uuid.uuid4(), f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        formatted = (record for page in _dicts(batches) for record in _page_records(page, crawl, date, layout))
-        lines = ({"line": _gzip_line(record, layout.gzip_level)} for record in formatted)
-        return _batches(lines, pa.schema({"line": pa.binary()}), "line")
+    def members(page: dict) -> Iterator[dict]:
+        return ({"line": _gzip_line(record, layout.gzip_level)} for record in _page_records(page, crawl, date, layout))
 
-    lines = records.mapInArrow(members, "line binary").select(F.col("line").cast("string"))
+    lines = _flat_map(records, members, pa.schema({"line": pa.binary()}), "line").select(F.col("line").cast("string"))
     lines.write.option("maxRecordsPerFile", layout.records_per_archive).text(folder, compression="none", lineSep="\0")
     written = StoragePath(spark, folder)
     parts = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
@@ -118,8 +121,9 @@ def _page_records(page: dict, crawl: uuid.UUID, date: str, layout: Layout) -> It
     common = {"WARC-Date": date, "WARC-Target-URI": quote(page["url"], _URL_PUNCTUATION)}
     about_page = {**common, PAGE_ID_FIELD: page["page_id"], "WARC-Payload-Digest": f"sha1:{page['digest']}"}
     if page["is_revisit"]:
+        fields = {"WARC-Type": "revisit", "WARC-Record-ID": record_id(own_name), **about_page}
         reference = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(page["group"])}
-        yield format_record({"WARC-Type": "revisit", "WARC-Record-ID": record_id(own_name), **about_page, **reference}, b"")
+        yield format_record(fields | reference, b"")
         return
 
     origin, block = record_id(page["group"] or own_name), format_response(page["payload"], layout.chunk_bytes)
@@ -157,17 +161,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     on gives the records before the damage, and one such row for the rest.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*").load(path).select("path", "content")
-    whole = files.mapInArrow(lambda batches: _batches(_whole_records(batches), _RECORD, "payload"), from_arrow_schema(_RECORD))
-    segments = files.mapInArrow(lambda batches: _batches(_segments(batches), _SEGMENT, "block"), from_arrow_schema(_SEGMENT))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def record(row: dict) -> dict:
-            fields = dict(row["warc_fields"] or {"warc-record-id": row["origin_id"]})
-            return _record(row["archive"], fields, row["blocks"], row["problem"])
-
-        return _batches(map(record, _dicts(batches)), _RECORD, "payload")
-
-    return whole.union(_reassemble(segments).mapInArrow(decode, from_arrow_schema(_RECORD)))
+    reassembled = _reassemble(_flat_map(files, _segments, _SEGMENT, "block"))
+    whole = _flat_map(files, _whole_records, _RECORD, "payload")
+    return whole.union(_flat_map(reassembled, _reassembled_record, _RECORD, "payload"))
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
@@ -180,12 +176,13 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         F.max("total_length").alias("total_length"),
     )
     length = F.aggregate("parts.block", F.lit(0).cast("long"), lambda total, block: total + F.length(block))
+    numbers = F.sequence(F.lit(1), F.size("parts").cast("long"))
     problem = (
-        F.when(F.col("parts.number") != F.sequence(F.lit(1), F.size("parts").cast("long")), "segments are missing or at odds")
+        F.when(F.col("parts.number") != numbers, "segments are missing or at odds")
         .when(F.col("total_length").isNull(), "the last segment is missing")
         .when(F.col("total_length") != length, "the segments do not add up to their total length")
     )
-    return groups.select("archive", "origin_id", "warc_fields", F.col("parts.block").alias("blocks"), problem.alias("problem"))
+    return groups.withColumns({"blocks": F.col("parts.block"), "problem": problem}).drop("parts", "total_length")
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -202,27 +199,27 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return others.drop("original").unionByName(resolved, allowMissingColumns=True)
 
 
-def _whole_records(files: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for archive, fields, block, problem in _stored_records(files):
-        if _origin(fields) is None:
-            yield _record(archive, fields, [block], problem)
+def _whole_records(file: dict) -> Iterator[dict]:
+    try:
+        for fields, block in parse_records(file["content"]):
+            if _origin(fields) is None:
+                yield _record(file["path"], fields, [block], None)
+    except MalformedRecord as error:
+        yield _record(file["path"], {}, [], str(error))
 
 
-def _segments(files: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for archive, fields, block, _ in _stored_records(files):
-        if (origin := _origin(fields)) is not None:
-            number, total = (whole_number(fields.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
-            yield dict(zip(_SEGMENT.names, (archive, origin, number or 0, total, fields, block)))
+def _segments(file: dict) -> Iterator[dict]:
+    """The segments before any damage in the archive, which the pass for whole records reports."""
+    with suppress(MalformedRecord):
+        for fields, block in parse_records(file["content"]):
+            if (origin := _origin(fields)) is not None:
+                number, total = (whole_number(fields.get(f"warc-segment-{x}")) for x in ("number", "total-length"))
+                yield dict(zip(_SEGMENT.names, (file["path"], origin, number or 0, total, fields, block)))
 
 
-def _stored_records(files: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, dict, bytes, str | None]]:
-    for batch in files:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                for fields, block in parse_records(content.as_py()):
-                    yield archive, fields, block, None
-            except MalformedRecord as error:
-                yield archive, {}, b"", str(error)
+def _reassembled_record(row: dict) -> Iterator[dict]:
+    fields = dict(row["warc_fields"] or {"warc-record-id": row["origin_id"]})
+    yield _record(row["archive"], fields, row["blocks"], row["problem"])
 
 
 def _origin(fields: dict[str, str]) -> str | None:
@@ -240,25 +237,23 @@ def _record(archive: str, fields: dict[str, str], blocks: list[bytes], problem:
             problem = str(error)
     named = (fields.get(f"warc-{name}") for name in ("record-id", "type", "target-uri", "refers-to"))
     values = (archive, *named, fields, http_fields, None if problem else payload, len(blocks), problem)
-    return dict(zip(_RECORD_NAMES, values))
-
-
-_RECORD_NAMES = _RECORD.names
-
-
-def _dicts(batches: Iterable[pa.RecordBatch], rows_at_once: int = 256) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), rows_at_once):
-            yield from batch[start : start + rows_at_once].to_pylist()
-
-
-def _batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of bounded size, judged by their ``bulky`` column."""
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += len(row[bulky] or b"") + 1_000
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    yield pa.RecordBatch.from_pylist(pending, schema)
+    return dict(zip(_RECORD.names, values))
+
+
+def _flat_map(rows: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: pa.Schema, bulky: str) -> DataFrame:
+    """The rows that ``expand`` makes of each row, handed over in batches that their ``bulky`` column keeps small."""
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            step = max(len(batch) * _BATCH_BYTES // max(batch.nbytes, 1), 1)
+            given = (row for start in range(0, len(batch), step) for row in batch[start : start + step].to_pylist())
+            for row in chain.from_iterable(map(expand, given)):
+                pending.append(row)
+                size += len(row[bulky] or b"") + _HEADER_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+    return rows.mapInArrow(over_batches, from_arrow_schema(schema))

@@ -39,7 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, drop texts that are cut to nothing, and recount the rest."""
+    """Cut out every passage of 200 bytes that occurs twice, drop texts cut to nothing, and recount the rest."""
     cut = drop_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return cut
