@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from comptoir.functions.money import ratio
 from comptoir.session import checkpointed, concurrently, spooled
 
+logger = logging.getLogger(__name__)
+
 Point = Sequence[float]
 
 _AXES = ("x", "y", "z")
@@ -79,6 +82,8 @@ def _settled(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list
         if sum(group.moved for group in regrouped) <= _SETTLED_SHARE * sum(group.size for group in groups):
             break
         centres, groups = means, regrouped
+    else:
+        logger.warning("The clusters were still moving after %d passes", _MAX_PASSES)
     return centres, groups
 
 

@@ -1,9 +1,9 @@
 """Predicts whether customers will order again and how much they will spend.
 
-Both models rehearse on the past. They describe each customer as of an earlier day, learn what
-followed it, and are then applied to the customers as of the cutoff. That earlier day lies a year
-back where history allows, so that the rehearsal covers the same season. Nothing placed from the
-cutoff on reaches a model.
+Both models rehearse on the past. They describe each customer as of two earlier days, learn what
+followed each, and are then applied to the customers as of the cutoff. One day lies a year back and
+counts most, as it covers the same season. The other is as late as the horizon allows, and is all
+that a young shop has. Nothing placed from the cutoff on reaches a model.
 """
 
 from __future__ import annotations
@@ -19,19 +19,18 @@ from comptoir.functions.money import or_zero, ratio
 from comptoir.learning.accuracy import area_under_roc, metric
 from comptoir.learning.linear import fit_linear_model
 from comptoir.operators.ordering import quantile_groups
-from comptoir.operators.summaries import overall
 from comptoir.session import checkpointed, spooled
 
 # An order's weight in a customer's activity halves with each of these spans of days.
 _HALF_LIVES = {"recent_activity": 90, "lasting_activity": 365}
 # Weights are added up as whole millionths, so that the sum does not depend on the order of the rows.
 _WEIGHT_UNITS = 1_000_000
-# A rehearsal a year back needs at least this share of the customers to have been there.
-_MIN_REHEARSAL_SHARE = 0.1
+# What a customer counts in the latest rehearsal, against 1 in that of the same season.
+_OFF_SEASON_WEIGHT = 1 / 16
 # A customer's basket is blended with the shop's average as if that had been seen in this many orders.
 _PRIOR_ORDERS = 10
-# A customer's largest order counts as at most this many typical ones, so that a freak cannot set a basket.
-_FREAK_ORDER = 100
+# The shop's basket is the median of those of so many groups of customers, which a few freak orders cannot move.
+_BASKET_GROUPS = 9
 _CELL_WIDTH = 0.1
 
 
@@ -43,7 +42,7 @@ def predict_churn(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
     rehearsal, present = _histories(facts, cutoff, horizon_days, with_spend=False)
     features = {name: F.log(F.col(name) + 0.01) for name in _HALF_LIVES} | _habits()
     churned = F.col("next_orders") == 0
-    cells = _cells(rehearsal, features, label=F.avg(churned.cast("int")), weight=F.count("*"))
+    cells = _cells(rehearsal, features, outcome=churned.cast("int"), exposure=F.lit(1))
     model = fit_linear_model(cells, "binomial", list(features))
     return present.withColumns(features).select(
         "customer_id",
@@ -69,7 +68,7 @@ def predict_spend(facts: DataFrame, cutoff: date, horizon_days: int = 180) -> Da
     rehearsal, present = _histories(facts, cutoff, horizon_days, with_spend=True)
     exposure = F.col("recent_activity") + 0.05
     features = {f"low_{name}": 1 / (1 + F.col(name)) for name in _HALF_LIVES} | _habits()
-    cells = _cells(rehearsal, features, label=F.sum("next_orders") / F.sum(exposure), weight=F.sum(exposure))
+    cells = _cells(rehearsal, features, outcome=F.col("next_orders"), exposure=exposure)
     model = fit_linear_model(cells, "poisson", list(features))
 
     expected_orders = exposure * (model.prediction() if model else 1)
@@ -93,18 +92,19 @@ def spend_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _histories(facts: DataFrame, cutoff: date, horizon_days: int, with_spend: bool) -> tuple[DataFrame, DataFrame]:
-    """The customers as of the rehearsal day and as of the cutoff, both from one grouping of the orders."""
-    by_customer = facts.dropna(subset=["customer_id", "ordered_at"]).groupBy("customer_id")
-    for days_back in dict.fromkeys([max(365, horizon_days), horizon_days]):
-        histories = spooled(
-            by_customer.agg(
-                _history(cutoff - timedelta(days_back), horizon_days, with_spend).alias("rehearsal"),
-                _history(cutoff, horizon_days, with_spend).alias("present"),
-            ).where(F.col("present.orders") > 0)
-        )
-        rehearsal = histories.select("rehearsal.*").where(F.col("orders") > 0)
-        if rehearsal.count() >= _MIN_REHEARSAL_SHARE * histories.count():
-            break
+    """The customers as of both rehearsal days, each with a ``share``, and as of the cutoff, from one grouping."""
+    shares = {horizon_days: _OFF_SEASON_WEIGHT, max(365, horizon_days): 1.0}
+    rehearsals = (
+        _history(cutoff - timedelta(days_back), horizon_days, with_spend=False).withField("share", F.lit(share))
+        for days_back, share in shares.items()
+    )
+    histories = spooled(
+        facts.dropna(subset=["customer_id", "ordered_at"])
+        .groupBy("customer_id")
+        .agg(F.array(*rehearsals).alias("rehearsals"), _history(cutoff, horizon_days, with_spend).alias("present"))
+        .where(F.col("present.orders") > 0)
+    )
+    rehearsal = histories.select(F.inline("rehearsals")).where(F.col("orders") > 0)
     return rehearsal, histories.select("customer_id", "present.*")
 
 
@@ -117,30 +117,40 @@ def _history(day: date, horizon_days: int, with_spend: bool) -> Column:
         for name, days in _HALF_LIVES.items()
     )
     paid_before, paid_next = F.when(age > 0, F.col("payment")), F.when(is_next, F.col("payment"))
-    amounts = {"spend": F.sum(paid_before), "largest_order": F.max(paid_before), "next_spend": F.sum(paid_next)}
+    log_paid = F.floor(F.log1p(F.greatest(paid_before, F.lit(0))) * _WEIGHT_UNITS)
+    amounts = {
+        "spend": or_zero(F.sum(paid_before)),
+        "log_spend": F.sum(log_paid) / _WEIGHT_UNITS,
+        "next_spend": or_zero(F.sum(paid_next)),
+    }
     return F.struct(
         F.count(past_age).alias("orders"),
         F.min(past_age).alias("recency"),
         F.max(past_age).alias("tenure"),
         *activity,
         F.count_if(is_next).alias("next_orders"),
-        *(or_zero(amount).alias(name) for name, amount in amounts.items() if with_spend),
+        *(amount.alias(name) for name, amount in amounts.items() if with_spend),
     )
 
 
 def _usual_basket(customers: DataFrame) -> Column:
-    """What each customer can be expected to pay per order; never negative."""
-    largest = F.greatest(F.col("largest_order").cast("double"), F.lit(0.0))
-    typical = customers.agg(F.expm1(F.avg(F.log1p(largest)))).first()[0] or 0.0
-    spend = F.col("spend") - F.greatest(largest - _FREAK_ORDER * typical, F.lit(0.0))
-    shop_basket = overall(customers, ratio(F.sum(spend), F.sum("orders")))
-    return F.greatest((spend + _PRIOR_ORDERS * shop_basket) / (F.col("orders") + _PRIOR_ORDERS), F.lit(0.0))
+    """What each customer can be expected to pay per order; never negative.
+
+    Customers are compared by the geometric mean of their orders, and a median of means turns that into money.
+    """
+    shop_level = customers.agg(ratio(F.sum("log_spend"), F.sum("orders"))).first()[0] or 0.0
+    level = F.exp((F.col("log_spend") + _PRIOR_ORDERS * shop_level) / (F.col("orders") + _PRIOR_ORDERS))
+    groups = customers.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(_BASKET_GROUPS)))
+    scales = groups.agg(ratio(F.sum("spend"), F.sum(level * F.col("orders"))).alias("scale"))
+    return level * max(scales.agg(F.median("scale")).first()[0] or 0.0, 0.0)
 
 
 def _habits() -> dict[str, Column]:
     return {"log_recency": F.log1p("recency"), "log_tenure": F.log1p("tenure"), "rarity": 1 / F.col("orders")}
 
 
-def _cells(customers: DataFrame, features: Mapping[str, Column], label: Column, weight: Column) -> DataFrame:
+def _cells(customers: DataFrame, features: Mapping[str, Column], outcome: Column, exposure: Column) -> DataFrame:
+    """The customers on a grid of their features, with the ``outcome`` per unit of ``exposure`` as the label."""
     snapped = ((F.rint(value / _CELL_WIDTH) * _CELL_WIDTH).alias(name) for name, value in features.items())
-    return customers.groupBy(*snapped).agg(label.alias("label"), weight.alias("weight"))
+    outcomes, weight = (F.sum(value * F.col("share")) for value in (outcome, exposure))
+    return customers.groupBy(*snapped).agg((outcomes / weight).alias("label"), weight.alias("weight"))

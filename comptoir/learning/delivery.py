@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import day_of, days_between
 from comptoir.learning.accuracy import mean_absolute_error
-from comptoir.learning.linear import fit_linear_model
+from comptoir.learning.linear import MONTHS, fit_linear_model
+from comptoir.operators.joins import lookup_join
 from comptoir.operators.summaries import overall
 from comptoir.session import checkpointed, spooled
 
+_PRIOR_ORDERS = 5
+
 
 def predict_delivery_days(facts: DataFrame, cutoff: date) -> DataFrame:
     """``actual_days`` and ``predicted_days`` of the orders placed from ``cutoff`` on.
@@ -44,10 +47,16 @@ def predict_delivery_days(facts: DataFrame, cutoff: date) -> DataFrame:
         "no_promise": F.col("promised_days").isNull().cast("double"),
     }
     labelled = cells.withColumns({**features, "label": F.log1p(F.greatest("actual_days", F.lit(0)))})
-    model = fit_linear_model(labelled, "gaussian", list(features), ["etat", "month_of_year"])
+    states = spooled(_state_profiles(labelled, ["label", "log_promise"]))
+    about_state = states.columns[1:]
+
+    def with_profile(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, "etat", states).fillna(0.0, about_state)
+
+    model = fit_linear_model(with_profile(labelled), "gaussian", [*features, *about_state], {"month_of_year": MONTHS})
     predicted = F.greatest(F.expm1(model.prediction()), F.lit(0.0)) if model else F.lit(None).cast("double")
     return (
-        orders.where(~F.col("is_training"))
+        with_profile(orders.where(~F.col("is_training")))
         .withColumns(features)
         .select(
             "order_id",
@@ -58,6 +67,20 @@ def predict_delivery_days(facts: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _state_profiles(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """How far each state's mean of each column lies from the shop's. A state with few orders stays close to it.
+
+    These stand in for one coefficient per state (Mundlak, 1978), so there can be any number of states.
+    """
+
+    def distance(column: str) -> Column:
+        summed, weight = F.sum(F.col(column) * F.col("weight")), F.sum("weight")
+        return (summed - weight * F.first(f"mean_{column}")) / (weight + _PRIOR_ORDERS)
+
+    means = {f"mean_{name}": overall(cells, F.sum(F.col(name) * F.col("weight")) / F.sum("weight")) for name in columns}
+    return cells.withColumns(means).groupBy("etat").agg(*(distance(name).alias(f"state_{name}") for name in columns))
+
+
 def delivery_accuracy(predictions: DataFrame) -> DataFrame:
     """The mean absolute error in days, beside that of always predicting the training median."""
     return mean_absolute_error(predictions, "actual_days", "predicted_days")

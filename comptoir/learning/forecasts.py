@@ -12,14 +12,15 @@ from comptoir.analytics.products import with_purchase_month
 from comptoir.functions.dates import day_of, month_number, month_of
 from comptoir.functions.money import or_zero, ratio
 from comptoir.learning.accuracy import mean_absolute_error
-from comptoir.learning.linear import fit_linear_model
+from comptoir.learning.linear import MONTHS, LinearModel, fit_linear_model
 from comptoir.operators.summaries import overall
 from comptoir.session import checkpointed, spooled
 
 # States share out the forecast as they did past revenue, whose weight halves with this many days.
 _SHARE_HALF_LIFE = 180
-# A day is learnt as at most this many times the median day, so that one freak order cannot set a season.
-_FREAK_DAY = 10
+# Huber's loss: beyond this many times what was expected, a day pulls on the model no harder for being larger.
+_HUBER_RATIO = 5
+_SEASONS = {"weekday": range(7), "month_of_year": MONTHS, "sale_day": range(4)}
 
 
 def revenue_forecast(facts: DataFrame, by: str = "etat", horizon: int = 3) -> DataFrame:
@@ -71,9 +72,7 @@ def daily_revenue_forecast(facts: DataFrame, cutoff: date, days: int = 92) -> Da
     season = {"weekday": F.weekday("jour"), "month_of_year": F.month("jour"), "sale_day": _black_friday_weekend("jour")}
 
     earned = F.greatest(F.sum("revenue").cast("double"), F.lit(0.0))
-    totals = past.groupBy("jour").agg(earned.alias("earned"), F.lit(1).alias("weight"))
-    totals = totals.withColumn("label", F.least("earned", _FREAK_DAY * overall(totals, F.median("earned"))))
-    model = fit_linear_model(totals.withColumns(trend | season), "poisson", list(trend), list(season), prior_weight=0.1)
+    model = _fit_robustly(past.groupBy("jour").agg(earned.alias("label")).withColumns(trend | season))
 
     age = F.datediff(F.lit(cutoff), "jour")
     faded = F.sum(F.col("revenue").cast("double") * F.pow(0.5, age / _SHARE_HALF_LIFE))
@@ -96,6 +95,17 @@ def daily_revenue_forecast(facts: DataFrame, cutoff: date, days: int = 92) -> Da
     )
 
 
+def _fit_robustly(days: DataFrame) -> LinearModel | None:
+    """Reweight the days twice: against the median day, and then against a model that already expects the sales."""
+    expected = overall(days, F.median(F.nullifzero("label")))
+    for _ in range(2):
+        weighted = days.withColumn("weight", F.least(ratio(_HUBER_RATIO * expected, "label"), F.lit(1.0)))
+        if not (model := fit_linear_model(weighted, "poisson", ["trend"], _SEASONS, prior_weight=0.1)):
+            break
+        expected = model.prediction()
+    return model
+
+
 def daily_revenue_accuracy(forecasts: DataFrame) -> DataFrame:
     """The mean absolute error of the daily total over all states, beside that of the flat baseline."""
     totals = forecasts.groupBy("jour").agg(*(F.sum(name).alias(name) for name in ("actual", "forecast", "baseline")))

@@ -1,10 +1,12 @@
 """What makes an order large: how much of the variation in order value each factor accounts for.
 
 The logarithm of an order's value is explained by one effect per level of each factor. Spark counts
-the orders for every pair of factors, and that small table is all that least squares needs, for the
-full model and for every subset of factors. Factors overlap, so each is credited with its Shapley
-share: its gain in explained variance, averaged over all orders of adding them (Lindeman, Merenda
-and Gold, 1980). The figures show association, not cause.
+the orders for every pair of factors, which is all that least squares needs, for the full model and
+for every subset of factors. The factor with the most levels, normally the category, is eliminated
+from the equations by Spark too (Frisch, Waugh and Lovell), so its levels never reach the driver.
+
+Factors overlap, so each is credited with its Shapley share: its gain in explained variance, averaged
+over all orders of adding them (Lindeman, Merenda and Gold, 1980). The figures show association, not cause.
 """
 
 from __future__ import annotations
@@ -15,21 +17,19 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.learning.linear import heaviest_levels
+from comptoir.functions.quoting import constant
 from comptoir.models.facts import payment_totals, with_category
 from comptoir.operators.summaries import small_table
 from comptoir.session import checkpointed
 
 FACTORS = ("category", "price", "location", "payment_method", "installments", "season")
-OTHER = "(other)"
+MISSING = "(missing)"
 
 # Upper ends of the bands into which an order's mean unit price falls.
 _PRICE_BANDS = (20, 35, 50, 75, 100, 150, 250, 500)
-# A level is named as best or worst only if it has this share of the orders.
-_MIN_LEVEL_SHARE = 0.005
 _COLUMNS = (
     "rank int, factor string, levels int, importance double, explained_alone double, explained_uniquely double, "
     "best_level string, best_lift double, worst_level string, worst_lift double, orders bigint"
@@ -71,89 +71,140 @@ def rank_factors(profiles: DataFrame, factors: Sequence[str] = FACTORS) -> DataF
 
     ``explained_alone`` is the R² of the factor by itself and ``explained_uniquely`` what the full
     model loses without it. A lift says how many times larger than the typical order those of a
-    level are, all else being equal. Missing and very rare levels are pooled as ``(other)``.
+    level are, all else being equal. It is drawn towards 1 as far as the level's orders leave it in doubt,
+    so that a rare level is not named best or worst by luck. Null is the level ``(missing)``.
     """
     value = F.log(F.col("payment").cast("double"))
-    cells = checkpointed(
-        profiles.groupBy(*(F.col(name).cast("string").alias(name) for name in factors)).agg(
-            F.count("*").alias("weight"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
-        )
-    )
-    pooled = {
-        name: F.when(F.col(name).isin(levels), F.col(name)).otherwise(OTHER)
-        for name, levels in heaviest_levels(cells, factors).items()
-    }
-    margins = (
-        cells.withColumns(pooled)
+    levels = (F.coalesce(F.col(name).cast("string"), F.lit(MISSING)).alias(name) for name in factors)
+    margins = checkpointed(
+        profiles.groupBy(*levels)
+        .agg(F.count("*").alias("weight"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
         .groupingSets([list(subset) for size in (1, 2) for subset in combinations(factors, size)], *factors)
         .agg(*(F.sum(name).alias(name) for name in ("weight", "total", "squares")))
-        .collect()
     )
     rows = []
-    if margins:
+    if not margins.isEmpty():
         model = _AdditiveModel(margins, factors)
-        rows = sorted(map(model.describe, factors), key=lambda row: -row["importance"])
+        extremes = model.extremes()
+        rows = sorted((model.describe(name) | extremes[name] for name in factors), key=lambda row: -row["importance"])
     return small_table(profiles.sparkSession, [{"rank": rank, **row} for rank, row in enumerate(rows, 1)], _COLUMNS)
 
 
 class _AdditiveModel:
-    """Least squares on level indicators, from the counts and sums of single levels and pairs of levels."""
+    """Least squares on level indicators, from the counts and sums of single levels and pairs of levels.
+
+    The matrices have a place for each level of all factors but the widest, and a last one for the value.
+    They hold sums of products: about the overall means, and about the means within the widest factor's levels.
+    """
 
-    def __init__(self, margins: Sequence[Row], factors: Sequence[str]) -> None:
-        keyed = [([(name, row[name]) for name in factors if row[name] is not None], row) for row in margins]
-        singles = dict(sorted((levels[0], row) for levels, row in keyed if len(levels) == 1))
-        place = {level: number for number, level in enumerate(singles)}
-        together = np.zeros((len(place), len(place)))
+    def __init__(self, margins: DataFrame, factors: Sequence[str]) -> None:
+        singles = margins.where(F.size(F.array_compact(F.array(*factors))) == 1)
+        self._level_counts = dict(zip(factors, singles.agg(*map(F.count, factors)).first()))
+        self._factors, self._widest = tuple(factors), max(factors, key=self._level_counts.get)
+        sums = singles.dropna(subset=self._widest).agg(*map(F.sum, ("weight", "total", "squares"))).first()
+        self._orders, self._total, squares = sums
+
+        narrow = margins.where(F.col(self._widest).isNull()).collect()
+        keyed = [([(name, row[name]) for name in factors if row[name] is not None], row) for row in narrow]
+        self._levels = sorted(levels[0] for levels, _ in keyed if len(levels) == 1)
+        place = {level: number for number, level in enumerate(self._levels)}
+        products = np.full((len(place) + 1, len(place) + 1), 0.0)
+        products[-1, -1] = squares
         for levels, row in keyed:
             first, second = place[levels[0]], place[levels[-1]]
-            together[first, second] = together[second, first] = row.weight
-
-        self._factors, self._levels = tuple(factors), list(singles)
-        self._orders = sum(row.weight for row in singles.values()) // len(factors)
-        self._shares = np.diag(together) / self._orders
-        totals = np.array([row.total for row in singles.values()]) / self._orders
-        mean = totals.sum() / len(factors)
-        self._variance = sum(row.squares for row in singles.values()) / self._orders / len(factors) - mean**2
-        self._covariances = together / self._orders - np.outer(self._shares, self._shares)
-        self._with_value = totals - self._shares * mean
+            products[first, second] = products[second, first] = row.weight
+            if first == second:
+                products[first, -1] = products[-1, first] = row.total
+
+        self._weights = np.diag(products)[:-1]
+        summed = np.append(self._weights, self._total)
+        self._wide_levels = checkpointed(self._sums_by_widest(margins))
+        self._overall = products - np.outer(summed, summed) / self._orders
+        self._within = products - self._between_wide_levels(len(summed))
         self._explained = cache(self._share_of_variance)
 
     def describe(self, factor: str) -> dict[str, object]:
-        """The result row of one factor."""
+        """How much one factor explains."""
         others = [name for name in self._factors if name != factor]
         gains = [
             [self._explained(frozenset({*rest, factor})) - self._explained(frozenset(rest)) for rest in subsets]
             for subsets in (combinations(others, size) for size in range(len(others) + 1))
         ]
-        own = self._places({factor})
-        effects = self._effects(self._places(set(self._factors)))[own]
-        lifts = np.exp(effects - effects @ self._shares[own])
-        common = sorted(
-            (float(lift), self._levels[place][1])
-            for lift, place in zip(lifts, own)
-            if self._shares[place] >= _MIN_LEVEL_SHARE
-        )
         return {
             "factor": factor,
-            "levels": len(own),
+            "levels": self._level_counts[factor],
             "importance": float(np.mean([np.mean(same_size) for same_size in gains])),
             "explained_alone": gains[0][0],
             "explained_uniquely": gains[-1][0],
-            **dict(zip(("best_lift", "best_level"), common[-1])),
-            **dict(zip(("worst_lift", "worst_level"), common[0])),
             "orders": self._orders,
         }
 
+    def extremes(self) -> dict[str, dict[str, object]]:
+        """Each factor's best and worst level, after shrinking the effects by empirical Bayes."""
+        effect, weight = F.col("effect"), F.col("weight")
+        noise = max(1 - self._explained(frozenset(self._factors)), 0) * float(self._overall[-1, -1]) / self._orders
+        effects = self._level_effects()
+        signal = (F.sum(weight * effect * effect) - noise * F.count("*")) / self._orders
+        doubt = {name: noise / max(spread, 1e-9) for name, spread in effects.groupBy("factor").agg(signal).collect()}
+        lift = F.exp(effect * weight / (weight + constant(doubt, "map<string,double>")[F.col("factor")]))
+        rated = F.struct(lift, "level")
+        return {
+            name: dict(zip(("best_lift", "best_level", "worst_lift", "worst_level"), (*best, *worst)))
+            for name, best, worst in effects.groupBy("factor").agg(F.max(rated), F.min(rated)).collect()
+        }
+
+    def _sums_by_widest(self, margins: DataFrame) -> DataFrame:
+        """For each ``level`` of the widest factor: its ``weight``, and its non-zero ``sums`` by place."""
+
+        def place_in(factor: str) -> Column:
+            places = {level: number for number, (name, level) in enumerate(self._levels) if name == factor}
+            return F.try_element_at(constant(places, "map<string,int>"), F.col(factor))
+
+        place = F.coalesce(*map(place_in, self._factors))
+        entry = F.struct(
+            F.coalesce(place, F.lit(len(self._levels))).alias("place"),
+            F.when(place.isNull(), F.col("total")).otherwise(F.col("weight")).alias("sum"),
+        )
+        by_level = margins.dropna(subset=self._widest).groupBy(F.col(self._widest).alias("level"))
+        return by_level.agg(F.max("weight").alias("weight"), F.collect_list(entry).alias("sums"))
+
+    def _between_wide_levels(self, size: int) -> np.ndarray:
+        pairs = self._wide_levels.withColumn("a", F.explode("sums")).withColumn("b", F.explode("sums"))
+        product = F.sum(F.col("a.sum") * F.col("b.sum") / F.col("weight"))
+        between = np.zeros((size, size))
+        for first, second, summed in pairs.groupBy("a.place", "b.place").agg(product).collect():
+            between[first, second] = summed
+        return between
+
+    def _level_effects(self) -> DataFrame:
+        """The ``effect`` of every ``level`` in the full model, about the weighted mean of its ``factor``."""
+        _, effects, _ = self._solve(frozenset(self._factors))
+        signs = constant([*(-effects).tolist(), 1.0], "array<double>")
+        left_over = F.aggregate("sums", F.lit(0.0), lambda rest, entry: rest + entry["sum"] * signs[entry["place"]])
+        effect = left_over / F.col("weight") - float(self._total - effects @ self._weights) / self._orders
+        wide = self._wide_levels.select(F.lit(self._widest).alias("factor"), "level", "weight", effect.alias("effect"))
+
+        means = dict.fromkeys(self._factors, 0.0)
+        for (name, _), own, weight in zip(self._levels, effects, self._weights):
+            means[name] += own * weight / self._orders
+        narrow = [
+            {"factor": name, "level": level, "weight": weight, "effect": own - means[name]}
+            for (name, level), own, weight in zip(self._levels, effects, self._weights)
+        ]
+        columns = "factor string, level string, weight double, effect double"
+        return wide.union(small_table(wide.sparkSession, narrow, columns))
+
     def _share_of_variance(self, factors: frozenset[str]) -> float:
-        if not factors or math.isclose(self._variance, 0, abs_tol=1e-12):
+        variation = self._overall[-1, -1]
+        if math.isclose(variation / self._orders, 0, abs_tol=1e-12):
             return 0.0
-        places = self._places(factors)
-        return float(self._effects(places) @ self._with_value[places] / self._variance)
-
-    def _places(self, factors: frozenset[str] | set[str]) -> list[int]:
-        return [place for place, (factor, _) in enumerate(self._levels) if factor in factors]
+        products, effects, places = self._solve(factors)
+        return float(1 - (products[-1, -1] - effects @ products[places, -1]) / variation)
 
-    def _effects(self, places: list[int]) -> np.ndarray:
+    def _solve(self, factors: frozenset[str]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """The matrix that applies to these factors, and the effects of the levels at their places in it."""
+        products = self._within if self._widest in factors else self._overall
+        places = [place for place, (factor, _) in enumerate(self._levels) if factor in factors]
         # The levels of a factor add up to one, so a vanishing ridge is needed to make the solution unique.
-        covariances = self._covariances[np.ix_(places, places)] + 1e-10 * np.eye(len(places))
-        return np.linalg.solve(covariances, self._with_value[places])
+        ridge = 1e-10 * self._orders * np.eye(len(places))
+        return products, np.linalg.solve(products[np.ix_(places, places)] + ridge, products[places, -1]), places

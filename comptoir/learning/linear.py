@@ -7,14 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
 from comptoir.session import checkpointed
 
-# Levels of a factor beyond the heaviest ones still train the model, but share the neutral effect.
-MAX_LEVELS = 100
+MONTHS = range(1, 13)
 
 _MEAN_OF_SCORE = {
     "gaussian": lambda score: score,
@@ -30,7 +29,7 @@ class LinearModel:
     family: str
     intercept: float
     slopes: Mapping[str, float]
-    effects: Mapping[str, Mapping[str, float]]
+    effects: Mapping[str, Mapping[int, float]]
 
     def prediction(self) -> Column:
         """The expected label of a row that has the model's columns. Null and unseen levels are neutral."""
@@ -44,22 +43,26 @@ class LinearModel:
 
 
 def fit_linear_model(
-    cells: DataFrame, family: str, numeric: Sequence[str], factors: Sequence[str] = (), prior_weight: float = 1.0
+    cells: DataFrame,
+    family: str,
+    numeric: Sequence[str],
+    factors: Mapping[str, range] | None = None,
+    prior_weight: float = 1.0,
 ) -> LinearModel | None:
     """Fit cells that have a mean ``label`` and a ``weight``; None if there are none.
 
-    ``family`` is ``gaussian``, ``poisson`` or ``binomial``. Coefficients are drawn towards zero with
-    the force of ``prior_weight`` rows, which keeps rare levels and tiny shops from being overfitted.
+    ``family`` is ``gaussian``, ``poisson`` or ``binomial``. ``factors`` are columns with a fixed range of
+    levels, such as months. Coefficients are drawn towards zero with the force of ``prior_weight`` rows,
+    which keeps rare levels and tiny shops from being overfitted.
     """
-    cells = checkpointed(cells)
+    cells, factors = checkpointed(cells), factors or {}
     weight, least, most = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if not weight:
         return None
     if least == most:
         return LinearModel("gaussian", float(least), {}, {})
 
-    levels = heaviest_levels(cells, factors)
-    indicators = [_indicators(name, levels[name]) for name in factors]
+    indicators = [_indicators(name, levels) for name, levels in factors.items()]
     features = array_to_vector(F.concat(F.array(*(F.col(name).cast("double") for name in numeric)), *indicators))
     penalty = prior_weight / weight
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
@@ -67,28 +70,10 @@ def fit_linear_model(
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     slopes = {name: next(coefficients) for name in numeric}
-    effects = {name: {level: next(coefficients) for level in levels[name]} for name in factors}
+    effects = {name: {level: next(coefficients) for level in levels} for name, levels in factors.items()}
     return LinearModel(family, fitted.intercept, slopes, effects)
 
 
-def heaviest_levels(cells: DataFrame, factors: Sequence[str]) -> dict[str, list[str]]:
-    """For each factor, as text, its at most ``MAX_LEVELS`` non-null levels with the most ``weight``."""
-    if not factors:
-        return {}
-    heaviest_first = Window.partitionBy("factor").orderBy(F.desc("weight"), "level")
-    kept = (
-        cells.select("weight", *(F.col(name).cast("string") for name in factors))
-        .unpivot("weight", list(factors), "factor", "level")
-        .dropna(subset="level")
-        .groupBy("factor", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("place", F.row_number().over(heaviest_first))
-        .where(F.col("place") <= MAX_LEVELS)
-        .collect()
-    )
-    return {name: sorted(row.level for row in kept if row.factor == name) for name in factors}
-
-
-def _indicators(factor: str, levels: Sequence[str]) -> Column:
-    known = constant(levels, "array<string>")
-    return F.transform(known, lambda level: level.eqNullSafe(F.col(factor).cast("string")).cast("double"))
+def _indicators(factor: str, levels: range) -> Column:
+    known = constant(list(levels), "array<int>")
+    return F.transform(known, lambda level: level.eqNullSafe(F.col(factor)).cast("double"))

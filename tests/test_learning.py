@@ -193,5 +193,33 @@ def test_planted_effects_are_recovered(spark):
     assert third.importance == pytest.approx(0, abs=1e-6)
 
 
+def test_an_effect_over_hundreds_of_levels_ranks_first(spark):
+    value = "exp(id % 400 / 400 + id % 3 / 4 + (id % 997 - 498) / 5000)"
+    profiles = spark.range(24_000).selectExpr("id % 400 AS category", "id % 3 AS season", f"{value} AS payment")
+    first, second = influence.rank_factors(profiles, ["season", "category"]).collect()
+    assert (first.factor, first.levels) == ("category", 400)
+    assert (first.importance, second.importance) == pytest.approx((0.65, 0.325), abs=0.005)
+    assert int(first.best_level) > 390 and int(first.worst_level) < 10
+
+
+def test_one_lucky_order_does_not_make_its_level_the_best(spark):
+    level, value = "if(id = 0, 'lucky', string(id % 2))", "if(id = 0, 1.5, id % 2 / 2 + (id % 7 - 3) / 2)"
+    profiles = spark.range(2_000).selectExpr(f"{level} AS kind", f"exp({value}) AS payment")
+    assert influence.rank_factors(profiles, ["kind"]).first().best_level == "1"
+
+
+def test_each_of_hundreds_of_states_gets_its_own_delivery_time(spark):
+    facts = spark.range(60_000).selectExpr(
+        "string(id) AS order_id",
+        "string(id % 300) AS etat",
+        "if(id < 300, TIMESTAMP_NTZ '2024-08-01', TIMESTAMP_NTZ '2023-08-01') AS ordered_at",
+        "ordered_at AS delivered_at",
+        "date(NULL) AS promised_on",
+        "3 + id % 300 % 20 AS delai_livraison",
+    )
+    predicted = delivery.predict_delivery_days(facts, HALF_YEAR).collect()
+    assert [round(row.predicted_days) for row in predicted] == [row.actual_days for row in predicted]
+
+
 def test_an_empty_shop_has_no_factors_to_rank(spark, empty):
     assert predictions.revenue_drivers(spark, empty).collect() == []
