@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from comptoir.operators.summaries import every_day, fill_months, overall
 from comptoir.session import checkpointed
 
 TRAILING_DAYS = 30
+# The standard deviation of a normal distribution is about this many times its mean distance from the middle.
+_DISTANCE_TO_DEVIATION = 1.25
 
 
 def kpi_overview(facts: DataFrame) -> DataFrame:
@@ -130,22 +134,31 @@ def rolling_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
-def revenue_anomalies(facts: DataFrame, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
-    """The days whose revenue lies over ``threshold`` standard deviations from that of the same weekday.
+def revenue_anomalies(facts: DataFrame, as_of: date | None = None, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
+    """The days before ``as_of`` (today) that brought nothing, or over ``threshold`` spreads more or less than usual.
 
-    Each day is compared with the ``weeks`` before it, and a day without orders counts as 0, so that
-    a broken feed shows up just as a sale does.
+    Usual is the median of the last ``weeks`` same weekdays that had revenue, so neither a sale nor an outage of
+    any length becomes the norm. The spread is their mean distance from it, scaled to a standard deviation, but
+    at least a tenth of the median. A day is judged only once it has that much history.
     """
-    daily = checkpointed(facts.groupBy(day_of("ordered_at").alias("jour")).agg(measures.revenue()))
-    earlier = Window.partitionBy(F.weekday("jour")).orderBy("jour").rowsBetween(-weeks, -1)
-    deviation = ratio(F.col("revenue") - F.col("usual_revenue"), F.stddev("revenue").over(earlier))
+    last_day = (as_of or date.today()) - timedelta(1)
+    daily = facts.groupBy(day_of("ordered_at").alias("jour")).agg(measures.revenue()).where(F.col("jour") <= last_day)
+    daily = checkpointed(daily)
+    calendar = daily.select(F.explode(F.sequence(F.min("jour"), F.lit(last_day))).alias("jour"))
+
+    revenue, usual = F.col("revenue").cast("double"), F.col("usual_revenue")
+    before = Window.partitionBy(F.weekday("jour")).orderBy("jour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.array_sort(F.slice(F.reverse(F.collect_list(F.when(revenue > 0, revenue)).over(before)), 1, weeks))
+    distance = F.aggregate("earlier", F.lit(0.0), lambda summed, amount: summed + F.abs(amount - usual)) / weeks
     return (
-        every_day(daily)
-        .join(daily, "jour", "left")
-        .withColumn("revenue", or_zero("revenue"))
-        .withColumn("usual_revenue", ratio(F.sum("revenue").over(earlier), F.lit(weeks)))
-        .withColumn("deviations", F.when(F.count("*").over(earlier) == weeks, deviation))
-        .where(F.abs("deviations") > threshold)
+        calendar.join(daily, "jour", "left")
+        .withColumns({"revenue": or_zero("revenue"), "earlier": earlier})
+        .where(F.size("earlier") == weeks)
+        .withColumn("usual_revenue", (F.get("earlier", (weeks - 1) // 2) + F.get("earlier", weeks // 2)) / 2)
+        .withColumn("deviations", (revenue - usual) / F.greatest(_DISTANCE_TO_DEVIATION * distance, usual / 10))
+        .withColumn("is_outage", revenue == 0)
+        .where(F.col("is_outage") | (F.abs("deviations") > threshold))
+        .drop("earlier")
     )
 
 

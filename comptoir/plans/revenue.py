@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.analytics import geography, revenue
+from comptoir.plans.periods import YEAR_END
 from comptoir.shop import Shop
 from comptoir.sources.raw import SourceLike
 
@@ -29,9 +32,11 @@ def yoy_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
     return revenue.revenue_growth(Shop(spark, source).paid_purchases(), months=12)
 
 
-def revenue_anomalies(spark: SparkSession, source: SourceLike, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
-    """Find the days whose revenue is far from what that weekday usually brings."""
-    return revenue.revenue_anomalies(Shop(spark, source).paid_purchases(), weeks, threshold)
+def revenue_anomalies(
+    spark: SparkSession, source: SourceLike, as_of: date | None = YEAR_END, weeks: int = 8, threshold: float = 4.0
+) -> DataFrame:
+    """Find the days without revenue, and those whose revenue is far from what that weekday usually brings."""
+    return revenue.revenue_anomalies(Shop(spark, source).paid_purchases(), as_of, weeks, threshold)
 
 
 def seasonality(spark: SparkSession, source: SourceLike) -> DataFrame:
