@@ -6,22 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from typing import get_type_hints
 
+from pyspark.sql import DataFrame
+
 from comptoir.plans.catalogue import JOBS
 from comptoir.quality.checks import Check
 from comptoir.quality.suite import parse_suite
-from comptoir.session import build_session
+from comptoir.session import build_session, checkpointed
 from comptoir.sources.raw import Source, SourceError
 
+CHECKS_FAILED = 3
+_COMPARED_PERIOD = timedelta(weeks=26)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or write its result. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, location, file_format, output, rows, settings = map(
-        options.pop, ("job", "source", "format", "output", "rows", "conf")
+    job, location, file_format, output, rows, settings, is_strict = map(
+        options.pop, ("job", "source", "format", "output", "rows", "conf", "strict")
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("comptoir")
@@ -33,11 +38,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SourceError as error:
         logger.error("Cannot read the source: %s", error)
         return 1
+    result = checkpointed(result) if is_strict else result
     if output:
         result.write.parquet(output)
     else:
         result.show(rows, truncate=60)
-    return 0
+    return CHECKS_FAILED if is_strict and _reports_failed_checks(result) else 0
+
+
+def _reports_failed_checks(result: DataFrame) -> bool:
+    verdicts = {"should_error", "failed_checks"} & set(result.columns)
+    return any(not result.where(result[name].cast("boolean")).isEmpty() for name in verdicts)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--rows", type=int, default=70, help="how many rows to show without --output")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+        command.add_argument("--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if any check fails")
         _add_job_options(command, job)
     return parser
 
@@ -60,8 +72,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     group = command.add_argument_group("job options")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         is_required = parameter.default is parameter.empty
-        # A scheduled run reports as of the day it runs.
-        default = date.today() if name == "as_of" else None if is_required else parameter.default
+        default = None if is_required else parameter.default
+        # A scheduled run reports and predicts as of the day it runs.
+        if isinstance(default, date):
+            default = date.today() - (_COMPARED_PERIOD if name == "start" else timedelta())
         group.add_argument(
             "--" + name.replace("_", "-"),
             required=is_required,

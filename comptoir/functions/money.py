@@ -12,8 +12,8 @@ TOTAL = "decimal(38,2)"
 _OVERFLOW = 99_999_999.995
 
 
-def to_amount(value: str) -> Column:
-    """Fix a double, given as a column name or SQL expression, to cents with halves away from zero.
+def amount_sql(value: str) -> str:
+    """SQL that fixes a double, given as a column name or SQL expression, to cents with halves away from zero.
 
     The number counts as it is written, so 1.005 gives 1.01 although its double lies just below.
     Comparing it with the double nearest to the half cent decides that exactly, at half the cost
@@ -25,12 +25,10 @@ def to_amount(value: str) -> Column:
     size = f"abs({value})"
     whole_cents = f"floor({size} * 100)"
     cents = f"({whole_cents} + int({size} >= ({whole_cents} + 0.5D) / 100)) * if({value} < 0, -1, 1)"
-    return F.expr(
-        f"""CASE
-            WHEN {size} < {_OVERFLOW}D THEN cast(cast({cents} AS decimal(10,0)) * 0.01 AS {AMOUNT})
-            WHEN {size} < double('inf') THEN raise_error('Amount does not fit {AMOUNT}: ' || string({value}))
-        END"""
-    )
+    return f"""CASE
+        WHEN {size} < {_OVERFLOW}D THEN cast(cast({cents} AS decimal(10,0)) * 0.01 AS {AMOUNT})
+        WHEN {size} < double('inf') THEN raise_error('Amount does not fit {AMOUNT}: ' || string({value}))
+    END"""
 
 
 def total(amount: Column | str) -> Column:

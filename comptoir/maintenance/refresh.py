@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import or_zero
 from comptoir.functions.states import state_name
+from comptoir.maintenance.views import publish_views
 from comptoir.models import marts
+from comptoir.models.intermediate import ORDER_COLUMNS
 from comptoir.operators.summaries import row_counts, union_all
-from comptoir.quality.checks import Check
+from comptoir.quality.checks import NOT_NULL, Check
 from comptoir.quality.report import quality_report
 from comptoir.quality.suite import DEFAULT_SUITE
 from comptoir.session import concurrently, together, unique_name
-from comptoir.shop import Shop
+from comptoir.shop import SALES_MODELS, Shop
 from comptoir.sources.raw import SourceLike
 from comptoir.storage.exports import export_table
 from comptoir.storage.warehouse import Warehouse
@@ -55,22 +57,31 @@ def refresh_warehouse(
     stop nothing. A stopped refresh can simply be run again; with the same ``run_id`` it also keeps
     the marts that it had finished.
     """
-    shop = Shop(spark, source)
+    shop, run_id = Shop(spark, source), run_id or unique_name("run")
     views = register_views(shop.views)
     warehouse = database if isinstance(database, Warehouse) else Warehouse(spark, database)
-    tables = materialize_marts(shop, warehouse, as_of, run_id)
+    built_earlier = run_progress(warehouse, run_id)
+    _, tables = together(
+        spark, lambda: publish_views(shop.source, warehouse), lambda: materialize_marts(shop, warehouse, as_of, run_id)
+    )
+    # Only a mart that was built just now is known to hold the rows of the view it comes from.
+    copies = _copies_of_views({name: rows for name, rows in tables.items() if name not in built_earlier})
+
+    def rows_for(check: Check) -> DataFrame:
+        stored = (tables | copies).get(check.model)
+        return _cheapest_rows(shop, check, views) if stored is None else stored
+
     report, exports = together(
         spark,
-        lambda: warehouse.replace("quality_report", check_models(views, tables, checks)),
-        lambda: concurrently(spark, lambda name: export_table(name, tables[name], export_folder), tables),
+        lambda: warehouse.replace("quality_report", quality_report(views | tables, checks, rows_for)),
+        lambda: export_tables(tables, export_folder),
     )
-
-    published = views | tables | _stand_ins(tables, views)
     figures = union_all(
         [
-            row_counts(published, "model"),
+            row_counts(tables | copies, "model"),
+            view_row_counts(shop, "model", views.keys() - copies.keys()),
             row_counts(exports, "model", "exported_rows"),
-            report.where(F.col("model").isin(*published)).select("model", "should_error"),
+            report.where(F.col("model").isin(*views, *tables)).select("model", "should_error"),
         ]
     )
     return figures.groupBy("model").agg(
@@ -132,10 +143,38 @@ def export_marts(shop: Shop, folder: str, as_of: date | None = None, partition_b
     return _build_marts(shop, as_of, store, list(MARTS), {})
 
 
-def check_models(views: Tables, tables: Tables, checks: Iterable[Check] = DEFAULT_SUITE) -> DataFrame:
-    """The quality report on the views and marts. The seven that share the sales fact's rows cost one pass."""
-    models = views | tables
-    return quality_report(models, checks, read_from=_stand_ins(tables, models))
+def export_tables(tables: Tables, folder: str) -> Tables:
+    """Export stored tables to ``<folder>/<table>.parquet`` side by side, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: export_table(name, tables[name], folder), tables)
+
+
+def check_models(shop: Shop, checks: Iterable[Check] = DEFAULT_SUITE, stored: Tables | None = None) -> DataFrame:
+    """The quality report on the shop's views, and on the ``stored`` marts or else on those it would build."""
+    models = shop.views | (stored or {name: shop.model(name) for name in MARTS})
+
+    def rows_for(check: Check) -> DataFrame:
+        return models[check.model] if check.model in (stored or {}) else _cheapest_rows(shop, check, models)
+
+    return quality_report(models, checks, rows_for)
+
+
+def _cheapest_rows(shop: Shop, check: Check, models: Tables) -> DataFrame:
+    """What to run a check on: its model or, where weights are enough, a form in which no rows are multiplied."""
+    reads_only_the_order = check.counts_values and check.target in ORDER_COLUMNS
+    if check.model in SALES_MODELS and (check.kind == NOT_NULL or reads_only_the_order):
+        return shop.sales_outline
+    return models[check.model]
+
+
+def view_row_counts(shop: Shop, label: str, names: Iterable[str]) -> DataFrame:
+    """The ``row_count`` of each named view. Those of the sales fact are added up once, without making its rows."""
+    names = set(names)
+    counts = [row_counts({name: shop.views[name] for name in sorted(names - set(SALES_MODELS))}, label)]
+    if multiplied := sorted(names & set(SALES_MODELS)):
+        total = shop.sales_by_order_row.agg(F.zeroifnull(F.sum("sales_rows")).alias("row_count"))
+        counts.append(total.select(F.explode(F.lit(multiplied)).alias(label), "row_count"))
+    return union_all(counts)
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -170,9 +209,10 @@ def _build_marts(
     return {name: built[name] for name in names}
 
 
-def _stand_ins(tables: Tables, names: Iterable[str]) -> Tables:
-    """For those of the named models whose rows a wider mart holds too, that mart."""
-    sales = tables["mart_general"].withColumn("etat_1", state_name("etat"))
-    same_rows = dict.fromkeys(["int_sales", "int_customers_orders", *marts.SALES_FEEDS], sales)
-    same_rows["int_delivery"] = tables["mart_delivery_delay"]
-    return {name: same_rows[name] for name in names if name in same_rows}
+def _copies_of_views(tables: Tables) -> Tables:
+    """For the joined views whose rows one of these marts holds, that mart."""
+    copies = {"int_delivery": tables["mart_delivery_delay"]} if "mart_delivery_delay" in tables else {}
+    if "mart_general" in tables:
+        sales = tables["mart_general"].withColumn("etat_1", state_name("etat"))
+        copies |= {"int_sales": sales, "int_customers_orders": sales}
+    return copies

@@ -9,12 +9,14 @@ from comptoir.functions.dates import days_between
 from comptoir.functions.money import TOTAL
 from comptoir.functions.states import state_name
 from comptoir.models.facts import payment_totals
-from comptoir.operators.joins import balanced_left_join, hot_keys_of, lookup_join, salted_left_join
-from comptoir.session import measured
+from comptoir.operators.joins import balanced_left_join, lookup_join, salted_left_join
+from comptoir.operators.skew import hot_keys, key_counts_of
+from comptoir.session import measured, together
 
-_ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "annee_de_commande", "mois_de_commande")
+ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "annee_de_commande", "mois_de_commande")
 _PLACE_COLUMNS = ("city", "etat", "city_etat")
 _LINE_COLUMNS = ("product_id", "category", "price", "shipping_charges", "total_item_amount")
+SALES_COLUMNS = (*ORDER_COLUMNS, *_PLACE_COLUMNS, *_LINE_COLUMNS, "payment", "typepaiement")
 
 
 def int_sales(
@@ -25,22 +27,19 @@ def int_sales(
     A side without a match contributes one row of nulls. Customers and products are attached before
     lines and payments meet, so the multiplied rows are produced last and never shuffled.
     """
-    crowded = hot_keys_of(
-        customers=(customers.dropna(subset="customer_id"), "customer_id"),
-        products=(products.dropna(subset="product_id"), "product_id"),
+    located, lines = together(
+        orders.sparkSession,
+        lambda: balanced_left_join(orders, customers, "customer_id", keep_salt=True),
+        lambda: balanced_left_join(items, products, "product_id", keep_salt=True),
     )
-    located = balanced_left_join(orders, customers, "customer_id", crowded["customers"])
-    lines = balanced_left_join(items, products, "product_id", crowded["products"])
-
     # An id that is listed very many times makes its orders hot, which only the joined rows show.
-    hot = hot_keys_of(
-        orders=(located if crowded["customers"] else orders, "order_id"),
-        lines=(lines if crowded["products"] else items, "order_id"),
-        payments=(payments, "order_id"),
+    in_orders, in_lines, in_payments = key_counts_of(
+        (located if hot_keys(customers, "customer_id").keys() - {None} else orders, "order_id"),
+        (lines if hot_keys(products, "product_id").keys() - {None} else items, "order_id"),
+        (payments, "order_id"),
     )
-    paid = salted_left_join(located, payments, "order_id", hot["orders"], hot["payments"])
-    sales = salted_left_join(paid, lines, "order_id", hot["orders"] | hot["payments"], hot["lines"])
-    return sales.select(*_ORDER_COLUMNS, *_PLACE_COLUMNS, *_LINE_COLUMNS, "payment", "typepaiement")
+    paid = salted_left_join(located, payments, "order_id", in_orders, in_payments, keep_salt=True)
+    return salted_left_join(paid, lines, "order_id", in_orders.joined(in_payments), in_lines).select(*SALES_COLUMNS)
 
 
 def int_delivery(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -104,6 +103,27 @@ def sales_by_order_row(
     )
 
 
+def sales_outline(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Where :func:`int_sales` has nulls, in a few rows per order row that each stand for ``sales_rows`` of its rows.
+
+    The ``ORDER_COLUMNS`` have their values. The other columns are just true where they are not null.
+    """
+    listed = lookup_join(items, "product_id", measured(_null_patterns(products, "product_id", "listings")))
+    lines = _null_patterns(listed, "order_id", "line_rows", weight="listings")
+    joined = lookup_join(orders, "order_id", lines, _null_patterns(payments, "order_id", "payment_rows"))
+    joined = lookup_join(joined, "customer_id", _null_patterns(customers, "customer_id", "copies"), like=orders)
+    copies, line_rows, payment_rows = map(_at_least_one, ("copies", "line_rows", "payment_rows"))
+    sales_rows = copies * line_rows * payment_rows
+    return joined.select(*SALES_COLUMNS, F.col("etat").alias("etat_1"), sales_rows.alias("sales_rows"))
+
+
+def _null_patterns(rows: DataFrame, key: str, count: str, weight: str | None = None) -> DataFrame:
+    filled = (F.when(F.col(name).isNotNull(), True).alias(name) for name in rows.columns if name not in (key, weight))
+    return rows.groupBy(key, *filled).agg((F.sum(_at_least_one(weight)) if weight else F.count("*")).alias(count))
+
+
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return measured(rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
 

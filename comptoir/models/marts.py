@@ -11,7 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from comptoir.models.rfm import rfm_metrics, rfm_scores, rfm_segments
-from comptoir.operators.joins import balanced_left_join, hot_keys_of, salted_left_join
+from comptoir.operators.joins import balanced_left_join, salted_left_join
+from comptoir.operators.skew import join_lanes, key_counts_of
+from comptoir.session import shuffle_width
 
 
 def mart_general(sales: DataFrame) -> DataFrame:
@@ -63,16 +65,14 @@ def mart_avgbasket(sales: DataFrame) -> DataFrame:
 
 def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales fact without lines and products, which only repeat what the basket mart keeps once."""
-    hot = hot_keys_of(
-        customers=(customers, "customer_id"), orders=(orders, "order_id"), payments=(payments, "order_id")
-    )
-    places = customers.select("customer_id", "etat", "city_etat").distinct()
+    in_orders, in_payments = key_counts_of((orders, "order_id"), (payments, "order_id"))
     purchases, amounts = orders.select("order_id", "customer_id"), payments.select("order_id", "payment")
     # Copies add nothing to a distinct result, but folding the large tables is worth a shuffle only under a hot key.
-    purchases = purchases.distinct() if hot["orders"] else purchases
-    amounts = amounts.distinct() if hot["payments"] else amounts
-    located = balanced_left_join(purchases, places, "customer_id", hot["customers"])
-    return salted_left_join(located, amounts, "order_id", hot["orders"], hot["payments"])
+    if any(hot.keys() - {None} for hot in join_lanes(in_orders, in_payments, shuffle_width(orders.sparkSession))):
+        purchases, amounts = purchases.distinct(), amounts.distinct()
+    places = customers.select("customer_id", "etat", "city_etat").distinct()
+    located = balanced_left_join(purchases, places, "customer_id", keep_salt=True)
+    return salted_left_join(located, amounts, "order_id", in_orders, in_payments)
 
 
 def mart_customer_rfm(sales: DataFrame, as_of: date | None = None, weight: str | None = None) -> DataFrame:

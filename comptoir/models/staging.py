@@ -1,5 +1,6 @@
 """Cleaning: each raw row gives exactly one cleaned row. Nothing is filtered, trimmed or de-duplicated.
 
+The columns are stated in SQL, so that the DataFrames here and the views in a database are one definition.
 Where a function takes ``keep``, that names further raw columns to carry along.
 """
 
@@ -8,36 +9,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from comptoir.functions.money import to_amount
+from comptoir.functions.money import amount_sql
 
 UNKNOWN = "unknown"
 
+_PRICE, _SHIPPING = "coalesce(price, 0)", "coalesce(shipping_charges, 0)"
 
-def stg_orders(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Default the status, rename the times and derive the purchase year and month."""
-    return raw_orders.select(
+# The columns of each model ``stg_<name>``, over the table ``raw_<name>``.
+COLUMNS = {
+    "stg_orders": (
         "order_id",
         "customer_id",
-        F.coalesce("order_status", F.lit(UNKNOWN)).alias("order_status"),
-        F.col("order_purchase_timestamp").alias("ordered_at"),
-        F.col("order_approved_at").alias("approved_at"),
-        F.col("order_delivered_timestamp").alias("delivered_at"),
-        F.year("order_purchase_timestamp").alias("annee_de_commande"),
-        F.month("order_purchase_timestamp").alias("mois_de_commande"),
-        *keep,
-    )
+        f"coalesce(order_status, '{UNKNOWN}') AS order_status",
+        "order_purchase_timestamp AS ordered_at",
+        "order_approved_at AS approved_at",
+        "order_delivered_timestamp AS delivered_at",
+        "year(order_purchase_timestamp) AS annee_de_commande",
+        "month(order_purchase_timestamp) AS mois_de_commande",
+    ),
+    "stg_order_items": (
+        "order_id",
+        "product_id",
+        f"{amount_sql(_PRICE)} AS price",
+        f"{amount_sql(_SHIPPING)} AS shipping_charges",
+        f"{amount_sql(f'{_PRICE} + {_SHIPPING}')} AS total_item_amount",
+    ),
+    "stg_payments": (
+        "order_id",
+        "payment_type AS typepaiement",
+        f"{amount_sql('coalesce(payment_value, 0)')} AS payment",
+    ),
+    "stg_customers": (
+        "customer_id",
+        "customer_city AS city",
+        "customer_state AS etat",
+        "concat_ws('', customer_city, ' - ', customer_state) AS city_etat",
+    ),
+    "stg_products": ("product_id", f"coalesce(product_category_name, '{UNKNOWN}') AS category"),
+}
+
+
+def stg_orders(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Default the status, rename the times and derive the purchase year and month."""
+    return raw_orders.selectExpr(*COLUMNS["stg_orders"], *keep)
 
 
 def stg_customers(raw_customers: DataFrame) -> DataFrame:
     """Rename city and state and build the label ``city - state``, in which a missing side is empty."""
-    return raw_customers.select(
-        "customer_id",
-        F.col("customer_city").alias("city"),
-        F.col("customer_state").alias("etat"),
-        F.concat_ws("", "customer_city", F.lit(" - "), "customer_state").alias("city_etat"),
-    )
+    return raw_customers.selectExpr(*COLUMNS["stg_customers"])
 
 
 def stg_order_items(raw_order_items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,40 +65,25 @@ def stg_order_items(raw_order_items: DataFrame, keep: Sequence[str] = ()) -> Dat
 
     The total is rounded after adding, so it can differ by a cent from the sum of the rounded parts.
     """
-    price, shipping = "coalesce(price, 0)", "coalesce(shipping_charges, 0)"
-    return raw_order_items.select(
-        "order_id",
-        "product_id",
-        to_amount(price).alias("price"),
-        to_amount(shipping).alias("shipping_charges"),
-        to_amount(f"{price} + {shipping}").alias("total_item_amount"),
-        *keep,
-    )
+    return raw_order_items.selectExpr(*COLUMNS["stg_order_items"], *keep)
 
 
 def stg_order_items_nullable(raw_order_items: DataFrame) -> DataFrame:
     """Fix amounts to cents but leave gaps visible. The total is the unrounded sum of the raw amounts."""
-    return raw_order_items.select(
+    return raw_order_items.selectExpr(
         "order_id",
         "product_id",
-        to_amount("price").alias("price"),
-        to_amount("shipping_charges").alias("shipping_charges"),
-        (F.col("price") + F.col("shipping_charges")).alias("total_item_amount"),
+        f"{amount_sql('price')} AS price",
+        f"{amount_sql('shipping_charges')} AS shipping_charges",
+        "price + shipping_charges AS total_item_amount",
     )
 
 
 def stg_payments(raw_payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Read missing amounts as zero and fix them to cents."""
-    return raw_payments.select(
-        "order_id",
-        F.col("payment_type").alias("typepaiement"),
-        to_amount("coalesce(payment_value, 0)").alias("payment"),
-        *keep,
-    )
+    return raw_payments.selectExpr(*COLUMNS["stg_payments"], *keep)
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
     """Give every catalogue row a category."""
-    return raw_products.select(
-        "product_id", F.coalesce("product_category_name", F.lit(UNKNOWN)).alias("category")
-    )
+    return raw_products.selectExpr(*COLUMNS["stg_products"])

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import lookup_join
 from comptoir.operators.summaries import union_all
 from comptoir.session import spooled
 
@@ -36,6 +37,7 @@ def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
         # A set that is one item larger has size + 1 subsets on this level, all of them frequent.
         if level.count() <= size:
             return union_all(levels).select("members", "weight")
-        growing = candidates.join(level.select("parent", "item", "id"), ["parent", "item"]).select(
+        name = F.concat_ws(" ", "parent", "item").alias("name")
+        growing = lookup_join(candidates.select("*", name), "name", level.select(name, "id"), how="inner").select(
             F.col("id").alias("parent"), F.slice("later", F.col("place") + 2, F.size("later")).alias("later"), "weight"
         )

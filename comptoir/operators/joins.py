@@ -1,83 +1,50 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows, or multiplies them.
 
 A right side that is small is broadcast, and then skew does not matter. Otherwise both sides are
 shuffled. Adaptive execution splits a skewed join only when both inputs come straight from a shuffle,
-and never the right side of a left join, so the joins here are salted: the hot keys of each side are
-found in a sample and dealt out over several *lanes*, and their partners on the other side are
-repeated once per lane. The sample decides only how work is spread, never which rows come out.
+never the right side of a left join, and never for its output. So the joins here are salted: the hot
+keys of each side are dealt out over several lanes, and their partners are repeated once per lane.
 """
 
 from __future__ import annotations
 
-import math
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.quoting import constant
-from comptoir.session import broadcast_threshold, concurrently, estimated_bytes, is_small, shuffle_width
+from comptoir.operators.skew import KeyCounts, Lanes, hot_keys, join_lanes, key_counts_of, lane_count
+from comptoir.session import broadcast_threshold, estimated_bytes, is_plain_scan, is_small, shuffle_width
 
-# Keys beyond these hold under a thousandth of the rows each, and are joined like any other.
-MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 128 << 20
 # Above Spark's own threshold, a side is broadcast only to spare a table this many times larger its shuffle.
 _MIN_BROADCAST_GAIN = 8
 # What a row and a field take in a broadcast table, apart from their text.
 _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 16
-# Hot keys are looked for in about this many bytes of keys, but never in less than this fraction of them.
-_SAMPLE_BYTES = 4 << 20
-_MIN_SAMPLE_FRACTION = 1e-4
+_SALT = "_salt"
+
 
-Lanes = dict[object, int]
+def broadcast_bytes(side: DataFrame) -> int:
+    """What the rows would take as a broadcast table, measured row by row."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in side.columns))
+    size = F.octet_length(text) + _FIELD_BYTES * len(side.columns) + _ROW_OVERHEAD_BYTES
+    return side.agg(F.sum(size)).first()[0] or 0
 
 
 def is_worth_broadcasting(side: DataFrame, other: DataFrame) -> bool:
-    """Whether ``side`` is far smaller than ``other`` and, measured row by row, within ``MAX_BROADCAST_BYTES``.
+    """Whether ``side`` is far smaller than ``other`` and measures at most ``MAX_BROADCAST_BYTES``.
 
     It never is in a session that has broadcasts switched off.
     """
     ceiling = min(MAX_BROADCAST_BYTES / 4, estimated_bytes(other) // _MIN_BROADCAST_GAIN)
     if broadcast_threshold(side.sparkSession) < 0 or estimated_bytes(side) > ceiling:
         return False
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in side.columns))
-    size = side.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(side.columns) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def hot_keys(rows: DataFrame, key: str) -> Lanes:
-    """The values of ``key``, null included, that would overfill a task, and how many lanes each needs."""
-    if is_small(rows):
-        return {}
-    keys = rows.select(key)
-    fraction = min(1.0, max(_SAMPLE_BYTES / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION))
-    heaviest = (
-        keys.sample(fraction=fraction, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("weight"), F.grouping(key).alias("is_total"))
-        .where(F.col("weight") > 1)
-        .orderBy(F.desc("is_total"), F.desc("weight"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    if not heaviest:
-        return {}
-    half_a_task = max(heaviest[0].weight / shuffle_width(rows.sparkSession) / 2, 1)
-    return {row[key]: math.ceil(row.weight / half_a_task) for row in heaviest[1:] if row.weight > half_a_task}
-
-
-def hot_keys_of(**columns: tuple[DataFrame, str]) -> dict[str, Lanes]:
-    """The :func:`hot_keys` of several named (table, key) pairs, sampled side by side."""
-    large = {name: rows for name, (rows, _) in columns.items() if not is_small(rows)}
-    hot = {name: {} for name in columns}
-    if large:
-        spark = next(iter(large.values())).sparkSession
-        hot |= concurrently(spark, lambda name: hot_keys(*columns[name]), large)
-    return hot
+    return broadcast_bytes(side) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
     rows: DataFrame, key: str, *lookups: DataFrame, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` to tables that hold at most one row per text or integer ``key``.
+    """Join possibly skewed ``rows`` to tables that hold only a few rows, or one, per text or integer ``key``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``like`` is sized and sampled in
     place of ``rows`` when those are costly to compute; its keys should be spread alike.
@@ -89,41 +56,52 @@ def lookup_join(
         lookups = broadcasts
     elif hot := hot_keys(like, key):
         on.append("_lane")
-        rows, lookups = _deal(rows, key, hot, "_lane"), [_repeat(lookup, key, hot, "_lane") for lookup in lookups]
+        # No rows are multiplied here, so those of one input partition may as well stay together.
+        rows = rows.withColumn("_lane", _lane(F.hash(*_place_in_file(rows) or [F.spark_partition_id()]), key, hot))
+        lookups = [_repeat(lookup, key, hot, "_lane") for lookup in lookups]
     for lookup in lookups:
         rows = rows.join(lookup, on, how)
     return rows.drop("_lane")
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, key: str, hot_right: Lanes | None = None) -> DataFrame:
-    """Many-to-many left join in which a key may be hot on either side, or on both.
+def balanced_left_join(left: DataFrame, right: DataFrame, key: str, *, keep_salt: bool = False) -> DataFrame:
+    """Many-to-many left join in which a key may be hot on either side, or only in their product.
 
-    ``hot_right`` saves sampling the right side if its :func:`hot_keys` are known already.
+    With ``keep_salt`` the result has one more column, by which a following :func:`salted_left_join` deals it.
     """
-    broadcast = _as_broadcast(right, left)
-    if broadcast is not None:
-        return left.join(broadcast, key, "left")
-    hot_right = hot_keys(right, key) if hot_right is None else hot_right
-    return salted_left_join(left, right, key, hot_keys(left, key), hot_right)
+    if (broadcast := _as_broadcast(right, left)) is not None:
+        return (_with_salt(left) if keep_salt and not is_small(left) else left).join(broadcast, key, "left")
+    return salted_left_join(left, right, key, *key_counts_of((left, key), (right, key)), keep_salt=keep_salt)
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Lanes, hot_right: Lanes) -> DataFrame:
-    """Left join with the given keys spread over lanes. Those in ``hot_right`` must occur in ``right``."""
-    hot_right = {value: lanes for value, lanes in hot_right.items() if value is not None}
+def salted_left_join(
+    left: DataFrame, right: DataFrame, key: str, in_left: KeyCounts, in_right: KeyCounts, *, keep_salt: bool = False
+) -> DataFrame:
+    """Left join that is balanced if the keys are spread as the counts say, and right however they are spread."""
+    hot_left, hot_right = join_lanes(in_left, in_right, shuffle_width(left.sparkSession))
     right = right.where(F.col(key).isNotNull())
-    on = [key]
+    if not hot_left and not hot_right:
+        left = _with_salt(left) if keep_salt and in_left.total else left.drop(_SALT)
+        return left.join(right.drop(_SALT), key, "left")
+
+    left, right = _with_salt(left), _with_salt(right).withColumnRenamed(_SALT, "_right_salt")
+    on, is_real = [key], F.lit(True)
+    if hot_right:
+        # A left row is repeated for every lane, and finds nothing in an empty one. It is a miss only if it
+        # finds nothing in lane 0 either, where each hot key that has any row leaves a marker.
+        markers = right.select(key).where(lane_count(key, hot_right) > 1).distinct().withColumn("_right_lane", F.lit(0))
+        dealt = right.withColumn("_right_lane", _lane(F.col("_right_salt"), key, hot_right))
+        right = dealt.unionByName(markers, allowMissingColumns=True).withColumn("_found", F.lit(True))
+        left = _repeat(left, key, hot_right, "_right_lane")
+        on.append("_right_lane")
+        is_real = F.col("_right_salt").isNotNull() | (F.col("_found").isNull() & (F.col("_right_lane") == 0))
     if hot_left:
+        left = left.withColumn("_left_lane", _lane(F.col(_SALT), key, hot_left))
+        right = _repeat(right, key, hot_left, "_left_lane")
         on.append("_left_lane")
-        left, right = _deal(left, key, hot_left, "_left_lane"), _repeat(right, key, hot_left, "_left_lane")
-    if not hot_right:
-        return left.join(right, on, "left").drop("_left_lane")
-
-    on.append("_right_lane")
-    left = _repeat(left, key, hot_right, "_right_lane")
-    right = _deal(right, key, hot_right, "_right_lane").withColumn("_matched", F.lit(True))
-    # A key that is hot on the right has partners, so a repeat that met an empty lane is not a miss.
-    real = F.col("_matched").isNotNull() | (_lanes(key, hot_right) == 1)
-    return left.join(right, on, "left").where(real).drop("_left_lane", "_right_lane", "_matched")
+    joined = left.join(right, on, "left").where(is_real)
+    joined = joined.withColumn(_SALT, F.hash(_SALT, "_right_salt")) if keep_salt else joined.drop(_SALT)
+    return joined.drop("_left_lane", "_right_lane", "_right_salt", "_found")
 
 
 def _as_broadcast(side: DataFrame, other: DataFrame) -> DataFrame | None:
@@ -133,22 +111,28 @@ def _as_broadcast(side: DataFrame, other: DataFrame) -> DataFrame | None:
     return F.broadcast(side) if is_worth_broadcasting(side, other) else None
 
 
-def _lanes(key: str, hot: Lanes) -> Column:
-    named = {str(value): lanes for value, lanes in hot.items() if value is not None}
-    text = F.col(key).cast("string")
-    table = constant(named, "map<string,int>")
-    # A literal map is searched linearly, so ordinary keys are turned away by a set lookup first.
-    return F.when(text.isNull(), hot.get(None, 1)).when(text.isin(list(named)), table[text]).otherwise(1)
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """Add a number that differs between the rows of a key, and comes out the same when a lost task is run again."""
+    if _SALT in rows.columns:
+        return rows
+    return rows.withColumn(_SALT, F.hash(*_place_in_file(rows) or [F.spark_partition_id(), "*"]))
 
 
-def _deal(rows: DataFrame, key: str, hot: Lanes, lane: str) -> DataFrame:
-    """Give every row one lane.
+def _place_in_file(rows: DataFrame) -> list[Column]:
+    """What tells apart the rows of a Parquet scan, exact copies included, without holding back any filter."""
+    if not is_plain_scan(rows):
+        return []
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    has_row_index = "row_index" in rows.select(file).schema[0].dataType.names
+    return [file["file_size"], file["row_index"]] if has_row_index else []
 
-    The lane follows the partition a row is read in. Unlike a hash of the row this separates exact
-    copies, and unlike a random number it comes out the same when a lost task is run again.
-    """
-    return rows.withColumn(lane, F.spark_partition_id() % _lanes(key, hot))
+
+def _lane(salt: Column, key: str, hot: Lanes) -> Column:
+    return F.pmod(salt, lane_count(key, hot))
 
 
 def _repeat(rows: DataFrame, key: str, hot: Lanes, lane: str) -> DataFrame:
-    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), _lanes(key, hot) - 1)))
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), lane_count(key, hot) - 1)))

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.maintenance.refresh import MARTS, check_models
+from comptoir.maintenance.refresh import check_models
+from comptoir.maintenance.stored import stored_marts
 from comptoir.models.facts import with_items
 from comptoir.quality import audits, checks
 from comptoir.quality.checks import Check
 from comptoir.quality.quarantine import quarantine
 from comptoir.quality.suite import DEFAULT_SUITE, declared_rule
-from comptoir.shop import Shop
+from comptoir.shop import SALES_MODELS, Shop
 from comptoir.sources.raw import Source, SourceLike
 from comptoir.storage.warehouse import Warehouse
 
 _ORDER_STATUSES = declared_rule("stg_orders", "accepted_values:order_status")
 
 
-def quality_report(spark: SparkSession, source: SourceLike, extra_checks: tuple[Check, ...] = ()) -> DataFrame:
-    """Run the declared suite on all sixteen models, without storing any, and give each verdict."""
-    shop = Shop(spark, source)
-    return check_models(shop.views, {name: shop.model(name) for name in MARTS}, DEFAULT_SUITE + extra_checks)
+def quality_report(
+    spark: SparkSession, source: SourceLike, extra_checks: tuple[Check, ...] = (), from_database: str | None = None
+) -> DataFrame:
+    """Run the declared suite on all sixteen models, the marts built anew or as stored in a database."""
+    marts = stored_marts(spark, from_database) if from_database else None
+    return check_models(Shop(spark, source), DEFAULT_SUITE + extra_checks, marts)
 
 
 def check_not_null(
@@ -34,7 +37,10 @@ def check_unique(
     spark: SparkSession, source: SourceLike, model: str = "mart_customer_metrics", column: str = "customer_id"
 ) -> DataFrame:
     """List the values that a model's column holds more than once."""
-    return checks.check_unique(Shop(spark, source).model(model), column)
+    shop = Shop(spark, source)
+    if model in SALES_MODELS and column in ("order_id", "customer_id"):
+        return checks.check_unique(shop.sales_by_order_row.withColumnRenamed("sales_rows", checks.WEIGHT), column)
+    return checks.check_unique(shop.model(model), column)
 
 
 def check_accepted_values(

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
-from comptoir.maintenance import refresh, reports
-from comptoir.operators.summaries import profile_columns, row_counts
+from comptoir.maintenance import refresh, reports, stored
+from comptoir.maintenance.live_marts import LiveMarts
+from comptoir.maintenance.views import publish_views
+from comptoir.operators.summaries import profile_columns, row_counts, small_table
 from comptoir.plans.periods import YEAR_END
 from comptoir.quality.checks import Check
 from comptoir.quality.suite import DEFAULT_SUITE
@@ -48,13 +50,21 @@ def load_sources(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def register_views(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Publish the cleaned and joined models as SQL views, and list them with their row counts."""
-    views = refresh.register_views(Shop(spark, source).views)
+    """Name the cleaned and joined models as views in this session, and list them with their row counts."""
+    shop = Shop(spark, source)
+    views = refresh.register_views(shop.views)
     columns = constant({name: ",".join(view.columns) for name, view in views.items()}, "map<string,string>")
-    counts = row_counts(views, "view_name")
+    counts = refresh.view_row_counts(shop, "view_name", views)
     return counts.select("view_name", columns[F.col("view_name")].alias("column_names"), "row_count")
 
 
+def publish_database_views(spark: SparkSession, source: SourceLike, *, database: str) -> DataFrame:
+    """Publish the cleaned and joined models as lasting views that any session can read, and list them."""
+    views = publish_views(Source.of(spark, source), Warehouse(spark, database))
+    listed = [{"view_name": name, "column_names": ",".join(view.columns)} for name, view in views.items()]
+    return small_table(spark, listed, "view_name string, column_names string")
+
+
 def materialize_marts(
     spark: SparkSession, source: SourceLike, database: str | None = None, as_of: date | None = YEAR_END
 ) -> DataFrame:
@@ -75,12 +85,45 @@ def resume_refresh(
 
 
 def export_marts(
-    spark: SparkSession, source: SourceLike, export_folder: str | None = None, as_of: date | None = YEAR_END
+    spark: SparkSession,
+    source: SourceLike,
+    export_folder: str | None = None,
+    as_of: date | None = YEAR_END,
+    from_database: str | None = None,
 ) -> DataFrame:
-    """Export the eight marts as Snappy Parquet and describe every column as read back."""
-    folder = export_folder or _export_folder(Warehouse.named_or_sandbox(spark, None))
+    """Export the eight marts, built anew or as stored in a database, and describe every column as read back."""
+    folder = export_folder or _export_folder(Warehouse.named_or_sandbox(spark, from_database))
+    if from_database:
+        return profile_columns(refresh.export_tables(stored.stored_marts(spark, from_database), folder), "mart")
     return profile_columns(refresh.export_marts(Shop(spark, source), folder, as_of), "mart")
 
 
+def release_stored_marts(
+    spark: SparkSession, source: SourceLike, export_folder: str | None = None, extra_checks: tuple[Check, ...] = ()
+) -> DataFrame:
+    """Check and export the marts as they stand in the database given as source, without a rebuild."""
+    warehouse = Warehouse(spark, Source.of(spark, source).location)
+    marts = stored.stored_marts(spark, warehouse.database)
+    folder = export_folder or _export_folder(warehouse)
+    return stored.release_marts(marts, warehouse, folder, DEFAULT_SUITE + extra_checks)
+
+
+def compare_builds(
+    spark: SparkSession, source: SourceLike, *, new_database: str, database: str | None = None
+) -> DataFrame:
+    """Compare the marts in the database given as source with newer ones, and store the rows that differ."""
+    old, new = (stored.stored_marts(spark, name) for name in (Source.of(spark, source).location, new_database))
+    return stored.compare_builds(old, new, Warehouse.named_or_sandbox(spark, database))
+
+
+def incremental_warehouse(
+    spark: SparkSession, source: SourceLike, database: str | None = None, as_of: date | None = YEAR_END
+) -> DataFrame:
+    """Apply the order change log to all eight marts, and report their row counts and control totals."""
+    shop = Shop(spark, source)
+    live = LiveMarts(shop, Warehouse.named_or_new(spark, database), as_of)
+    return refresh.control_totals(live.apply(shop.source.read("raw_order_updates")))
+
+
 def _export_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"

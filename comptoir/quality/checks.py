@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = NOT_NULL, UNIQUE, ACCEPTED_VALUES, EXPRESSION = "not_null", "unique", "accepted_values", "expression"
+WEIGHT = "_weight"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,12 @@ def check_not_null(model: DataFrame, column: str) -> DataFrame:
     return model.where(F.col(column).isNull())
 
 
+def count_rows(model: DataFrame, condition: Column | None = None) -> Column:
+    """Counts the model's rows, or those that meet a condition. One with a ``WEIGHT`` stands for that many."""
+    weight = F.col(WEIGHT) if WEIGHT in model.columns else F.lit(1)
+    return F.zeroifnull(F.sum(weight if condition is None else F.when(condition, weight)))
+
+
 def check_unique(model: DataFrame, column: str) -> DataFrame:
     """The values of ``column`` that occur more than once, as ``unique_field`` and ``n_records``."""
     return _occurrences(model, column, "unique_field").where(F.col("n_records") > 1)
@@ -82,7 +89,7 @@ def check_relationship(model: DataFrame, column: str, parent: DataFrame) -> Data
 
 def _occurrences(model: DataFrame, column: str, alias: str) -> DataFrame:
     value = F.col(column)
-    return model.where(value.isNotNull()).groupBy(value.alias(alias)).agg(F.count("*").alias("n_records"))
+    return model.where(value.isNotNull()).groupBy(value.alias(alias)).agg(count_rows(model).alias("n_records"))
 
 
 def _unlisted(value: Column, accepted: Iterable[object]) -> Column:

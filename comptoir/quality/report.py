@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import constant
 from comptoir.operators.summaries import union_all
-from comptoir.quality.checks import Check
+from comptoir.quality.checks import Check, count_rows
 from comptoir.quality.suite import DEFAULT_SUITE
 
 logger = logging.getLogger(__name__)
@@ -21,17 +21,16 @@ logger = logging.getLogger(__name__)
 def quality_report(
     models: Mapping[str, DataFrame],
     checks: Iterable[Check] = DEFAULT_SUITE,
-    read_from: Mapping[str, DataFrame] | None = None,
+    read_from: Callable[[Check], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per check with its number of ``failures``, passing ones included.
 
-    ``read_from`` may give, for a model, a DataFrame that has the same rows and at least its
-    columns. Models that are read from one DataFrame share their passes over it.
+    ``read_from`` may give, for a check, a DataFrame on which it fails just as often as on its model.
+    Checks that are read from one DataFrame share their passes over it.
 
     A check that does not fit its model cannot stop the others: it is logged, and reported as an
     error with null ``failures``.
     """
-    sources = {**models, **(read_from or {})}
     broken, by_source = [], defaultdict(list)
     for check in dict.fromkeys(checks):
         problem = _problem(check, models)
@@ -39,12 +38,12 @@ def quality_report(
             logger.warning("Check %s on %s cannot run: %s", check.label, check.model, problem)
             broken.append(check)
         else:
-            by_source[id(sources[check.model])].append(check)
+            by_source[read_from(check) if read_from else models[check.model]].append(check)
 
     one_row = next(iter(models.values())).sparkSession.sql("SELECT 1")
     results = [_verdicts(one_row, broken, F.array_repeat(F.lit(None).cast("bigint"), len(broken)))]
-    for shared in by_source.values():
-        results.extend(_passes(sources[shared[0].model], shared))
+    for rows, shared in by_source.items():
+        results.extend(_passes(rows, shared))
     failed = F.coalesce(F.col("failures") > 0, F.lit(True))
     return union_all(results).withColumns({"should_warn": failed, "should_error": failed})
 
@@ -67,14 +66,14 @@ def _passes(rows: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
     by_row = [check for check in checks if not check.counts_values]
     by_value = [check for check in checks if check.counts_values]
     if not by_value:
-        return [_verdicts(rows, by_row, F.array(*(F.count_if(check.fails()) for check in by_row)))]
+        return [_verdicts(rows, by_row, F.array(*(count_rows(rows, check.fails()) for check in by_row)))]
     return [_grouped_pass(rows, check, by_row if check is by_value[0] else []) for check in by_value]
 
 
 def _grouped_pass(rows: DataFrame, check: Check, riders: Sequence[Check]) -> DataFrame:
-    counts = {f"_failures_{place}": F.count_if(rider.fails()) for place, rider in enumerate(riders)}
+    counts = {f"_failures_{place}": count_rows(rows, rider.fails()) for place, rider in enumerate(riders)}
     values = rows.groupBy(check.target).agg(
-        F.count("*").alias("_occurrences"), *(count.alias(name) for name, count in counts.items())
+        count_rows(rows).alias("_occurrences"), *(count.alias(name) for name, count in counts.items())
     )
     failures = F.array(F.count_if(check.fails("_occurrences")), *(F.zeroifnull(F.sum(name)) for name in counts))
     return _verdicts(values, [check, *riders], failures)

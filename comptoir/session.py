@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.storage.paths import StoragePath, unique_name
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,6 +30,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 _CONCURRENT_ACTIONS = 10
+_ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias"}
+
+_spool_roots: dict[str, StoragePath] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,27 +43,51 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """This application's working folder under ``spark.checkpoint.dir``.
 
-    A temporary folder stands in only when the setting is absent and Spark runs on one machine.
+    A temporary folder stands in, until Python exits, only when the setting is absent and Spark runs on one machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="comptoir-"))
+        context.setCheckpointDir(configured or str(_until_exit(spark, f"file:{tempfile.gettempdir()}", "comptoir")))
     return context.getCheckpointDir()
 
 
-def unique_name(prefix: str) -> str:
-    """A name that no other run uses, fit for a folder or a database."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def spool_folder(spark: SparkSession) -> str:
+    """An unused path for intermediate rows, inside a folder that is removed when Python exits."""
+    shared = shared_folder(spark)
+    if shared not in _spool_roots:
+        _spool_roots[shared] = _until_exit(spark, shared, "spools")
+    return f"{_spool_roots[shared]}/{unique_name('spool')}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared folder, and remove it again on leaving."""
+    folder = StoragePath(spark, shared_folder(spark)).new_folder(purpose)
+    try:
+        yield str(folder)
+    finally:
+        folder.discard()
+
+
+def _until_exit(spark: SparkSession, parent: str, purpose: str) -> StoragePath:
+    folder = StoragePath(spark, parent).new_folder(purpose)
+
+    @atexit.register
+    def discard_unless_the_jvm_is_gone() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.discard()
+
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -65,7 +96,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def spooled(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`checkpointed` but as Parquet, so that readers prune columns and Spark knows the true size."""
-    folder = folder or scratch_folder(rows.sparkSession, "spool")
+    folder = folder or spool_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -83,6 +114,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from one stored table through nothing but filters and column expressions."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in _ROW_WISE_STEPS:
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The estimated size up to which Spark broadcasts by itself; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

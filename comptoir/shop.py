@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.models import facts, intermediate, marts, staging
+from comptoir.quality.checks import WEIGHT
 from comptoir.sources.raw import Source, SourceLike
 
 STAGING_MODELS = ("stg_orders", "stg_order_items", "stg_payments", "stg_customers", "stg_products")
 JOINED_MODELS = ("int_sales", "int_delivery", "int_customers_orders")
+# The models that have exactly the rows of the sales fact.
+SALES_MODELS = ("int_sales", "int_customers_orders", *marts.SALES_FEEDS)
 
 FactPart = Literal["items", "payments", "state", "city", "promise"]
 _PART_TABLES = {
@@ -81,6 +84,11 @@ class Shop:
         """The row count and sums of ``int_sales`` for each order row."""
         return intermediate.sales_by_order_row(*self.staging_models.values())
 
+    @cached_property
+    def sales_outline(self) -> DataFrame:
+        """The order columns and the nulls of ``int_sales``, in rows that are weighted for the checks."""
+        return intermediate.sales_outline(*self.staging_models.values()).withColumnRenamed("sales_rows", WEIGHT)
+
     @cached_property
     def delivery(self) -> DataFrame:
         """The model ``int_delivery``."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.functions.quoting import quoted
 from comptoir.session import concurrently
 from comptoir.sources.schemas import CORE_TABLES, SCHEMAS, declared_ddl
 from comptoir.storage.paths import StoragePath
@@ -28,7 +28,7 @@ _TEXT_FORMATS = {
 
 
 class SourceError(ValueError):
-    """A raw table is missing or does not fit its declared schema."""
+    """An input table is missing or does not fit its declared schema."""
 
 
 class Source:
@@ -86,6 +86,25 @@ class Source:
         watched = f"{folder}/{{{name}}}" if path.is_file() else str(path)
         return self._conform(table, reader.load(watched, self.file_format, stored.schema))
 
+    def as_sql(self, table: str, helper_table: str) -> str:
+        """A query for what :meth:`read` returns, which any session that shares the catalog can run.
+
+        Files that describe themselves are named directly, and listed anew by every query. Others need their
+        columns and options kept in the catalog, under the name ``helper_table``; no row is copied there.
+        """
+        stored = self._as_stored(table)
+        if self._in_catalog:
+            name = f"{self.location}.{table}"
+        elif self.file_format not in _TEXT_FORMATS and stored.inputFiles():
+            name = f"{self.file_format}.{quoted(str(self._find(table)))}"
+        else:
+            name = helper_table
+            if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
+            path = str(self._find(table))
+            self.spark.catalog.createTable(name, path, self.file_format, stored.schema, **self._options)
+        return f"SELECT {', '.join(self._declared_columns(table, stored))} FROM {name}"
+
     def _find(self, table: str) -> StoragePath:
         for name in (f"{table}.{self.file_format}", table):
             path = StoragePath(self.spark, f"{self.location}/{name}")
@@ -111,6 +130,9 @@ class Source:
         return self.spark.read.load(path, self.file_format, declared_ddl(table), **self._options)
 
     def _conform(self, table: str, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(*self._declared_columns(table, stored))
+
+    def _declared_columns(self, table: str, stored: DataFrame) -> list[str]:
         found = {name.lower(): kind.split("(")[0] for name, kind in stored.dtypes}
         untyped = {"void", "string"} if self.file_format in _TEXT_FORMATS else {"void"}
         problems = []
@@ -121,17 +143,16 @@ class Source:
                 problems.append(f"column {table}.{column} is {found[column]}, which is not compatible with {kind}")
         if problems:
             raise SourceError("; ".join(problems))
-        return stored.select(*(_converted(column, found[column], kind) for column, kind in SCHEMAS[table].items()))
+        return [_converted(column, found[column], kind) for column, kind in SCHEMAS[table].items()]
 
 
 SourceLike = Source | str
 
 
-def _converted(column: str, stored: str, declared: str) -> Column | str:
+def _converted(column: str, stored: str, declared: str) -> str:
     if stored == declared:
         return column
     if stored == "timestamp":
         # Instants are read as UTC wall-clock times, whatever the session's time zone.
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return F.timestamp_add("MICROSECOND", F.unix_micros(column), epoch).alias(column)
-    return F.col(column).cast(declared).alias(column)
+        return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS {column}"
+    return f"cast({column} AS {declared}) AS {column}"

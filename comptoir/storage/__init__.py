@@ -1,5 +1,5 @@
 """Where results go: catalog tables that change atomically, and Parquet exports.
 
-Nothing here deletes a table's files. Replaced data stays where it is, so that running readers
-finish and a bad build can be inspected; expiring it is left to whoever owns the storage.
+Replaced data stays for a while, so that running readers finish and a bad build can be inspected. A process
+removes only old builds that it wrote itself; expiring those of earlier runs is left to whoever owns the storage.
 """

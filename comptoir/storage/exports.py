@@ -6,23 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from comptoir.session import unique_name
-from comptoir.storage.paths import StoragePath
+from comptoir.storage.paths import StoragePath, unique_name
 
 
 def export_table(name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to ``<folder>/<name>.parquet`` and return them as read back.
 
     The export takes its name only once it is complete. The one it replaces is kept in
-    ``<folder>/_replaced``, and nothing else in the folder is touched.
+    ``<folder>/_replaced``, or put back if the new one cannot take its place. Nothing else is touched.
     """
     spark = rows.sparkSession
     root, version = StoragePath(spark, folder), unique_name(name)
     incoming, target = root / f"_incoming_{version}", root / f"{name}.parquet"
     rows.write.partitionBy(*partition_by).parquet(str(incoming), compression="snappy")
-    if target.exists():
-        target.move_to(root / f"_replaced/{version}")
-    incoming.move_to(target)
+    replaced = root / f"_replaced/{version}"
+    try:
+        if target.exists():
+            target.move_to(replaced)
+        incoming.move_to(target)
+    finally:
+        if not target.exists() and replaced.exists():
+            replaced.move_to(target)
     # Folder names carry no types, so a partitioned export has to be told its schema.
     reader = spark.read.schema(rows.schema) if partition_by else spark.read
     return reader.parquet(str(target)).select(*rows.columns)

@@ -12,26 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import quoted, sql_text
+from comptoir.operators.joins import MAX_BROADCAST_BYTES, broadcast_bytes, lookup_join
+from comptoir.storage.clustering import Clustering
 from comptoir.storage.warehouse import Build, Warehouse, column_list
 
+FOLD_EVERY = 32
+
 
 class AppendTable:
-    """A table of the given ``columns`` that only grows, with one catalog partition per ``batch``."""
+    """A table of the given ``columns`` that only grows, with one catalog partition per ``batch`` from ``first`` on."""
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, first: int = 0) -> None:
         self._warehouse, self._name = warehouse, name
-        self.full_name = warehouse.full_name(name)
-        warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}, batch bigint) "
-            f"USING parquet PARTITIONED BY (batch) LOCATION {sql_text(warehouse.root / name)}"
-        )
-        numbers = warehouse.numbers(name)
-        self.last_batch = max(numbers, default=-1)
-        if numbers:
-            known = {row[0] for row in warehouse.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
-            for number in numbers:
-                if f"batch={number}" not in known:
-                    self._attach(warehouse.published(name, number), number)
+        self.full_name, self.last_batch = warehouse.full_name(name), warehouse.last_number(name)
+        if warehouse.spark.catalog.tableExists(self.full_name):
+            # Batches are attached in order, so only the latest ones can be missing.
+            partition = F.substring_index("partition", "=", -1).cast("bigint")
+            attached = warehouse.spark.sql(f"SHOW PARTITIONS {self.full_name}").agg(F.max(partition) + 1).first()[0]
+            first = max(first, attached or 0)
+        else:
+            warehouse.spark.sql(
+                f"CREATE TABLE {self.full_name} ({columns}, batch bigint) "
+                f"USING parquet PARTITIONED BY (batch) LOCATION {sql_text(warehouse.root / name)}"
+            )
+        for number in warehouse.numbers(name, first):
+            self._attach(warehouse.published(name, number), number)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add all rows or none, as ``batch`` or else as the next number, and return that batch as stored."""
@@ -49,10 +54,24 @@ class AppendTable:
         wanted = F.col("batch").between(first, self.last_batch if last is None else last)
         return self._warehouse.spark.table(self.full_name).where(wanted).drop("batch")
 
+    def size(self, first: int) -> int:
+        """The stored bytes of the batches from ``first`` on."""
+        return sum(self._warehouse.path(build).size() for build in self._builds(first, self.last_batch).values())
+
+    def release(self, first: int, last: int) -> None:
+        """Take batches that live on elsewhere out of the table. Those that this process wrote are removed."""
+        for batch, build in self._builds(first, last).items():
+            self._warehouse.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION (batch = {batch})")
+            self._warehouse.path(build).discard()
+
+    def _builds(self, first: int, last: int) -> dict[int, Build]:
+        numbers = self._warehouse.numbers(self._name, first)
+        return {number: self._warehouse.published(self._name, number) for number in numbers if number <= last}
+
     def _attach(self, build: Build, batch: int) -> None:
         self._warehouse.spark.sql(
             f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS PARTITION (batch = {batch}) "
-            f"LOCATION {sql_text(self._warehouse.location(build))}"
+            f"LOCATION {sql_text(self._warehouse.path(build))}"
         )
 
 
@@ -79,12 +98,68 @@ class SummaryTable:
             self._last_batch = batch
 
 
+class _Snapshot:
+    """What all batches up to the one called ``folded`` amount to, clustered by key."""
+
+    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str]) -> None:
+        self._warehouse, self._name, self._key = warehouse, name, key
+        self.build = warehouse.current(name)
+        self._rows = warehouse.table(name) if self.build else None
+
+    @property
+    def folded(self) -> int:
+        return self.build.notes["folded"] if self.build else -1
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return Clustering(self._key, self.build.notes["buckets"]).near(self._rows, near)
+
+    def with_later(self, batches: DataFrame, near: DataFrame | None = None) -> DataFrame:
+        return self.read(near).unionByName(batches) if self.build else batches
+
+    def write(self, rows: DataFrame, folded: int = -1, added_bytes: int = 0) -> None:
+        size = added_bytes + (self._warehouse.path(self.build).size() if self.build else 0)
+        clustering = Clustering.for_size(self._key, size)
+        notes = {"first": self.folded + 1, "folded": folded, "buckets": clustering.buckets}
+        self._rows = self._warehouse.replace(self._name, clustering.arranged(rows), clustering.partition_by, **notes)
+        self.build = self._warehouse.current(self._name)
+
+    def absorb(self, batches: AppendTable, last: int, rows: DataFrame) -> None:
+        """Become ``rows``, and release the batches of the fold before; readers may still need those of this one."""
+        earlier = self.build
+        self.write(rows, last, batches.size(self.folded + 1))
+        if earlier:
+            batches.release(earlier.notes["first"], earlier.notes["folded"])
+
+
+class Ledger:
+    """What a stream remembers of its earlier batches, to be looked up by ``key``.
+
+    Every ``fold_every`` batches are compacted into ``<name>_snapshot``, of which a small batch reads only a part.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, columns: str, fold_every: int = FOLD_EVERY) -> None:
+        self._snapshot, self._fold_every = _Snapshot(warehouse, f"{name}_snapshot", [key]), fold_every
+        self._batches = AppendTable(warehouse, name, columns, self._snapshot.folded + 1)
+
+    def before(self, batch: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches before ``batch``: all of them, or at least those with the keys in ``near``."""
+        return self._snapshot.with_later(self._batches.read(self._snapshot.folded + 1, batch - 1), near)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch and return it as stored. It is not compacted yet, as a restart may bring it again."""
+        if batch - 1 - self._snapshot.folded >= self._fold_every:
+            self._snapshot.absorb(self._batches, batch - 1, self.before(batch))
+        return self._batches.append(rows, batch)
+
+
 class KeyedTable:
     """A large table whose rows are replaced or removed by key.
 
     Random ids touch every file, so rewriting files would cost the whole table per batch. Changes
     are appended to ``<name>_changes`` instead, and readers use the view ``<name>``, which lays
-    them over ``<name>_snapshot``. Every ``fold_every`` batches they are folded into a new snapshot.
+    them over ``<name>_snapshot`` by broadcasting their keys. They are folded into a new snapshot every
+    ``fold_every`` batches, and whenever those keys measure over ``max_pending_bytes``. So no reader
+    ever shuffles the snapshot.
 
     A key may have several rows, and null is a key like any other. ``initial`` gives the content if
     the table does not exist yet. ``stamp`` declares columns that are kept with each changed key,
@@ -98,60 +173,82 @@ class KeyedTable:
         key: Sequence[str],
         initial: Callable[[], DataFrame],
         stamp: Sequence[str] = (),
-        fold_every: int = 32,
+        fold_every: int = FOLD_EVERY,
+        max_pending_bytes: int = MAX_BROADCAST_BYTES,
     ) -> None:
-        self._warehouse, self._name, self._key, self._fold_every = warehouse, name, list(key), fold_every
-        self._snapshot = f"{name}_snapshot"
-        build = warehouse.current(self._snapshot)
-        self._folded = build.notes["folded"] if build else -1
-        snapshot = warehouse.table(self._snapshot) if build else warehouse.replace(self._snapshot, initial(), folded=-1)
-        self._columns = snapshot.columns
-        change_columns = ", ".join([column_list(snapshot.schema), *stamp, "_is_row boolean"])
-        self._changes = AppendTable(warehouse, f"{name}_changes", change_columns)
-        self._publish_view()
+        self._warehouse, self._name, self._key = warehouse, name, list(key)
+        self._fold_every, self._max_pending_bytes = fold_every, max_pending_bytes
+        self._snapshot = _Snapshot(warehouse, f"{name}_snapshot", key)
+        if not self._snapshot.build:
+            self._snapshot.write(initial())
+        self._stamps, self._stamp = _Snapshot(warehouse, f"{name}_stamps", key), [c.split()[0] for c in stamp]
+        schema = self._snapshot.read().schema
+        self._columns = schema.names
+        change_columns = ", ".join([column_list(schema), *stamp, "_is_row boolean"])
+        self._changes = AppendTable(warehouse, f"{name}_changes", change_columns, self._snapshot.folded + 1)
+        self._publish()
 
     @property
     def last_batch(self) -> int:
         """The number of the latest change, or -1."""
         return self._changes.last_batch
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not show in the returned DataFrame."""
-        return self._warehouse.spark.sql(self._overlay(f"batch > {self._folded} AND batch <= {self.last_batch}"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now: all, or at least those with the keys in ``near``. Later changes do not show."""
+        if near is None:
+            return self._rows
+        return self._warehouse.spark.sql(self._overlay("{snapshot}"), snapshot=self._snapshot.read(near))
 
-    def changed_keys(self) -> DataFrame:
-        """Every key that was ever replaced, once per change and with its stamp."""
-        return self._changes.read().where(~F.col("_is_row"))
+    def changed_keys(self, near: DataFrame | None = None) -> DataFrame:
+        """The keys that were ever replaced, once per change and with its stamp: all, or at least those in ``near``."""
+        marks = self._changes.read(self._stamps.folded + 1).where(~F.col("_is_row"))
+        return self._stamps.with_later(marks.select(*self._key, *self._stamp), near)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """In one step, remove all rows of ``keys`` and add ``rows``, whose keys must be among them."""
+        if batch is not None and batch <= self.last_batch:
+            return
         marks = keys.withColumn("_is_row", F.lit(False))
         change = rows.select(*self._columns, F.lit(True).alias("_is_row")).unionByName(marks, allowMissingColumns=True)
         self._changes.append(change, batch)
-        if self.last_batch - self._folded >= self._fold_every:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as the new snapshot, so that readers have no changes to apply."""
-        self._warehouse.replace(self._snapshot, self.read(), folded=self.last_batch)
-        self._folded = self.last_batch
-        self._publish_view()
-
-    def _publish_view(self) -> None:
-        overlay = self._overlay(f"batch > {self._folded}")
-        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW {self._warehouse.full_name(self._name)} AS {overlay}")
-
-    def _overlay(self, pending: str) -> str:
-        """The query that lays the ``pending`` changes over the snapshot."""
+        self._publish()
+
+    def _publish(self) -> None:
+        """Show the changes so far to readers, after folding them if they are too many to lay over the snapshot."""
+        batches = self.last_batch - self._snapshot.folded
+        if batches and (batches >= self._fold_every or self._pending_bytes() > self._max_pending_bytes):
+            self._fold()
+        snapshot = self._warehouse.build_name(self._snapshot.build)
+        self._rows = self._warehouse.publish_view(self._name, self._overlay(snapshot))
+
+    def _pending_bytes(self) -> int:
+        return broadcast_bytes(self._changes.read(self._snapshot.folded + 1).where(~F.col("_is_row")).select(self._key))
+
+    def _fold(self) -> None:
+        """Write the current rows as the new snapshot, by joins that cope with any number of changes and hot keys."""
+        first, last = self._snapshot.folded + 1, self.last_batch
+        if self._stamp and self._stamps.folded < last:
+            self._stamps.write(self.changed_keys(), last, self._changes.size(first))
+        whole_key = F.to_json(F.struct(*self._key))
+        changes = self._warehouse.spark.table(self._changes.full_name).where(F.col("batch").between(first, last))
+        changes, snapshot = (rows.withColumn("_key", whole_key) for rows in (changes, self._snapshot.read()))
+        latest = changes.groupBy("_key").agg(F.max("batch").alias("_latest"))
+        kept = lookup_join(snapshot, "_key", latest, how="left_anti")
+        added = lookup_join(changes.where("_is_row"), "_key", latest).where(F.col("batch") == F.col("_latest"))
+        self._snapshot.absorb(self._changes, last, kept.select(self._columns).union(added.select(self._columns)))
+
+    def _overlay(self, snapshot: str) -> str:
+        """The query that lays the pending changes over ``snapshot``."""
         columns = ", ".join(map(quoted, self._columns))
+        if self.last_batch == self._snapshot.folded:
+            return f"SELECT {columns} FROM {snapshot}"
         key = ", ".join(map(quoted, self._key))
         same_key = " AND ".join(f"kept.{quoted(name)} <=> latest.{quoted(name)}" for name in self._key)
-        changes = f"{self._changes.full_name} WHERE {pending}"
+        changes = f"{self._changes.full_name} WHERE batch > {self._snapshot.folded} AND batch <= {self.last_batch}"
         return f"""
             WITH latest AS (SELECT {key}, max(batch) AS batch FROM {changes} AND NOT _is_row GROUP BY {key})
-            SELECT {columns} FROM {self._warehouse.full_name(self._snapshot)} AS kept
-                LEFT ANTI JOIN latest ON {same_key}
+            SELECT /*+ BROADCAST(latest) */ {columns} FROM {snapshot} AS kept LEFT ANTI JOIN latest ON {same_key}
             UNION ALL
-            SELECT {columns} FROM (SELECT * FROM {changes} AND _is_row) AS kept
+            SELECT /*+ BROADCAST(latest) */ {columns} FROM (SELECT * FROM {changes} AND _is_row) AS kept
                 LEFT SEMI JOIN latest ON {same_key} AND kept.batch = latest.batch
         """

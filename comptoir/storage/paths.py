@@ -1,13 +1,20 @@
-"""The few file operations the jobs need, on any file system that Spark can reach."""
+"""The few file operations the jobs need, on any file system that Spark can reach.
+
+Only a folder that this process made itself, under a name of its own, can ever be removed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import SparkSession
 
-from comptoir.session import scratch_folder, unique_name
+_made_here: set[str] = set()
+
+
+def unique_name(prefix: str) -> str:
+    """A name that no other run uses, fit for a folder or a database."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
 class StoragePath:
@@ -26,12 +33,20 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rsplit("/", 1)[-1]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -62,13 +77,16 @@ class StoragePath:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder inside the shared folder, and remove it again on leaving."""
-    folder = StoragePath(spark, scratch_folder(spark, purpose))
-    try:
-        yield str(folder)
-    finally:
-        folder._files.delete(folder._path, True)
+        _made_here.discard(self._text)
+
+    def new_folder(self, purpose: str) -> StoragePath:
+        """An unused path in this folder, which :meth:`discard` may remove later."""
+        folder = self / unique_name(purpose)
+        _made_here.add(folder._text)
+        return folder
+
+    def discard(self) -> None:
+        """Remove this folder if it came from :meth:`new_folder` in this process. Any other is left alone."""
+        if self._text in _made_here:
+            _made_here.discard(self._text)
+            self._files.delete(self._path, True)

@@ -1,9 +1,10 @@
 """A catalog database whose tables are replaced whole and atomically.
 
 Overwriting a Parquet table in place loses the old rows before the new ones exist. Here every
-build goes to a folder of its own. A small numbered record then marks it as published, and the
-catalog entry is pointed at it. The records live with the data, so a later session finds the same
-tables even if its catalog is empty. Each table should have one writer at a time.
+build is a table of its own, in a folder of its own. A small numbered record marks it as published,
+and one catalog statement then points the table's name at it, whatever its columns and partitions.
+The records live with the data, so a later session finds the same tables even if its catalog is
+empty. Each table should have one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from comptoir.functions.quoting import quoted, sql_text
-from comptoir.session import scratch_folder, shared_folder, unique_name
-from comptoir.storage.paths import StoragePath
+from comptoir.session import scratch_folder, shared_folder
+from comptoir.storage.paths import StoragePath, unique_name
 
 SANDBOX = "comptoir_sandbox"
+KEPT_BUILDS = 3
+# Records lie in folders of this many, so that the latest is found without listing one per batch ever run.
+_RECORDS_PER_FOLDER = 1_000
 
 
 def column_list(schema: StructType) -> str:
@@ -39,17 +43,26 @@ class Build:
 
 
 class Warehouse:
-    """The tables of ``database``, stored under ``location`` or else under the database's own folder."""
-
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
-        self.spark = spark
-        self.database = database
+    """The tables of ``database``, stored under ``location`` or else under the database's own folder.
+
+    The builds behind their names are listed in the database ``<database>_builds``. The latest ``kept_builds``
+    of a table stay for readers that are still running. Older ones are removed if this process wrote them;
+    those of earlier runs are never touched, and :meth:`superseded` lists them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: str, location: str | None = None, kept_builds: int = KEPT_BUILDS
+    ) -> None:
+        if kept_builds < 1:
+            raise ValueError("At least the current build has to be kept")
+        self.spark, self.database, self._kept_builds = spark, database, kept_builds
         placed = f"LOCATION {sql_text(StoragePath(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
         if location is None:
             location = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())["Location"]
         self.root = StoragePath(spark, location)
-        self._last_seen: dict[str, int] = {}
+        self._builds = quoted(f"{database}_builds")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._builds} LOCATION {sql_text(self.root / '_builds')}")
 
     @classmethod
     def named_or_sandbox(cls, spark: SparkSession, database: str | None) -> Warehouse:
@@ -65,34 +78,48 @@ class Warehouse:
         """The table's name as SQL spells it."""
         return f"{quoted(self.database)}.{quoted(table)}"
 
+    def build_name(self, build: Build) -> str:
+        """The name of the stored table that holds one published build."""
+        return f"{self._builds}.{quoted(f'{build.table}_{build.folder}')}"
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
         """Store ``rows`` as the whole table and return it. Until that succeeds, readers see the old one."""
-        self._refuse_managed(table)
-        build = self.stage(table, rows, partition_by, **notes)
-        self.record(build, self._last_number(table) + 1)
-        return self._attach(build)
+        self._is_taken_by_view(table)
+        build, number = self.stage(table, rows, partition_by, **notes), self.last_number(table) + 1
+        self.record(build, number)
+        stored = self._attach(build, rows.columns)
+        if retired := self.published(table, number - self._kept_builds):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.build_name(retired)}")
+            self.path(retired).discard()
+        return stored
 
     def table(self, table: str) -> DataFrame:
         """The published table. Its catalog entry is restored if it is missing or behind."""
         build = self.current(table)
         if build is None:
             raise LookupError(f"Table {table} has not been published in {self.root}")
-        self._refuse_managed(table)
-        return self._attach(build)
+        return self._attach(build, StructType.fromDDL(build.columns).names)
+
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Give ``query`` this name in one catalog statement, in place of any earlier view, and return it."""
+        verb = "ALTER" if self._is_taken_by_view(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.full_name(name)} AS {query}")
+        return self.spark.table(self.full_name(name))
 
     def current(self, table: str) -> Build | None:
         """The table's latest published build, if any."""
-        return self.published(table, self._last_number(table))
+        return self.published(table, self.last_number(table))
 
     def superseded(self, table: str) -> list[str]:
-        """The folders of a replaced table's earlier builds, which are safe to expire."""
-        return [self.location(self.published(table, number)) for number in self.numbers(table)[:-1]]
+        """The folders that are left of a replaced table's earlier builds, which are safe to expire."""
+        folders = (self.path(self.published(table, number)) for number in self.numbers(table)[:-1])
+        return [str(folder) for folder in folders if folder.exists()]
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> Build:
         """Write rows to a new folder that no reader sees yet."""
-        build = Build(table, unique_name("build"), column_list(rows.schema), list(partition_by), notes)
-        rows.write.partitionBy(*partition_by).parquet(self.location(build))
-        return build
+        folder = (self.root / table).new_folder("build")
+        rows.write.partitionBy(*partition_by).parquet(str(folder))
+        return Build(table, folder.name, column_list(rows.schema), list(partition_by), notes)
 
     def record(self, build: Build, number: int) -> None:
         """Durably mark a staged build as published under ``number``. This is the commit point."""
@@ -100,60 +127,45 @@ class Warehouse:
 
     def published(self, table: str, number: int) -> Build | None:
         """The build published under ``number``, if any."""
-        path = self._record_path(table, number)
-        return Build(**json.loads(path.read_text())) if path.exists() else None
+        if number < 0 or not (path := self._record_path(table, number)).exists():
+            return None
+        return Build(**json.loads(path.read_text()))
 
-    def numbers(self, table: str) -> list[int]:
-        """The numbers of the table's published builds, ascending."""
-        return sorted(int(name) for name in (self.root / f"{table}/_published").names() if name.isdigit())
+    def numbers(self, table: str, first: int = 0) -> list[int]:
+        """The numbers of the table's published builds from ``first`` on, ascending."""
+        folders = (folder for folder in self._numbered(table) if folder >= first // _RECORDS_PER_FOLDER)
+        return [number for folder in folders for number in self._numbered(table, folder) if number >= first]
 
-    def location(self, build: Build) -> str:
+    def last_number(self, table: str) -> int:
+        """The number of the table's latest published build, or -1."""
+        listings = (self._numbered(table, folder) for folder in reversed(self._numbered(table)))
+        return next(filter(None, listings), [-1])[-1]
+
+    def path(self, build: Build) -> StoragePath:
         """Where a build's files are."""
-        return f"{self.root}/{build.table}/{build.folder}"
+        return self.root / f"{build.table}/{build.folder}"
 
-    def _last_number(self, table: str) -> int:
-        """A replaced table's latest number, or -1. The records are listed once; a stream adds one per batch."""
-        if table not in self._last_seen:
-            self._last_seen[table] = max(self.numbers(table), default=-1)
-        while self._record_path(table, self._last_seen[table] + 1).exists():
-            self._last_seen[table] += 1
-        return self._last_seen[table]
+    def _numbered(self, table: str, folder: int | str = "") -> list[int]:
+        return sorted(int(name) for name in (self.root / f"{table}/_records/{folder}").names() if name.isdigit())
 
     def _record_path(self, table: str, number: int) -> StoragePath:
-        return self.root / f"{table}/_published/{number:010d}"
+        return self.root / f"{table}/_records/{number // _RECORDS_PER_FOLDER}/{number}"
 
-    def _refuse_managed(self, table: str) -> None:
-        """Dropping a managed table would delete its files, so one that has the name is left alone."""
+    def _is_taken_by_view(self, table: str) -> bool:
+        """Whether a view has the name. Anything else that has it is somebody else's table, and is refused."""
         name = self.full_name(table)
-        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).tableType != "VIEW":
             raise FileExistsError(f"{name} was not published by this library; drop or rename it first")
+        return True
 
-    def _attach(self, build: Build) -> DataFrame:
-        name = self.full_name(build.table)
-        if not self.spark.catalog.tableExists(name) and not build.partition_by:
-            self._create(name, build)
-        elif not build.partition_by and self._flat_columns(name) == build.columns:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self.location(build))}")
-        else:
-            # New columns or partitions need a new entry. Both tables are external, so no file is dropped.
-            self._refuse_managed(f"{build.table}__next")
-            successor = self.full_name(f"{build.table}__next")
-            self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
-            self._create(successor, build)
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-        table = self.spark.table(name)
-        return table.select(*StructType.fromDDL(build.columns).names) if build.partition_by else table
-
-    def _create(self, name: str, build: Build) -> None:
+    def _attach(self, build: Build, columns: Sequence[str]) -> DataFrame:
+        stored, location = self.build_name(build), sql_text(self.path(build))
         layout = f"PARTITIONED BY ({', '.join(map(quoted, build.partition_by))})" if build.partition_by else ""
-        location = sql_text(self.location(build))
-        self.spark.sql(f"CREATE TABLE {name} ({build.columns}) USING parquet {layout} LOCATION {location}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {stored} ({build.columns}) USING parquet {layout} LOCATION {location}"
+        )
         if build.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _flat_columns(self, name: str) -> str | None:
-        """The column list of a catalog table, or None if it is partitioned."""
-        described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
-        is_partitioned = any(row.col_name == "# Partition Information" for row in described)
-        return None if is_partitioned else column_list(self.spark.table(name).schema)
+            self.spark.catalog.recoverPartitions(stored)
+        return self.publish_view(build.table, f"SELECT {', '.join(map(quoted, columns))} FROM {stored}")

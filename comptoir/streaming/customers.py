@@ -9,7 +9,7 @@ from comptoir.functions.money import TOTAL, or_zero, total
 from comptoir.operators.joins import lookup_join
 from comptoir.operators.summaries import no_rows, union_all
 from comptoir.session import together
-from comptoir.storage.incremental import AppendTable, KeyedTable
+from comptoir.storage.incremental import KeyedTable, Ledger
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.runner import MicroBatch, run_stream
 
@@ -30,14 +30,15 @@ def stream_customer_metrics(
     who placed its order earlier, so it does not matter which of the two comes first.
     """
     table = KeyedTable(warehouse, LIVE_CUSTOMERS, ["customer_id"], lambda: no_rows(warehouse.spark, _METRICS))
-    purchase_ledger = AppendTable(warehouse, f"{LIVE_CUSTOMERS}_purchases", _PURCHASES)
-    payment_ledger = AppendTable(warehouse, f"{LIVE_CUSTOMERS}_payments", _PAYMENTS)
+    purchase_ledger = Ledger(warehouse, f"{LIVE_CUSTOMERS}_purchases", "order_id", _PURCHASES)
+    payment_ledger = Ledger(warehouse, f"{LIVE_CUSTOMERS}_payments", "order_id", _PAYMENTS)
 
     def credit_customers(batch: MicroBatch) -> None:
+        order_ids = batch.rows.select("order_id")
         bought_before, paid_before = batch.narrow(
-            batch.rows.select("order_id"),
-            purchase_ledger.read(last=batch.number - 1).where("is_new").select("order_id", "customer_id"),
-            payment_ledger.read(last=batch.number - 1),
+            order_ids,
+            purchase_ledger.before(batch.number, near=order_ids).where("is_new").select("order_id", "customer_id"),
+            payment_ledger.before(batch.number, near=order_ids),
         )
         bought, paid = together(
             warehouse.spark,
@@ -49,8 +50,9 @@ def stream_customer_metrics(
             lookup_join(bought_before, "order_id", paid, how="inner"),
         ]
         gains = batch.spool(_gains(*credits))
-        [stored] = batch.narrow(gains.select("customer_id"), table.read())
-        table.replace(gains.select("customer_id"), _with_gains(stored, gains), batch.number)
+        customer_ids = gains.select("customer_id")
+        [stored] = batch.narrow(customer_ids, table.read(near=customer_ids))
+        table.replace(customer_ids, _with_gains(stored, gains), batch.number)
 
     events = union_all([orders.select("order_id", "customer_id", "ordered_at"), payments.select("order_id", "payment")])
     run_stream(LIVE_CUSTOMERS, events.dropna(subset="order_id"), warehouse, credit_customers, every)

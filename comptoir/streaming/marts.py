@@ -11,7 +11,7 @@ from comptoir.models.staging import stg_orders
 from comptoir.operators.summaries import no_rows
 from comptoir.storage.incremental import AppendTable
 from comptoir.storage.warehouse import Warehouse, column_list
-from comptoir.streaming.runner import MicroBatch, run_stream
+from comptoir.streaming.runner import FixedTable, MicroBatch, run_stream
 
 LIVE_SALES = "live_mart_general"
 LIVE_DELIVERY = "live_mart_delivery_delay"
@@ -30,11 +30,13 @@ def stream_mart_general(
     inputs = (orders, items, payments, customers, products)
     blank = int_sales(*(no_rows(warehouse.spark, column_list(rows.schema)) for rows in inputs))
     table = AppendTable(warehouse, LIVE_SALES, column_list(blank.schema))
+    by_order = FixedTable(items, "order_id"), FixedTable(payments, "order_id")
+    by_customer, by_product = FixedTable(customers, "customer_id"), FixedTable(products, "product_id")
 
     def append_sales(batch: MicroBatch) -> None:
-        lines, paid = batch.narrow(batch.rows.select("order_id"), items, payments)
-        [buyers] = batch.narrow(batch.rows.select("customer_id"), customers)
-        [sold] = batch.narrow(lines.select("product_id"), products)
+        lines, paid = batch.look_up(batch.rows.select("order_id"), *by_order)
+        [buyers] = batch.look_up(batch.rows.select("customer_id"), by_customer)
+        [sold] = batch.look_up(lines.select("product_id"), by_product)
         table.append(int_sales(batch.rows, lines, paid, buyers, sold), batch.number)
 
     run_stream(LIVE_SALES, orders, warehouse, append_sales, every)
@@ -49,11 +51,13 @@ def stream_delivery_mart(
     The table starts from the cleaned ``orders``. A stale or repeated update changes nothing.
     """
     table = table_by_order(warehouse, LIVE_DELIVERY, lambda: int_delivery(orders, customers))
+    by_customer = FixedTable(customers, "customer_id")
 
     def upsert_deliveries(batch: MicroBatch) -> None:
-        [applied] = batch.narrow(batch.rows.select("order_id"), table.changed_keys())
+        order_ids = batch.rows.select("order_id")
+        [applied] = batch.narrow(order_ids, table.changed_keys(near=order_ids))
         news = batch.spool(latest_updates(batch.rows, applied))
-        [buyers] = batch.narrow(news.select("customer_id"), customers)
+        [buyers] = batch.look_up(news.select("customer_id"), by_customer)
         replace_orders(table, news, int_delivery(stg_orders(surviving_orders(news)), buyers), batch.number)
 
     run_stream(LIVE_DELIVERY, updates, warehouse, upsert_deliveries, every)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import is_worth_broadcasting
-from comptoir.session import estimated_bytes, is_small, spooled, unique_name
-from comptoir.storage.paths import temporary_folder
+from comptoir.session import estimated_bytes, is_small, spool_folder, spooled, temporary_folder, unique_name
+from comptoir.storage.clustering import Clustering
 from comptoir.storage.warehouse import Warehouse
 
 
@@ -39,6 +39,36 @@ class MicroBatch:
         wanted = F.broadcast(keys.distinct())
         return [rows if is_small(rows) else self.spool(rows.join(wanted, keys.columns, "left_semi")) for rows in tables]
 
+    def look_up(self, keys: DataFrame, *tables: FixedTable) -> list[DataFrame]:
+        """Like :meth:`narrow`, reading only those parts of the tables that can hold the keys."""
+        return self.narrow(keys, *(table.near(keys) for table in tables))
+
+
+class FixedTable:
+    """A table that does not change while a stream runs, and from which every batch fetches the rows of its keys.
+
+    The first batch scans it, which is all that a one-off run needs. For the batches after that, a large table
+    is copied once into buckets by key.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._clustering, self._lookups = rows, Clustering([key]), 0
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that have one of the ``keys``."""
+        self._lookups += 1
+        if self._lookups == 2:
+            self._cluster()
+        return self._clustering.near(self._rows, keys) if self._clustering.buckets > 1 else self._rows
+
+    def _cluster(self) -> None:
+        spark = self._rows.sparkSession
+        clustering = Clustering.for_size(self._clustering.key, estimated_bytes(self._rows))
+        if clustering.buckets > 1:
+            folder, arranged = spool_folder(spark), clustering.arranged(self._rows)
+            arranged.write.partitionBy(*clustering.partition_by).parquet(folder)
+            self._rows, self._clustering = spark.read.schema(arranged.schema).parquet(folder), clustering
+
 
 def run_stream(
     name: str, rows: DataFrame, warehouse: Warehouse, handle: Callable[[MicroBatch], None], every: str | None = None

@@ -10,9 +10,9 @@ from comptoir.functions.money import TOTAL
 from comptoir.models.facts import with_state
 from comptoir.models.rollups import daily_payments
 from comptoir.operators.summaries import add_up, no_rows
-from comptoir.storage.incremental import AppendTable, SummaryTable
+from comptoir.storage.incremental import Ledger, SummaryTable
 from comptoir.storage.warehouse import Warehouse
-from comptoir.streaming.runner import MicroBatch, run_stream
+from comptoir.streaming.runner import FixedTable, MicroBatch, run_stream
 
 LIVE_REVENUE = "live_daily_revenue"
 LIVE_ORDERS = "live_hourly_orders"
@@ -23,9 +23,10 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Add a stream of cleaned ``payments`` to the purchase days in ``live_daily_revenue``, and return it."""
     table = SummaryTable(warehouse, LIVE_REVENUE, no_rows(warehouse.spark, f"jour date, ca {TOTAL}, payments bigint"))
+    by_order = FixedTable(orders.select("order_id", "ordered_at"), "order_id")
 
     def add_payments(batch: MicroBatch) -> None:
-        [paid_orders] = batch.narrow(batch.rows.select("order_id"), orders.select("order_id", "ordered_at"))
+        [paid_orders] = batch.look_up(batch.rows.select("order_id"), by_order)
         table.update(lambda days: add_up(days, daily_payments(paid_orders, batch.rows), "jour"), batch.number)
 
     run_stream(LIVE_REVENUE, payments.select("order_id", "payment"), warehouse, add_payments, every)
@@ -41,14 +42,16 @@ def stream_hourly_orders(
     """
     cell = "hour_start timestamp_ntz, etat string"
     table = SummaryTable(warehouse, LIVE_ORDERS, no_rows(warehouse.spark, f"{cell}, orders bigint"))
-    seen = AppendTable(warehouse, f"{LIVE_ORDERS}_seen", f"order_id string, {cell}")
+    seen = Ledger(warehouse, f"{LIVE_ORDERS}_seen", "order_id", f"order_id string, {cell}")
+    by_customer = FixedTable(customers.select("customer_id", "etat"), "customer_id")
 
     def count_new_orders(batch: MicroBatch) -> None:
-        [buyers] = batch.narrow(batch.rows.select("customer_id"), customers.select("customer_id", "etat"))
-        # Orders arrive roughly in purchase order, so this bound lets Parquet skip most of the history.
+        [buyers] = batch.look_up(batch.rows.select("customer_id"), by_customer)
+        order_ids = batch.rows.select("order_id")
+        # Orders arrive roughly in purchase order, so this bound often lets Parquet skip all that is compacted.
         oldest = F.lit(batch.rows.agg(F.min("hour_start").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = seen.read(last=batch.number - 1).where(F.col("hour_start") >= oldest)
-        [earlier] = batch.narrow(batch.rows.select("order_id"), recent)
+        recent = seen.before(batch.number, near=order_ids).where(F.col("hour_start") >= oldest)
+        [earlier] = batch.narrow(order_ids, recent)
         arrived = with_state(batch.rows, buyers).select(*earlier.columns).distinct()
         same = [arrived[name].eqNullSafe(earlier[name]) for name in earlier.columns]
         new = seen.append(arrived.join(earlier, same, "left_anti"), batch.number)

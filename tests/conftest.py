@@ -15,6 +15,12 @@ from tests.sessions import WITHOUT_BROADCASTS, settings
 from tests.shops import EMPTY_SHOP, WORKED_EXAMPLE, untidy_shop, write_in_parts, write_shop
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
@@ -38,6 +44,12 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables be clustered as large ones are."""
+    monkeypatch.setattr("comptoir.storage.clustering.BUCKET_BYTES", 4_000)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, unique_name("test"))
@@ -46,13 +58,13 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(scope="session")
 def small() -> str:
     """The sample shop with 6,500 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """The sample shop with 65,000 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -23,6 +23,12 @@ def test_options_follow_the_jobs_parameters():
         build_parser().parse_args(["resume_refresh", "shop"])
 
 
+def test_a_scheduled_run_predicts_and_compares_from_the_day_it_runs():
+    assert build_parser().parse_args(["churn_risk", "shop"]).cutoff == date.today()
+    period = build_parser().parse_args(["rfm_segment_migration", "shop"])
+    assert (period.end, (period.end - period.start).days) == (date.today(), 182)
+
+
 def test_result_is_shown(example, capsys):
     assert main(["top_cities", example, "--n", "1"]) == 0
     shown = capsys.readouterr().out

@@ -9,14 +9,15 @@ from hypothesis import given, strategies
 from hypothesis import settings as trials
 
 from comptoir.functions.dates import days_between, hour_of, month_of
-from comptoir.functions.money import ratio, to_amount
+from comptoir.functions.money import amount_sql, ratio
 from comptoir.functions.quoting import constant, quoted, sql_text
 from tests.sessions import settings
 from tests.shops import at, frame
 
 
 def amounts(spark, values):
-    return [row[0] for row in frame(spark, [(value,) for value in values], "x double").select(to_amount("x")).collect()]
+    doubles = frame(spark, [(value,) for value in values], "x double")
+    return [row[0] for row in doubles.selectExpr(amount_sql("x")).collect()]
 
 
 def as_written(values):

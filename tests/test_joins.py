@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.operators.joins import balanced_left_join, hot_keys, is_worth_broadcasting, lookup_join
+from comptoir import Shop
+from comptoir.operators.joins import balanced_left_join, is_worth_broadcasting, lookup_join, salted_left_join
+from comptoir.operators.skew import KeyCounts, hot_keys
 from tests.comparing import assert_same_rows
 from tests.sessions import ONLY_MEASURED_BROADCASTS, lose_shuffle_files, settings
+from tests.shops import EMPTY_SHOP, write_shop
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -65,6 +68,28 @@ def test_a_third_of_the_rows_do_not_end_up_in_one_task(spark, hot_side):
         assert largest_share(balanced_left_join(left, right, "key")) < 0.12
 
 
+@pytest.mark.parametrize("lines, payments", [(30_000, 1), (600, 600)])
+def test_an_order_that_lies_in_one_file_or_multiplies_is_spread_over_tasks(spark, tmp_path, lines, payments):
+    orders = [(f"o{number}",) for number in range(50_000)]
+    tables = {"raw_order_items": orders + [("o7",)] * lines, "raw_payments": orders + [("o7",)] * (payments - 1)}
+    shop = Shop(spark, write_shop(tmp_path, {**EMPTY_SHOP, "raw_orders": orders, **tables}))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(shop.sales) < 0.15
+
+
+@pytest.mark.parametrize("believed_hot", ["7", "unlisted", "500"])
+def test_counts_that_no_longer_hold_change_no_row(spark, believed_hot):
+    left, right = table(spark, "a", 600, "'unlisted'"), table(spark, "b", 200, "'8'")
+    stale = KeyCounts(1_000, {believed_hot: 900})
+    assert_same_rows(salted_left_join(left, right, "key", stale, stale), left.join(right, "key", "left"))
+
+
+def test_a_wide_shuffle_gets_all_its_hot_keys_split(spark):
+    wide = {"spark.sql.shuffle.partitions": "800", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, wide):
+        assert len(hot_keys(spark.range(12_000, numPartitions=1).selectExpr("id % 1200 AS key"), "key")) == 1_200
+
+
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark):
     rows = table(spark, "a", 100_000)
     slim, bulky = (spark.range(200).selectExpr(f"repeat(string(id), {width}) AS text") for width in (1, 500_000))

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from comptoir import Source
+from comptoir import Shop, Source
 from comptoir.plans.catalogue import JOBS
 from comptoir.session import spooled
 
@@ -23,17 +23,26 @@ def plan_of(spark, untidy, capsys):
 
 def columns_read(plan):
     schemas = re.findall(r"ReadSchema: struct<(.+)>", plan)
-    return {field.split(":")[0] for schema in schemas for field in schema.split(",")}
+    return {field.split(":")[0] for schema in schemas for field in schema.split(",") if "_metadata" not in field}
 
 
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_salting_does_not_defeat_column_pruning(plan_of):
-    plan = plan_of("check_unique")
+def test_salting_does_not_defeat_column_pruning(spark, untidy, plan_of, capsys):
+    Shop(spark, untidy).sales.select("customer_id").explain("formatted")
+    plan = capsys.readouterr().out
     assert "_left_lane" in plan and "_right_lane" in plan
     assert columns_read(plan) == {"order_id", "customer_id", "product_id"}
+    assert columns_read(plan_of("check_unique")) == {"order_id", "customer_id", "product_id", "copies"}
+
+
+def test_salting_does_not_hold_back_filters(spark, untidy, plan_of, capsys):
+    Shop(spark, untidy).sales.where("ordered_at > TIMESTAMP_NTZ '2024-12-01 00:00:00'").explain("formatted")
+    one_month, undelivered = capsys.readouterr().out, plan_of("check_not_null")
+    assert "_left_lane" in one_month and re.search(r"PushedFilters:.*GreaterThan\(order_purchase_timestamp", one_month)
+    assert "_left_lane" in undelivered and re.search(r"PushedFilters:.*IsNull\(order_delivered_timestamp", undelivered)
 
 
 def test_monthly_revenue_reads_neither_customers_nor_statuses(plan_of):

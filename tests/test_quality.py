@@ -2,12 +2,13 @@
 
 import pytest
 
+from comptoir.plans import quality as jobs
 from comptoir.quality.checks import Check, check_accepted_values, check_expression, check_not_null, check_unique
 from comptoir.quality.quarantine import quarantine
 from comptoir.quality.report import quality_report
 from comptoir.quality.suite import declare, parse_suite
 from tests.comparing import assert_same_rows
-from tests.shops import frame
+from tests.shops import EMPTY_SHOP, frame, write_shop
 
 SUITE = """
 [pets]
@@ -83,3 +84,11 @@ def test_quarantine_stores_each_row_once_with_all_its_reasons(pets, warehouse):
             (None, 8, "accepted_values:legs,not_null:name"),
         ],
     )
+
+
+def test_an_order_with_ten_billion_sales_rows_is_checked_without_making_them(spark, tmp_path):
+    many = {"raw_order_items": [("o1",)] * 100_000, "raw_payments": [("o1",)] * 100_000}
+    folder = write_shop(tmp_path, {**EMPTY_SHOP, "raw_orders": [("o1", "c1")], **many})
+    failures = {row[:3]: row.failures for row in jobs.quality_report(spark, folder).collect()}
+    assert (failures["int_sales", "not_null", "product_id"], failures["mart_ca", "not_null", "payment"]) == (10**10, 0)
+    assert_same_rows(jobs.check_unique(spark, folder), [("c1", 10**10)])

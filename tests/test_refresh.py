@@ -7,6 +7,7 @@ from comptoir.maintenance.refresh import MARTS, materialize_marts, run_progress
 from comptoir.maintenance.reports import refresh_reports, standard_reports
 from comptoir.plans.periods import YEAR_END
 from comptoir.plans.warehouse import resume_refresh
+from comptoir.shop import JOINED_MODELS, STAGING_MODELS
 from tests.comparing import assert_meets_specification
 from tests.sessions import stopping_at
 
@@ -25,7 +26,7 @@ def test_a_refresh_after_a_stop_leaves_the_right_views_tables_and_exports(spark,
     summary = refresh_warehouse(spark, untidy, warehouse.database, str(tmp_path), YEAR_END)
 
     assert_meets_specification(summary, "refresh_warehouse", untidy)
-    assert table_names(warehouse) == {*MARTS, "quality_report"}
+    assert table_names(warehouse) == {*STAGING_MODELS, *JOINED_MODELS, *MARTS, "quality_report"}
     for table in table_names(warehouse):
         assert_meets_specification(spark.table(warehouse.full_name(table)), table, untidy)
     for mart in MARTS:
@@ -61,7 +62,7 @@ def test_chosen_marts_can_be_built_alone_and_partitioned(spark, example, warehou
     layout = {"mart_ca": ["annee_de_commande", "mois_de_commande"]}
     tables = materialize_marts(Shop(spark, example), warehouse, names=["mart_ca"], partition_by=layout)
     assert table_names(warehouse) == {"mart_ca"}
-    assert spark.sql(f"SHOW PARTITIONS {warehouse.full_name('mart_ca')}").count() == 3
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.build_name(warehouse.current('mart_ca'))}").count() == 3
     assert_meets_specification(tables["mart_ca"], "mart_ca", example)
 
 

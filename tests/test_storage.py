@@ -1,6 +1,9 @@
 """Tables change atomically, survive a lost catalog, and ignore a batch that comes twice."""
 
+import re
+from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 
 from comptoir import Shop, Warehouse
 from comptoir.operators.summaries import add_up
+from comptoir.session import temporary_folder
 from comptoir.storage.exports import export_table
-from comptoir.storage.incremental import AppendTable, KeyedTable, SummaryTable
-from comptoir.storage.paths import temporary_folder
+from comptoir.storage.incremental import AppendTable, KeyedTable, Ledger, SummaryTable
+from comptoir.storage.paths import StoragePath
 from tests.comparing import assert_same_rows
 from tests.sessions import WITHOUT_BROADCASTS, settings, stopping_at
 from tests.shops import frame
@@ -47,6 +51,35 @@ def test_columns_and_partitions_may_change(spark, warehouse):
     assert [table.name for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary] == ["things"]
 
 
+@pytest.mark.parametrize("old_layout, new_layout", [([], ["name"]), (["name"], ["amount"])])
+def test_a_stop_after_any_catalog_statement_leaves_the_table_readable(spark, warehouse, old_layout, new_layout):
+    rows, sql = frame(spark, [("a", 1), (None, 2)], COLUMNS), spark.sql
+    warehouse.replace("things", rows, old_layout)
+    for statements in range(4):
+        allowed = iter(range(statements))
+
+        def run_or_stop(statement):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            return sql(statement)
+
+        with patch.object(spark, "sql", run_or_stop), suppress(InterruptedError):
+            warehouse.replace("things", rows.withColumn("more", F.lit(0)), new_layout)
+        assert_same_rows(by_name(warehouse, "things").select(rows.columns), rows)
+    assert "more" in by_name(warehouse, "things").columns
+
+
+def test_only_the_latest_builds_of_a_run_are_kept_and_nothing_else_is_removed(spark, warehouse):
+    with patch("comptoir.storage.paths._made_here", set()):
+        warehouse.replace("numbers", spark.range(9))
+    folder = Path(urlparse(str(warehouse.root)).path, "numbers")
+    (folder / "notes.txt").write_text("keep me")
+    for size in range(5):
+        Warehouse(spark, warehouse.database, kept_builds=2).replace("numbers", spark.range(size))
+    assert sorted(pq.read_table(build).num_rows for build in folder.glob("build_*")) == [3, 4, 9]
+    assert (folder / "notes.txt").exists() and len(warehouse.superseded("numbers")) == 2
+
+
 def test_tables_are_found_again_without_their_catalog(spark, warehouse):
     rows = frame(spark, [("a", 1)], COLUMNS)
     warehouse.replace("whole", rows)
@@ -94,20 +127,53 @@ def test_rows_are_replaced_and_removed_by_key(spark, warehouse, fold_every):
     assert_same_rows(by_name(warehouse, "keyed"), [("b", 8), ("c", 4), ("d", 7), ("d", 7)])
 
 
-def test_adaptive_execution_can_split_a_hot_key_under_the_changes(spark, warehouse, capsys):
-    initial = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS name", "id")
-    table = KeyedTable(warehouse, "keyed", ["name"], lambda: initial)
-    table.replace(frame(spark, [("1",)], "name string"), initial.limit(0))
-    low_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, WITHOUT_BROADCASTS | low_thresholds):
+@pytest.mark.parametrize("max_pending_bytes", [0, 1_000])
+def test_no_reader_shuffles_the_snapshot_whatever_the_size_of_the_changes(spark, warehouse, capsys, max_pending_bytes):
+    initial = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, string(id)) AS name", "id")
+    with settings(spark, WITHOUT_BROADCASTS):
+        table = KeyedTable(warehouse, "keyed", ["name"], lambda: initial, max_pending_bytes=max_pending_bytes)
+        table.replace(frame(spark, [("1",)], "name string"), initial.limit(0))
         rows = by_name(warehouse, "keyed")
         assert len(rows.collect()) == 59_999
         rows.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)
+    assert warehouse.current("keyed_snapshot").notes["folded"] == (-1 if max_pending_bytes else 0)
+
+
+def test_a_few_keys_are_read_from_a_few_buckets(spark, warehouse, small_buckets):
+    rows = spark.range(5_000).selectExpr("string(id) AS name", "id AS amount")
+    key = frame(spark, [("7",)], "name string")
+    table = KeyedTable(warehouse, "keyed", ["name"], lambda: rows, stamp=["version int"], fold_every=2)
+    for version in range(3):
+        table.replace(key.withColumn("version", F.lit(version)), frame(spark, [("7", -version)], COLUMNS))
+    assert table.read(near=key).count() < table.read().count() / 3
+    assert_same_rows(table.read(near=key).where("name = '7'"), [("7", -2)])
+    assert_same_rows(table.changed_keys(near=key), [("7", 0), ("7", 1), ("7", 2)])
+
+
+def test_a_ledger_is_compacted_and_survives_repeated_batches(spark, warehouse, small_buckets):
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5):
+        ledger = Ledger(warehouse, "ledger", "name", COLUMNS, fold_every=2)
+        assert ledger.before(batch).count() == 2_000 * batch
+        ledger.append(spark.range(2_000).selectExpr("string(id) AS name", f"{batch}L AS amount"), batch)
+    near = ledger.before(4, near=frame(spark, [("7",)], "name string"))
+    assert near.count() < 8_000 / 3
+    assert_same_rows(near.where("name = '7'"), [("7", batch) for batch in range(4)])
+    assert {row.batch for row in by_name(warehouse, "ledger").select("batch").distinct().collect()} == {2, 3, 4, 5}
+
+
+def test_an_export_that_cannot_take_its_place_leaves_the_old_one(spark, tmp_path):
+    export_table("numbers", spark.range(3), str(tmp_path))
+    move_to = StoragePath.move_to
+
+    def move_all_but_the_new_export(path, target):
+        if path.name.startswith("_incoming"):
+            raise InterruptedError
+        move_to(path, target)
+
+    with patch.object(StoragePath, "move_to", move_all_but_the_new_export), pytest.raises(InterruptedError):
+        export_table("numbers", spark.range(9), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/numbers.parquet").count() == 3
 
 
 def test_an_export_replaces_its_predecessor_and_nothing_else(spark, example, tmp_path):

@@ -8,9 +8,9 @@ import pytest
 
 from comptoir import Shop
 from comptoir.plans import streams
-from comptoir.session import scratch_folder
+from comptoir.session import scratch_folder, spooled
 from comptoir.streaming.checks import stream_checks
-from comptoir.streaming.runner import MicroBatch
+from comptoir.streaming.runner import FixedTable, MicroBatch
 from tests.comparing import assert_meets_specification, assert_same_rows
 from tests.sessions import ONLY_MEASURED_BROADCASTS, settings, stopping_at
 from tests.shops import WORKED_EXAMPLE, untidy_shop, write_shop
@@ -87,3 +87,16 @@ def test_large_tables_are_cut_down_to_a_small_batch_only(spark):
     with settings(spark, ONLY_MEASURED_BROADCASTS):
         assert_same_rows(*batch.narrow(keys, table), table.where("id % 1000 < 3"))
         assert batch.narrow(table.select("key"), table)[0] is table
+
+
+def test_later_batches_read_only_a_part_of_a_fixed_table(spark, small_buckets):
+    rows = spooled(spark.range(5_000).selectExpr("string(id % 1000) AS key", "id"))
+    table, key = FixedTable(rows, "key"), rows.where("id = 7").select("key")
+    assert table.near(key) is rows
+    assert table.near(key).count() < 5_000 / 3
+    assert_same_rows(table.near(key).where("key = '7'"), rows.where("key = '7'"))
+
+
+def test_a_stream_over_clustered_tables_equals_its_batch_result(spark, untidy, warehouse, small_buckets):
+    result = streams.stream_mart_general(spark, untidy, warehouse.database, files_per_batch=1)
+    assert_meets_specification(result, "stream_mart_general", untidy)
