@@ -18,8 +18,7 @@ from comptoir.llm.pieces import tokenize_into_pieces
 from comptoir.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from comptoir.llm.repeated_passages import cut_repeated_bytes
 from comptoir.llm.toxicity import score_toxicity, train_toxicity_model
-from comptoir.session import spooled
-from comptoir.storage.paths import temporary_folder
+from comptoir.session import spooled, temporary_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import quoted
-from comptoir.session import shuffle_width, spooled, unique_name
-from comptoir.storage.paths import temporary_folder
+from comptoir.session import shuffle_width, spooled, temporary_folder, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
