@@ -23,10 +23,12 @@ from comptoir.llm.arrays import BLOCK_BYTES, blocks, list_array, owners, per_tex
 from comptoir.llm.components import UnionFind, connected_components
 from comptoir.llm.superminhash import bands_needed, shingle_sets, sketch
 from comptoir.llm.tables import Sieve, Store, intermediate_tables, join_groups, unused_name, with_fields
-from comptoir.session import spooled
+from comptoir.session import shuffle_width, spooled
 
 # What a document weighs in a tile beyond its shingles, so that a tile of tiny texts has a bounded row count too.
 _ROW_WEIGHT = 100
+# Blocks shrink to what one task has to do anyway, but not below this; smaller ones would mostly copy texts.
+_MIN_BLOCK_SHINGLES = 20_000
 # A bucket with more blocks of probes than this is thinned out first, as its tiles grow with their square.
 _CROWDED_BLOCKS = 4
 
@@ -36,7 +38,7 @@ class Similarity:
     """When two texts are linked, and how the candidates are found.
 
     ``miss_rate`` bounds the chance that a pair exactly at the threshold shares no band; it falls quickly for
-    more similar pairs. ``band_rows`` and ``block_shingles``, the size of half a tile, only affect the cost.
+    more similar pairs. ``band_rows`` and ``block_shingles``, the most in half a tile, only affect the cost.
     """
 
     shingle_words: int = 5
@@ -132,13 +134,15 @@ def _undecided(members: DataFrame, store: Store) -> DataFrame:
 
 
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Into how many blocks each bucket's probes and its other members have to be cut."""
+    """Into how many blocks each bucket's probes and its other members have to be cut, to fit memory and tasks."""
     weight = F.col("n_shingles") + _ROW_WEIGHT
+    task_share = (members.agg(F.sum(weight)).first()[0] or 0) / shuffle_width(members.sparkSession)
+    block = min(max(task_share, _MIN_BLOCK_SHINGLES), similarity.block_shingles)
     sides = {"probe_blocks": F.col("is_probe"), "other_blocks": ~F.col("is_probe")}
     return members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         *(
-            F.least(F.count_if(side), F.ceil(F.sum(weight * side.cast("int")) / similarity.block_shingles)).alias(name)
+            F.least(F.count_if(side), F.ceil(F.sum(weight * side.cast("int")) / block)).alias(name)
             for name, side in sides.items()
         ),
     )
