@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import quoted
+from comptoir.operators.skew import lane_count
 from comptoir.session import shuffle_width, spooled, temporary_folder, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
@@ -54,16 +56,18 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str, how:
     """Join rows to the stored table of their groups, which has one row per ``key`` with the group's ``size``.
 
     A group that would take more than a fraction of a task is dealt over lanes by a hash of each member.
-    Only that fraction decides how many such groups there can be, so their list is safe to broadcast.
+    Only that fraction decides how many such groups there can be, so their keys fit on the driver.
     """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    lane_rows = max(total / (_LANES_PER_TASK * shuffle_width(groups.sparkSession)), _MIN_LANE_ROWS)
-    lanes, lane = unused_name(members, "lanes"), unused_name(members, "lane")
-    lanes_needed = F.ceil(F.col(size) / lane_rows)
-    large = groups.where(lanes_needed > 1).select(key, lanes_needed.alias(lanes))
-    own_lane = F.when(F.col(lanes).isNotNull(), F.pmod(F.xxhash64(*map(quoted, members.columns)), F.col(lanes)))
-    dealt = members.join(F.broadcast(large), key, "left").withColumn(lane, own_lane.otherwise(0)).drop(lanes)
-    repeated = groups.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes_needed - 1)))
+    width = shuffle_width(groups.sparkSession)
+    total, largest = groups.agg(F.sum(size), F.max(size)).fillna(0).first()
+    lane_rows = max(total / (_LANES_PER_TASK * width), _MIN_LANE_ROWS)
+    if largest <= lane_rows:
+        return members.join(groups, key, how)
+    large = groups.where(F.col(size) > lane_rows).select(key, size).collect()
+    lanes = lane_count(key, {value: 2 ** math.ceil(math.log2(rows / lane_rows)) for value, rows in large})
+    lane = unused_name(members, "lane")
+    dealt = members.withColumn(lane, F.pmod(F.hash(*map(quoted, members.columns)), lanes))
+    repeated = groups.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [key, lane], how).drop(lane)
 
 
