@@ -34,4 +34,13 @@ def sample_labels(labels: DataFrame, max_rows: int, store: Store) -> DataFrame:
     Rows without an id or a label are ignored. A document with several labels gets the highest.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    return F.broadcast(store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)))
+    return F.broadcast(store(lowest_hashes(known, F.xxhash64("doc_id"), max_rows)))
+
+
+def lowest_hashes(rows: DataFrame, hashed: Column, max_rows: int) -> DataFrame:
+    """A repeatable sample: the at most ``max_rows`` rows whose distinct 64-bit hashes are lowest.
+
+    Hashes are spread evenly, so nearly all others can be dropped at once instead of being ranked in every task.
+    """
+    share = min((2 * max_rows + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(hashed <= (share - 0.5) * 2.0**64).orderBy(hashed).limit(max_rows)

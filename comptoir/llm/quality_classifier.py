@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import list_array, per_text
-from comptoir.llm.corpus import sample_labels
+from comptoir.llm.corpus import lowest_hashes, sample_labels
 from comptoir.llm.measures import Measures
 from comptoir.llm.tables import intermediate_tables
 from comptoir.llm.words import Words
@@ -153,7 +153,7 @@ def _fit(model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, slopes:
 
 
 def _sample(corpus: DataFrame, max_rows: int) -> np.ndarray:
-    chosen = corpus.orderBy("text_hash").limit(max_rows).select("features")
+    chosen = lowest_hashes(corpus, F.col("text_hash"), max_rows).select("features")
     return _as_matrix(chosen.toArrow()["features"].combine_chunks())
 
 
