@@ -1,6 +1,6 @@
 """Preparing a text corpus for training a language model: filtering, de-duplicating, tokenising and archiving.
 
-The operators take DataFrames with a ``doc_id`` and a ``text`` column and share these conventions:
+The operators take DataFrames with an integer ``doc_id`` and a ``text``, and share these conventions:
 
 * A null text is an empty text. Texts are always processed whole, however long they are.
 * An empty table gives an empty result with the usual columns.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow.compute as pc
@@ -30,6 +30,10 @@ class Measures:
             self._known[name] = MEASURES[name](self._words).astype(np.int64)
         return self._known[name]
 
+    def take(self, names: Iterable[str]) -> dict[str, np.ndarray]:
+        """Several measures, by name."""
+        return {name: self[name] for name in names}
+
     def ratio(self, name: str, per: str) -> np.ndarray:
         """One measure divided by another, taking a divisor of zero as one."""
         return self[name] / np.maximum(self[per], 1)

@@ -61,7 +61,7 @@ def apply_rules(
 
     def judge(texts: pa.Array) -> pa.Array:
         measures = Measures(Words(texts))
-        reported = {name: measures[name] for name in report}
+        reported = measures.take(report)
         passing, verdicts = np.arange(len(texts)), np.full(len(texts), len(cascade))
         for number, rule in enumerate(cascade):
             if len(passing) and (rejected := rule.rejects(measures)).any():
@@ -83,8 +83,7 @@ def profile_rules(
 
     def try_rules(texts: pa.Array) -> pa.Array:
         shared = Measures(Words(texts))
-        for name in ("n_words", *report):
-            shared[name]
+        shared.take(["n_words", *report])
         rejected, seconds = np.zeros((len(texts), len(rules)), bool), np.zeros((len(texts), len(rules)))
         for number, rule in enumerate(rules):
             measures, started = shared.of_texts(np.ones(len(texts), bool)), time.thread_time()

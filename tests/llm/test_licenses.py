@@ -21,11 +21,14 @@ def best_containment(text, template):
 def test_every_standard_notice_is_found_at_its_place_and_told_from_its_kin(spark):
     notices = [(name, text) for name, texts in standard_templates().items() for text in texts]
     cases = [(name, text, before, after) for name, text in notices for before, after in ((0, 0), (7, 9), (8, 0))]
-    rows = [(n, f"{prose(n, before)}\n{text.upper()}\n{prose(n, after)}") for n, (_, text, before, after) in enumerate(cases)]
+    rows, expected = [], []
+    for n, (name, text, before, after) in enumerate(cases):
+        rows.append((n, f"{prose(n, before)}\n{text.upper()}\n{prose(n, after)}"))
+        expected.append((n, name, 1, before, before + len(shingles(text)) + 1))
     found = scan_licenses(documents(spark, rows))
-    expected = [(n, name, 1, before, before + len(shingles(text)) + 1) for n, (name, text, before, _) in enumerate(cases)]
     assert sorted(map(tuple, found.collect())) == expected
-    assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_damaged_notices_are_found_as_by_trying_every_template(spark):
@@ -33,7 +36,7 @@ def test_damaged_notices_are_found_as_by_trying_every_template(spark):
     damaged = [edited(text, seed, seed * len(text) // 700) for (text,) in templates.values() for seed in range(20)]
     rows = [(n, f"{prose(500 + n, n)} {text} {prose(700 + n, 20)}") for n, text in enumerate(damaged)]
     tried = {(n, name): best_containment(text, template) for n, text in rows for name, (template,) in templates.items()}
-    found = {(row.doc_id, row.license): row.containment for row in scan_licenses(documents(spark, rows), templates).collect()}
+    found = {row[:2]: row.containment for row in scan_licenses(documents(spark, rows), templates).collect()}
     assert found == pytest.approx({pair: share for pair, share in tried.items() if share >= 0.8})
     assert 0.8 <= min(found.values()) < 0.85
 

@@ -62,7 +62,8 @@ def test_a_bucket_full_of_one_template_is_thinned_out_without_losing_links(spark
 
     def measuring(members, *arguments):
         thinned = thin_out(members, *arguments)
-        largest_bucket.extend(max(Counter(row.bucket for row in rows.collect()).values()) for rows in (members, thinned))
+        for rows in (members, thinned):
+            largest_bucket.append(max(Counter(row.bucket for row in rows.collect()).values()))
         return thinned
 
     monkeypatch.setattr(near_duplicates, "_thin_out", measuring)

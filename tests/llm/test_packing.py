@@ -12,6 +12,7 @@ from comptoir.llm.configurations import best_fit_decreasing, plan_packing, solve
 from comptoir.llm.packing import pack
 from comptoir.llm.pieces import tokenize_into_pieces
 from tests.llm.corpora import documents, odd_rows, with_clashes
+from tests.sessions import lose_shuffle_files
 
 
 def histogram(capacity, counts):
@@ -52,6 +53,13 @@ def test_every_piece_gets_a_place_of_its_own(spark):
     assert len(sequences) <= best_fit_decreasing(histogram(100, Counter(lengths))).total()
 
 
+def test_places_stay_the_same_when_shuffle_files_are_lost(spark, without_broadcasts):
+    packed = pack(spark.range(900, numPartitions=6).selectExpr("id", "id % 3 + 1 AS length"), 10)
+    before = sorted(packed.collect())
+    lose_shuffle_files(spark, shuffles=1)
+    assert sorted(packed.collect()) == before
+
+
 def test_nothing_to_pack_and_pieces_that_cannot_fit(spark):
     assert pack(spark.createDataFrame([], "length long"), 10).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):

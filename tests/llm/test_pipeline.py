@@ -41,7 +41,8 @@ def test_each_stage_takes_effect(spark, corpus):
     assert set(good) == {*CLEAN, *PLANTED}
     assert set(good) - set(distinct) == {0}
     assert set(distinct) - set(dissimilar) == {500}
-    assert {doc_id: row.text for doc_id, row in cut.items()} == CLEAN | {501: prose(501, 90) + "!", 502: prose(502, 90) + "?"}
+    shortened = {501: prose(501, 90) + "!", 502: prose(502, 90) + "?"}
+    assert {doc_id: row.text for doc_id, row in cut.items()} == CLEAN | shortened
     assert all((row.n_chars, row.score, row.kept) == (len(row.text), "mine", "mine") for row in cut.values())
 
 

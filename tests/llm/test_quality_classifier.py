@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from comptoir.llm.quality_classifier import estimate_prior, score_quality, train_quality_model
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
-SPOILERS = (str.upper, lambda text: text.replace(" ", " | "), lambda text: " ".join(w for w in text.split() for _ in "123"))
+SPOILERS = (
+    str.upper,
+    lambda text: text.replace(" ", " | "),
+    lambda text: " ".join(word for word in text.split() for _ in range(3)),
+)
 
 
 def mixture(ids, junk_every):

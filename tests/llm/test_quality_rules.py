@@ -13,6 +13,7 @@ from comptoir.llm.queries import BASE_MEASURES
 from comptoir.llm.words import Words
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
 
+FRAGMENTS = ["a ", "a a a a ", "\n", "é", "\0", "#", "\r", "longer-word"]
 # One kind of junk for each rule.
 JUNK = {
     "too_short": prose(1, 19),
@@ -40,7 +41,7 @@ def plain_counts(text):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "\n", "é", "\0", "#", "\r", "longer-word"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_measures_equal_plain_counts(texts):
     measures = Measures(Words(pa.array(texts)))
     assert list(zip(*(measures[name] for name in BASE_MEASURES))) == list(map(plain_counts, texts))

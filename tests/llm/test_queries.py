@@ -35,12 +35,13 @@ def test_job_equals_its_sql(spark, small, job):
 
 
 def test_near_duplicates_equal_those_of_all_pairs(spark, small, texts):
-    assert Counter(map(tuple, queries.near_duplicate_components(spark, small).collect())) == by_all_pairs(texts.items(), 2)
+    found = queries.near_duplicate_components(spark, small).collect()
+    assert Counter(map(tuple, found)) == by_all_pairs(texts.items(), 2)
 
 
 def test_repeated_bytes_equal_those_of_counting_every_window(spark, small, texts):
     expected = {
-        (doc_id, len(texts[doc_id].encode()), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, (size := len(texts[doc_id].encode())), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, spans, kept in by_counting(texts.items(), 200)
     }
     assert set(map(tuple, queries.repeated_byte_counts(spark, small).collect())) == expected
@@ -67,12 +68,13 @@ def test_the_corpus_is_packed_into_as_few_sequences_as_its_tokens_need(spark, sm
 
 def test_license_lines_are_found_where_a_plain_search_finds_them(spark, small, texts):
     lines = {"MIT": "Released under the MIT License", "All-Rights-Reserved": "All rights reserved"}
-    found = {(row.doc_id, row.license) for row in queries.license_notices(spark, small).collect() if row.license in lines}
+    found = {row[:2] for row in queries.license_notices(spark, small).collect() if row.license in lines}
     assert found == {(doc_id, name) for doc_id, text in texts.items() for name, line in lines.items() if line in text}
 
 
 @pytest.mark.parametrize(
-    "job, label, rare, least", [(queries.toxicity_scores, "toxic", 1, 0.9), (queries.quality_scores, "quality", 0, 0.97)]
+    "job, label, rare, least",
+    [(queries.toxicity_scores, "toxic", 1, 0.9), (queries.quality_scores, "quality", 0, 0.97)],
 )
 def test_held_out_labels_are_predicted(spark, large, job, label, rare, least):
     rows, labels = job(spark, large).collect(), column_by_id(large, "labels", label)

@@ -70,7 +70,8 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark):
 
 def test_a_lone_hit_in_a_long_text_counts_only_if_it_is_addressed(spark):
     texts = [f"{prose(1, 5_000)} {ending}" for ending in ("dolt", "you dolt")]
-    assert [row.score >= 0.7 for row in score_toxicity(documents(spark, enumerate(texts)), MODEL).collect()] == [False, True]
+    scored = score_toxicity(documents(spark, enumerate(texts)), MODEL).collect()
+    assert [row.score >= 0.7 for row in scored] == [False, True]
 
 
 def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):

@@ -53,7 +53,8 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
     block = format_response(b"0123456789" * 20, 64)
     one, two, three = block[:100], block[100:200], block[200:]
     records = [
-        *(segment("<shuffled>", 3, three, len(block)), segment("<shuffled>", 1, one), *[segment("<shuffled>", 2, two)] * 2),
+        *(segment("<shuffled>", 3, three, len(block)), segment("<shuffled>", 1, one)),
+        *[segment("<shuffled>", 2, two)] * 2,
         *(segment("<gap>", 1, one), segment("<gap>", 3, three, len(block))),
         *(segment("<orphan>", 2, two, len(block)), segment("<unfinished>", 1, one)),
         *(segment("<short>", 1, one), segment("<short>", 2, two, len(block))),
@@ -87,7 +88,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert decode_chunks(b"2;name=value\r\n\r\n\r\nA \r\n0123456789\r\n0\r\nExpires: never\r\n\r\n") == b"\r\n0123456789"
+    body = b"2;name=value\r\n\r\n\r\nA \r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
+    assert decode_chunks(body) == b"\r\n0123456789"
 
 
 @pytest.mark.parametrize("body", [b"2\r\nab\r\n", b"-2\r\nab\r\n0\r\n", b"x\r\n", b"5\r\nab\r\n0\r\n\r\n"])
