@@ -27,6 +27,7 @@ def per_text(
         for texts in batches:
             for start, end in blocks(pc.binary_length(texts).to_numpy(), block_bytes):
                 yield compute(texts[start:end])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_blocks, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

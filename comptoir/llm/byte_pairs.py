@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,10 +18,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm.arrays import blocks, bounds_of, list_array, once_per_worker, per_text, ranges, run_bounds, text_bytes
+from comptoir.llm.arrays import (
+    blocks,
+    bounds_of,
+    list_array,
+    once_per_worker,
+    per_text,
+    ranges,
+    run_bounds,
+    struct_array,
+    text_bytes,
+)
+from comptoir.llm.tables import with_fields
 from comptoir.llm.words import WordCache
 
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
@@ -66,32 +77,52 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 
     There are no special tokens: their strings are ordinary text. Rows are independent of one another.
     """
-    cache = WordCache(lambda words: replay_merges(words, vocabulary), _CACHED_WORDS)
-    shared_cache = once_per_worker(docs.sparkSession, cache)
+    encoder = _encoder(docs.sparkSession, vocabulary, pattern)
+    return docs.withColumn("token_ids", per_text(encoder, "text", "array<int>", _REPLAY_BYTES))
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with the ``decoded`` bytes of its ``token_ids``; null if those are null or hold an unknown id."""
+    tokens = once_per_worker(rows.sparkSession, vocabulary.tokens)
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _spell_out(lists, tokens.value)
+
+    return rows.withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The same as :func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    encoder = _encoder(docs.sparkSession, vocabulary, pattern)
+    tokens = once_per_worker(docs.sparkSession, vocabulary.tokens)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return struct_array(token_ids=ids, decoded=_spell_out(ids, tokens.value))
+
+    return with_fields(docs, per_text(both, "text", "token_ids array<int>, decoded binary", _REPLAY_BYTES))
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str) -> Callable[[pa.Array], pa.Array]:
+    cache = once_per_worker(spark, WordCache(lambda words: replay_merges(words, vocabulary), _CACHED_WORDS))
 
     def encode_block(texts: pa.Array) -> pa.Array:
         split = regex.compile(pattern).findall
         words = [pa.array(split(text.as_py()), pa.string()) for text in texts]
-        ids = shared_cache.value(pa.concat_arrays(words))
+        ids = cache.value(pa.concat_arrays(words))
         return list_array(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, words)))])
 
-    return docs.withColumn("token_ids", per_text(encode_block, "text", "array<int>", _REPLAY_BYTES))
+    return encode_block
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row with the ``decoded`` bytes of its ``token_ids``; null if those are null or hold an unknown id."""
-    tokens = vocabulary.tokens
-
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for start, end in blocks(lengths, _TOKENS_AT_ONCE):
-                ids = lists[start:end].flatten().fill_null(_NONE).to_numpy()
-                parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                joined = pc.binary_join(list_array(parts, bounds_of(lengths[start:end])), b"")
-                yield pc.if_else(lists[start:end].is_valid(), joined, None)
-
-    return rows.withColumn("decoded", F.arrow_udf(decode_batches, "binary")("token_ids"))
+def _spell_out(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    lengths, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), [tokens[:0]]
+    for start, end in blocks(lengths, _TOKENS_AT_ONCE):
+        ids = lists[start:end].flatten().fill_null(_NONE).to_numpy()
+        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+        texts.append(pc.binary_join(list_array(parts, bounds_of(lengths[start:end])), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
 
 
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:

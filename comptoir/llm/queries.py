@@ -37,7 +37,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's count of byte-level BPE tokens, with digests of its ids and of the bytes they decode to."""
     vocabulary = byte_pairs.Vocabulary.read(_tokenizer_file(tokenizer_folder, "byte_bpe_50k.tiktoken"))
-    return byte_pairs.decode(byte_pairs.encode(_documents(spark, folder), vocabulary), vocabulary).select(
+    return byte_pairs.encode_and_decode(_documents(spark, folder), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

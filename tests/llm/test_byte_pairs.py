@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from comptoir.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode, encode, replay_merges
+from comptoir.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode, encode, encode_and_decode, replay_merges
 from comptoir.llm.words import WordCache
 from tests.llm.corpora import documents, odd_rows, with_clashes
 
@@ -27,7 +27,8 @@ def vocabulary(rank_file):
 
 @pytest.fixture(scope="module")
 def library(rank_file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -35,6 +36,7 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_exactly(spark, vocabula
     docs = with_clashes(documents(spark, odd_rows()), "token_ids", "decoded")
     rows = decode(encode(docs, vocabulary), vocabulary).collect()
     assert [(row.doc_id, row.text) for row in rows] == odd_rows()
+    assert encode_and_decode(docs, vocabulary).collect() == rows
     for row in rows:
         assert row.token_ids == library.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
@@ -49,11 +51,13 @@ def test_overlapping_pairs_merge_from_the_left(vocabulary, library, words):
 
 
 def test_every_token_is_reached_from_its_own_bytes(vocabulary):
-    assert replay_merges(vocabulary.tokens, vocabulary).to_pylist() == [[rank] for rank in range(len(vocabulary.tokens))]
+    replayed = replay_merges(vocabulary.tokens, vocabulary).to_pylist()
+    assert replayed == [[rank] for rank in range(len(vocabulary.tokens))]
 
 
 def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
-    lists = spark.createDataFrame([([64, 65],), ([],), (None,), ([64, None],), ([-2],), ([10**6],)], "token_ids array<int>")
+    rows = [([64, 65],), ([],), (None,), ([64, None],), ([-2],), ([10**6],)]
+    lists = spark.createDataFrame(rows, "token_ids array<int>")
     assert [row.decoded for row in decode(lists, vocabulary).collect()] == [b"ab", b"", None, None, None, None]
 
 
