@@ -23,6 +23,8 @@ _SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLE_FRACTION = 0.01
 # Lanes reach tasks by their hash, so each is kept to a fraction of a task's input and output.
 _INPUT_LANES_PER_TASK, _OUTPUT_LANES_PER_TASK = 2, 4
+# Each task sends the driver its own heaviest keys, so a wide shuffle gathers them in this many first.
+_MAX_REPORTING_TASKS = 32
 
 Lanes = dict[object, int]
 
@@ -108,16 +110,18 @@ def lane_count(key: str, hot: Lanes) -> Column:
 
 def _sample(keys: DataFrame, key: str) -> KeyCounts:
     fraction = min(1.0, max(_SAMPLE_BYTES / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION))
+    width = shuffle_width(keys.sparkSession)
     # There is no room for more keys than these to exceed a lane.
-    listed = _OUTPUT_LANES_PER_TASK * shuffle_width(keys.sparkSession)
-    heaviest = (
+    listed = _OUTPUT_LANES_PER_TASK * width
+    repeated = (
         keys.sample(fraction=fraction, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("weight"), F.grouping(key).alias("is_total"))
         .where(F.col("weight") > 1)
-        .orderBy(F.desc("is_total"), F.desc("weight"))
-        .take(1 + listed)
     )
+    if width > _MAX_REPORTING_TASKS:
+        repeated = repeated.repartition(_MAX_REPORTING_TASKS, key)
+    heaviest = repeated.orderBy(F.desc("is_total"), F.desc("weight")).take(1 + listed)
     if not heaviest:
         return KeyCounts()
     ceiling = heaviest[-1].weight if len(heaviest) > listed else 1
