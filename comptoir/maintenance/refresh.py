@@ -18,11 +18,11 @@ from comptoir.operators.summaries import row_counts, union_all
 from comptoir.quality.checks import NOT_NULL, Check
 from comptoir.quality.report import quality_report
 from comptoir.quality.suite import DEFAULT_SUITE
-from comptoir.session import concurrently, together, unique_name
+from comptoir.session import checkpointed, concurrently, together, unique_name
 from comptoir.shop import SALES_MODELS, Shop
 from comptoir.sources.raw import SourceLike
 from comptoir.storage.exports import export_table
-from comptoir.storage.warehouse import Warehouse
+from comptoir.storage.warehouse import KEPT_BUILDS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def refresh_warehouse(
     report, exports = together(
         spark,
         lambda: warehouse.replace("quality_report", quality_report(views | tables, checks, rows_for)),
-        lambda: export_tables(tables, export_folder),
+        lambda: export_tables(tables, export_folder, warehouse.kept_builds),
     )
     figures = union_all(
         [
@@ -143,20 +143,29 @@ def export_marts(shop: Shop, folder: str, as_of: date | None = None, partition_b
     return _build_marts(shop, as_of, store, list(MARTS), {})
 
 
-def export_tables(tables: Tables, folder: str) -> Tables:
+def export_tables(tables: Tables, folder: str, kept_builds: int = KEPT_BUILDS) -> Tables:
     """Export stored tables to ``<folder>/<table>.parquet`` side by side, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, lambda name: export_table(name, tables[name], folder), tables)
+    return concurrently(spark, lambda name: export_table(name, tables[name], folder, kept_builds=kept_builds), tables)
 
 
 def check_models(shop: Shop, checks: Iterable[Check] = DEFAULT_SUITE, stored: Tables | None = None) -> DataFrame:
     """The quality report on the shop's views, and on the ``stored`` marts or else on those it would build."""
-    models = shop.views | (stored or {name: shop.model(name) for name in MARTS})
+    views, stored, checks = shop.views, stored or {}, list(checks)
 
-    def rows_for(check: Check) -> DataFrame:
-        return models[check.model] if check.model in (stored or {}) else _cheapest_rows(shop, check, models)
+    def report(chosen: list[Check]) -> DataFrame:
+        unstored = MARTS.keys() & {check.model for check in chosen} - stored.keys()
+        models = views | stored | {name: shop.model(name) for name in unstored}
+
+        def rows_for(check: Check) -> DataFrame:
+            return stored[check.model] if check.model in stored else _cheapest_rows(shop, check, models)
+
+        return checkpointed(quality_report(models, chosen, rows_for))
 
-    return quality_report(models, checks, rows_for)
+    # The RFM scores take several small steps one after another, so the other checks run meanwhile.
+    on_scores = [check for check in checks if check.model == "mart_customer_rfm"]
+    others = [check for check in checks if check not in on_scores]
+    return union_all(together(shop.spark, lambda: report(others), lambda: report(on_scores)))
 
 
 def _cheapest_rows(shop: Shop, check: Check, models: Tables) -> DataFrame:

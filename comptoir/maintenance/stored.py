@@ -49,7 +49,7 @@ def release_marts(
     report, exports = together(
         warehouse.spark,
         lambda: warehouse.replace("mart_quality_report", check_marts(marts, checks)),
-        lambda: export_tables(marts, export_folder),
+        lambda: export_tables(marts, export_folder, warehouse.kept_builds),
     )
     verdicts = report.where(F.col("model").isin(*marts)).withColumnRenamed("model", "mart")
     return (

@@ -17,7 +17,7 @@ from comptoir.quality.checks import Check
 from comptoir.quality.suite import DEFAULT_SUITE
 from comptoir.shop import Shop
 from comptoir.sources.raw import Source, SourceLike
-from comptoir.storage.warehouse import Warehouse
+from comptoir.storage.warehouse import KEPT_BUILDS, Warehouse
 
 
 def refresh_warehouse(
@@ -28,9 +28,10 @@ def refresh_warehouse(
     as_of: date | None = YEAR_END,
     extra_checks: tuple[Check, ...] = (),
     run_id: str | None = None,
+    kept_builds: int = KEPT_BUILDS,
 ) -> DataFrame:
     """Rebuild all sixteen models, run every check and export the eight marts."""
-    warehouse = Warehouse.named_or_sandbox(spark, database)
+    warehouse = Warehouse.named_or_sandbox(spark, database, kept_builds)
     folder = export_folder or _export_folder(warehouse)
     return refresh.refresh_warehouse(spark, source, warehouse, folder, as_of, DEFAULT_SUITE + extra_checks, run_id)
 

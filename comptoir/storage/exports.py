@@ -2,24 +2,56 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from comptoir.storage.paths import StoragePath, unique_name
+from comptoir.storage.warehouse import KEPT_BUILDS
 
 
-def export_table(name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+@dataclass
+class _History:
+    """What this process exported to one place: the files it wrote last, and where its earlier exports went."""
+
+    files: set[str] | None = None
+    replaced: list[StoragePath] = field(default_factory=list)
+
+
+_histories: defaultdict[str, _History] = defaultdict(_History)
+
+
+def export_table(
+    name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), kept_builds: int = KEPT_BUILDS
+) -> DataFrame:
     """Write ``rows`` to ``<folder>/<name>.parquet`` and return them as read back.
 
-    The export takes its name only once it is complete. The one it replaces is kept in
-    ``<folder>/_replaced``, or put back if the new one cannot take its place. Nothing else is touched.
+    The export takes its name only once it is complete. The one it replaces goes to ``<folder>/_replaced``,
+    or is put back if the new one cannot take its place. Of the exports that this process wrote, the latest
+    ``kept_builds`` stay. Nothing else in the folder is touched.
     """
     spark = rows.sparkSession
-    root, version = StoragePath(spark, folder), unique_name(name)
-    incoming, target = root / f"_incoming_{version}", root / f"{name}.parquet"
+    root = StoragePath(spark, folder)
+    incoming, target = root / unique_name(f"_incoming_{name}"), root / f"{name}.parquet"
     rows.write.partitionBy(*partition_by).parquet(str(incoming), compression="snappy")
-    replaced = root / f"_replaced/{version}"
+
+    history, replaced = _histories[str(target)], root / f"_replaced/{unique_name(name)}"
+    # Spark names the files of every write differently, so equal names mean that nobody else has exported since.
+    if set(target.names()) == history.files:
+        history.replaced.append(replaced := (root / "_replaced").new_folder(name))
+    history.files = set(incoming.names())
+    _swap(incoming, target, replaced)
+    while len(history.replaced) >= kept_builds:
+        history.replaced.pop(0).discard()
+
+    # Folder names carry no types, so a partitioned export has to be told its schema.
+    reader = spark.read.schema(rows.schema) if partition_by else spark.read
+    return reader.parquet(str(target)).select(*rows.columns)
+
+
+def _swap(incoming: StoragePath, target: StoragePath, replaced: StoragePath) -> None:
     try:
         if target.exists():
             target.move_to(replaced)
@@ -27,6 +59,3 @@ def export_table(name: str, rows: DataFrame, folder: str, partition_by: Sequence
     finally:
         if not target.exists() and replaced.exists():
             replaced.move_to(target)
-    # Folder names carry no types, so a partitioned export has to be told its schema.
-    reader = spark.read.schema(rows.schema) if partition_by else spark.read
-    return reader.parquet(str(target)).select(*rows.columns)

@@ -7,6 +7,7 @@ exactly-once sinks for ``foreachBatch``, which repeats its last batch after a re
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +26,13 @@ class AppendTable:
     def __init__(self, warehouse: Warehouse, name: str, columns: str, first: int = 0) -> None:
         self._warehouse, self._name = warehouse, name
         self.full_name, self.last_batch = warehouse.full_name(name), warehouse.last_number(name)
-        if warehouse.spark.catalog.tableExists(self.full_name):
-            # Batches are attached in order, so only the latest ones can be missing.
-            partition = F.substring_index("partition", "=", -1).cast("bigint")
-            attached = warehouse.spark.sql(f"SHOW PARTITIONS {self.full_name}").agg(F.max(partition) + 1).first()[0]
-            first = max(first, attached or 0)
-        else:
-            warehouse.spark.sql(
-                f"CREATE TABLE {self.full_name} ({columns}, batch bigint) "
-                f"USING parquet PARTITIONED BY (batch) LOCATION {sql_text(warehouse.root / name)}"
-            )
-        for number in warehouse.numbers(name, first):
+        warehouse.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}, batch bigint) "
+            f"USING parquet PARTITIONED BY (batch) LOCATION {sql_text(warehouse.root / name)}"
+        )
+        # Batches are attached in order, so only the latest ones can be missing from the catalog.
+        missing = takewhile(lambda batch: batch >= first and not self._has(batch), warehouse.latest_numbers(name))
+        for number in sorted(missing):
             self._attach(warehouse.published(name, number), number)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -68,6 +65,10 @@ class AppendTable:
         numbers = self._warehouse.numbers(self._name, first)
         return {number: self._warehouse.published(self._name, number) for number in numbers if number <= last}
 
+    def _has(self, batch: int) -> bool:
+        listed = self._warehouse.spark.sql(f"SHOW PARTITIONS {self.full_name} PARTITION (batch = {batch})")
+        return bool(listed.collect())
+
     def _attach(self, build: Build, batch: int) -> None:
         self._warehouse.spark.sql(
             f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS PARTITION (batch = {batch}) "

@@ -10,8 +10,9 @@ empty. Each table should have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,7 +56,7 @@ class Warehouse:
     ) -> None:
         if kept_builds < 1:
             raise ValueError("At least the current build has to be kept")
-        self.spark, self.database, self._kept_builds = spark, database, kept_builds
+        self.spark, self.database, self.kept_builds = spark, database, kept_builds
         placed = f"LOCATION {sql_text(StoragePath(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
         if location is None:
@@ -65,9 +66,9 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._builds} LOCATION {sql_text(self.root / '_builds')}")
 
     @classmethod
-    def named_or_sandbox(cls, spark: SparkSession, database: str | None) -> Warehouse:
+    def named_or_sandbox(cls, spark: SparkSession, database: str | None, kept_builds: int = KEPT_BUILDS) -> Warehouse:
         """The named database or, without a name, this application's sandbox in the shared folder."""
-        return cls(spark, database) if database else cls(spark, SANDBOX, f"{shared_folder(spark)}/{SANDBOX}")
+        return cls(spark, database or SANDBOX, None if database else f"{shared_folder(spark)}/{SANDBOX}", kept_builds)
 
     @classmethod
     def named_or_new(cls, spark: SparkSession, database: str | None) -> Warehouse:
@@ -88,7 +89,7 @@ class Warehouse:
         build, number = self.stage(table, rows, partition_by, **notes), self.last_number(table) + 1
         self.record(build, number)
         stored = self._attach(build, rows.columns)
-        if retired := self.published(table, number - self._kept_builds):
+        if retired := self.published(table, number - self.kept_builds):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.build_name(retired)}")
             self.path(retired).discard()
         return stored
@@ -98,7 +99,9 @@ class Warehouse:
         build = self.current(table)
         if build is None:
             raise LookupError(f"Table {table} has not been published in {self.root}")
-        return self._attach(build, StructType.fromDDL(build.columns).names)
+        rows = self._attach(build, StructType.fromDDL(build.columns).names)
+        self.spark.catalog.refreshTable(self.build_name(build))
+        return rows
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Give ``query`` this name in one catalog statement, in place of any earlier view, and return it."""
@@ -131,15 +134,18 @@ class Warehouse:
             return None
         return Build(**json.loads(path.read_text()))
 
+    def latest_numbers(self, table: str) -> Iterator[int]:
+        """The numbers of the table's published builds, descending. They are listed only as far as they are read."""
+        for folder in reversed(self._numbered(table)):
+            yield from reversed(self._numbered(table, folder))
+
     def numbers(self, table: str, first: int = 0) -> list[int]:
         """The numbers of the table's published builds from ``first`` on, ascending."""
-        folders = (folder for folder in self._numbered(table) if folder >= first // _RECORDS_PER_FOLDER)
-        return [number for folder in folders for number in self._numbered(table, folder) if number >= first]
+        return sorted(takewhile(lambda number: number >= first, self.latest_numbers(table)))
 
     def last_number(self, table: str) -> int:
         """The number of the table's latest published build, or -1."""
-        listings = (self._numbered(table, folder) for folder in reversed(self._numbered(table)))
-        return next(filter(None, listings), [-1])[-1]
+        return next(self.latest_numbers(table), -1)
 
     def path(self, build: Build) -> StoragePath:
         """Where a build's files are."""

@@ -189,6 +189,14 @@ def test_an_export_replaces_its_predecessor_and_nothing_else(spark, example, tmp
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "notes.txt", "sales.parquet"]
 
 
+def test_only_the_latest_exports_of_a_run_are_kept_and_those_of_others_stay(spark, tmp_path):
+    for size in range(6):
+        export_table("numbers", spark.range(size), str(tmp_path), kept_builds=2)
+        if size == 1:
+            spark.range(9).write.parquet(f"{tmp_path}/numbers.parquet", mode="append")
+    assert sorted(pq.read_table(export).num_rows for export in (tmp_path / "_replaced").iterdir()) == [4, 10]
+
+
 def test_a_partitioned_export_keeps_its_types(spark, example, tmp_path):
     sales = Shop(spark, example).sales
     exported = export_table("sales", sales, str(tmp_path / "new"), ["mois_de_commande"])
