@@ -71,7 +71,7 @@ def located_payments(orders: DataFrame, payments: DataFrame, customers: DataFram
     if any(hot.keys() - {None} for hot in join_lanes(in_orders, in_payments, shuffle_width(orders.sparkSession))):
         purchases, amounts = purchases.distinct(), amounts.distinct()
     places = customers.select("customer_id", "etat", "city_etat").distinct()
-    located = balanced_left_join(purchases, places, "customer_id", keep_salt=True)
+    located = balanced_left_join(purchases, places, "customer_id", like=(orders, customers), keep_salt=True)
     return salted_left_join(located, amounts, "order_id", in_orders, in_payments)
 
 

@@ -8,6 +8,9 @@ keys of each side are dealt out over several lanes, and their partners are repea
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,21 +60,25 @@ def lookup_join(
     elif hot := hot_keys(like, key):
         on.append("_lane")
         # No rows are multiplied here, so those of one input partition may as well stay together.
-        rows = rows.withColumn("_lane", _lane(F.hash(*_place_in_file(rows) or [F.spark_partition_id()]), key, hot))
+        rows = rows.withColumn("_lane", _lane(F.hash(*_place(rows, within_split=F.lit(0))), key, hot))
         lookups = [_repeat(lookup, key, hot, "_lane") for lookup in lookups]
     for lookup in lookups:
         rows = rows.join(lookup, on, how)
     return rows.drop("_lane")
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, key: str, *, keep_salt: bool = False) -> DataFrame:
+def balanced_left_join(
+    left: DataFrame, right: DataFrame, key: str, *, like: Sequence[DataFrame] = (), keep_salt: bool = False
+) -> DataFrame:
     """Many-to-many left join in which a key may be hot on either side, or only in their product.
 
-    With ``keep_salt`` the result has one more column, by which a following :func:`salted_left_join` deals it.
+    ``like`` may name two tables to sample in place of costly sides. With ``keep_salt`` the result has one more
+    column, by which a following :func:`salted_left_join` deals it.
     """
     if (broadcast := _as_broadcast(right, left)) is not None:
         return (_with_salt(left) if keep_salt and not is_small(left) else left).join(broadcast, key, "left")
-    return salted_left_join(left, right, key, *key_counts_of((left, key), (right, key)), keep_salt=keep_salt)
+    counts = key_counts_of(*((rows, key) for rows in like or (left, right)))
+    return salted_left_join(left, right, key, *counts, keep_salt=keep_salt)
 
 
 def salted_left_join(
@@ -115,19 +122,21 @@ def _with_salt(rows: DataFrame) -> DataFrame:
     """Add a number that differs between the rows of a key, and comes out the same when a lost task is run again."""
     if _SALT in rows.columns:
         return rows
-    return rows.withColumn(_SALT, F.hash(*_place_in_file(rows) or [F.spark_partition_id(), "*"]))
-
-
-def _place_in_file(rows: DataFrame) -> list[Column]:
-    """What tells apart the rows of a Parquet scan, exact copies included, without holding back any filter."""
-    if not is_plain_scan(rows):
-        return []
-    try:
-        file = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    has_row_index = "row_index" in rows.select(file).schema[0].dataType.names
-    return [file["file_size"], file["row_index"]] if has_row_index else []
+    return rows.withColumn(_SALT, F.hash(*_place(rows, within_split=F.col("*"))))
+
+
+def _place(rows: DataFrame, within_split: Column) -> list[Column]:
+    """Where a row was read: its input split, and its index if that is known or else ``within_split``.
+
+    The index of a Parquet scan tells even exact copies apart. Splits go by their files where possible, because
+    Spark moves no filter past a partition number.
+    """
+    with suppress(AnalysisException):
+        if is_plain_scan(rows):
+            file = rows.metadataColumn("_metadata")
+            has_index = "row_index" in rows.select(file).schema[0].dataType.names
+            return [file["file_name"], file["file_block_start"], file["row_index"] if has_index else within_split]
+    return [F.spark_partition_id(), within_split]
 
 
 def _lane(salt: Column, key: str, hot: Lanes) -> Column:

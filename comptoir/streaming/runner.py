@@ -13,6 +13,8 @@ from comptoir.session import estimated_bytes, is_small, spool_folder, spooled, t
 from comptoir.storage.clustering import Clustering
 from comptoir.storage.warehouse import Warehouse
 
+_AMPLE_ROW_BYTES = 200
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -63,7 +65,9 @@ class FixedTable:
 
     def _cluster(self) -> None:
         spark = self._rows.sparkSession
-        clustering = Clustering.for_size(self._clustering.key, estimated_bytes(self._rows))
+        # Spark takes a catalog table without statistics to be endless, so the rows are counted too.
+        size = min(estimated_bytes(self._rows), self._rows.count() * _AMPLE_ROW_BYTES)
+        clustering = Clustering.for_size(self._clustering.key, size)
         if clustering.buckets > 1:
             folder, arranged = spool_folder(spark), clustering.arranged(self._rows)
             arranged.write.partitionBy(*clustering.partition_by).parquet(folder)

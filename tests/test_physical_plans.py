@@ -38,9 +38,13 @@ def test_salting_does_not_defeat_column_pruning(spark, untidy, plan_of, capsys):
     assert columns_read(plan_of("check_unique")) == {"order_id", "customer_id", "product_id", "copies"}
 
 
-def test_salting_does_not_hold_back_filters(spark, untidy, plan_of, capsys):
-    Shop(spark, untidy).sales.where("ordered_at > TIMESTAMP_NTZ '2024-12-01 00:00:00'").explain("formatted")
-    one_month, undelivered = capsys.readouterr().out, plan_of("check_not_null")
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_salting_does_not_hold_back_filters(spark, untidy, plan_of, capsys, tmp_path, file_format):
+    for table, rows in Source(spark, untidy).read_all().items():
+        rows.write.save(str(tmp_path / table), file_format)
+    source = Source(spark, str(tmp_path), file_format)
+    Shop(spark, source).sales.where("ordered_at > TIMESTAMP_NTZ '2024-12-01 00:00:00'").explain("formatted")
+    one_month, undelivered = capsys.readouterr().out, plan_of("check_not_null", source)
     assert "_left_lane" in one_month and re.search(r"PushedFilters:.*GreaterThan\(order_purchase_timestamp", one_month)
     assert "_left_lane" in undelivered and re.search(r"PushedFilters:.*IsNull\(order_delivered_timestamp", undelivered)
 
