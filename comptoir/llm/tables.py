@@ -58,12 +58,9 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str, how:
     A group that would take more than a fraction of a task is dealt over lanes by a hash of each member.
     Only that fraction decides how many such groups there can be, so their keys fit on the driver.
     """
-    width = shuffle_width(groups.sparkSession)
     total, largest = groups.agg(F.sum(size), F.max(size)).fillna(0).first()
-    lane_rows = max(total / (_LANES_PER_TASK * width), _MIN_LANE_ROWS)
-    if largest <= lane_rows:
-        return members.join(groups, key, how)
-    large = groups.where(F.col(size) > lane_rows).select(key, size).collect()
+    lane_rows = max(total / (_LANES_PER_TASK * shuffle_width(groups.sparkSession)), _MIN_LANE_ROWS)
+    large = groups.where(F.col(size) > lane_rows).select(key, size).collect() if largest > lane_rows else []
     lanes = lane_count(key, {value: 2 ** math.ceil(math.log2(rows / lane_rows)) for value, rows in large})
     lane = unused_name(members, "lane")
     dealt = members.withColumn(lane, F.pmod(F.hash(*map(quoted, members.columns)), lanes))
