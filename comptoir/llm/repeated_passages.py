@@ -35,7 +35,7 @@ from comptoir.session import shuffle_width, spooled
 MIN_BYTES = 200
 MAX_BUCKET_SEGMENTS = 50_000
 # A bucket above one task's share is divided as well, unless it is too small for that to pay.
-_MIN_DIVIDED_SEGMENTS = 2_000
+_MIN_DIVIDED_SEGMENTS = 256
 # The segments of an oversized bucket are cut into runs of so many windows, and again if that is not enough.
 _DIVIDED_RUNS = (12, 1)
 _BLOCK_BYTES = 4 << 20
