@@ -14,6 +14,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The 64-bit golden ratio: an odd number whose multiples are spread evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,9 +31,19 @@ def per_text(
                 yield compute(texts[start:end])
             pa.default_memory_pool().release_unused()
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_blocks, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it was told a size. No result depends on it.
+
+    A batch is held several times outside the heap, where those of the default size strain an executor's overhead.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def once_per_worker(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its code. Each Python worker loads it once for all its tasks."""
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import (
+    BATCH_BYTES,
     blocks,
     bounds_of,
     list_array,
@@ -38,7 +39,6 @@ from comptoir.llm.words import WordCache
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REPLAY_BYTES = 6 << 20
 _TOKENS_AT_ONCE = 1 << 20
 _CACHED_WORDS = 500_000
 _NONE = -1
@@ -78,7 +78,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     There are no special tokens: their strings are ordinary text. Rows are independent of one another.
     """
     encoder = _encoder(docs.sparkSession, vocabulary, pattern)
-    return docs.withColumn("token_ids", per_text(encoder, "text", "array<int>", _REPLAY_BYTES))
+    return docs.withColumn("token_ids", per_text(encoder, "text", "array<int>", BATCH_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -101,7 +101,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SP
         ids = encoder(texts)
         return struct_array(token_ids=ids, decoded=_spell_out(ids, tokens.value))
 
-    return with_fields(docs, per_text(both, "text", "token_ids array<int>, decoded binary", _REPLAY_BYTES))
+    return with_fields(docs, per_text(both, "text", "token_ids array<int>, decoded binary", BATCH_BYTES))
 
 
 def _encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str) -> Callable[[pa.Array], pa.Array]:

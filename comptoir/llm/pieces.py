@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from comptoir.llm.arrays import binary_array, bounds_of, list_array, once_per_worker, per_text, ranges
+from comptoir.llm.arrays import BATCH_BYTES, binary_array, bounds_of, list_array, once_per_worker, per_text, ranges
 from comptoir.llm.words import WordCache
 
 _ID = np.dtype("<u4")
-_BLOCK_BYTES = 6 << 20
 _WORDS_PER_CALL = 2_000
 
 
@@ -45,7 +44,7 @@ def tokenize_into_pieces(
         pieces = binary_array(ids.view(np.uint8), _ID.itemsize * np.append(starts, len(ids)))
         return list_array(pieces, bounds_of(counts))
 
-    pieces = F.posexplode(per_text(cut_block, "text", "array<binary>", _BLOCK_BYTES)).alias("piece", "token_ids")
+    pieces = F.posexplode(per_text(cut_block, "text", "array<binary>", BATCH_BYTES)).alias("piece", "token_ids")
     return docs.select("doc_id", pieces).select(
         "doc_id",
         "piece",

@@ -23,6 +23,7 @@ from comptoir.llm.arrays import (
     blocks,
     bounds_of,
     is_repeated,
+    keep_batches_small,
     list_array,
     struct_array,
     text_bytes,
@@ -78,6 +79,7 @@ def _repeated_spans(docs: DataFrame, window: int, max_bucket_segments: int) -> D
     if not 0 < window <= 1 << 20:
         raise ValueError(f"Passages must be between one byte and a megabyte long, not {window}")
     docs = docs.select("doc_id", "text")
+    keep_batches_small(docs.sparkSession)
     with intermediate_tables(docs.sparkSession) as store:
         located = docs.select(*_name_and_content()).mapInArrow(
             partial(_locate, window=window), "doc_id long, checksum int, start int, length int, lead int, key long"
