@@ -27,8 +27,8 @@ from comptoir.session import shuffle_width, spooled
 
 # What a document weighs in a tile beyond its shingles, so that a tile of tiny texts has a bounded row count too.
 _ROW_WEIGHT = 100
-# Blocks shrink to what one task has to do anyway, but not below this; smaller ones would mostly copy texts.
-_MIN_BLOCK_SHINGLES = 20_000
+# Every block gets a copy of the probes, so it is kept at least this many times their size where memory allows.
+_OTHERS_PER_PROBE = 4
 # A bucket with more blocks of probes than this is thinned out first, as its tiles grow with their square.
 _CROWDED_BLOCKS = 4
 
@@ -134,17 +134,18 @@ def _undecided(members: DataFrame, store: Store) -> DataFrame:
 
 
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Into how many blocks each bucket's probes and its other members have to be cut, to fit memory and tasks."""
-    weight = F.col("n_shingles") + _ROW_WEIGHT
+    """Into how many blocks each bucket's probes and its other members are cut.
+
+    Those of the others shrink towards one task's share of the work, as long as the probes are cheap to copy.
+    """
+    weight, is_probe = F.col("n_shingles") + _ROW_WEIGHT, F.col("is_probe")
     task_share = (members.agg(F.sum(weight)).first()[0] or 0) / shuffle_width(members.sparkSession)
-    block = min(max(task_share, _MIN_BLOCK_SHINGLES), similarity.block_shingles)
-    sides = {"probe_blocks": F.col("is_probe"), "other_blocks": ~F.col("is_probe")}
+    probes, others = (F.sum(weight * side.cast("int")) for side in (is_probe, ~is_probe))
+    other_block = F.least(F.greatest(F.lit(task_share), _OTHERS_PER_PROBE * probes), F.lit(similarity.block_shingles))
     return members.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        *(
-            F.least(F.count_if(side), F.ceil(F.sum(weight * side.cast("int")) / block)).alias(name)
-            for name, side in sides.items()
-        ),
+        F.least(F.count_if(is_probe), F.ceil(probes / similarity.block_shingles)).alias("probe_blocks"),
+        F.least(F.count_if(~is_probe), F.ceil(others / other_block)).alias("other_blocks"),
     )
 
 
