@@ -139,7 +139,7 @@ def revenue_anomalies(facts: DataFrame, as_of: date | None = None, weeks: int =
 
     Usual is the median of the last ``weeks`` same weekdays that had revenue, so neither a sale nor an outage of
     any length becomes the norm. The spread is their mean distance from it, scaled to a standard deviation, but
-    at least a tenth of the median. A day is judged only once it has that much history.
+    at least a tenth of the median. That takes the full history, while two earlier days are enough to tell an outage.
     """
     last_day = (as_of or date.today()) - timedelta(1)
     daily = facts.groupBy(day_of("ordered_at").alias("jour")).agg(measures.revenue()).where(F.col("jour") <= last_day)
@@ -149,15 +149,17 @@ def revenue_anomalies(facts: DataFrame, as_of: date | None = None, weeks: int =
     revenue, usual = F.col("revenue").cast("double"), F.col("usual_revenue")
     before = Window.partitionBy(F.weekday("jour")).orderBy("jour").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.array_sort(F.slice(F.reverse(F.collect_list(F.when(revenue > 0, revenue)).over(before)), 1, weeks))
-    distance = F.aggregate("earlier", F.lit(0.0), lambda summed, amount: summed + F.abs(amount - usual)) / weeks
+    known = F.size("earlier")
+    middles = (F.get("earlier", F.shiftright(place, 1)) for place in (known - 1, known))
+    distance = ratio(F.aggregate("earlier", F.lit(0.0), lambda summed, amount: summed + F.abs(amount - usual)), known)
     return (
         calendar.join(daily, "jour", "left")
         .withColumns({"revenue": or_zero("revenue"), "earlier": earlier})
-        .where(F.size("earlier") == weeks)
-        .withColumn("usual_revenue", (F.get("earlier", (weeks - 1) // 2) + F.get("earlier", weeks // 2)) / 2)
+        .where(known >= 2)
+        .withColumn("usual_revenue", sum(middles) / 2)
         .withColumn("deviations", (revenue - usual) / F.greatest(_DISTANCE_TO_DEVIATION * distance, usual / 10))
         .withColumn("is_outage", revenue == 0)
-        .where(F.col("is_outage") | (F.abs("deviations") > threshold))
+        .where(F.col("is_outage") | ((known == weeks) & (F.abs("deviations") > threshold)))
         .drop("earlier")
     )
 

@@ -9,11 +9,11 @@ WITH daily AS (
         ON earlier.revenue > 0 AND earlier.jour < days.jour AND dayofweek(earlier.jour) = dayofweek(days.jour)
     QUALIFY row_number() OVER (PARTITION BY days.jour ORDER BY earlier.jour DESC) <= 8
 ), usual AS (
-    SELECT jour, median(earlier) AS usual_revenue FROM compared GROUP BY jour HAVING count(*) = 8
+    SELECT jour, median(earlier) AS usual_revenue FROM compared GROUP BY jour HAVING count(*) >= 2
 )
 SELECT jour, ifnull(daily.revenue, 0)::DECIMAL(38, 2) AS revenue, usual_revenue,
        (ifnull(daily.revenue, 0) - usual_revenue)
            / greatest(1.25 * avg(abs(earlier - usual_revenue)), 0.1 * usual_revenue) AS deviations,
        ifnull(daily.revenue, 0) = 0 AS is_outage
 FROM usual JOIN compared USING (jour) LEFT JOIN daily USING (jour)
-GROUP BY jour, daily.revenue, usual_revenue HAVING is_outage OR abs(deviations) > 4
+GROUP BY jour, daily.revenue, usual_revenue HAVING is_outage OR (count(*) = 8 AND abs(deviations) > 4)

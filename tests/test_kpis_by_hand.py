@@ -117,9 +117,14 @@ def test_report_gives_the_figures_worked_out_by_hand(spark, example, two_years,
 
 @pytest.mark.parametrize("noise", [0, 9])
 def test_outages_of_any_length_and_a_sale_are_the_only_anomalies(spark, noise):
-    first_day, sale, outages = datetime(2018, 1, 1), 140, {70, *range(90, 118), *range(195, 200)}
+    first_day, sale, outages = datetime(2018, 1, 1), 140, {20, 70, *range(90, 118), *range(195, 200)}
     paid = {day: 300 if day == sale else 100 + noise * (day % 5) for day in range(200) if day not in outages}
     rows = [(first_day + timedelta(day), Decimal(amount)) for day, amount in paid.items()]
     facts = frame(spark, rows, "ordered_at timestamp_ntz, payment decimal(38,2)")
     found = revenue_anomalies(facts, as_of=first_day.date() + timedelta(200)).collect()
     assert {(row.jour - JAN).days: row.is_outage for row in found} == dict.fromkeys(outages, True) | {sale: False}
+
+
+def test_the_empty_month_early_in_the_sample_shop_is_an_outage(spark, large):
+    outages = {row.jour for row in JOBS["revenue_anomalies"](spark, large).where("is_outage").collect()}
+    assert outages == {date(2022, 2, day) for day in range(1, 29)}
