@@ -2,8 +2,10 @@
 
 No step lists the pairs of a bucket. Documents with equal shingle sets are folded into one node. Each node
 is first compared with one leader, the smallest node it shares a bucket with, which joins most of a family
-of copies at linear cost. Buckets that still hold several components are then cut into tiles of bounded
-size, where the remaining pairs are compared and only links that join two components are given out.
+of copies at linear cost. If many members of a bucket are left over, two more linear steps follow: they are
+compared within random blocks, and those that provably link to nothing are removed. Buckets that still hold
+several components are then cut into tiles of bounded size, where all remaining pairs are compared and only
+links that join two components are given out.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import BLOCK_BYTES, blocks, list_array, owners, per_text, run_bounds, whole_groups
@@ -104,12 +107,19 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
     followers = candidates.where(F.col("node") != F.col("leader")).withColumn("is_probe", F.lit(False))
     leaders = candidates.join(followers.select(F.col("leader").alias("node")).distinct(), "node", "left_semi")
     stars = followers.unionByName(leaders.withColumns({"leader": F.col("node"), "is_probe": F.lit(True)}))
-    stars = stars.withColumnRenamed("leader", "bucket").withColumn("root", F.col("node"))
-    roots = connected_components(store(_verify(store(stars), texts, similarity, store)), store)
+    stars = store(stars.withColumnRenamed("leader", "bucket").withColumn("root", F.col("node")))
+    blocks_of = cache(lambda rows: store(_block_counts(rows, similarity)))
+    roots = connected_components(_verify(_tiles(stars, blocks_of(stars)), texts, similarity, store), store)
 
-    members = store(_with_roots(members.drop("leader"), roots))
-    undecided = _thin_out(_undecided(members, store), texts, similarity, store)
-    return connected_components(roots.union(store(_verify(undecided, texts, similarity, store))), store)
+    undecided = _undecided(_with_roots(members.drop("leader"), roots), store)
+    if (several := blocks_of(undecided).where(F.col("probe_blocks") > 1)).count():
+        links = _verify(_random_blocks(undecided, several), texts, similarity, store)
+        roots = connected_components(roots.union(links), store)
+        undecided = _undecided(_with_roots(undecided.drop("root", "is_probe"), roots), store)
+        if (crowded := blocks_of(undecided).where(F.col("probe_blocks") > _CROWDED_BLOCKS)).count():
+            undecided = _undecided(_thin_out(undecided, crowded, texts, similarity, store), store)
+    links = _verify(_tiles(undecided, blocks_of(undecided)), texts, similarity, store)
+    return connected_components(roots.union(links), store)
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -121,6 +131,7 @@ def _undecided(members: DataFrame, store: Store) -> DataFrame:
 
     Those outside a bucket's largest component are its probes; the others need not be compared among themselves.
     """
+    members = store(members)
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
@@ -149,15 +160,14 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Remove from crowded buckets the members that provably cannot be linked to another component there.
+def _thin_out(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Remove from the ``crowded`` buckets the members that provably cannot be linked to another component there.
 
     Such buckets come from texts that share a template. A shingle is *private* if only one of their components
     has it. It counts towards the union of any pair from two components, but never towards the intersection.
     """
-    crowded = store(_block_counts(members, similarity).where(F.col("probe_blocks") > _CROWDED_BLOCKS))
-    if not crowded.count():
-        return members
     sized = store(join_groups(members.drop("is_probe"), crowded.select("bucket", "size"), "bucket", "size", "left"))
     crowd = sized.where(F.col("size").isNotNull()).drop("size")
 
@@ -176,7 +186,7 @@ def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity, stor
     may_link = similarity.is_reached(most_shared, least_united)
     hopeful = join_groups(crowd, store(partners), "bucket", "size").where(may_link)
     others = sized.where(F.col("size").isNull()).drop("size")
-    return _undecided(store(others.union(hopeful.select(others.columns))), store)
+    return others.union(hopeful.select(others.columns))
 
 
 def _signed_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -184,18 +194,29 @@ def _signed_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, n
     return elements.view(np.int64), bounds
 
 
-def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Compare each bucket's probes with all its members, and return links between their components.
+def _random_blocks(members: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Give each member one of ``tiles`` per bucket, with other company each time."""
+    block = F.pmod(F.xxhash64("bucket", "node"), F.col("probe_blocks") + F.col("other_blocks"))
+    tile = F.struct(F.xxhash64("bucket", block).alias("tile"), "is_probe")
+    return join_groups(members, block_counts, "bucket", "size").withColumn("tiles", F.array(tile))
 
-    A tile is one block of probes together with one block of any kind.
-    """
-    sized = join_groups(members, store(_block_counts(members, similarity)), "bucket", "size")
+
+def _tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Give the members ``tiles`` such that every probe meets its whole bucket: a block of probes with each block."""
     probes, others, spread = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("node")
     block = F.when(F.col("is_probe"), F.pmod(spread, probes)).otherwise(probes + F.pmod(spread, others))
     partners = F.sequence(F.lit(0), F.when(F.col("is_probe"), probes + others).otherwise(probes) - 1)
-    paired = sized.join(texts, "node").select("*", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    tiles = paired.select(tile.alias("tile"), "root", (F.col("block") <= F.col("partner")).alias("is_probe"), "text")
+
+    def meeting(partner: Column) -> Column:
+        tile = F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner))
+        return F.struct(tile.alias("tile"), (block <= partner).alias("is_probe"))
+
+    return join_groups(members, block_counts, "bucket", "size").withColumn("tiles", F.transform(partners, meeting))
+
+
+def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Send each member's text to its ``tiles``, and store the links between components that are found there."""
+    tiles = members.join(texts, "node").select(F.inline("tiles"), "root", "text")
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -204,7 +225,7 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity, store:
             for first, last in blocks(tile_bytes, BLOCK_BYTES):
                 yield _link_block(batch[edges[first] : edges[last]], similarity)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "node long, root long")
+    return store(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "node long, root long"))
 
 
 def _link_block(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

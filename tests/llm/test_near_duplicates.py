@@ -73,6 +73,20 @@ def test_a_bucket_full_of_one_template_is_thinned_out_without_losing_links(spark
     assert largest_bucket[0] > 100 and largest_bucket[1] < 20
 
 
+def test_a_family_with_an_outlier_for_a_leader_is_joined_before_any_tiling(spark, monkeypatch):
+    rows = list(enumerate([edited(prose(1, 200), 0, 6), *(f"{prose(1, 200)} {number}" for number in range(120))]))
+    most_probe_blocks, tiles = [], near_duplicates._tiles
+
+    def measuring(members, block_counts):
+        most_probe_blocks.append(max(row.probe_blocks for row in block_counts.collect()))
+        return tiles(members, block_counts)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", measuring)
+    found = find_near_duplicates(documents(spark, rows), Similarity(block_shingles=3_000)).collect()
+    assert sorted(row.doc_id for row in found if row.kept) == [0, 1]
+    assert most_probe_blocks == [1, 1]
+
+
 def test_dropping_keeps_one_of_each_group_and_every_column(spark):
     rows = [(3, prose(1, 80)), (2, prose(1, 81)), (None, prose(1, 80)), (4, None), (5, "")]
     docs = with_clashes(documents(spark, rows), "kept", "dropped_id", "bits")
