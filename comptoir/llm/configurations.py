@@ -26,10 +26,13 @@ class _Schedule(NamedTuple):
 
 
 _SCHEDULES = (_Schedule(0.01, 1 / 2, longest_first=True), _Schedule(5, 1 / 16))
+# No further schedule is tried once a solution is within this share of the lower bound.
 _CLOSE_ENOUGH = 1e-3
 # Prices start out rising a little faster than lengths: short pieces are easy to place, and are saved for gaps.
 _LONG_PIECE_PREMIUM = 0.01
+# How far a knapsack's solution may stay below the bound on its price, with a gap and without one.
 _PRICE_TOLERANCE, _GAPLESS_TOLERANCE = 2e-4, 0.03
+# After this many tries on an old table, it is cheaper to work the whole table out again.
 _MAX_STALE_WALKS = 50
 _ROUNDINGS = 3
 _EPSILON = 1e-12

@@ -26,7 +26,8 @@ _MAX_SIEVE_ROWS = 1 << 20
 def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that stores rows in the shared folder, where they survive lost executors, until the block ends.
 
-    What is stored is never computed again, so the shuffle files behind it are released as soon as it is written.
+    What is stored is never computed again, so for the length of the block the session is set to release
+    shuffle files as soon as their query ends.
     """
     earlier = spark.conf.get(_DROP_FINISHED_SHUFFLES)
     spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
@@ -56,7 +57,7 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str, how:
     """Join rows to the stored table of their groups, which has one row per ``key`` with the group's ``size``.
 
     A group that would take more than a fraction of a task is dealt over lanes by a hash of each member.
-    Only that fraction decides how many such groups there can be, so their keys fit on the driver.
+    Only that fraction decides how many such groups there can be, so their keys are safe to collect.
     """
     total, largest = groups.agg(F.sum(size), F.max(size)).fillna(0).first()
     lane_rows = max(total / (_LANES_PER_TASK * shuffle_width(groups.sparkSession)), _MIN_LANE_ROWS)

@@ -49,6 +49,7 @@ _LETTERS = byte_class([*(string.ascii_lowercase + string.digits).encode(), *rang
 _SIGNS = byte_class(b"@$!*")
 # What is left of a term's weight after no, one and two edits, until labelled misspellings say otherwise.
 _CLOSENESS = np.array([1.0, 0.85, 0.6])
+# What is left of a hit that is quoted or reported, and how much likelier abuse is if someone is addressed.
 _QUOTED, _REPORTED, _ADDRESSED_ODDS = 0.3, 0.6, 3.0
 _STRONGEST_HITS = 3
 # In a text of more words than this, a lone or misspelled hit is that much more likely to be an accident.
@@ -56,6 +57,7 @@ _USUAL_WORDS = 200
 # A term is believed to be one of about so many in the vocabulary, and to be in this many toxic texts per clean one.
 _EXPECTED_TERMS, _EXPECTED_ODDS = 100, 30
 _MIN_WEIGHT = 0.03
+# Lone hits start out trusted, as if this many had proved toxic.
 _PRIOR_LONE_HITS = 5
 _BLOCK_BYTES = 4 << 20
 _WORD_COUNTS = "word string, toxic long, clean long"
