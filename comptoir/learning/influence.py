@@ -3,7 +3,7 @@
 The logarithm of an order's value is explained by one effect per level of each factor. Spark counts
 the orders for every pair of factors, which is all that least squares needs, for the full model and
 for every subset of factors. The factor with the most levels, normally the category, is eliminated
-from the equations by Spark too (Frisch, Waugh and Lovell), so its levels never reach the driver.
+from the equations by Spark too (Frisch, Waugh and Lovell), so its levels are never collected.
 
 Factors overlap, so each is credited with its Shapley share: its gain in explained variance, averaged
 over all orders of adding them (Lindeman, Merenda and Gold, 1980). The figures show association, not cause.
@@ -108,7 +108,7 @@ class _AdditiveModel:
         keyed = [([(name, row[name]) for name in factors if row[name] is not None], row) for row in narrow]
         self._levels = sorted(levels[0] for levels, _ in keyed if len(levels) == 1)
         place = {level: number for number, level in enumerate(self._levels)}
-        products = np.full((len(place) + 1, len(place) + 1), 0.0)
+        products = np.zeros((len(place) + 1, len(place) + 1))
         products[-1, -1] = squares
         for levels, row in keyed:
             first, second = place[levels[0]], place[levels[-1]]

@@ -23,7 +23,7 @@ _SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLE_FRACTION = 0.01
 # Lanes reach tasks by their hash, so each is kept to a fraction of a task's input and output.
 _INPUT_LANES_PER_TASK, _OUTPUT_LANES_PER_TASK = 2, 4
-# Each task sends the driver its own heaviest keys, so a wide shuffle gathers them in this many first.
+# Each task sends Spark's driver its own heaviest keys, so a wide shuffle gathers them in this many first.
 _MAX_REPORTING_TASKS = 32
 
 Lanes = dict[object, int]

@@ -36,7 +36,7 @@ class Clustering:
         return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET) if self.buckets > 1 else rows
 
     def near(self, stored: DataFrame, keys: DataFrame | None) -> DataFrame:
-        """The stored rows in the buckets of ``keys``, or all of them. Only bucket numbers reach the driver."""
+        """The stored rows in the buckets of ``keys``, or all of them. Only bucket numbers are collected."""
         if self.buckets > 1 and keys is not None:
             wanted = sorted(row[0] for row in keys.select(self._bucket()).distinct().collect())
             stored = stored.where(f"{BUCKET} IN ({', '.join(map(str, wanted)) or 'NULL'})")

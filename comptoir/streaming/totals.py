@@ -38,7 +38,7 @@ def stream_hourly_orders(
 ) -> DataFrame:
     """Count the distinct ids in a stream of cleaned ``orders`` into ``live_hourly_orders``, and return it.
 
-    An id counts once per purchase hour and state; ``live_hourly_orders_seen`` lists those that have.
+    An id counts once per purchase hour and state; a ledger remembers those that have.
     """
     cell = "hour_start timestamp_ntz, etat string"
     table = SummaryTable(warehouse, LIVE_ORDERS, no_rows(warehouse.spark, f"{cell}, orders bigint"))
