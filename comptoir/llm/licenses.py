@@ -14,13 +14,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.superminhash import bands_needed
 from comptoir.llm.tables import Sieve
 from comptoir.operators.columns import computed_once
+from comptoir.operators.summaries import small_table
 from comptoir.session import spooled
 
 MIN_CONTAINMENT = 0.8
@@ -70,8 +70,8 @@ def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> D
     rows = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
     if not 0 < sum(len(row["text"]) for row in rows) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have between 1 and {MAX_TEMPLATE_CHARS} characters in all")
-    numbered = pa.Table.from_pylist([{"template": number, **row} for number, row in enumerate(rows)])
-    catalogue = _with_words(spark.createDataFrame(numbered))
+    numbered = [{"template": number, **row} for number, row in enumerate(rows)]
+    catalogue = _with_words(small_table(spark, numbered, "template long, license string, text string"))
     if too_short := catalogue.where(F.size("words") < 3).first():
         raise ValueError(f"A template of {too_short.license} has fewer than three words")
     return catalogue

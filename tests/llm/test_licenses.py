@@ -28,7 +28,7 @@ def test_every_standard_notice_is_found_at_its_place_and_told_from_its_kin(spark
     found = scan_licenses(documents(spark, rows))
     assert sorted(map(tuple, found.collect())) == expected
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+    assert not regex.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)
 
 
 def test_damaged_notices_are_found_as_by_trying_every_template(spark):
