@@ -43,6 +43,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """One row for each ``sequence_id`` of packed, tokenised pieces, with their ``token_ids`` laid end to end.
+
+    ``pieces`` lists their other columns in the same order, which tells a trainer where attention has to stop.
+    Nothing is padded, and no pieces make no sequences. A group never holds more tokens than the capacity.
+    """
+    others = (quoted(name) for name in placed.columns if name.lower() != "sequence_id")
+    in_order = F.array_sort(F.collect_list(F.struct(*others)), lambda a, b: (a["offset"] - b["offset"]).cast("int"))
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("token_ids")).alias("pieces"),
+    )
+
+
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     demand = np.zeros(capacity + 1, np.int64)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

@@ -13,7 +13,7 @@ from comptoir.llm.corpus import is_held_out, read_table, text_or_empty, training
 from comptoir.llm.exact_duplicates import mark_exact_duplicates
 from comptoir.llm.licenses import scan_licenses
 from comptoir.llm.near_duplicates import Similarity, find_near_duplicates
-from comptoir.llm.packing import pack
+from comptoir.llm.packing import assemble_sequences, pack
 from comptoir.llm.pieces import tokenize_into_pieces
 from comptoir.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from comptoir.llm.repeated_passages import cut_repeated_bytes
@@ -126,11 +126,15 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
 
 def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``. A checksum stands in for the ids of each piece, so that these are not shuffled."""
-    tokenizer_file = _tokenizer_file(tokenizer_folder, "word_bpe_49k.json")
-    pieces = tokenize_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, ignores_spacing=True)
+    pieces = _pieces(docs, tokenizer_folder)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Tokenise and pack ``docs`` as :func:`sequence_layout` does, and return each sequence with its token ids."""
+    return assemble_sequences(pack(_pieces(docs, tokenizer_folder), SEQUENCE_TOKENS))
+
+
 def specification(job: str) -> str:
     """DuckDB SQL that states the result of the job with this name, for the jobs where SQL can."""
     return resources.files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
@@ -140,6 +144,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer_file = _tokenizer_file(tokenizer_folder, "word_bpe_49k.json")
+    return tokenize_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, ignores_spacing=True)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 

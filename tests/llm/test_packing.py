@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from comptoir.llm.configurations import best_fit_decreasing, plan_packing, solve_fractionally
-from comptoir.llm.packing import pack
+from comptoir.llm.packing import assemble_sequences, pack
 from comptoir.llm.pieces import tokenize_into_pieces
 from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.sessions import lose_shuffle_files
@@ -53,6 +53,18 @@ def test_every_piece_gets_a_place_of_its_own(spark):
     assert len(sequences) <= best_fit_decreasing(histogram(100, Counter(lengths))).total()
 
 
+def test_sequences_hold_every_piece_at_its_offset(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = with_clashes(tokenize_into_pieces(documents(spark, odd_rows()), path, 512, 1), "pieces")
+    packed, found = pack(pieces, 512), Counter()
+    for sequence in assemble_sequences(packed).collect():
+        ids = np.frombuffer(sequence.token_ids, "<u4")
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 512
+        found.update((p.doc_id, p.piece, ids[p.offset : p.offset + p.length].tobytes()) for p in sequence.pieces)
+    assert found == Counter(pieces.select("doc_id", "piece", "token_ids").collect())
+    assert assemble_sequences(packed.limit(0)).collect() == []
+
+
 def test_places_stay_the_same_when_shuffle_files_are_lost(spark, without_broadcasts):
     packed = pack(spark.range(900, numPartitions=6).selectExpr("id", "id % 3 + 1 AS length"), 10)
     before = sorted(packed.collect())
