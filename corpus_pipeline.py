@@ -2,10 +2,14 @@
 
 Every stage takes the session, the documents and the folder of the corpus. All but the last return the columns
 they were given, whatever these are, and an empty table gives an empty one. A null text is an empty text.
+
+``spark-submit corpus_pipeline.py CORPUS OUTPUT`` stores every stage's documents and the sequences themselves.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,12 @@ from comptoir.llm.corpus import read_table
 from comptoir.llm.exact_duplicates import drop_exact_duplicates
 from comptoir.llm.near_duplicates import drop_near_duplicates
 from comptoir.llm.quality_classifier import score_quality
-from comptoir.llm.queries import GOOD_FROM, quality_model, sequence_layout
+from comptoir.llm.queries import GOOD_FROM, quality_model, sequence_layout, training_sequences
 from comptoir.llm.repeated_passages import drop_repeated_passages
 from comptoir.llm.tables import unused_name
-from comptoir.session import spooled
+from comptoir.operators.summaries import row_counts
+from comptoir.session import build_session, spooled
+from comptoir.storage.paths import StoragePath
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +72,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = spooled(stage(spark, rows, sf_dir))
     return rows
+
+
+def prepare(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Write what each cleaning stage keeps, and then the token sequences, to ``output``; return their row counts.
+
+    A step's folder gets its name only once it is complete, and such a folder is used as it is. So a run that
+    stopped goes on after its last finished step, and another corpus needs another ``output``.
+    """
+    steps = [*STAGES[:-1], ("sequences", lambda _spark, docs, _corpus: training_sequences(docs))]
+    root, rows, results = StoragePath(spark, output), read_table(spark, corpus, "documents"), {}
+    for number, (name, step) in enumerate(steps, 1):
+        target = root / f"{number}_{name}"
+        if not target.exists():
+            draft = root.new_folder("_draft")
+            try:
+                step(spark, rows, corpus).write.parquet(str(draft))
+                draft.move_to(target)
+            finally:
+                draft.discard()
+        rows = results[target.name] = spark.read.parquet(str(target))
+    return row_counts(results, "step").orderBy("step")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each step; name it again to resume a stopped run")
+    options = parser.parse_args()
+    prepare(build_session(), options.corpus, options.output).show(truncate=False)
