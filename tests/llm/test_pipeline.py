@@ -54,3 +54,22 @@ def test_the_whole_run_packs_what_is_left(spark, corpus):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_copes_with_an_empty_table(spark, corpus, stage):
     assert stage(spark, spark.read.parquet(f"{corpus}/documents.parquet").limit(0), corpus).collect() == []
+
+
+def test_a_stopped_preparation_goes_on_after_its_last_finished_step(spark, corpus, tmp_path, monkeypatch):
+    def stop(spark, docs, corpus):
+        return docs.withColumn("text", F.raise_error("stopped for the test").cast("string"))
+
+    stages = dict(corpus_pipeline.STAGES)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | {"minhash_near_dedup": stop}).items()))
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.prepare(spark, corpus, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("[0-9]*")) == ["1_quality_classifier", "2_exact_dedup"]
+
+    finished = {"quality_classifier": stop, "exact_dedup": stop}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | finished).items()))
+    counts = dict(corpus_pipeline.prepare(spark, corpus, str(tmp_path)).collect())
+    sequences = spark.read.parquet(f"{tmp_path}/5_sequences")
+    assert len(counts) == 5 and counts["5_sequences"] == sequences.count()
+    packed = sequences.select(F.inline("pieces")).where("doc_id < 900").collect()
+    assert sorted(piece.doc_id for piece in packed) == [*CLEAN, 501, 502]
