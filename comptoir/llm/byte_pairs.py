@@ -75,7 +75,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Every row with the ``token_ids`` of its text. Each match of ``pattern`` is encoded on its own.
 
-    There are no special tokens: their strings are ordinary text. Rows are independent of one another.
+    There are no special tokens: their strings are ordinary text. Each row is encoded whole, even if it repeats or
+    has no id, and an empty or null text has no ids. An input column ``token_ids`` is replaced. No rows give none.
     """
     encoder = _encoder(docs.sparkSession, vocabulary, pattern)
     return docs.withColumn("token_ids", per_text(encoder, "text", "array<int>", BATCH_BYTES))

@@ -98,7 +98,11 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int =
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
-    """Every row with the probability that its text is good. Only the text counts, and an empty one is scored too."""
+    """Every row with the probability that its text is good, in place of any input column named ``column``.
+
+    Only the text counts, and each row is scored whole and alone, even if it repeats or has no id. An empty or
+    null text is scored too, with all its features at zero. No rows give none.
+    """
     score = per_text(lambda texts: pa.array(model.score(text_features(texts))), "text", "double")
     return docs.withColumn(column, score)
 

@@ -54,7 +54,8 @@ def apply_rules(
     """Every row with ``kept``, ``rejected_by`` and the measures named in ``report``, which all texts get.
 
     ``rejected_by`` names the first rule of the cascade that objects. As the order rests on timings, it can
-    name another of the objecting rules in another run. Each row is judged alone; an empty text is too short.
+    name another of the objecting rules in another run. Each row is judged whole and alone, even if it repeats
+    or has no id, and an empty or null text is too short. Added columns replace those of their names. No rows give none.
     """
     cascade = order_rules(rules, *profile_rules(docs, rules, report, sample_rows))
     names = pa.array([*(rule.name for rule in cascade), None], pa.string())

@@ -92,7 +92,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with its ``score`` from 0 to 1, its ``n_hits``, and the ``n_quoted`` among them.
 
-    Only the text counts, and each row is scored alone. A text without hits, such as an empty one, scores 0.
+    Only the text counts, and each row is scored whole and alone, even if it repeats or has no id. A text without
+    hits, such as an empty or null one, scores 0. Input columns of those three names are replaced. No rows give none.
     """
     strengths = once_per_worker(docs.sparkSession, WordCache(model.strengths))
     terms, trust = pa.array(model.lexicon.terms, pa.string()), model.trust
