@@ -169,20 +169,38 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def _reassemble(segments: DataFrame) -> DataFrame:
     """For each origin, the header of its first segment, its ``blocks`` in order, and what is wrong with them."""
     is_first = F.col("number") == 1
-    groups = segments.groupBy("origin_id").agg(
+    groups = _one_per_number(segments).groupBy("origin_id").agg(
         F.coalesce(F.min(F.when(is_first, F.col("archive"))), F.min("archive")).alias("archive"),
         F.first(F.when(is_first, F.col("warc_fields")), ignorenulls=True).alias("warc_fields"),
-        F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"),
+        F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"),
         F.max("total_length").alias("total_length"),
+        F.max("is_disputed").alias("is_disputed"),
     )
     length = F.aggregate("parts.block", F.lit(0).cast("long"), lambda total, block: total + F.length(block))
     numbers = F.sequence(F.lit(1), F.size("parts").cast("long"))
     problem = (
-        F.when(F.col("parts.number") != numbers, "segments are missing or at odds")
+        F.when(F.col("is_disputed") | (F.col("parts.number") != numbers), "segments are missing or at odds")
         .when(F.col("total_length").isNull(), "the last segment is missing")
         .when(F.col("total_length") != length, "the segments do not add up to their total length")
     )
-    return groups.withColumns({"blocks": F.col("parts.block"), "problem": problem}).drop("parts", "total_length")
+    blocks = F.col("parts.block").alias("blocks")
+    return groups.select("origin_id", "archive", "warc_fields", blocks, problem.alias("problem"))
+
+
+def _one_per_number(segments: DataFrame) -> DataFrame:
+    """One segment for each origin and number, which ``is_disputed`` if others there have different blocks.
+
+    Rivals are folded before they are shuffled, so a faulty writer that gives a great many records one id
+    makes no group larger than a single record.
+    """
+    checksum = F.xxhash64("block")
+    return segments.groupBy("origin_id", "number").agg(
+        F.min("archive").alias("archive"),
+        F.first(F.when(F.col("number") == 1, F.col("warc_fields"))).alias("warc_fields"),
+        F.first("block").alias("block"),
+        F.max("total_length").alias("total_length"),
+        (F.min(checksum) < F.max(checksum)).alias("is_disputed"),
+    )
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:

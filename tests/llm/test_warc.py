@@ -72,6 +72,15 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
     }
 
 
+def test_many_records_under_one_id_are_one_problem_and_no_large_group(spark, tmp_path):
+    for archive in range(3):
+        blocks = (format_response(b"page %6d" % (1_000 * archive + page), 64) for page in range(1_000))
+        rivals = (segment("<id>", 1, block[:50]) + segment("<id>", 2, block[50:], len(block)) for block in blocks)
+        (tmp_path / f"{archive}.warc").write_bytes(b"".join(rivals))
+    [record] = read_archives(spark, str(tmp_path)).collect()
+    assert (record.problem, record.payload, record.n_segments) == ("segments are missing or at odds", None, 2)
+
+
 def test_a_damaged_archive_gives_what_precedes_the_damage(spark, tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n  line\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     (tmp_path / "cut.warc").write_bytes(record + record[:-5])
