@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.maintenance.refresh import MARTS, Tables, control_totals, export_tables
+from comptoir.operators.sieve import sifted
 from comptoir.operators.summaries import row_counts, union_all
 from comptoir.quality.checks import Check
 from comptoir.quality.report import quality_report
 from comptoir.quality.suite import DEFAULT_SUITE
-from comptoir.session import concurrently, together
+from comptoir.session import concurrently, spooled, temporary_folder, together
 from comptoir.shop import JOINED_MODELS, STAGING_MODELS
 from comptoir.sources.raw import SourceError
 from comptoir.storage.warehouse import Warehouse
 
+_FINGERPRINTS = ("_first_print", "_second_print")
+# Fingerprints are cut to 52 bits, which leaves room to add up those of an order.
+_SPARE_BITS = 12
+
 
 def stored_marts(spark: SparkSession, database: str) -> Tables:
     """The eight marts of a database, whoever stored them, or one error that names all that are missing."""
@@ -69,6 +74,7 @@ def compare_builds(old: Tables, new: Tables, warehouse: Warehouse) -> DataFrame:
     """How many rows of each mart were kept, removed and added. Rows compare whole, and repeats count.
 
     The rows whose counts differ are stored as ``<mart>_differences``, with ``rows_in_old`` and ``rows_in_new``.
+    Orders whose rows have the same 104-bit checksum in both builds count as kept; all other rows compare by value.
     """
     problems = [
         f"only the {side} {name} has a column {column} of type {kind}"
@@ -80,7 +86,11 @@ def compare_builds(old: Tables, new: Tables, warehouse: Warehouse) -> DataFrame:
         raise SourceError("; ".join(problems))
 
     def stored_changes(name: str) -> DataFrame:
-        differences = warehouse.replace(f"{name}_differences", _differences(old[name], new[name]))
+        with temporary_folder(warehouse.spark, "changed") as folder:
+            builds = old[name], new[name]
+            if "order_id" in old[name].columns:
+                builds = _without_unchanged_orders(*builds, folder)
+            differences = warehouse.replace(f"{name}_differences", _differences(*builds))
         gain = F.col("rows_in_new") - F.col("rows_in_old")
         return differences.select(F.lit(name).alias("mart"), gain.alias("gain"))
 
@@ -91,6 +101,29 @@ def compare_builds(old: Tables, new: Tables, warehouse: Warehouse) -> DataFrame:
     return by_mart.agg(kept.alias("rows_kept"), removed.alias("rows_removed"), added.alias("rows_added"))
 
 
+def _without_unchanged_orders(old: DataFrame, new: DataFrame, folder: str) -> list[DataFrame]:
+    """Both builds less most of the orders that are alike in them. An order stays or goes whole, and in both.
+
+    Only checksums are shuffled to find them: the fingerprints of an order's new rows less those of its old ones.
+    An order whose sum overflows counts as changed, and orders whose ids hash alike are judged together.
+    """
+    prints = _fingerprints(old.columns)
+    builds = [rows.withColumn("_order", F.hash("order_id")) for rows in (old, new)]
+    signed = union_all(
+        rows.select("_order", *((sign * value).alias(name) for name, value in prints.items()))
+        for sign, rows in zip((-1, 1), builds)
+    )
+    balances = signed.groupBy("_order").agg(*(F.try_sum(name).alias(name) for name in prints))
+    changed = balances.where(" OR ".join(f"{name} IS DISTINCT FROM 0" for name in prints)).select("_order")
+    return [rows.drop("_order") for rows in sifted(spooled(changed, folder), *builds)]
+
+
+def _fingerprints(columns: list[str]) -> dict[str, Column]:
+    """Differently seeded hashes of a whole row. Spark's hash skips nulls, so their places are hashed too."""
+    values = [*map(F.isnull, columns), *columns]
+    return {name: F.shiftright(F.xxhash64(F.lit(name), *values), _SPARE_BITS) for name in _FINGERPRINTS}
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """One grouping of both builds, in which copies of a row are counted before they are shuffled."""
     both = union_all([old.withColumn("_in_old", F.lit(True)), new.withColumn("_in_new", F.lit(True))])

@@ -29,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Ids make up most of a table. Snappy only removes repeats, and so stores them at their full length.
+COMPRESSION = "zstd"
+
 _CONCURRENT_ACTIONS = 10
 _ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias"}
 

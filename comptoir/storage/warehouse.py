@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from comptoir.functions.quoting import quoted, sql_text
-from comptoir.session import scratch_folder, shared_folder
+from comptoir.session import COMPRESSION, scratch_folder, shared_folder
 from comptoir.storage.paths import StoragePath, unique_name
 
 SANDBOX = "comptoir_sandbox"
@@ -121,7 +121,7 @@ class Warehouse:
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> Build:
         """Write rows to a new folder that no reader sees yet."""
         folder = (self.root / table).new_folder("build")
-        rows.write.partitionBy(*partition_by).parquet(str(folder))
+        rows.write.partitionBy(*partition_by).parquet(str(folder), compression=COMPRESSION)
         return Build(table, folder.name, column_list(rows.schema), list(partition_by), notes)
 
     def record(self, build: Build, number: int) -> None:

@@ -46,6 +46,13 @@ def stopping_at(table: str, *, after_commit: bool = False) -> Iterator[None]:
         yield
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that all finished tasks of this local session have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def lose_shuffle_files(spark: SparkSession, shuffles: int) -> None:
     """Make Spark forget every other map output of its latest shuffles, as the loss of an executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

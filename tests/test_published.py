@@ -15,7 +15,7 @@ from comptoir.plans.periods import YEAR_END
 from comptoir.session import unique_name
 from comptoir.shop import JOINED_MODELS, STAGING_MODELS
 from tests.comparing import assert_meets_specification, assert_same_rows
-from tests.sessions import stopping_at
+from tests.sessions import shuffled_bytes, stopping_at
 from tests.shops import WORKED_EXAMPLE, frame, write_shop
 
 
@@ -115,6 +115,27 @@ def test_builds_are_compared_row_by_row_with_their_repeats(spark, warehouse):
         compare_builds({"things": old}, {"things": new.withColumn("amount", new.amount.cast("long"))}, warehouse)
 
 
+def test_no_change_to_an_order_hides_behind_its_checksum(spark, warehouse):
+    columns = "order_id string, city string, etat string"
+    kept = [("same", "a", "b"), (None, "a", "b"), *[("many copies", "a", "b")] * 50_000]
+    removed = [("moved", "a", None), ("cut", "ab", "c"), ("crossed", "a", "b"), ("crossed", "c", "d"), (None, None, "")]
+    added = [("moved", None, "a"), ("cut", "a", "bc"), ("crossed", "a", "d"), ("crossed", "c", "b"), (None, "", "")]
+    old = frame(spark, [*kept, *removed, ("tripled", "a", "b")], columns)
+    new = frame(spark, [*kept, *added, *[("tripled", "a", "b")] * 3], columns).select("etat", "order_id", "city")
+    assert_same_rows(compare_builds({"sales": old}, {"sales": new}, warehouse), [("sales", 50_003, 5, 7)])
+    differing = [*((*row, 1, 0) for row in removed), *((*row, 0, 1) for row in added), ("tripled", "a", "b", 1, 3)]
+    assert_same_rows(warehouse.table("sales_differences"), differing)
+
+
+def test_a_comparison_does_not_shuffle_the_rows_of_unchanged_orders(spark, warehouse):
+    old = spark.range(40_000).selectExpr("md5(string(id DIV 4)) AS order_id", "sha2(string(id), 512) AS note", "id")
+    new = old.withColumn("note", F.when(F.col("id") % 400 > 0, F.col("note")))
+    before = shuffled_bytes(spark)
+    assert_same_rows(compare_builds({"sales": old}, {"sales": new}, warehouse), [("sales", 39_900, 100, 100)])
+    notes_of_both_builds = 2 * 40_000 * 128
+    assert shuffled_bytes(spark) - before < notes_of_both_builds / 4
+
+
 def test_marts_updated_out_of_order_and_after_a_stop_equal_a_rebuild(spark, untidy, warehouse, tmp_path):
     shop = Shop(spark, untidy)
     log = shop.source.read("raw_order_updates")

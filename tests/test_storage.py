@@ -34,6 +34,11 @@ def test_replacing_a_table_leaves_running_readers_their_rows(spark, warehouse):
     assert [spark.read.parquet(folder).count() for folder in warehouse.superseded("numbers")] == [3]
 
 
+def test_stored_ids_take_far_less_room_than_their_text(spark, warehouse):
+    warehouse.replace("ids", spark.range(50_000).selectExpr("md5(string(id)) AS id"))
+    assert warehouse.path(warehouse.current("ids")).size() < 50_000 * 32 * 0.7
+
+
 def test_a_failed_rebuild_keeps_the_old_table(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="bad row"):
