@@ -33,13 +33,15 @@ def broadcast_bytes(side: DataFrame) -> int:
     return side.agg(F.sum(size)).first()[0] or 0
 
 
-def is_worth_broadcasting(side: DataFrame, other: DataFrame) -> bool:
-    """Whether ``side`` is far smaller than ``other`` and measures at most ``MAX_BROADCAST_BYTES``.
+def gains_by_broadcast(side: DataFrame, other: DataFrame) -> bool:
+    """Whether ``side`` is far smaller than ``other``, in a session that has not switched broadcasts off."""
+    is_allowed = broadcast_threshold(side.sparkSession) >= 0
+    return is_allowed and estimated_bytes(side) <= estimated_bytes(other) // _MIN_BROADCAST_GAIN
 
-    It never is in a session that has broadcasts switched off.
-    """
-    ceiling = min(MAX_BROADCAST_BYTES / 4, estimated_bytes(other) // _MIN_BROADCAST_GAIN)
-    if broadcast_threshold(side.sparkSession) < 0 or estimated_bytes(side) > ceiling:
+
+def is_worth_broadcasting(side: DataFrame, other: DataFrame) -> bool:
+    """Whether ``side`` :func:`gains_by_broadcast` and measures at most ``MAX_BROADCAST_BYTES``."""
+    if not gains_by_broadcast(side, other) or estimated_bytes(side) > MAX_BROADCAST_BYTES / 4:
         return False
     return broadcast_bytes(side) <= MAX_BROADCAST_BYTES
 

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import quoted
 
+# Keys that measure no more than this are better broadcast themselves, which spares the exact step its shuffle.
+MAX_KEY_BYTES = 1 << 20
 MAX_WORDS = 1 << 21
 _KEYS_PER_WORD, _BITS_PER_KEY = 8, 4
 _BIT_NUMBER_WIDTH = 6
+_BROADCAST_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,11 @@ class Sieve:
         """The most rows that it has as a table."""
         return min(max(math.ceil(self.count / _KEYS_PER_WORD), 1), MAX_WORDS)
 
+    @property
+    def needed_bytes(self) -> int:
+        """What it would take as a broadcast table if it had no ceiling."""
+        return math.ceil(self.count / _KEYS_PER_WORD) * _BROADCAST_WORD_BYTES
+
     @property
     def word(self) -> str:
         """The number of the word that a row's key belongs to."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.quoting import quoted, sql_text
 from comptoir.operators.joins import MAX_BROADCAST_BYTES, broadcast_bytes, lookup_join
+from comptoir.operators.sieve import MAX_KEY_BYTES, Sieve
 from comptoir.storage.clustering import Clustering
 from comptoir.storage.warehouse import Build, Warehouse, column_list
 
@@ -158,9 +159,9 @@ class KeyedTable:
 
     Random ids touch every file, so rewriting files would cost the whole table per batch. Changes
     are appended to ``<name>_changes`` instead, and readers use the view ``<name>``, which lays
-    them over ``<name>_snapshot`` by broadcasting their keys. They are folded into a new snapshot every
-    ``fold_every`` batches, and whenever those keys measure over ``max_pending_bytes``. So no reader
-    ever shuffles the snapshot.
+    them over ``<name>_snapshot`` by broadcasting their keys or, if those are many, a sieve of them. They are
+    folded into a new snapshot every ``fold_every`` batches, and whenever that broadcast measures over
+    ``max_pending_bytes``. So a reader shuffles no more of the snapshot than the rows that the sieve passes.
 
     A key may have several rows, and null is a key like any other. ``initial`` gives the content if
     the table does not exist yet. ``stamp`` declares columns that are kept with each changed key,
@@ -217,13 +218,19 @@ class KeyedTable:
     def _publish(self) -> None:
         """Show the changes so far to readers, after folding them if they are too many to lay over the snapshot."""
         batches = self.last_batch - self._snapshot.folded
-        if batches and (batches >= self._fold_every or self._pending_bytes() > self._max_pending_bytes):
+        self._sieve, pending_bytes = self._pending_broadcast() if 0 < batches < self._fold_every else (None, 0)
+        if batches and (batches >= self._fold_every or pending_bytes > self._max_pending_bytes):
             self._fold()
         snapshot = self._warehouse.build_name(self._snapshot.build)
         self._rows = self._warehouse.publish_view(self._name, self._overlay(snapshot))
 
-    def _pending_bytes(self) -> int:
-        return broadcast_bytes(self._changes.read(self._snapshot.folded + 1).where(~F.col("_is_row")).select(self._key))
+    def _pending_broadcast(self) -> tuple[Sieve | None, int]:
+        """The sieve of the pending keys, unless they are few, and the size of what every reader has to broadcast."""
+        keys = self._changes.read(self._snapshot.folded + 1).where(~F.col("_is_row")).select(self._key)
+        if (size := broadcast_bytes(keys)) <= MAX_KEY_BYTES:
+            return None, size
+        sieve = Sieve(self._key, keys.count())
+        return sieve, sieve.needed_bytes
 
     def _fold(self) -> None:
         """Write the current rows as the new snapshot, by joins that cope with any number of changes and hot keys."""
@@ -246,6 +253,27 @@ class KeyedTable:
         key = ", ".join(map(quoted, self._key))
         same_key = " AND ".join(f"kept.{quoted(name)} <=> latest.{quoted(name)}" for name in self._key)
         changes = f"{self._changes.full_name} WHERE batch > {self._snapshot.folded} AND batch <= {self.last_batch}"
+        if sieve := self._sieve:
+            # A row holds unless a later batch names its key. Without the hint Spark might broadcast the keys after all.
+            return f"""
+                WITH latest AS (SELECT {key}, batch FROM {changes} AND NOT _is_row),
+                sieve AS (SELECT {sieve.word} AS _word, bit_or({sieve.mask}) AS _bits FROM latest GROUP BY ALL),
+                sifted AS (
+                    SELECT /*+ BROADCAST(sieve) */ {columns}, {sieve.passes("_bits")} AS _in_doubt
+                    FROM {snapshot} LEFT JOIN sieve ON {sieve.word} = _word
+                ),
+                kept AS (
+                    SELECT {columns}, {self._snapshot.folded} AS batch FROM sifted WHERE _in_doubt
+                    UNION ALL
+                    SELECT {columns}, batch FROM {changes} AND _is_row AND batch < {self.last_batch}
+                )
+                SELECT {columns} FROM sifted WHERE NOT _in_doubt
+                UNION ALL
+                SELECT /*+ MERGE(latest) */ {columns}
+                FROM kept LEFT ANTI JOIN latest ON {same_key} AND kept.batch < latest.batch
+                UNION ALL
+                SELECT {columns} FROM {changes} AND _is_row AND batch = {self.last_batch}
+            """
         return f"""
             WITH latest AS (SELECT {key}, max(batch) AS batch FROM {changes} AND NOT _is_row GROUP BY {key})
             SELECT /*+ BROADCAST(latest) */ {columns} FROM {snapshot} AS kept LEFT ANTI JOIN latest ON {same_key}

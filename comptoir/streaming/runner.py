@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.joins import is_worth_broadcasting
+from comptoir.operators.joins import broadcast_bytes, gains_by_broadcast
+from comptoir.operators.sieve import MAX_KEY_BYTES, sifted
 from comptoir.session import estimated_bytes, is_small, spool_folder, spooled, temporary_folder, unique_name
 from comptoir.storage.clustering import Clustering
 from comptoir.storage.warehouse import Warehouse
@@ -31,15 +32,18 @@ class MicroBatch:
     def narrow(self, keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
         """Cut large tables down to the rows that match the one column of ``keys``, without shuffling them.
 
-        The keys are measured first and broadcast only within a fixed budget. Beyond it, or when the
-        batch is a good part of a table anyway, that table is returned whole and the joins that
-        follow shuffle it as a batch job would.
+        The keys are measured first and broadcast only within a fixed budget. Beyond it a sieve stands in for
+        them, which leaves a few other rows too. When the batch is a good part of a table anyway, that table is
+        returned whole and the joins that follow shuffle it as a batch job would.
         """
         largest = max(tables, key=estimated_bytes)
-        if is_small(largest) or not is_worth_broadcasting(keys, largest):
+        if is_small(largest) or not gains_by_broadcast(keys, largest):
             return list(tables)
-        wanted = F.broadcast(keys.distinct())
-        return [rows if is_small(rows) else self.spool(rows.join(wanted, keys.columns, "left_semi")) for rows in tables]
+        if broadcast_bytes(keys) > MAX_KEY_BYTES:
+            matches = sifted(keys, *tables)
+        else:
+            matches = [rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") for rows in tables]
+        return [rows if is_small(rows) else self.spool(matching) for rows, matching in zip(tables, matches)]
 
     def look_up(self, keys: DataFrame, *tables: FixedTable) -> list[DataFrame]:
         """Like :meth:`narrow`, reading only those parts of the tables that can hold the keys."""

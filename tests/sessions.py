@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
+from comptoir.session import unique_name
 from comptoir.storage.warehouse import Build, Warehouse
 
 WITHOUT_BROADCASTS = {
@@ -53,6 +54,21 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+@contextmanager
+def returning_bytes(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Expect the tasks of the enclosed jobs to return at most so many bytes, rows to be broadcast included."""
+    context, tracker, tag = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), unique_name("test")
+    context.addJobTag(tag)
+    try:
+        yield
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in stages) <= at_most
+
+
 def lose_shuffle_files(spark: SparkSession, shuffles: int) -> None:
     """Make Spark forget every other map output of its latest shuffles, as the loss of an executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -17,7 +17,7 @@ from comptoir.storage.exports import export_table
 from comptoir.storage.incremental import AppendTable, KeyedTable, Ledger, SummaryTable
 from comptoir.storage.paths import StoragePath
 from tests.comparing import assert_same_rows
-from tests.sessions import WITHOUT_BROADCASTS, settings, stopping_at
+from tests.sessions import WITHOUT_BROADCASTS, returning_bytes, settings, stopping_at
 from tests.shops import frame
 
 COLUMNS = "name string, amount bigint"
@@ -145,6 +145,22 @@ def test_no_reader_shuffles_the_snapshot_whatever_the_size_of_the_changes(spark,
     assert warehouse.current("keyed_snapshot").notes["folded"] == (-1 if max_pending_bytes else 0)
 
 
+def test_many_changed_keys_are_laid_over_the_snapshot_without_being_broadcast(spark, warehouse):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("sha2(string(nullif(id, 0)), 512) AS name", "id")
+    table = KeyedTable(warehouse, "keyed", ["name"], lambda: rows.withColumn("version", F.lit(0)))
+    for version, changed, left in [(1, "id % 4 = 0", "id % 8 = 0"), (2, "id % 6 = 0", "id % 18 = 0")]:
+        table.replace(rows.where(changed).select("name"), rows.where(left).withColumn("version", F.lit(version)))
+    expected = rows.where("if(id % 6 = 0, id % 18 = 0, id % 8 != 4)").selectExpr(
+        "*", "CASE WHEN id % 6 = 0 THEN 2 WHEN id % 4 = 0 THEN 1 ELSE 0 END AS version"
+    )
+    text_of_changed_keys = 20_000 * 128
+    with returning_bytes(spark, at_most=text_of_changed_keys // 4):
+        by_name(warehouse, "keyed").count()
+    assert_same_rows(by_name(warehouse, "keyed").drop("name"), expected.drop("name"))
+    assert_same_rows(table.read(near=rows.where("id = 0").select("name")).where("id = 0"), [(None, 0, 2)])
+    assert warehouse.current("keyed_snapshot").notes["folded"] == -1
+
+
 def test_a_few_keys_are_read_from_a_few_buckets(spark, warehouse, small_buckets):
     rows = spark.range(5_000).selectExpr("string(id) AS name", "id AS amount")
     key = frame(spark, [("7",)], "name string")

@@ -12,7 +12,7 @@ from comptoir.session import scratch_folder, spooled
 from comptoir.streaming.checks import stream_checks
 from comptoir.streaming.runner import FixedTable, MicroBatch
 from tests.comparing import assert_meets_specification, assert_same_rows
-from tests.sessions import ONLY_MEASURED_BROADCASTS, settings, stopping_at
+from tests.sessions import ONLY_MEASURED_BROADCASTS, returning_bytes, settings, stopping_at
 from tests.shops import WORKED_EXAMPLE, untidy_shop, write_shop
 
 # For each job: the tables it streams, and the last table it writes in a batch.
@@ -89,6 +89,15 @@ def test_large_tables_are_cut_down_to_a_small_batch_only(spark):
         assert batch.narrow(table.select("key"), table)[0] is table
 
 
+def test_a_large_batch_narrows_a_table_without_broadcasting_its_keys(spark):
+    table = spark.range(400_000, numPartitions=4).selectExpr("sha2(string(id), 256) AS key", "id")
+    keys = spark.range(20_000, numPartitions=2).selectExpr("sha2(string(id), 256) AS key")
+    batch = MicroBatch(keys, 0, scratch_folder(spark, "test"))
+    with settings(spark, ONLY_MEASURED_BROADCASTS), returning_bytes(spark, at_most=20_000 * 64 // 4):
+        [narrowed] = batch.narrow(keys, table)
+    assert narrowed.where("id < 20000").count() == 20_000 and narrowed.count() < 40_000
+
+
 def test_later_batches_read_only_a_part_of_a_fixed_table(spark, small_buckets):
     rows = spooled(spark.range(5_000).selectExpr("string(id % 1000) AS key", "id"))
     table, key = FixedTable(rows, "key"), rows.where("id = 7").select("key")
