@@ -22,7 +22,7 @@ from comptoir.session import checkpointed, concurrently, together, unique_name
 from comptoir.shop import SALES_MODELS, Shop
 from comptoir.sources.raw import SourceLike
 from comptoir.storage.exports import export_table
-from comptoir.storage.warehouse import KEPT_BUILDS, Warehouse
+from comptoir.storage.warehouse import KEPT_BUILDS, Build, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,9 @@ def refresh_warehouse(
     shop, run_id = Shop(spark, source), run_id or unique_name("run")
     views = register_views(shop.views)
     warehouse = database if isinstance(database, Warehouse) else Warehouse(spark, database)
-    built_earlier = run_progress(warehouse, run_id)
+    built_earlier = set(run_progress(warehouse, run_id))
+    if _held_sales(warehouse, run_id):
+        built_earlier.add("mart_general")
     _, tables = together(
         spark, lambda: publish_views(shop.source, warehouse), lambda: materialize_marts(shop, warehouse, as_of, run_id)
     )
@@ -113,19 +115,37 @@ def materialize_marts(
     Every table records the ``run_id`` and the attempt that published it. Another attempt at the
     same run builds only what is missing, and as of the same day. ``partition_by`` may name
     partition columns for each mart.
+
+    If a named run asks for several cuts of the sales fact before ``mart_general``, the fact is still joined
+    only once: it is held unpublished, and the attempt that asks for ``mart_general`` publishes it.
     """
-    run_id = run_id or unique_name("run")
+    can_resume, run_id = bool(run_id), run_id or unique_name("run")
     done = run_progress(warehouse, run_id)
     attempt = 1 + max((notes["attempt"] for notes in done.values()), default=0)
     as_of = next((date.fromisoformat(notes["as_of"]) for notes in done.values()), as_of or date.today())
+    layouts, stamp = partition_by or {}, {"run_id": run_id, "attempt": attempt, "as_of": as_of.isoformat()}
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        layout = (partition_by or {}).get(name, ())
-        stored = warehouse.replace(name, rows, layout, run_id=run_id, attempt=attempt, as_of=as_of.isoformat())
+    def store(name: str, rows: DataFrame | Build) -> DataFrame:
+        if isinstance(rows, Build):
+            stored = warehouse.publish_held(rows, layouts.get(name, ()), **stamp)
+        else:
+            stored = warehouse.replace(name, rows, layouts.get(name, ()), **stamp)
         logger.info("Published %s in attempt %d of %s", name, attempt, run_id)
         return stored
 
-    return _build_marts(shop, as_of, store, list(names), {name: warehouse.table(name) for name in done})
+    names, built = list(names), {name: warehouse.table(name) for name in done}
+    sales, cuts = _held_sales(warehouse, run_id), marts.SALES_FEEDS.keys() & set(names).difference(done)
+    if can_resume and not sales and len(cuts) > 1 and "mart_general" not in (*names, *done):
+        sales = warehouse.hold("mart_general", shop.model("mart_general"), run_id=run_id)
+    if sales:
+        built["mart_general"] = store("mart_general", sales) if "mart_general" in names else warehouse.held_rows(sales)
+    return _build_marts(shop, as_of, store, names, built)
+
+
+def _held_sales(warehouse: Warehouse, run_id: str) -> Build | None:
+    """The sales fact that an earlier attempt at this run joined but did not publish, if any."""
+    build = warehouse.held("mart_general")
+    return build if build and build.notes.get("run_id") == run_id else None
 
 
 def run_progress(warehouse: Warehouse, run_id: str) -> dict[str, dict]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,13 +86,29 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
         """Store ``rows`` as the whole table and return it. Until that succeeds, readers see the old one."""
         self._is_taken_by_view(table)
-        build, number = self.stage(table, rows, partition_by, **notes), self.last_number(table) + 1
-        self.record(build, number)
-        stored = self._attach(build, rows.columns)
-        if retired := self.published(table, number - self.kept_builds):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.build_name(retired)}")
-            self.path(retired).discard()
-        return stored
+        return self._publish(self.stage(table, rows, partition_by, **notes), rows.columns)
+
+    def hold(self, table: str, rows: DataFrame, **notes: object) -> Build:
+        """Write the table's next build without publishing it, in such a way that a later session finds it."""
+        build, shelf = self.stage(table, rows, **notes), self._shelf(table)
+        self._record_path(shelf, self.last_number(shelf) + 1).create_text(json.dumps(asdict(build)))
+        return build
+
+    def held(self, table: str) -> Build | None:
+        """The latest build from :meth:`hold`, unless the table has been published since."""
+        return self.current(self._shelf(table))
+
+    def held_rows(self, build: Build) -> DataFrame:
+        """The rows of a held build."""
+        return self.spark.read.schema(build.columns).parquet(str(self.path(build)))
+
+    def publish_held(self, build: Build, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
+        """Like :meth:`replace` with the rows of a held build. They are written again only to partition them."""
+        rows = self.held_rows(build)
+        if partition_by:
+            return self.replace(build.table, rows, partition_by, **notes)
+        self._is_taken_by_view(build.table)
+        return self._publish(replace(build, notes=notes), rows.columns)
 
     def table(self, table: str) -> DataFrame:
         """The published table. Its catalog entry is restored if it is missing or behind."""
@@ -151,6 +167,19 @@ class Warehouse:
         """Where a build's files are."""
         return self.root / f"{build.table}/{build.folder}"
 
+    def _publish(self, build: Build, columns: Sequence[str]) -> DataFrame:
+        number = self.last_number(build.table) + 1
+        self.record(build, number)
+        stored = self._attach(build, columns)
+        if retired := self.published(build.table, number - self.kept_builds):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.build_name(retired)}")
+            self.path(retired).discard()
+        return stored
+
+    def _shelf(self, table: str) -> str:
+        """Where the builds are recorded that wait to be published under the table's next number."""
+        return f"{table}/_held/{self.last_number(table) + 1}"
+
     def _numbered(self, table: str, folder: int | str = "") -> list[int]:
         return sorted(int(name) for name in (self.root / f"{table}/_records/{folder}").names() if name.isdigit())
 

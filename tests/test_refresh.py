@@ -1,10 +1,15 @@
 """The full refresh can be repeated, stopped and resumed."""
 
 from datetime import date
+from unittest.mock import patch
 
-from comptoir import Shop, refresh_warehouse
+import pytest
+
+from comptoir import Shop, Warehouse, refresh_warehouse
 from comptoir.maintenance.refresh import MARTS, materialize_marts, run_progress
 from comptoir.maintenance.reports import refresh_reports, standard_reports
+from comptoir.models import intermediate
+from comptoir.models.marts import SALES_FEEDS
 from comptoir.plans.periods import YEAR_END
 from comptoir.plans.warehouse import resume_refresh
 from comptoir.shop import JOINED_MODELS, STAGING_MODELS
@@ -58,6 +63,28 @@ def test_a_resumed_run_builds_only_what_is_missing(spark, example, warehouse):
     assert run_progress(warehouse, "monday") == {}
 
 
+@pytest.mark.parametrize("layout", [[], ["annee_de_commande"]])
+def test_a_run_in_two_attempts_joins_the_sales_once(spark, example, warehouse, layout):
+    early = ["mart_ca", "mart_topcity"]
+    with patch.object(intermediate, "int_sales", wraps=intermediate.int_sales) as join:
+        materialize_marts(Shop(spark, example), warehouse, YEAR_END, "monday", names=early)
+        assert table_names(warehouse) == set(folders(warehouse)) == set(early)
+        reopened, layouts = Warehouse(spark, warehouse.database), {"mart_general": layout}
+        tables = materialize_marts(Shop(spark, example), reopened, YEAR_END, "monday", SALES_FEEDS, layouts)
+    assert join.call_count == 1
+    assert warehouse.current("mart_general").partition_by == layout
+    for name, rows in tables.items():
+        assert warehouse.current(name).notes["attempt"] == (1 if name in early else 2)
+        assert_meets_specification(rows, name, example)
+
+
+def test_held_sales_serve_neither_another_run_nor_one_that_was_overtaken(spark, example, empty, warehouse):
+    materialize_marts(Shop(spark, example), warehouse, YEAR_END, "monday", names=["mart_ca", "mart_topcity"])
+    for run_id in ("tuesday", "monday"):
+        tables = materialize_marts(Shop(spark, empty), warehouse, YEAR_END, run_id, names=["mart_general"])
+        assert tables["mart_general"].isEmpty()
+
+
 def test_chosen_marts_can_be_built_alone_and_partitioned(spark, example, warehouse):
     layout = {"mart_ca": ["annee_de_commande", "mois_de_commande"]}
     tables = materialize_marts(Shop(spark, example), warehouse, names=["mart_ca"], partition_by=layout)
