@@ -13,12 +13,12 @@ from comptoir.functions.money import or_zero
 from comptoir.functions.states import state_name
 from comptoir.maintenance.views import publish_views
 from comptoir.models import marts
-from comptoir.models.intermediate import ORDER_COLUMNS
+from comptoir.models.intermediate import ORDER_COLUMNS, int_delivery, int_sales, shared_locations
 from comptoir.operators.summaries import row_counts, union_all
 from comptoir.quality.checks import NOT_NULL, Check
 from comptoir.quality.report import quality_report
 from comptoir.quality.suite import DEFAULT_SUITE
-from comptoir.session import checkpointed, concurrently, together, unique_name
+from comptoir.session import checkpointed, concurrently, temporary_folder, together, unique_name
 from comptoir.shop import SALES_MODELS, Shop
 from comptoir.sources.raw import SourceLike
 from comptoir.storage.exports import export_table
@@ -232,12 +232,30 @@ def _build_marts(
         return marts.mart_avgbasket(sales) if name == "mart_avgbasket" else marts.SALES_FEEDS[name](sales)
 
     shop.source.read_all()
-    for wave in (["mart_general", "mart_delivery_delay"], names):
+    joined = ["mart_general", "mart_delivery_delay"]
+    if all(name in names and name not in built for name in joined):
+        built |= _build_joined_marts(shop, store)
+    for wave in (joined, names):
         due = [name for name in wave if name in names and name not in built]
         built |= concurrently(shop.spark, lambda name: store(name, rows_of(name)), due)
     return {name: built[name] for name in names}
 
 
+def _build_joined_marts(shop: Shop, store: Callable[[str, DataFrame], DataFrame]) -> Tables:
+    """Store the two marts that come from the raw tables, with one shuffle of the orders by customer for both."""
+    with temporary_folder(shop.spark, "located") as folder:
+        shared = shared_locations(shop.orders, shop.customers, folder)
+        models = {
+            "mart_general": lambda: marts.mart_general(int_sales(*shop.staging_models.values(), shared)),
+            "mart_delivery_delay": lambda: marts.mart_delivery_delay(int_delivery(shop.orders, shop.customers, shared)),
+        }
+
+        def build(name: str) -> DataFrame:
+            return store(name, shop.model(name) if shared is None else models[name]())
+
+        return concurrently(shop.spark, build, models)
+
+
 def _copies_of_views(tables: Tables) -> Tables:
     """For the joined views whose rows one of these marts holds, that mart."""
     copies = {"int_delivery": tables["mart_delivery_delay"]} if "mart_delivery_delay" in tables else {}

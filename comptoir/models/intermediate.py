@@ -9,9 +9,9 @@ from comptoir.functions.dates import days_between
 from comptoir.functions.money import TOTAL
 from comptoir.functions.states import state_name
 from comptoir.models.facts import payment_totals
-from comptoir.operators.joins import balanced_left_join, lookup_join, salted_left_join
-from comptoir.operators.skew import hot_keys, key_counts_of
-from comptoir.session import measured, together
+from comptoir.operators.joins import balanced_left_join, is_worth_broadcasting, lookup_join, salted_left_join
+from comptoir.operators.skew import confirmed_counts_of, hot_keys
+from comptoir.session import COMPRESSION, is_small, measured, spooled, together
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "annee_de_commande", "mois_de_commande")
 _PLACE_COLUMNS = ("city", "etat", "city_etat")
@@ -19,22 +19,38 @@ _LINE_COLUMNS = ("product_id", "category", "price", "shipping_charges", "total_i
 SALES_COLUMNS = (*ORDER_COLUMNS, *_PLACE_COLUMNS, *_LINE_COLUMNS, "payment", "typepaiement")
 
 
+def shared_locations(orders: DataFrame, customers: DataFrame, folder: str) -> DataFrame | None:
+    """The orders with their customers, spooled to ``folder`` for both :func:`int_sales` and :func:`int_delivery`.
+
+    None if the customers can be broadcast, as joining them twice is then cheaper than storing the rows.
+    """
+    if is_small(customers) or is_worth_broadcasting(customers, orders):
+        return None
+    return spooled(_located(orders, customers).drop("approved_at"), folder, COMPRESSION)
+
+
 def int_sales(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame, products: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """The wide sales fact: every order row with each of its lines, payments, customer rows and product rows.
 
     A side without a match contributes one row of nulls. Customers and products are attached before
     lines and payments meet, so the multiplied rows are produced last and never shuffled.
+    ``shared`` may be the :func:`shared_locations` of these orders and customers.
     """
     located, lines = together(
         orders.sparkSession,
-        lambda: balanced_left_join(orders, customers, "customer_id", keep_salt=True),
+        lambda: balanced_left_join(orders, customers, "customer_id", keep_salt=True) if shared is None else shared,
         lambda: balanced_left_join(items, products, "product_id", keep_salt=True),
     )
     # An id that is listed very many times makes its orders hot, which only the joined rows show.
-    in_orders, in_lines, in_payments = key_counts_of(
-        (located if hot_keys(customers, "customer_id").keys() - {None} else orders, "order_id"),
+    in_orders, in_lines, in_payments = confirmed_counts_of(
+        (located if located is shared or hot_keys(customers, "customer_id").keys() - {None} else orders, "order_id"),
         (lines if hot_keys(products, "product_id").keys() - {None} else items, "order_id"),
         (payments, "order_id"),
     )
@@ -42,15 +58,16 @@ def int_sales(
     return salted_left_join(paid, lines, "order_id", in_orders.joined(in_payments), in_lines).select(*SALES_COLUMNS)
 
 
-def int_delivery(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def int_delivery(orders: DataFrame, customers: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Every order row with its customer's location and the calendar days it took to deliver.
 
     ``customer_id`` is the customer table's, so it is null when the order names an unlisted customer.
+    ``shared`` may be the :func:`shared_locations` of these orders and customers.
     """
-    listed = customers.select("customer_id", F.col("customer_id").alias("listed_id"), "city", "etat")
-    return balanced_left_join(orders, listed, "customer_id").select(
+    located = _located(orders, customers.select("customer_id", "city", "etat")) if shared is None else shared
+    return located.select(
         "order_id",
-        F.col("listed_id").alias("customer_id"),
+        F.when(F.col("is_listed"), F.col("customer_id")).alias("customer_id"),
         "city",
         "etat",
         "ordered_at",
@@ -119,6 +136,10 @@ def sales_outline(
     return joined.select(*SALES_COLUMNS, F.col("etat").alias("etat_1"), sales_rows.alias("sales_rows"))
 
 
+def _located(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return balanced_left_join(orders, customers.withColumn("is_listed", F.lit(True)), "customer_id")
+
+
 def _null_patterns(rows: DataFrame, key: str, count: str, weight: str | None = None) -> DataFrame:
     filled = (F.when(F.col(name).isNotNull(), True).alias(name) for name in rows.columns if name not in (key, weight))
     return rows.groupBy(key, *filled).agg((F.sum(_at_least_one(weight)) if weight else F.count("*")).alias(count))

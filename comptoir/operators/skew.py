@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
@@ -73,6 +73,26 @@ def key_counts_of(*columns: tuple[DataFrame, str]) -> list[KeyCounts]:
     return list(concurrently(spark, lambda number: key_counts(*columns[number]), range(len(columns))).values())
 
 
+def confirmed_counts_of(*columns: tuple[DataFrame, str]) -> list[KeyCounts]:
+    """Like :func:`key_counts_of` for tables that are left joined in turn, but keys that look hot are counted in full.
+
+    A key that a thin sample missed may have dozens of rows. Multiplied over several tables, that doubt alone makes
+    ordinary keys look hot, and salting them repeats rows and costs each further join a shuffle.
+    """
+    spark, sampled = columns[0][0].sparkSession, key_counts_of(*columns)
+    lane = max(sampled[0].total / shuffle_width(spark) / _OUTPUT_LANES_PER_TASK, 1)
+    listed = {key for counts in sampled for key in counts.heavy} - {None}
+    suspects = {key for key in listed if math.prod(counts.of(key) for counts in sampled) > lane}
+
+    def confirmed(number: int) -> KeyCounts:
+        counts = sampled[number]
+        if not suspects or counts.ceiling == 1:
+            return counts
+        return KeyCounts(counts.total, {**counts.heavy, **_full_counts(*columns[number], suspects)}, counts.ceiling)
+
+    return list(concurrently(spark, confirmed, range(len(columns))).values())
+
+
 def hot_keys(rows: DataFrame, key: str) -> Lanes:
     """The values of ``key``, null included, that would overfill a task, and how many lanes each needs."""
     [counts] = key_counts_of((rows, key))
@@ -98,16 +118,24 @@ def join_lanes(left: KeyCounts, right: KeyCounts, width: int) -> tuple[Lanes, La
 
 def lane_count(key: str, hot: Lanes) -> Column:
     """The number of lanes of a row's key. Keys go by a checksum, so that no data ends up in SQL text."""
-    checksums = defaultdict(list)
+    by_lanes = defaultdict(list)
     for value in hot.keys() - {None}:
-        checksums[hot[value]].append(zlib.crc32(value if isinstance(value, bytes) else str(value).encode()))
-    cases = (
-        f"WHEN crc32(string({quoted(key)})) IN ({', '.join(map(str, sorted(listed)))}) THEN {lanes}"
-        for lanes, listed in sorted(checksums.items(), reverse=True)
-    )
+        by_lanes[hot[value]].append(value)
+    cases = (f"WHEN {_may_be_among(key, by_lanes[lanes])} THEN {lanes}" for lanes in sorted(by_lanes, reverse=True))
     return F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN {hot.get(None, 1)} {' '.join(cases)} ELSE 1 END")
 
 
+def _may_be_among(key: str, values: Collection[object]) -> str:
+    checksums = (zlib.crc32(value if isinstance(value, bytes) else str(value).encode()) for value in values)
+    return f"crc32(string({quoted(key)})) IN ({', '.join(map(str, sorted(checksums)))})"
+
+
+def _full_counts(rows: DataFrame, key: str, values: Collection[object]) -> dict[object, int]:
+    """The rows of each value. One that is absent counts once, as it does in a left join."""
+    found = dict(rows.where(_may_be_among(key, values)).groupBy(key).count().collect())
+    return {value: found.get(value, 1) for value in values}
+
+
 def _sample(keys: DataFrame, key: str) -> KeyCounts:
     fraction = min(1.0, max(_SAMPLE_BYTES / max(estimated_bytes(keys), 1), _MIN_SAMPLE_FRACTION))
     width = shuffle_width(keys.sparkSession)

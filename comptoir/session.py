@@ -97,10 +97,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def spooled(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpointed` but as Parquet, so that readers prune columns and Spark knows the true size."""
     folder = folder or spool_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ import pytest
 from comptoir import Shop, Source
 from comptoir.plans.catalogue import JOBS
 from comptoir.session import spooled
+from tests.shops import EMPTY_SHOP, write_shop
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -49,6 +50,18 @@ def test_salting_does_not_hold_back_filters(spark, untidy, plan_of, capsys, tmp_
     assert "_left_lane" in undelivered and re.search(r"PushedFilters:.*IsNull\(order_delivered_timestamp", undelivered)
 
 
+@pytest.mark.parametrize("payments_of_first_order, is_salted", [(1, False), (150, True)])
+def test_a_thin_sample_alone_makes_no_order_hot(plan_of, tmp_path, monkeypatch, payments_of_first_order, is_salted):
+    monkeypatch.setattr("comptoir.operators.skew._SAMPLE_BYTES", 1)
+    monkeypatch.setattr("comptoir.operators.skew._MIN_SAMPLE_FRACTION", 0.1)
+    tables = {
+        "raw_orders": [(f"o{number}", f"c{number}") for number in range(5_000)],
+        "raw_order_items": [(f"o{number // 3}", f"p{number}") for number in range(15_000)] + [("o0", "p0")] * 50,
+        "raw_payments": [(f"o{number}",) for number in range(1, 5_000)] + [("o0",)] * payments_of_first_order,
+    }
+    assert ("_lane" in plan_of("int_sales", write_shop(tmp_path, {**EMPTY_SHOP, **tables}))) == is_salted
+
+
 def test_monthly_revenue_reads_neither_customers_nor_statuses(plan_of):
     assert not columns_read(plan_of("monthly_kpis")) & {"customer_id", "order_status", "payment_type"}
 

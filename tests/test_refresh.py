@@ -85,6 +85,14 @@ def test_held_sales_serve_neither_another_run_nor_one_that_was_overtaken(spark,
         assert tables["mart_general"].isEmpty()
 
 
+def test_large_orders_meet_their_customers_once_for_both_joined_marts(spark, untidy, warehouse, without_broadcasts):
+    with patch.object(intermediate, "balanced_left_join", wraps=intermediate.balanced_left_join) as join:
+        tables = materialize_marts(Shop(spark, untidy), warehouse, names=["mart_general", "mart_delivery_delay"])
+    assert [call.args[2] for call in join.call_args_list] == ["customer_id", "product_id"]
+    for name, rows in tables.items():
+        assert_meets_specification(rows, name, untidy)
+
+
 def test_chosen_marts_can_be_built_alone_and_partitioned(spark, example, warehouse):
     layout = {"mart_ca": ["annee_de_commande", "mois_de_commande"]}
     tables = materialize_marts(Shop(spark, example), warehouse, names=["mart_ca"], partition_by=layout)
