@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from comptoir.storage.paths import StoragePath, unique_name
-from comptoir.storage.warehouse import KEPT_BUILDS
+from comptoir.storage.warehouse import KEPT_BUILDS, PARQUET_OPTIONS
 
 
 @dataclass
@@ -35,7 +35,7 @@ def export_table(
     spark = rows.sparkSession
     root = StoragePath(spark, folder)
     incoming, target = root / unique_name(f"_incoming_{name}"), root / f"{name}.parquet"
-    rows.write.partitionBy(*partition_by).parquet(str(incoming), compression="snappy")
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(str(incoming), compression="snappy")
 
     history, replaced = _histories[str(target)], root / f"_replaced/{unique_name(name)}"
     # Spark names the files of every write differently, so equal names mean that nobody else has exported since.

@@ -23,6 +23,9 @@ from comptoir.storage.paths import StoragePath, unique_name
 
 SANDBOX = "comptoir_sandbox"
 KEPT_BUILDS = 3
+# Parquet's usual dictionary is full after some 30,000 ids, and every later repeat is written out. This one has room
+# for the ids of a row group, whose rows are limited to that end.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 << 20, "parquet.block.row.count.limit": 1 << 20}
 # Records lie in folders of this many, so that the latest is found without listing one per batch ever run.
 _RECORDS_PER_FOLDER = 1_000
 
@@ -137,7 +140,7 @@ class Warehouse:
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> Build:
         """Write rows to a new folder that no reader sees yet."""
         folder = (self.root / table).new_folder("build")
-        rows.write.partitionBy(*partition_by).parquet(str(folder), compression=COMPRESSION)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(str(folder), compression=COMPRESSION)
         return Build(table, folder.name, column_list(rows.schema), list(partition_by), notes)
 
     def record(self, build: Build, number: int) -> None:

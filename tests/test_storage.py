@@ -218,6 +218,13 @@ def test_only_the_latest_exports_of_a_run_are_kept_and_those_of_others_stay(spar
     assert sorted(pq.read_table(export).num_rows for export in (tmp_path / "_replaced").iterdir()) == [4, 10]
 
 
+def test_the_ids_of_a_large_catalogue_are_not_written_out_on_every_line(spark, warehouse, tmp_path):
+    lines = spark.range(400_000, numPartitions=1).selectExpr("md5(string(pmod(hash(id DIV 2), 50000))) AS product_id")
+    export_table("lines", warehouse.replace("lines", lines), str(tmp_path))
+    for folder in (warehouse.path(warehouse.current("lines")), StoragePath(spark, f"{tmp_path}/lines.parquet")):
+        assert folder.size() < 50_000 * 36 + 400_000 * 2
+
+
 def test_a_partitioned_export_keeps_its_types(spark, example, tmp_path):
     sales = Shop(spark, example).sales
     exported = export_table("sales", sales, str(tmp_path / "new"), ["mois_de_commande"])
